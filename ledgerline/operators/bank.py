@@ -165,7 +165,7 @@ def settle_transfers(
         before = _balances_before(judged, succeeded)
         decided = movers.select("transfer_id", "amount").join(before, "transfer_id", "left").select(
             "transfer_id",
-            ~F.coalesce(F.col("_before") < F.col("amount"), F.lit(False)).alias("_new_ok"),
+            (~F.coalesce(F.col("_before") < F.col("amount"), F.lit(False))).alias("_new_ok"),
         )
         step = cut_lineage(ok.join(decided, "transfer_id"))
         changed = step.where(F.col("_ok") != F.col("_new_ok")).limit(1).count()

@@ -104,3 +104,43 @@ def account_balance_lookup(
     spark: SparkSession, source_dir: str, account_ids: Sequence[int] = (1, 2)
 ) -> DataFrame:
     return ops.account_balance_lookup(read_table(spark, source_dir, "accounts"), account_ids)
+
+
+# Reference SQL (DuckDB, over the raw tables as views of the same names) of
+# the reports above whose result does not depend on request order.  The
+# ordered settlement is checked against a one-by-one loop instead.
+
+VALIDATE_TRANSFERS_SQL = """
+SELECT t.transfer_id,
+  CASE
+    WHEN t.from_account IS NULL OR t.to_account IS NULL OR t.amount IS NULL
+      THEN 'Rejected: missing argument'
+    WHEN (f.account_id IS NOT NULL AND f.status IS NOT NULL AND lower(f.status) <> 'active')
+      OR (r.account_id IS NOT NULL AND r.status IS NOT NULL AND lower(r.status) <> 'active')
+      THEN 'One or both accounts are not active'
+    WHEN f.account_id IS NOT NULL AND f.balance IS NOT NULL AND f.balance < t.amount
+      THEN 'Insufficient funds'
+    WHEN f.account_id IS NULL OR r.account_id IS NULL THEN 'Unknown account'
+    ELSE 'Success' END AS outcome
+FROM transfers t
+LEFT JOIN accounts f ON f.account_id = t.from_account
+LEFT JOIN accounts r ON r.account_id = t.to_account
+"""
+
+# The mean is rounded half up in exact integer arithmetic on cents.
+TRANSFER_AMOUNT_LABELS_SQL = """
+WITH s AS (SELECT CAST(SUM(amount) * 100 AS HUGEINT) AS cents, COUNT(amount) AS n FROM transfers),
+m AS (
+  SELECT CASE WHEN n > 0 THEN
+    CAST(sign(cents) * ((abs(cents) * 20000 + n) // (2 * n)) AS DECIMAL(38,0))
+    * CAST('0.000001' AS DECIMAL(7,6)) END AS mean
+  FROM s)
+SELECT t.*,
+       CASE WHEN t.amount > m.mean THEN 'High' WHEN t.amount = m.mean THEN 'Normal' ELSE 'Low' END
+         AS amount_label
+FROM transfers t, m
+"""
+
+ACCOUNT_BALANCE_LOOKUP_SQL = """
+SELECT account_id, balance, status FROM accounts WHERE account_id IN (1, 2)
+"""

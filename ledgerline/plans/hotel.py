@@ -146,3 +146,85 @@ def hotel_daily_run(
         .unionByName(cancelled)
         .unionByName(invoiced)
     )
+
+
+# Reference SQL (DuckDB, over the raw tables as views of the same names) of
+# each job above with its default parameters.  Statuses compare ignoring case
+# and accents as lower(strip_accents(...)).  The tests run both and compare.
+
+BOOKING_CONFLICTS_SQL = """
+SELECT r.booking_id FROM bookings r
+WHERE lower(strip_accents(r.status)) = 'requested'
+  AND EXISTS (
+    SELECT 1 FROM bookings s
+    WHERE lower(strip_accents(s.status)) = 'confirmed' AND s.room_id = r.room_id
+      AND s.check_in < r.check_out AND r.check_in < s.check_out)
+"""
+
+# A success occupies the room, so per room only the lowest request that
+# passes every check against the stored state can succeed.
+MAKE_BOOKINGS_SQL = """
+WITH judged AS (
+  SELECT r.booking_id, r.room_id,
+    CASE
+      WHEN rm.room_id IS NULL OR lower(strip_accents(rm.status)) IS DISTINCT FROM 'available'
+        THEN 'Room is not available!'
+      WHEN EXISTS (
+        SELECT 1 FROM bookings s
+        WHERE lower(strip_accents(s.status)) = 'confirmed' AND s.room_id = r.room_id
+          AND s.check_in < r.check_out AND r.check_in < s.check_out)
+        THEN 'Room is already booked for the selected dates!'
+      WHEN r.guest_id IS NULL OR r.check_in IS NULL OR r.check_out IS NULL
+        OR NOT EXISTS (SELECT 1 FROM members m WHERE m.member_id = r.guest_id)
+        THEN 'Invalid booking'
+    END AS fail
+  FROM bookings r LEFT JOIN rooms rm ON rm.room_id = r.room_id
+  WHERE lower(strip_accents(r.status)) = 'requested'),
+winners AS (SELECT room_id, MIN(booking_id) AS winner FROM judged WHERE fail IS NULL GROUP BY room_id)
+SELECT j.booking_id,
+       CASE WHEN j.booking_id = w.winner THEN 'Confirmed'
+            WHEN j.booking_id > w.winner THEN 'Room is not available!'
+            ELSE j.fail END AS outcome
+FROM judged j LEFT JOIN winners w ON w.room_id = j.room_id
+"""
+
+CANCEL_BOOKINGS_SQL = """
+SELECT booking_id, guest_id, room_id, check_in, check_out,
+       CASE WHEN booking_id IN (1, 2, 3) THEN 'Cancelled' ELSE status END AS status,
+       created_at
+FROM bookings
+"""
+
+# Without an explicit clock the job runs as of the newest booking.
+RELEASE_ROOMS_SQL = """
+WITH clock AS (SELECT CAST(MAX(created_at) AS DATE) AS today FROM bookings),
+newly AS (
+  SELECT booking_id, room_id FROM bookings
+  WHERE booking_id IN (1, 2, 3) AND lower(strip_accents(status)) IS DISTINCT FROM 'cancelled'),
+after AS (
+  SELECT b.room_id, b.check_in,
+         CASE WHEN b.booking_id IN (SELECT booking_id FROM newly) THEN 'Cancelled' ELSE b.status END AS status
+  FROM bookings b),
+held AS (
+  SELECT DISTINCT room_id FROM after, clock
+  WHERE lower(strip_accents(status)) = 'confirmed' AND check_in > clock.today),
+freed AS (
+  SELECT DISTINCT room_id FROM newly WHERE room_id NOT IN (SELECT room_id FROM held))
+SELECT r.room_id, r.room_number, r.room_type,
+       CASE WHEN r.room_id IN (SELECT room_id FROM freed) THEN 'Available' ELSE r.status END AS status,
+       r.price
+FROM rooms r
+"""
+
+GENERATE_INVOICES_SQL = """
+WITH clock AS (SELECT CAST(MAX(created_at) AS DATE) AS today FROM bookings),
+priced AS (
+  SELECT b.booking_id,
+         CAST(date_diff('day', b.check_in, b.check_out) AS BIGINT) * CAST(rm.price AS BIGINT) AS total_amount
+  FROM bookings b JOIN rooms rm ON rm.room_id = b.room_id
+  WHERE b.status = 'Confirmed'
+    AND b.check_in IS NOT NULL AND b.check_out IS NOT NULL AND rm.price IS NOT NULL)
+SELECT CAST(row_number() OVER (ORDER BY booking_id) AS BIGINT) AS invoice_id,
+       booking_id, total_amount, clock.today AS generated_date
+FROM priced, clock
+"""

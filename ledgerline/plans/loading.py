@@ -170,3 +170,84 @@ def load_hiring_tables(spark: SparkSession, source_dir: str, out_dir: str | None
         },
     )
     return _finish(spark, out, {"members": m, "jobs": j, "applications": a})
+
+
+# Reference SQL (DuckDB, over the raw tables as views of the same names) of
+# the failures each loader reports: one row per distinct (table, key, rule).
+
+
+def _duplicate_key_sql(table: str, key: str, source: str | None = None) -> str:
+    rows = source or table
+    return f"""
+SELECT '{table}' AS table_name, {key} AS row_id, 'duplicate_key' AS rule FROM {rows}
+WHERE {key} IS NULL OR {key} IN (SELECT {key} FROM {rows} GROUP BY {key} HAVING COUNT(*) > 1)"""
+
+
+def _orphan_sql(table: str, key: str, ref: str, parent: str, parent_key: str, rule: str) -> str:
+    return f"""
+SELECT '{table}', {key}, '{rule}' FROM {table} c
+WHERE c.{ref} IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{parent_key} = c.{ref})"""
+
+
+LOAD_COMMERCE_TABLES_SQL = "\nUNION\n".join([
+    _duplicate_key_sql("products", "product_id"),
+    "SELECT 'products', product_id, 'missing_name' FROM products WHERE name IS NULL",
+    _duplicate_key_sql("shop_orders", "order_id"),
+    _duplicate_key_sql("order_items", "order_item_id"),
+    _orphan_sql("order_items", "order_item_id", "order_id", "shop_orders", "order_id", "orphan_order"),
+    _orphan_sql("order_items", "order_item_id", "product_id", "products", "product_id", "orphan_product"),
+])
+
+LOAD_SOCIAL_TABLES_SQL = "\nUNION\n".join([
+    _duplicate_key_sql("members", "member_id"),
+    _duplicate_key_sql("posts", "post_id"),
+    _orphan_sql("posts", "post_id", "member_id", "members", "member_id", "orphan_member"),
+    _duplicate_key_sql("post_events", "event_id", "(SELECT DISTINCT * FROM post_events)"),
+])
+
+_ROOM_STATUSES = "('available', 'occupied', 'maintenance')"
+_BOOKING_STATUSES = "('pending', 'confirmed', 'cancelled', 'requested')"
+
+LOAD_HOTEL_TABLES_SQL = "\nUNION\n".join([
+    _duplicate_key_sql("rooms", "room_id"),
+    """
+SELECT 'rooms', room_id, 'bad_room_number' FROM rooms
+WHERE room_number IS NULL OR length(room_number) > 10
+   OR lower(strip_accents(room_number)) IN (
+     SELECT lower(strip_accents(room_number)) FROM rooms WHERE room_number IS NOT NULL
+     GROUP BY 1 HAVING COUNT(*) > 1)""",
+    "SELECT 'rooms', room_id, 'missing_type' FROM rooms WHERE room_type IS NULL",
+    f"""
+SELECT 'rooms', room_id, 'bad_status' FROM rooms
+WHERE status IS NULL OR lower(strip_accents(status)) NOT IN {_ROOM_STATUSES}""",
+    "SELECT 'rooms', room_id, 'bad_price' FROM rooms WHERE price IS NULL OR price < 0",
+    _duplicate_key_sql("bookings", "booking_id"),
+    """
+SELECT 'bookings', booking_id, 'bad_guest' FROM bookings b
+WHERE guest_id IS NULL OR NOT EXISTS (SELECT 1 FROM members m WHERE m.member_id = b.guest_id)""",
+    """
+SELECT 'bookings', booking_id, 'bad_room' FROM bookings b
+WHERE room_id IS NULL OR NOT EXISTS (SELECT 1 FROM rooms r WHERE r.room_id = b.room_id)""",
+    """
+SELECT 'bookings', booking_id, 'missing_dates' FROM bookings
+WHERE check_in IS NULL OR check_out IS NULL""",
+    f"""
+SELECT 'bookings', booking_id, 'bad_status' FROM bookings
+WHERE status IS NULL OR lower(strip_accents(status)) NOT IN {_BOOKING_STATUSES}""",
+])
+
+LOAD_BANK_TABLES_SQL = "\nUNION\n".join([
+    _duplicate_key_sql("accounts", "account_id"),
+    _duplicate_key_sql("transfers", "transfer_id"),
+    _orphan_sql("transfers", "transfer_id", "from_account", "accounts", "account_id", "orphan_account"),
+    _orphan_sql("transfers", "transfer_id", "to_account", "accounts", "account_id", "orphan_account"),
+])
+
+LOAD_HIRING_TABLES_SQL = "\nUNION\n".join([
+    _duplicate_key_sql("members", "member_id"),
+    _duplicate_key_sql("jobs", "job_id"),
+    _duplicate_key_sql("applications", "app_id"),
+    _orphan_sql("applications", "app_id", "candidate_id", "members", "member_id", "orphan_candidate"),
+    _orphan_sql("applications", "app_id", "job_id", "jobs", "job_id", "orphan_job"),
+])

@@ -134,3 +134,133 @@ def candidate_job_view(
     apps, members, jobs = read_tables(spark, source_dir, "applications", "members", "jobs")
     hiring.candidate_job_view(apps, members, jobs).createOrReplaceTempView(view_name)
     return spark.table(view_name)
+
+
+# Reference SQL (DuckDB, over the raw tables as views of the same names) of
+# each report above with its default parameters.  Text compares ignoring case
+# and accents as lower(strip_accents(...)).  The tests run both and compare.
+
+_CANDIDATES = "(years_exp IS NOT NULL OR expected_salary IS NOT NULL)"
+
+MEMBERS_IN_CITY_SQL = """
+SELECT * FROM members WHERE lower(strip_accents(city)) = 'ha noi'
+"""
+
+MEMBERS_MISSING_EMAIL_SQL = """
+SELECT * FROM members WHERE email IS NULL
+"""
+
+MEMBERS_WITH_REFERRER_SQL = """
+SELECT m.member_id, m.full_name, r.full_name AS referrer_name
+FROM members m LEFT JOIN members r ON r.member_id = m.referrer_id
+"""
+
+MEMBERS_WITHOUT_ORDERS_SQL = """
+SELECT member_id, full_name FROM members m
+WHERE NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.member_id = m.member_id)
+"""
+
+FIRST_MEMBERS_SQL = """
+SELECT * FROM members ORDER BY member_id LIMIT 2
+"""
+
+MEMBER_SOURCES_SQL = """
+SELECT member_id, full_name, 'placed_order' AS source FROM members
+WHERE member_id IN (SELECT member_id FROM shop_orders)
+UNION
+SELECT member_id, full_name, 'referred' AS source FROM members WHERE referrer_id IS NOT NULL
+"""
+
+# Walks carry their path; reaching a member already on it is a cycle, and
+# the query then fails through error().
+REFERRAL_DOWNLINE_SQL = """
+WITH RECURSIVE walk(referee_id, referrer_id, level, path, cycle) AS (
+  SELECT member_id, referrer_id, 1, [CAST(7 AS BIGINT), member_id], member_id = 7
+  FROM members WHERE referrer_id = 7
+  UNION ALL
+  SELECT m.member_id, m.referrer_id, w.level + 1, list_append(w.path, m.member_id),
+         list_contains(w.path, m.member_id)
+  FROM members m JOIN walk w ON m.referrer_id = w.referee_id
+  WHERE NOT w.cycle)
+SELECT referee_id, referrer_id,
+       CASE WHEN EXISTS (SELECT 1 FROM walk WHERE cycle) THEN error('referral cycle')
+            ELSE CAST(level AS INTEGER) END AS level
+FROM walk
+"""
+
+DUPLICATE_MEMBER_EMAILS_SQL = """
+SELECT member_id, email FROM members
+WHERE email IS NOT NULL
+  AND lower(strip_accents(email)) IN (
+    SELECT lower(strip_accents(email)) FROM members WHERE email IS NOT NULL
+    GROUP BY 1 HAVING COUNT(*) > 1)
+"""
+
+ADD_MEMBER_STATUS_SQL = """
+SELECT *, 'active' AS status FROM members
+"""
+
+ASSIGN_DENSE_MEMBER_IDS_SQL = """
+SELECT member_id,
+       CAST(row_number() OVER (ORDER BY created_at ASC NULLS FIRST, member_id ASC) AS BIGINT) AS dense_id
+FROM members
+"""
+
+CANDIDATES_IN_DEPARTMENT_SQL = """
+SELECT member_id, full_name, email, phone, years_exp, expected_salary FROM members m
+WHERE EXISTS (
+  SELECT 1 FROM applications a JOIN jobs j ON j.job_id = a.job_id
+  WHERE a.candidate_id = m.member_id AND lower(strip_accents(j.department)) = 'it')
+"""
+
+JOBS_ABOVE_ANY_SQL = f"""
+SELECT * FROM jobs
+WHERE max_salary > ANY (SELECT expected_salary FROM members WHERE {_CANDIDATES})
+"""
+
+JOBS_ABOVE_ALL_SQL = f"""
+SELECT * FROM jobs
+WHERE min_salary > ALL (SELECT expected_salary FROM members WHERE {_CANDIDATES})
+"""
+
+JOBS_WITH_SALARY_RANGE_SQL = """
+SELECT * FROM jobs WHERE max_salary <> min_salary AND max_salary >= 1000
+"""
+
+EXPERIENCE_LEVEL_SQL = f"""
+SELECT member_id AS candidate_id, full_name, years_exp,
+       CASE WHEN years_exp < 1 THEN 'Fresher'
+            WHEN years_exp BETWEEN 1 AND 3 THEN 'Junior'
+            WHEN years_exp BETWEEN 4 AND 6 THEN 'Mid-level'
+            ELSE 'Senior' END AS experience_level
+FROM members WHERE {_CANDIDATES}
+"""
+
+FILL_MISSING_PHONE_SQL = f"""
+SELECT member_id AS candidate_id, full_name, email, COALESCE(phone, 'Chưa cung cấp') AS phone,
+       years_exp, expected_salary
+FROM members WHERE {_CANDIDATES}
+"""
+
+# The insert is all or nothing: a repeated or null (candidate, job) key fails it.
+SHORTLIST_ACCEPTED_SQL = """
+WITH clock AS (SELECT MAX(apply_date) AS as_of FROM applications),
+picked AS (
+  SELECT candidate_id, job_id FROM applications
+  WHERE lower(strip_accents(status)) = 'accepted'),
+clash AS (
+  SELECT COUNT(*) AS n FROM (
+    SELECT candidate_id, job_id FROM picked GROUP BY ALL
+    HAVING COUNT(*) > 1 OR candidate_id IS NULL OR job_id IS NULL))
+SELECT candidate_id, job_id,
+       CASE WHEN clash.n > 0 THEN error('shortlist key clash')
+            ELSE CAST(clock.as_of AS DATE) END AS selection_date
+FROM picked, clock, clash
+"""
+
+CANDIDATE_JOB_VIEW_SQL = """
+SELECT a.app_id, a.candidate_id, m.full_name, m.email, a.job_id, j.title AS job_title
+FROM applications a
+JOIN members m ON m.member_id = a.candidate_id
+JOIN jobs j ON j.job_id = a.job_id
+"""

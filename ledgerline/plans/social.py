@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.clock import resolve_as_of
 from ledgerline.operators import social as ops
-from ledgerline.sources.storage import default_output_dir, join_path, write_once
+from ledgerline.sources.storage import default_output_dir, join_path, shared_dir, write_once
 from ledgerline.sources.tables import read_table, read_tables
 
 
@@ -27,11 +28,25 @@ def top_posts_snapshot(
     k: int = 10,
     width: int = 1000,
     table: str = "top_posts_today",
+    out_dir: str | None = None,
 ) -> DataFrame:
-    """Store today's top posts as catalog table ``table``, replacing the last one."""
+    """Store today's top posts as catalog table ``table``, replacing the last snapshot.
+
+    Each snapshot is written once to its own folder; the catalog table is then
+    pointed at the newest one, so readers switch from the old snapshot to the
+    new one in a single catalog change and never see a half-written table.
+    Earlier snapshot folders are kept for their owners to expire.
+    """
     posts = read_table(spark, source_dir, "posts")
     snap = ops.top_posts_snapshot(posts, resolve_as_of(as_of, posts, "created_at"), k, width)
-    snap.write.mode("overwrite").format("parquet").saveAsTable(table)
+    base = out_dir or join_path(shared_dir(spark), "ledgerline-output", "snapshots")
+    version = join_path(base, table, f"version-{uuid.uuid4().hex}")
+    write_once(snap, version)
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{version}'")
     return spark.table(table)
 
 
@@ -162,3 +177,112 @@ def build_social_summaries(
         .unionByName(counted("popular_posts_daily", daily))
         .unionByName(counted("top_posts_today", spark.read.parquet(snapshot_path)))
     )
+
+
+# Reference SQL (DuckDB, over the raw tables as views of the same names) of
+# each report above with its default parameters.  Without an explicit clock a
+# report runs as of the newest row of the table that defines its period.
+# Text compares ignoring case and accents as lower(strip_accents(...)).
+
+_WORD_EDGE = r"[^\p{L}\p{N}_]"
+
+TOP_LIKED_TODAY_SQL = """
+WITH clock AS (SELECT CAST(MAX(created_at) AS DATE) AS today FROM posts)
+SELECT post_id, member_id, content, likes FROM posts, clock
+WHERE CAST(created_at AS DATE) = clock.today
+ORDER BY likes DESC NULLS LAST, post_id ASC
+LIMIT 10
+"""
+
+TOP_POSTS_SNAPSHOT_SQL = f"""
+SELECT post_id, member_id, left(content, 1000) AS content, likes FROM ({TOP_LIKED_TODAY_SQL}) t
+"""
+
+TRENDING_POSTS_SQL = """
+WITH clock AS (SELECT CAST(CAST(MAX(created_at) AS DATE) - 7 AS TIMESTAMP) AS since FROM posts),
+recent AS (
+  SELECT p.post_id, m.username FROM posts p JOIN members m ON m.member_id = p.member_id, clock
+  WHERE p.created_at >= clock.since),
+views AS (
+  SELECT post_id, COUNT(DISTINCT event_id) AS views FROM post_events WHERE action = 'view'
+  GROUP BY post_id)
+SELECT r.post_id, r.username, CAST(COALESCE(v.views, 0) AS BIGINT) AS views
+FROM recent r LEFT JOIN views v ON v.post_id = r.post_id
+ORDER BY views DESC, r.post_id ASC
+LIMIT 25
+"""
+
+TOP_POSTS_PER_DAY_SQL = """
+WITH daily AS (
+  SELECT post_id, CAST(event_time AS DATE) AS view_date, COUNT(DISTINCT event_id) AS cnt_views
+  FROM post_events WHERE action = 'view' GROUP BY ALL),
+ranked AS (
+  SELECT *, rank() OVER (PARTITION BY view_date ORDER BY cnt_views DESC) AS rnk FROM daily)
+SELECT post_id, view_date, CAST(cnt_views AS BIGINT) AS cnt_views, CAST(rnk AS INTEGER) AS rnk
+FROM ranked WHERE rnk <= 3
+"""
+
+MONTHLY_VIEWS_SQL = """
+WITH clock AS (
+  SELECT CAST(CAST(MAX(event_time) AS DATE) - INTERVAL 6 MONTH AS TIMESTAMP) AS start FROM post_events)
+SELECT strftime(event_time, '%Y-%m') AS ym, COUNT(DISTINCT event_id) AS views
+FROM post_events, clock
+WHERE action = 'view' AND event_time >= clock.start
+GROUP BY 1
+ORDER BY 1 DESC
+"""
+
+POSTS_BY_TAG_SUBSTRING_SQL = """
+SELECT * FROM posts WHERE contains(lower(strip_accents(hashtags)), 'fitness')
+ORDER BY created_at DESC NULLS LAST, post_id DESC
+LIMIT 20
+"""
+
+POSTS_BY_TAG_WORD_SQL = f"""
+SELECT * FROM posts
+WHERE regexp_matches(lower(strip_accents(hashtags)), '(^|{_WORD_EDGE})fitness({_WORD_EDGE}|$)')
+ORDER BY created_at DESC NULLS LAST, post_id DESC
+LIMIT 20
+"""
+
+MEMBER_POSTS_CONTAINING_SQL = """
+SELECT * FROM posts WHERE member_id = 5 AND contains(lower(strip_accents(content)), 'thing')
+ORDER BY created_at DESC NULLS LAST, post_id DESC
+"""
+
+MEMBER_POSTS_WORD_SQL = f"""
+SELECT * FROM posts
+WHERE member_id = 5
+  AND regexp_matches(lower(strip_accents(content)), '(^|{_WORD_EDGE})thing({_WORD_EDGE}|$)')
+ORDER BY created_at DESC NULLS LAST, post_id DESC
+LIMIT 20
+"""
+
+NORMALIZE_HASHTAGS_SQL = r"""
+WITH pieces AS (
+  SELECT post_id, unnest(regexp_split_to_array(hashtags, '[,\s]+')) AS piece
+  FROM posts WHERE hashtags IS NOT NULL),
+tags AS (
+  SELECT DISTINCT post_id, lower(regexp_replace(piece, '^#', '')) AS tag FROM pieces),
+kept AS (SELECT * FROM tags WHERE length(tag) > 0),
+dictionary AS (
+  SELECT tag, CAST(row_number() OVER (ORDER BY tag) AS BIGINT) AS hashtag_id
+  FROM (SELECT DISTINCT tag FROM kept))
+SELECT k.post_id, d.hashtag_id, k.tag FROM kept k JOIN dictionary d ON d.tag = k.tag
+"""
+
+POPULAR_POSTS_DAILY_SQL = """
+SELECT CAST(event_time AS DATE) AS dt, post_id,
+       COUNT(DISTINCT event_id) FILTER (WHERE action = 'like') AS likes,
+       COUNT(DISTINCT event_id) FILTER (WHERE action = 'view') AS views
+FROM post_events GROUP BY 1, 2
+"""
+
+LIKE_POSTS_SQL = """
+WITH pairs AS (
+  SELECT DISTINCT member_id, post_id FROM post_events
+  WHERE action = 'like' AND member_id IS NOT NULL AND post_id IS NOT NULL),
+added AS (SELECT post_id, COUNT(*) AS n FROM pairs GROUP BY post_id)
+SELECT p.post_id, CAST(p.likes + COALESCE(a.n, 0) AS INTEGER) AS likes
+FROM posts p LEFT JOIN added a ON a.post_id = p.post_id
+"""

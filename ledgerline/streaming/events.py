@@ -203,3 +203,31 @@ def stream_like_requests(
         join_path(out, "posts", f"after_batch={last_batch}"),
     )
     return likes.select("member_id", "post_id", "liked_at")
+
+
+# Reference SQL (DuckDB, over the raw tables as views of the same names) of
+# the final state each stream reaches after consuming all input.
+
+STREAM_POST_VIEWS_BY_MONTH_SQL = """
+SELECT DISTINCT event_id AS view_id, post_id, member_id AS viewer_id, event_time AS view_time,
+       CAST(year(event_time) * 100 + month(event_time) AS INTEGER) AS view_yyyymm,
+       CASE WHEN year(event_time) * 100 + month(event_time) < 202502 THEN 'p202501'
+            WHEN year(event_time) * 100 + month(event_time) < 202503 THEN 'p202502'
+            WHEN year(event_time) * 100 + month(event_time) < 202504 THEN 'p202503'
+            ELSE 'pMAX' END AS partition_name
+FROM post_events WHERE action = 'view'
+"""
+
+STREAM_LIKE_REQUESTS_SQL = """
+SELECT member_id, post_id, arg_min(event_time, event_id) AS liked_at
+FROM post_events
+WHERE action = 'like' AND member_id IS NOT NULL AND post_id IS NOT NULL
+GROUP BY member_id, post_id
+"""
+
+STREAM_DAILY_POST_COUNTS_SQL = """
+SELECT CAST(event_time AS DATE) AS dt, post_id,
+       COUNT(DISTINCT event_id) FILTER (WHERE action = 'like') AS likes,
+       COUNT(DISTINCT event_id) FILTER (WHERE action = 'view') AS views
+FROM post_events GROUP BY 1, 2
+"""
