@@ -2,24 +2,27 @@
 
 Settlement in request order.  Whether a transfer is funded depends on which
 earlier transfers succeeded, including credits from other accounts, so one
-running sum over the requests is not enough.  The operator finds the serial
-result as a fixed point:
-
-1. Checks that do not depend on balances (missing arguments, inactive or
-   unknown accounts) are decided once.
-2. Start by assuming every remaining request succeeds.
-3. From the assumed successes build signed legs (debit the sender, credit
-   the receiver) and compute, for every request, its sender's balance from
-   the legs strictly before it (a skew-safe prefix sum per account).
-4. Decide every request again; repeat from 3 until no decision changes.
-
-A decision depends only on earlier decisions, so after round r the first r
-requests of any dependency chain are final; the iteration stops at the
-unique fixed point, which equals handling the requests one by one.  Each
-round is checkpointed to the shared folder, so a lost executor costs at most
-one round and plans do not grow.  Real request streams settle in a handful
-of rounds; ``max_rounds`` turns a pathological chain into an error rather
-than a wrong answer.
+running sum over the requests is not enough.  The operator splits the work
+along the two kinds of dependency:
+
+* Within one sending account the decisions form a ledger walk: credits
+  raise the balance, a debit that fits is taken, one that does not is
+  refused and changes nothing.  Given the credits, this walk is a single
+  ordered pass.  Rows are hash-partitioned by account and sorted by request
+  id, and ``mapInPandas`` streams each partition batch by batch, carrying
+  the running balance across batches, so a hot account costs one ordered
+  pass but never has to fit in memory at once.
+* Between accounts, credits come from other senders' successes.  Starting
+  from "every request that passes the static checks succeeds", each round
+  walks every ledger with the credits implied by the previous round, until
+  no decision changes.  A decision depends only on earlier requests, so the
+  number of rounds is bounded by the longest chain of credits that flip a
+  later decision across accounts, not by the number of requests.  Each
+  round's decisions are checkpointed to the shared folder, so a lost
+  executor costs at most one round and plans do not grow.
+
+Checks that do not depend on balances (missing arguments, inactive or
+unknown accounts) are decided once, up front.
 """
 
 from __future__ import annotations
@@ -30,7 +33,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators.sequence import assign_dense_ids, prefix_aggregate
+from ledgerline.operators.sequence import assign_dense_ids
 from ledgerline.sources.storage import cut_lineage
 
 MISSING_ARGUMENT = "Rejected: missing argument"
@@ -39,10 +42,6 @@ INSUFFICIENT = "Insufficient funds"
 UNKNOWN_ACCOUNT = "Unknown account"
 SUCCESS = "Success"
 
-# Requests per bucket of the prefix sums.
-_SEQ_BUCKET = 1 << 14
-
-
 class SettlementDidNotConverge(RuntimeError):
     pass
 
@@ -112,36 +111,49 @@ def validate_transfers(transfers: DataFrame, accounts: DataFrame) -> DataFrame:
     return j.select("transfer_id", _finish(j, "_before").alias("outcome"))
 
 
-def _balances_before(requests: DataFrame, succeeded: DataFrame) -> DataFrame:
-    """Sender balance before each request, given which requests succeed.
+_SCAN_SCHEMA = "transfer_id long, _ok boolean"
+
 
-    ``requests`` has (transfer_id, from_account, _f_balance, _needs_check);
-    ``succeeded`` has (transfer_id, from_account, to_account, amount) of the
-    requests assumed to succeed.  Returns (transfer_id, _before).
+def _walk_ledgers(batches):
+    """Walk each account's rows in order; yield (transfer_id, funded) per request.
+
+    Rows arrive sorted by (_acct, _seq, _kind) and carry integer cents.  A
+    credit row (_kind 0) raises the balance; a request row (_kind 1) is funded
+    when the balance covers its amount, and a funded mover is debited unless
+    it pays itself.  Credits before an account's first request are held until
+    its stored balance is known from that request.
     """
-    legs = succeeded.select(
-        F.col("from_account").alias("_acct"), F.col("transfer_id").alias("_seq"),
-        F.lit(1).alias("_kind"), (-F.col("amount")).alias("_delta"),
-    ).unionByName(
-        succeeded.select(
-            F.col("to_account").alias("_acct"), F.col("transfer_id").alias("_seq"),
-            F.lit(2).alias("_kind"), F.col("amount").alias("_delta"),
-        )
-    )
-    probes = requests.where("_needs_check").select(
-        F.col("from_account").alias("_acct"), F.col("transfer_id").alias("_seq"),
-        F.lit(0).alias("_kind"), F.lit(None).cast(succeeded.schema["amount"].dataType).alias("_delta"),
-    )
-    scanned = prefix_aggregate(
-        legs.unionByName(probes), key="_acct", order=["_seq", "_kind"],
-        value="_delta", out_col="_moved", how="sum", bucket_width=_SEQ_BUCKET,
-    )
-    moved = scanned.where(F.col("_kind") == 0).select(
-        F.col("_seq").alias("transfer_id"), "_moved"
-    )
-    return requests.where("_needs_check").select("transfer_id", "_f_balance").join(
-        moved, "transfer_id", "left"
-    ).select("transfer_id", (F.col("_f_balance") + F.coalesce("_moved", F.lit(0))).alias("_before"))
+    import pandas as pd
+
+    acct, balance, pending = None, None, 0
+    for pdf in batches:
+        ids, oks = [], []
+        for a, kind, seq, cents, start, mover, self_pay in zip(
+            pdf["_acct"].tolist(), pdf["_kind"].tolist(), pdf["_seq"].tolist(),
+            pdf["_cents"].tolist(), pdf["_start"].tolist(), pdf["_mover"].tolist(),
+            pdf["_self"].tolist(),
+        ):
+            if a != acct:
+                acct, balance, pending = a, None, 0
+            if kind == 0:
+                if balance is None:
+                    pending += cents
+                else:
+                    balance += cents
+                continue
+            if balance is None:
+                balance = int(start) + pending
+            funded = balance >= cents
+            if funded and mover and not self_pay:
+                balance -= cents
+            ids.append(seq)
+            oks.append(funded)
+        if ids:
+            yield pd.DataFrame({"transfer_id": ids, "_ok": oks})
+
+
+def _cents(c: str) -> F.Column:
+    return (F.col(c) * 100).cast("long")
 
 
 def settle_transfers(
@@ -152,36 +164,74 @@ def settle_transfers(
     Returns (transfer_id, from_account, to_account, amount, outcome), cut from
     its lineage (materialised in the shared checkpoint folder).
     """
+    n_parts = max(int(transfers.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
     judged = cut_lineage(
         _judged(transfers, accounts).withColumn(
             "_needs_check",
             F.col("_static_fail").isNull() & F.col("_f_exists") & F.col("_f_balance").isNotNull(),
         ).withColumn("_mover", F.col("_static_fail").isNull() & ~F.col("_unknown"))
     )
-    movers = judged.where("_mover").select("transfer_id", "from_account", "to_account", "amount")
-    ok = cut_lineage(movers.select("transfer_id", F.lit(True).alias("_ok")))
+    requests = judged.where("_needs_check").select(
+        F.col("from_account").alias("_acct"),
+        F.col("transfer_id").alias("_seq"),
+        F.lit(1).alias("_kind"),
+        _cents("amount").alias("_cents"),
+        _cents("_f_balance").alias("_start"),
+        F.col("_mover"),
+        (F.col("from_account") == F.col("to_account")).alias("_self"),
+    )
+    movers = judged.where("_mover").select(
+        "transfer_id", "from_account", "to_account", "amount", "_needs_check"
+    )
+
+    def credits(decided: DataFrame | None) -> DataFrame:
+        paying = movers.where(F.col("from_account") != F.col("to_account"))
+        if decided is not None:
+            paying = paying.join(decided, "transfer_id", "left").where(
+                ~F.col("_needs_check") | F.col("_ok")
+            )
+        return paying.select(
+            F.col("to_account").alias("_acct"),
+            F.col("transfer_id").alias("_seq"),
+            F.lit(0).alias("_kind"),
+            _cents("amount").alias("_cents"),
+            F.lit(None).cast("long").alias("_start"),
+            F.lit(None).cast("boolean").alias("_mover"),
+            F.lit(None).cast("boolean").alias("_self"),
+        )
+
+    def walk(decided: DataFrame | None) -> DataFrame:
+        rows = requests.unionByName(credits(decided))
+        return (
+            rows.repartition(n_parts, "_acct")
+            .sortWithinPartitions("_acct", "_seq", "_kind")
+            .mapInPandas(_walk_ledgers, _SCAN_SCHEMA)
+        )
+
+    decided = cut_lineage(walk(None))
     for _ in range(max_rounds):
-        succeeded = movers.join(ok.where("_ok").select("transfer_id"), "transfer_id", "left_semi")
-        before = _balances_before(judged, succeeded)
-        decided = movers.select("transfer_id", "amount").join(before, "transfer_id", "left").select(
-            "transfer_id",
-            (~F.coalesce(F.col("_before") < F.col("amount"), F.lit(False))).alias("_new_ok"),
+        again = cut_lineage(walk(decided))
+        changed = (
+            again.join(decided.withColumnRenamed("_ok", "_was"), "transfer_id")
+            .where(F.col("_ok") != F.col("_was"))
+            .limit(1)
+            .count()
         )
-        step = cut_lineage(ok.join(decided, "transfer_id"))
-        changed = step.where(F.col("_ok") != F.col("_new_ok")).limit(1).count()
-        ok = step.select("transfer_id", F.col("_new_ok").alias("_ok"))
+        decided = again
         if not changed:
             break
     else:
         raise SettlementDidNotConverge(f"settlement still changing after {max_rounds} rounds")
-    succeeded = movers.join(ok.where("_ok").select("transfer_id"), "transfer_id", "left_semi")
-    before = _balances_before(judged, succeeded)
-    final = judged.join(before, "transfer_id", "left")
+    final = judged.join(decided, "transfer_id", "left")
+    short = F.coalesce(~F.col("_ok"), F.lit(False))
+    outcome = (
+        F.when(F.col("_static_fail").isNotNull(), F.col("_static_fail"))
+        .when(short, F.lit(INSUFFICIENT))
+        .when(F.col("_unknown"), F.lit(UNKNOWN_ACCOUNT))
+        .otherwise(F.lit(SUCCESS))
+    )
     return cut_lineage(
-        final.select(
-            "transfer_id", "from_account", "to_account", "amount",
-            _finish(final, "_before").alias("outcome"),
-        )
+        final.select("transfer_id", "from_account", "to_account", "amount", outcome.alias("outcome"))
     )
 
 

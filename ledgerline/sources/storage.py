@@ -88,10 +88,14 @@ def read_written(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and drop its lineage.
+    """Materialise ``df`` as a table in the shared checkpoint folder and read it back.
 
     Iterative jobs call this once per round so that a lost executor recomputes
-    at most one round, and plans do not grow with the number of rounds.
+    at most one round, and plans do not grow with the number of rounds.  A
+    written table is computed once, where an RDD checkpoint would run the plan
+    a second time to save it.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = join_path(shared_dir(spark), "ledgerline-lineage", uuid.uuid4().hex)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
