@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators.sequence import assign_dense_ids
+from ledgerline.operators.tables import lookup_by_key
 from ledgerline.sources.storage import cut_lineage
 
 MISSING_ARGUMENT = "Rejected: missing argument"
@@ -296,6 +297,4 @@ def transfer_amount_labels(transfers: DataFrame) -> DataFrame:
 
 def account_balance_lookup(accounts: DataFrame, account_ids: Sequence[int] = (1, 2)) -> DataFrame:
     """Balance and status of the listed accounts."""
-    return accounts.where(F.col("account_id").isin(list(account_ids))).select(
-        "account_id", "balance", "status"
-    )
+    return lookup_by_key(accounts, "account_id", account_ids, ["account_id", "balance", "status"])

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.text import folded_equals, folded_in
 from ledgerline.operators.sequence import assign_dense_ids, prefix_aggregate
+from ledgerline.operators.tables import update_from, update_where
 
 NOT_AVAILABLE = "Room is not available!"
 ALREADY_BOOKED = "Room is already booked for the selected dates!"
@@ -139,33 +140,18 @@ def apply_booking_outcomes(
 ) -> tuple[DataFrame, DataFrame]:
     """New bookings (accepted requests Confirmed) and rooms (taken ones Occupied)."""
     accepted = outcomes.where(F.col("outcome") == CONFIRMED)
-    taken_ids = accepted.select("booking_id", F.lit(True).alias("_taken"))
-    new_bookings = bookings.join(taken_ids, "booking_id", "left").select(
-        *[
-            F.when(F.col("_taken"), F.lit(CONFIRMED)).otherwise(F.col(c)).alias(c)
-            if c == "status"
-            else F.col(c)
-            for c in bookings.columns
-        ]
+    new_bookings = update_from(
+        bookings, "booking_id", accepted.select("booking_id", F.lit(CONFIRMED).alias("status")), ["status"]
     )
-    taken_rooms = accepted.select("room_id", F.lit(True).alias("_occupied"))
-    new_rooms = rooms.join(taken_rooms, "room_id", "left").select(
-        *[
-            F.when(F.col("_occupied"), F.lit("Occupied")).otherwise(F.col(c)).alias(c)
-            if c == "status"
-            else F.col(c)
-            for c in rooms.columns
-        ]
+    new_rooms = update_from(
+        rooms, "room_id", accepted.select("room_id", F.lit("Occupied").alias("status")), ["status"]
     )
     return new_bookings, new_rooms
 
 
 def cancel_bookings(bookings: DataFrame, booking_ids: Sequence[int]) -> DataFrame:
     """Bookings with the listed ones set to Cancelled."""
-    hit = F.coalesce(F.col("booking_id").isin(list(booking_ids)), F.lit(False))
-    return bookings.withColumn(
-        "status", F.when(hit, F.lit("Cancelled")).otherwise(F.col("status"))
-    )
+    return update_where(bookings, F.col("booking_id").isin(list(booking_ids)), {"status": "Cancelled"})
 
 
 def release_rooms(
@@ -180,9 +166,7 @@ def release_rooms(
     listed = F.coalesce(F.col("booking_id").isin(list(booking_ids)), F.lit(False))
     newly = listed & ~F.coalesce(folded_equals("status", "Cancelled"), F.lit(False))
     marked = bookings.withColumn("_newly", newly)
-    new_bookings = marked.withColumn(
-        "status", F.when(F.col("_newly"), F.lit("Cancelled")).otherwise(F.col("status"))
-    )
+    new_bookings = update_where(marked, F.col("_newly"), {"status": "Cancelled"})
     today = F.lit(as_of).cast("timestamp_ntz").cast("date")
     held = stays_of(new_bookings).where(F.col("check_in") > today).select("room_id")
     freed = (
@@ -190,17 +174,9 @@ def release_rooms(
         .select("room_id")
         .join(held, "room_id", "left_anti")
         .distinct()
-        .withColumn("_freed", F.lit(True))
-    )
-    new_rooms = rooms.join(freed, "room_id", "left").select(
-        *[
-            F.when(F.col("_freed"), F.lit("Available")).otherwise(F.col(c)).alias(c)
-            if c == "status"
-            else F.col(c)
-            for c in rooms.columns
-        ]
+        .withColumn("status", F.lit("Available"))
     )
-    return new_bookings.drop("_newly"), new_rooms
+    return new_bookings.drop("_newly"), update_from(rooms, "room_id", freed, ["status"])
 
 
 def invoice_requests(bookings: DataFrame) -> DataFrame:

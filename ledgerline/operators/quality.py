@@ -115,3 +115,11 @@ def check_not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def check_foreign_key(df: DataFrame, ref: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Rows whose non-null reference names no parent row."""
     return unknown_reference_flag(df, ref, parent, parent_key, "_bad").where("_bad").drop("_bad")
+
+
+def check_predicates(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
+    """Rows failing any range, allowed-value or length rule, with the names of
+    the rules they fail (``rule``); a rule whose test is unknown passes.  All
+    rules are evaluated in one scan."""
+    failing = {name: ~cond for name, cond in rules.items()}
+    return quarantined_rows(with_rules(df, failing), df.columns)

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import folded_equals, folded_startswith
+from ledgerline.operators.tables import delete_where
 
 MONEY = "decimal(38,2)"
 
@@ -316,7 +317,7 @@ def best_sellers(
 
 def delete_orders(orders: DataFrame, order_ids: Sequence[int]) -> DataFrame:
     """Orders left after removing ``order_ids``; an unknown test keeps the row."""
-    return orders.where(~F.coalesce(F.col("order_id").isin(list(order_ids)), F.lit(False)))
+    return delete_where(orders, F.col("order_id").isin(list(order_ids)))
 
 
 def cluster_by_status_date(orders: DataFrame, num_partitions: int | None = None) -> DataFrame:

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import social
+from ledgerline.operators.tables import range_partition
 from ledgerline.sources.storage import default_output_dir, join_path, path_exists, write_once
 from ledgerline.sources.tables import POST_EVENTS, read_table
 
@@ -61,10 +62,7 @@ def deduplicated(events: DataFrame, dedup_window: str = "1 hour") -> DataFrame:
 
 
 def view_partition(yyyymm: F.Column) -> F.Column:
-    expr = None
-    for name, bound in VIEW_PARTITIONS:
-        expr = (F.when if expr is None else expr.when)(yyyymm < bound, F.lit(name))
-    return expr.otherwise(F.lit(VIEW_OVERFLOW))
+    return range_partition(yyyymm, VIEW_PARTITIONS, VIEW_OVERFLOW)
 
 
 def _run(query_builder, checkpoint: str, trigger_once: bool = True):
