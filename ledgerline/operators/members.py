@@ -95,20 +95,20 @@ def referral_downline(
     """Everyone below ``root`` in the referral tree: (referee, referrer, level).
 
     Breadth-first: each round joins the current frontier to the referral
-    edges, one shuffle per level, with the edges hash-partitioned on the
-    referrer once and cached so that later rounds only move the frontier.
-    Each frontier row carries its path; reaching a member already on its own
-    path is a cycle and raises.  The frontier is checkpointed every level so
-    lineage does not grow with depth.  ``max_levels`` only guards against
-    runaway input and raises when exceeded; it never truncates a result.
+    edges.  The edges (two columns, members with a referrer) are written once
+    to the shared folder and keep their file layout, so a very popular
+    referrer's referees stay spread over many tasks: a small frontier is
+    broadcast against them, a large one is shuffled with adaptive skew
+    splitting.  Each frontier row carries its path; reaching a member already
+    on its own path is a cycle and raises.  The frontier is written out every
+    level so lineage does not grow with depth.  ``max_levels`` only guards
+    against runaway input and raises when exceeded; it never truncates a
+    result.
     """
-    spark = members.sparkSession
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    edges = (
-        members.where(F.col("referrer_id").isNotNull())
-        .select(F.col("referrer_id").alias("referrer_id"), F.col("member_id").alias("referee_id"))
-        .repartition(n_parts, "referrer_id")
-        .persist()
+    edges = cut_lineage(
+        members.where(F.col("referrer_id").isNotNull()).select(
+            F.col("referrer_id").alias("referrer_id"), F.col("member_id").alias("referee_id")
+        )
     )
     frontier = cut_lineage(
         edges.where(F.col("referrer_id") == F.lit(root)).select(
@@ -120,28 +120,25 @@ def referral_downline(
     )
     levels = []
     level = 1
-    try:
-        while True:
-            if frontier.where(F.array_contains("path", F.col("referee_id"))).limit(1).count():
-                raise ReferralCycleError(f"referral cycle reached from member {root}")
-            levels.append(frontier.select("referee_id", "referrer_id", "level"))
-            nxt = frontier.select(
-                F.col("referee_id").alias("referrer_id"),
-                F.concat("path", F.array("referee_id")).alias("path"),
-            ).join(edges, "referrer_id")
-            level += 1
-            if max_levels is not None and level > max_levels:
-                if nxt.limit(1).count():
-                    raise RuntimeError(f"referral tree deeper than {max_levels} levels")
-                break
-            nxt = cut_lineage(
-                nxt.select("referee_id", "referrer_id", F.lit(level).alias("level"), "path")
-            )
-            if nxt.limit(1).count() == 0:
-                break
-            frontier = nxt
-    finally:
-        edges.unpersist()
+    while True:
+        if frontier.where(F.array_contains("path", F.col("referee_id"))).limit(1).count():
+            raise ReferralCycleError(f"referral cycle reached from member {root}")
+        levels.append(frontier.select("referee_id", "referrer_id", "level"))
+        nxt = frontier.select(
+            F.col("referee_id").alias("referrer_id"),
+            F.concat("path", F.array("referee_id")).alias("path"),
+        ).join(edges, "referrer_id")
+        level += 1
+        if max_levels is not None and level > max_levels:
+            if nxt.limit(1).count():
+                raise RuntimeError(f"referral tree deeper than {max_levels} levels")
+            break
+        nxt = cut_lineage(
+            nxt.select("referee_id", "referrer_id", F.lit(level).alias("level"), "path")
+        )
+        if nxt.limit(1).count() == 0:
+            break
+        frontier = nxt
     out = levels[0]
     for part in levels[1:]:
         out = out.unionByName(part)

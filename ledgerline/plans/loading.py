@@ -86,14 +86,38 @@ def load_social_tables(spark: SparkSession, source_dir: str, out_dir: str | None
     out = out_dir or default_output_dir(spark, "load_social")
     members = read_table(spark, source_dir, "members")
     posts = read_table(spark, source_dir, "posts")
-    events = read_table(spark, source_dir, "post_events").distinct()
+    events = read_table(spark, source_dir, "post_events")
 
     m = _rules(repeated_key_flag(members, "member_id", "_dup"), {"duplicate_key": F.col("_dup")})
     p = repeated_key_flag(posts, "post_id", "_dup")
     p = unknown_reference_flag(p, "member_id", members, "member_id", "_no_member")
     p = _rules(p, {"duplicate_key": F.col("_dup"), "orphan_member": F.col("_no_member")})
-    e = _rules(repeated_key_flag(events, "event_id", "_dup"), {"duplicate_key": F.col("_dup")})
-    return _finish(spark, out, {"members": m, "posts": p, "post_events": e})
+    return _finish(spark, out, {"members": m, "posts": p, "post_events": _collapsed_events(events)})
+
+
+def _collapsed_events(events: DataFrame) -> DataFrame:
+    """Post events with repeated deliveries kept once, flagged per event id.
+
+    One aggregate per event_id finds the smallest and largest whole row; map-
+    side partial aggregation collapses copies before the shuffle, so a viral
+    post's events cost no more than any others.  Equal extremes mean every
+    row of the id is the same: that row is clean.  Ids whose rows differ
+    (or a null id) are rare; only they are joined back to list their distinct
+    rows, each failing the key rule.
+    """
+    cols = events.columns
+    whole = F.struct(*cols)
+    per_id = events.groupBy("event_id").agg(F.min(whole).alias("_lo"), F.max(whole).alias("_hi"))
+    alike = F.col("_lo").eqNullSafe(F.col("_hi")) & F.col("event_id").isNotNull()
+    clean = per_id.where(alike).select(*[F.col(f"_lo.{c}").alias(c) for c in cols])
+    clashing = per_id.where(~alike).select(F.col("event_id").alias("_clash"))
+    conflicted = (
+        events.join(clashing, events["event_id"].eqNullSafe(clashing["_clash"]), "left_semi")
+        .distinct()
+    )
+    return _rules(clean, {}).unionByName(
+        _rules(conflicted, {"duplicate_key": F.lit(True)})
+    )
 
 
 def load_hotel_tables(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
