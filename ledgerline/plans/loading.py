@@ -98,26 +98,15 @@ def load_social_tables(spark: SparkSession, source_dir: str, out_dir: str | None
 def _collapsed_events(events: DataFrame) -> DataFrame:
     """Post events with repeated deliveries kept once, flagged per event id.
 
-    One aggregate per event_id finds the smallest and largest whole row; map-
-    side partial aggregation collapses copies before the shuffle, so a viral
-    post's events cost no more than any others.  Equal extremes mean every
-    row of the id is the same: that row is clean.  Ids whose rows differ
-    (or a null id) are rare; only they are joined back to list their distinct
-    rows, each failing the key rule.
+    The distinct over whole rows aggregates map-side first, so exact copies
+    collapse before any shuffle; the rows per id are then counted with a
+    partial aggregate and joined back, which adaptive execution can split if
+    one id names very many distinct rows.  Ids whose distinct rows differ (or
+    a null id) fail the key rule on every such row.
     """
-    cols = events.columns
-    whole = F.struct(*cols)
-    per_id = events.groupBy("event_id").agg(F.min(whole).alias("_lo"), F.max(whole).alias("_hi"))
-    alike = F.col("_lo").eqNullSafe(F.col("_hi")) & F.col("event_id").isNotNull()
-    clean = per_id.where(alike).select(*[F.col(f"_lo.{c}").alias(c) for c in cols])
-    clashing = per_id.where(~alike).select(F.col("event_id").alias("_clash"))
-    conflicted = (
-        events.join(clashing, events["event_id"].eqNullSafe(clashing["_clash"]), "left_semi")
-        .distinct()
-    )
-    return _rules(clean, {}).unionByName(
-        _rules(conflicted, {"duplicate_key": F.lit(True)})
-    )
+    distinct_rows = events.distinct()
+    flagged = repeated_key_flag(distinct_rows, "event_id", "_dup")
+    return _rules(flagged, {"duplicate_key": F.col("_dup")})
 
 
 def load_hotel_tables(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
