@@ -36,9 +36,8 @@ def members_with_referrer(members: DataFrame) -> DataFrame:
 
 def members_without_orders(members: DataFrame, orders: DataFrame) -> DataFrame:
     """Members that appear on no order of any status."""
-    return members.join(
-        orders.select("member_id"), "member_id", "left_anti"
-    ).select("member_id", "full_name")
+    buyers = orders.select("member_id").distinct()
+    return members.join(buyers, "member_id", "left_anti").select("member_id", "full_name")
 
 
 def first_members(members: DataFrame, n: int = 2) -> DataFrame:
@@ -48,7 +47,7 @@ def first_members(members: DataFrame, n: int = 2) -> DataFrame:
 
 def member_sources(members: DataFrame, orders: DataFrame) -> DataFrame:
     """Distinct (member, name, source): placed an order and/or was referred."""
-    buyers = members.join(orders.select("member_id"), "member_id", "left_semi").select(
+    buyers = members.join(orders.select("member_id").distinct(), "member_id", "left_semi").select(
         "member_id", "full_name", F.lit("placed_order").alias("source")
     )
     referred = members.where(F.col("referrer_id").isNotNull()).select(

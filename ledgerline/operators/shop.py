@@ -237,7 +237,7 @@ def ordered_inactive_products(items: DataFrame, products: DataFrame) -> DataFram
     """Inactive products that appear on at least one order line."""
     return (
         products.where(F.col("is_active") == 0)
-        .join(items.select("product_id"), "product_id", "left_semi")
+        .join(items.select("product_id").distinct(), "product_id", "left_semi")
         .select("product_id", "name")
     )
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import folded_contains, word_match
+from ledgerline.operators.joins import MAX_BROADCAST_KEYS, broadcast_if_bounded
 from ledgerline.operators.sequence import assign_dense_ids
 
 VIEW = "view"
@@ -69,17 +70,26 @@ def trending_posts(
     as_of: dt.datetime,
     days: int = 7,
     k: int = 25,
+    broadcast_rows: int = MAX_BROADCAST_KEYS,
 ) -> DataFrame:
     """Top ``k`` recent posts by all-time views, with the author's username.
 
-    Events are first cut to the recent posts (a semi-join) so only their
-    views are counted.
+    When the recent posts are few enough (checked), their ids are broadcast
+    and only their events are counted, with no shuffle of the events by post.
+    Otherwise views are counted for every post with partial aggregates first
+    and then joined.  Either way the distinct-event step shuffles on (post,
+    event), so a viral post is spread over many tasks.
     """
     since = F.date_sub(_day(as_of), days).cast("timestamp_ntz")
     recent = posts.where(F.col("created_at") >= since).select("post_id", "member_id").join(
         members.select("member_id", "username"), "member_id"
     )
-    views = views_per_post(events.join(recent.select("post_id"), "post_id", "left_semi"))
+    ids = recent.select("post_id")
+    small = broadcast_if_bounded(ids, broadcast_rows)
+    if small is not None:
+        views = views_per_post(events.join(small, "post_id", "left_semi"))
+    else:
+        views = views_per_post(events)
     return (
         recent.join(views, "post_id", "left")
         .select("post_id", "username", F.coalesce("views", F.lit(0)).cast("bigint").alias("views"))

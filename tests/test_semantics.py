@@ -277,3 +277,14 @@ def test_hashtags_split_strip_and_number_in_code_point_order(spark):
     dictionary, bridge = social.normalize_hashtags(posts)
     assert [tuple(r) for r in dictionary.orderBy("hashtag_id").collect()] == [(1, "b"), (2, "fitness"), (3, "gym"), (4, "ăn")]
     assert sorted(tuple(r) for r in bridge.collect()) == [(1, 2, "fitness"), (1, 3, "gym"), (2, 1, "b"), (2, 4, "ăn")]
+
+
+def test_trending_posts_same_with_and_without_broadcast(spark, medium_dir):
+    from ledgerline.sources.tables import read_tables
+
+    posts, people, events = read_tables(spark, medium_dir, "posts", "members", "post_events")
+    as_of = posts.agg(F.max("created_at")).first()[0]
+    broadcast = social.trending_posts(posts, people, events, as_of)
+    shuffled = social.trending_posts(posts, people, events, as_of, broadcast_rows=0)
+    assert [tuple(r) for r in broadcast.collect()] == [tuple(r) for r in shuffled.collect()]
+    assert broadcast.count() == 25
