@@ -30,7 +30,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerline.operators.sequence import assign_dense_ids
@@ -112,27 +112,28 @@ def validate_transfers(transfers: DataFrame, accounts: DataFrame) -> DataFrame:
     return j.select("transfer_id", _finish(j, "_before").alias("outcome"))
 
 
-_SCAN_SCHEMA = "transfer_id long, _ok boolean"
+_WALK_SCHEMA = "transfer_id long, _ok boolean, _changed boolean"
 
 
 def _walk_ledgers(batches):
-    """Walk each account's rows in order; yield (transfer_id, funded) per request.
+    """Walk each account's rows in order; yield one decision per request.
 
     Rows arrive sorted by (_acct, _seq, _kind) and carry integer cents.  A
     credit row (_kind 0) raises the balance; a request row (_kind 1) is funded
     when the balance covers its amount, and a funded mover is debited unless
     it pays itself.  Credits before an account's first request are held until
-    its stored balance is known from that request.
+    its stored balance is known from that request.  ``_changed`` tells
+    whether the decision differs from the previous round's (``_was``).
     """
     import pandas as pd
 
     acct, balance, pending = None, None, 0
     for pdf in batches:
-        ids, oks = [], []
-        for a, kind, seq, cents, start, mover, self_pay in zip(
+        ids, oks, changed = [], [], []
+        for a, kind, seq, cents, start, mover, self_pay, was in zip(
             pdf["_acct"].tolist(), pdf["_kind"].tolist(), pdf["_seq"].tolist(),
             pdf["_cents"].tolist(), pdf["_start"].tolist(), pdf["_mover"].tolist(),
-            pdf["_self"].tolist(),
+            pdf["_self"].tolist(), pdf["_was"].tolist(),
         ):
             if a != acct:
                 acct, balance, pending = a, None, 0
@@ -149,8 +150,9 @@ def _walk_ledgers(batches):
                 balance -= cents
             ids.append(seq)
             oks.append(funded)
+            changed.append(was is None or bool(was) != funded)
         if ids:
-            yield pd.DataFrame({"transfer_id": ids, "_ok": oks})
+            yield pd.DataFrame({"transfer_id": ids, "_ok": oks, "_changed": changed})
 
 
 def _cents(c: str) -> F.Column:
@@ -164,62 +166,66 @@ def settle_transfers(
 
     Returns (transfer_id, from_account, to_account, amount, outcome), cut from
     its lineage (materialised in the shared checkpoint folder).
+
+    Each round is one job: the previous decisions are joined onto the rows
+    that need them (requests to re-decide, credits of paying transfers), the
+    ledgers are walked, and the new decisions are written while an observed
+    metric counts those that changed; the fixed point is reached when none
+    did.
     """
-    n_parts = max(int(transfers.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    spark = transfers.sparkSession
+    n_parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     judged = cut_lineage(
         _judged(transfers, accounts).withColumn(
             "_needs_check",
             F.col("_static_fail").isNull() & F.col("_f_exists") & F.col("_f_balance").isNotNull(),
         ).withColumn("_mover", F.col("_static_fail").isNull() & ~F.col("_unknown"))
     )
-    requests = judged.where("_needs_check").select(
-        F.col("from_account").alias("_acct"),
-        F.col("transfer_id").alias("_seq"),
-        F.lit(1).alias("_kind"),
-        _cents("amount").alias("_cents"),
-        _cents("_f_balance").alias("_start"),
-        F.col("_mover"),
-        (F.col("from_account") == F.col("to_account")).alias("_self"),
-    )
-    movers = judged.where("_mover").select(
-        "transfer_id", "from_account", "to_account", "amount", "_needs_check"
+    paying = F.col("_mover") & (F.col("from_account") != F.col("to_account"))
+    # Only requests to re-decide and transfers that may credit another account
+    # take part in the rounds.
+    active = cut_lineage(
+        judged.where(F.col("_needs_check") | paying).select(
+            "transfer_id", "from_account", "to_account", "_needs_check", "_mover",
+            paying.alias("_paying"),
+            (F.col("from_account") == F.col("to_account")).alias("_self"),
+            _cents("amount").alias("_cents"),
+            _cents("_f_balance").alias("_start"),
+        )
     )
 
-    def credits(decided: DataFrame | None) -> DataFrame:
-        paying = movers.where(F.col("from_account") != F.col("to_account"))
-        if decided is not None:
-            paying = paying.join(decided, "transfer_id", "left").where(
-                ~F.col("_needs_check") | F.col("_ok")
-            )
-        return paying.select(
-            F.col("to_account").alias("_acct"),
-            F.col("transfer_id").alias("_seq"),
-            F.lit(0).alias("_kind"),
-            _cents("amount").alias("_cents"),
+    def walk(decided: DataFrame | None) -> DataFrame:
+        rows = (
+            active.withColumn("_was", F.lit(None).cast("boolean"))
+            if decided is None
+            else active.join(decided.select("transfer_id", F.col("_ok").alias("_was")), "transfer_id", "left")
+        )
+        requests = rows.where("_needs_check").select(
+            F.col("from_account").alias("_acct"), F.col("transfer_id").alias("_seq"),
+            F.lit(1).alias("_kind"), "_cents", "_start", "_mover", "_self", "_was",
+        )
+        # A paying transfer credits its receiver unless it was refused last round.
+        credits = rows.where(F.col("_paying") & ~(F.col("_needs_check") & ~F.coalesce("_was", F.lit(True)))).select(
+            F.col("to_account").alias("_acct"), F.col("transfer_id").alias("_seq"),
+            F.lit(0).alias("_kind"), "_cents",
             F.lit(None).cast("long").alias("_start"),
             F.lit(None).cast("boolean").alias("_mover"),
             F.lit(None).cast("boolean").alias("_self"),
+            F.lit(None).cast("boolean").alias("_was"),
         )
-
-    def walk(decided: DataFrame | None) -> DataFrame:
-        rows = requests.unionByName(credits(decided))
         return (
-            rows.repartition(n_parts, "_acct")
+            requests.unionByName(credits)
+            .repartition(n_parts, "_acct")
             .sortWithinPartitions("_acct", "_seq", "_kind")
-            .mapInPandas(_walk_ledgers, _SCAN_SCHEMA)
+            .mapInPandas(_walk_ledgers, _WALK_SCHEMA)
         )
 
-    decided = cut_lineage(walk(None))
+    decided = None
     for _ in range(max_rounds):
-        again = cut_lineage(walk(decided))
-        changed = (
-            again.join(decided.withColumnRenamed("_ok", "_was"), "transfer_id")
-            .where(F.col("_ok") != F.col("_was"))
-            .limit(1)
-            .count()
-        )
-        decided = again
-        if not changed:
+        watch = Observation()
+        walked = walk(decided).observe(watch, F.count_if("_changed").alias("changed"))
+        decided = cut_lineage(walked.select("transfer_id", "_ok"))
+        if watch.get["changed"] == 0:
             break
     else:
         raise SettlementDidNotConverge(f"settlement still changing after {max_rounds} rounds")

@@ -288,3 +288,16 @@ def test_trending_posts_same_with_and_without_broadcast(spark, medium_dir):
     shuffled = social.trending_posts(posts, people, events, as_of, broadcast_rows=0)
     assert [tuple(r) for r in broadcast.collect()] == [tuple(r) for r in shuffled.collect()]
     assert broadcast.count() == 25
+
+
+def test_added_status_defaults_for_later_inserts(spark, small_dir, out_dir):
+    from ledgerline.plans import members as member_jobs
+
+    table = member_jobs.add_member_status(spark, small_dir, out_dir=out_dir, table="members_with_status")
+    assert {r.status for r in table.select("status").distinct().collect()} == {"active"}
+    spark.sql(
+        "INSERT INTO members_with_status (member_id, username) VALUES (999999999, 'new member')"
+    )
+    row = spark.table("members_with_status").where("member_id = 999999999").first()
+    assert row.status == "active"
+    spark.sql("DROP TABLE members_with_status")

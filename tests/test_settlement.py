@@ -9,6 +9,7 @@ balances), plus the real tables.
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 from decimal import Decimal
 
@@ -119,3 +120,27 @@ def test_real_tables_settle_like_a_serial_loop(spark, medium_dir):
     got_outcomes, got_balances = run(spark, accounts, transfers)
     assert got_outcomes == want_outcomes
     assert got_balances == want_balances
+
+
+def test_audit_text_for_every_request(spark):
+    accounts, transfers = random_case(11)
+    want_outcomes, _ = serial_settlement(accounts, transfers)
+    t = spark.createDataFrame(transfers, TRANSFERS)
+    outcomes = ops.settle_transfers(t, spark.createDataFrame(accounts, ACCOUNTS))
+    as_of = dt.datetime(2025, 6, 30, 18, 0)
+    got = {r.transfer_id: (r.txn_detail, r.log_time) for r in ops.transfer_audit_log(outcomes, as_of).collect()}
+    for tid, src, dst, amount, *_ in transfers:
+        head = "Transfer success: " if want_outcomes[tid] == "Success" else "Transfer failed: "
+        text = None if None in (src, dst, amount) else f"{head}{src} -> {dst}, Amount: {amount:.2f}"
+        assert got[tid] == (text, as_of)
+
+
+def test_transaction_log_numbers_successes_in_request_order(spark):
+    accounts, transfers = random_case(12)
+    want_outcomes, _ = serial_settlement(accounts, transfers)
+    outcomes = ops.settle_transfers(
+        spark.createDataFrame(transfers, TRANSFERS), spark.createDataFrame(accounts, ACCOUNTS)
+    )
+    log = ops.transaction_log(outcomes, dt.datetime(2025, 6, 30)).orderBy("txn_id").collect()
+    assert [r.transfer_id for r in log] == sorted(t for t, o in want_outcomes.items() if o == "Success")
+    assert [r.txn_id for r in log] == list(range(1, len(log) + 1))
