@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import fold, folded_equals
@@ -109,7 +109,18 @@ def referral_downline(
             F.col("referrer_id").alias("referrer_id"), F.col("member_id").alias("referee_id")
         )
     )
-    frontier = cut_lineage(
+    def written(level_rows: DataFrame) -> tuple[DataFrame, int, int]:
+        """Write one level; return it with its row count and cycle count (one job)."""
+        watch = Observation()
+        observed = level_rows.observe(
+            watch,
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.array_contains("path", F.col("referee_id"))).alias("cycles"),
+        )
+        saved = cut_lineage(observed)
+        return saved, watch.get["rows"], watch.get["cycles"]
+
+    frontier, rows, cycles = written(
         edges.where(F.col("referrer_id") == F.lit(root)).select(
             "referee_id",
             "referrer_id",
@@ -119,25 +130,24 @@ def referral_downline(
     )
     levels = []
     level = 1
-    while True:
-        if frontier.where(F.array_contains("path", F.col("referee_id"))).limit(1).count():
+    while rows:
+        if cycles:
             raise ReferralCycleError(f"referral cycle reached from member {root}")
         levels.append(frontier.select("referee_id", "referrer_id", "level"))
+        level += 1
         nxt = frontier.select(
             F.col("referee_id").alias("referrer_id"),
             F.concat("path", F.array("referee_id")).alias("path"),
         ).join(edges, "referrer_id")
-        level += 1
         if max_levels is not None and level > max_levels:
             if nxt.limit(1).count():
                 raise RuntimeError(f"referral tree deeper than {max_levels} levels")
             break
-        nxt = cut_lineage(
+        frontier, rows, cycles = written(
             nxt.select("referee_id", "referrer_id", F.lit(level).alias("level"), "path")
         )
-        if nxt.limit(1).count() == 0:
-            break
-        frontier = nxt
+    if not levels:
+        return frontier.select("referee_id", "referrer_id", F.col("level").cast("int"))
     out = levels[0]
     for part in levels[1:]:
         out = out.unionByName(part)
