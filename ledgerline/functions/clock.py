@@ -37,3 +37,17 @@ def resolve_as_of(
     if latest is None:
         return dt.datetime.now().replace(microsecond=0)
     return latest
+
+
+def instant(as_of: dt.datetime | dt.date | str) -> F.Column:
+    """``as_of`` as a timestamp-without-zone literal.
+
+    Built from its ISO text, so neither the Python process's nor the Spark
+    session's time zone can shift it.
+    """
+    return F.lit(parse_instant(as_of).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def day_of(as_of: dt.datetime | dt.date | str) -> F.Column:
+    """The calendar date of ``as_of`` as a date literal."""
+    return F.lit(parse_instant(as_of).date().isoformat()).cast("date")

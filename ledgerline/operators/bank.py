@@ -33,6 +33,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from ledgerline.functions.clock import instant
 from ledgerline.operators.sequence import assign_dense_ids
 from ledgerline.operators.tables import lookup_by_key
 from ledgerline.sources.storage import cut_lineage
@@ -265,7 +266,7 @@ def transaction_log(outcomes: DataFrame, as_of: dt.datetime, first_txn_id: int =
     )
     return assign_dense_ids(ok, ["transfer_id"], "txn_id", first_txn_id).select(
         "txn_id", "transfer_id", "from_account", "to_account", "amount",
-        F.lit(as_of).cast("timestamp_ntz").alias("txn_date"), F.lit(SUCCESS).alias("status"),
+        instant(as_of).alias("txn_date"), F.lit(SUCCESS).alias("status"),
     )
 
 
@@ -284,7 +285,7 @@ def transfer_audit_log(outcomes: DataFrame, as_of: dt.datetime) -> DataFrame:
     )
     return outcomes.select(
         "transfer_id", detail.alias("txn_detail"),
-        F.lit(as_of).cast("timestamp_ntz").alias("log_time"),
+        instant(as_of).alias("log_time"),
     )
 
 

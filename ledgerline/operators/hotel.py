@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions.clock import day_of
 from ledgerline.functions.text import folded_equals, folded_in
 from ledgerline.operators.sequence import assign_dense_ids, prefix_aggregate
 from ledgerline.operators.tables import update_from, update_where
@@ -167,7 +168,7 @@ def release_rooms(
     newly = listed & ~F.coalesce(folded_equals("status", "Cancelled"), F.lit(False))
     marked = bookings.withColumn("_newly", newly)
     new_bookings = update_where(marked, F.col("_newly"), {"status": "Cancelled"})
-    today = F.lit(as_of).cast("timestamp_ntz").cast("date")
+    today = day_of(as_of)
     held = stays_of(new_bookings).where(F.col("check_in") > today).select("room_id")
     freed = (
         marked.where("_newly")
@@ -217,7 +218,7 @@ def generate_invoices(
         "invoice_id",
         "booking_id",
         "total_amount",
-        F.lit(as_of).cast("timestamp_ntz").cast("date").alias("generated_date"),
+        day_of(as_of).alias("generated_date"),
     )
 
 

@@ -22,6 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions.clock import instant
 from ledgerline.functions.text import folded_equals, folded_startswith
 from ledgerline.operators.tables import delete_where
 
@@ -165,8 +166,7 @@ def monthly_revenue(
     Valued at the price charged on each line; ordered by month.
     """
     heads = _orders_with_status(orders, status).where(
-        (F.col("order_date") >= F.lit(start).cast("timestamp_ntz"))
-        & (F.col("order_date") < F.lit(end).cast("timestamp_ntz"))
+        (F.col("order_date") >= instant(start)) & (F.col("order_date") < instant(end))
     ).select("order_id", F.date_format("order_date", "yyyy-MM").alias("month"))
     return (
         items.join(heads, "order_id")
@@ -300,7 +300,7 @@ def best_sellers(
     status: str = "Shipped",
 ) -> DataFrame:
     """Top ``k`` products by quantity shipped since ``as_of`` minus ``days`` × 24 h."""
-    since = F.lit(as_of).cast("timestamp_ntz") - F.make_dt_interval(F.lit(days))
+    since = instant(as_of) - F.make_dt_interval(F.lit(days))
     heads = _orders_with_status(orders, status).where(F.col("order_date") >= since)
     sold = (
         items.join(heads.select("order_id"), "order_id", "left_semi")

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.functions.clock import day_of, instant
 from ledgerline.functions.text import folded_contains, word_match
 from ledgerline.operators.joins import MAX_BROADCAST_KEYS, broadcast_if_bounded
 from ledgerline.operators.sequence import assign_dense_ids
@@ -23,7 +24,7 @@ LIKE = "like"
 
 
 def _day(as_of: dt.datetime) -> F.Column:
-    return F.lit(as_of).cast("timestamp_ntz").cast("date")
+    return day_of(as_of)
 
 
 def _newest_first(df: DataFrame, k: int | None) -> DataFrame:
@@ -213,7 +214,7 @@ def new_likes(requests: DataFrame, likes: DataFrame | None, as_of: dt.datetime)
     pairs = requests.select("member_id", "post_id").distinct()
     if likes is not None:
         pairs = pairs.join(likes.select("member_id", "post_id"), ["member_id", "post_id"], "left_anti")
-    return pairs.withColumn("liked_at", F.lit(as_of).cast("timestamp_ntz"))
+    return pairs.withColumn("liked_at", instant(as_of))
 
 
 def raise_like_counters(posts: DataFrame, added: DataFrame) -> DataFrame:
