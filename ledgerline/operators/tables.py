@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.functions.clock import instant
+
 
 def insert_rows(table: DataFrame, rows: DataFrame, by_name: bool = True) -> DataFrame:
     """``table`` with ``rows`` appended, matched by column name or by position.
@@ -93,7 +95,7 @@ def apply_defaults(
         value = defaults.get(f.name)
         if value == "now":
             clock = as_of or dt.datetime.now()
-            out.append(F.lit(clock).cast("timestamp_ntz").cast(f.dataType).alias(f.name))
+            out.append(instant(clock).cast(f.dataType).alias(f.name))
         else:
             out.append(F.lit(value).cast(f.dataType).alias(f.name))
     return rows.select(*out)

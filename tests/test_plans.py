@@ -65,4 +65,5 @@ def test_flagship_sums_per_product_before_the_catalogue_join(spark, small_dir):
 
 def test_top_posts_per_day_limits_each_day_before_the_day_shuffle(spark, small_dir):
     plan = plan_of(social.top_posts_per_day(spark, small_dir))
-    assert plan.count("WindowGroupLimit") == 2
+    tree = plan[: plan.index("\n\n")]
+    assert tree.count("WindowGroupLimit") == 2
