@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import social
 from ledgerline.operators.tables import range_partition
-from ledgerline.sources.storage import default_output_dir, join_path, path_exists, write_once
-from ledgerline.sources.tables import POST_EVENTS, read_table
+from ledgerline.sources.storage import default_output_dir, is_directory, join_path, path_exists, write_once
+from ledgerline.sources.tables import POST_EVENTS, read_table, table_path
 
 EVENT_FILES = "post_events*.parquet"
 
@@ -44,11 +44,19 @@ def read_event_stream(
     files: str = EVENT_FILES,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Post events as a stream, with the declared schema, oldest files first."""
-    reader = spark.readStream.schema(POST_EVENTS).option("pathGlobFilter", files)
+    """Post events as a stream, with the declared schema, oldest files first.
+
+    The table is either a folder of part files (``post_events.parquet/``),
+    which is streamed as it grows, or single files named ``post_events*.parquet``
+    landing in ``source_dir``.
+    """
+    reader = spark.readStream.schema(POST_EVENTS).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    folder = table_path(source_dir, "post_events")
+    if is_directory(spark, folder):
+        return reader.parquet(folder)
+    return reader.option("pathGlobFilter", files).parquet(source_dir)
 
 
 def deduplicated(events: DataFrame, dedup_window: str = "1 hour") -> DataFrame:
