@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.clock import resolve_as_of
 from ledgerline.operators import hotel as ops
-from ledgerline.sources.storage import cut_lineage, default_output_dir, join_path, write_once
+from ledgerline.sources.storage import cut_lineage, default_output_dir, join_path, path_exists, write_once
 from ledgerline.sources.tables import read_tables
 
 
@@ -71,6 +71,14 @@ def _requests_from_list(spark: SparkSession, booking_ids: Sequence[int]) -> Data
     return spark.createDataFrame(rows, "seq bigint, booking_id bigint")
 
 
+def _next_invoice_id(spark: SparkSession, invoices_path: str) -> int:
+    """One past the largest invoice id already written (1 for a new table)."""
+    if not path_exists(spark, invoices_path):
+        return 1
+    top = spark.read.parquet(invoices_path).agg(F.max("invoice_id")).first()[0]
+    return (top or 0) + 1
+
+
 def generate_invoices(
     spark: SparkSession,
     source_dir: str,
@@ -78,7 +86,12 @@ def generate_invoices(
     booking_ids: Sequence[int] | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Invoice each requested booking (default: every Confirmed one) and append them."""
+    """Invoice each requested booking (default: every Confirmed one) and append them.
+
+    The invoices table under ``out_dir`` gains one partition per day; ids
+    continue after the largest one already there, and a day already written
+    is not written again.
+    """
     bookings, rooms = read_tables(spark, source_dir, "bookings", "rooms")
     clock = resolve_as_of(as_of, bookings, "created_at")
     requests = (
@@ -87,9 +100,13 @@ def generate_invoices(
         else _requests_from_list(spark, booking_ids)
     )
     out = out_dir or default_output_dir(spark, "generate_invoices")
-    target = join_path(out, "invoices", f"generated_date={clock.date()}")
-    write_once(ops.generate_invoices(requests, bookings, rooms, clock).drop("generated_date"), target)
-    return spark.read.parquet(join_path(out, "invoices")).select(
+    invoices_path = join_path(out, "invoices")
+    target = join_path(invoices_path, f"generated_date={clock.date()}")
+    if not path_exists(spark, target):
+        first_id = _next_invoice_id(spark, invoices_path)
+        invoices = ops.generate_invoices(requests, bookings, rooms, clock, first_id)
+        write_once(invoices.drop("generated_date"), target)
+    return spark.read.parquet(invoices_path).select(
         "invoice_id", "booking_id", "total_amount", "generated_date"
     )
 
@@ -129,10 +146,12 @@ def hotel_daily_run(
     final_rooms = spark.read.parquet(rooms_path)
 
     invoices_path = join_path(out, "invoices", f"generated_date={clock.date()}")
-    invoices = ops.generate_invoices(
-        ops.invoice_requests(final_bookings), final_bookings, final_rooms, clock
-    )
-    write_once(invoices.drop("generated_date"), invoices_path)
+    if not path_exists(spark, invoices_path):
+        invoices = ops.generate_invoices(
+            ops.invoice_requests(final_bookings), final_bookings, final_rooms, clock,
+            _next_invoice_id(spark, join_path(out, "invoices")),
+        )
+        write_once(invoices.drop("generated_date"), invoices_path)
 
     cancelled = final_bookings.where(
         F.col("booking_id").isin(list(cancel_ids))

@@ -50,3 +50,13 @@ def test_social_summaries_build(spark, small_dir, out_dir):
     counts = {r.table_name: r.rows for r in social.build_social_summaries(spark, small_dir, out_dir=out_dir).collect()}
     assert set(counts) == {"hashtags", "post_hashtags", "popular_posts_daily", "top_posts_today"}
     assert all(n > 0 for n in counts.values())
+
+
+def test_invoices_of_a_later_day_continue_the_numbering(spark, small_dir, out_dir):
+    first = hotel.generate_invoices(spark, small_dir, as_of="2025-12-30 10:00:00", out_dir=out_dir)
+    n = first.count()
+    both = hotel.generate_invoices(spark, small_dir, as_of="2025-12-31 10:00:00", out_dir=out_dir)
+    ids = sorted(r.invoice_id for r in both.collect())
+    assert ids == list(range(1, 2 * n + 1))
+    again = hotel.generate_invoices(spark, small_dir, as_of="2025-12-31 10:00:00", out_dir=out_dir)
+    assert again.count() == 2 * n
