@@ -80,9 +80,8 @@ def folded_startswith(col: Column | str, prefix: str) -> Column:
     return F.startswith(fold(col), F.lit(fold_text(prefix)))
 
 
-# Full-text search rules: words under three characters and these stopwords
-# are ignored in a query (the default English stopword list of the source
-# system's full-text index).
+# Whole-word search rules: query words shorter than three characters and
+# these English stopwords are ignored.
 MIN_WORD_LENGTH = 3
 STOPWORDS = frozenset(
     "a about an are as at be by com de en for from how i in is it la of on or "
