@@ -4,13 +4,16 @@ The business rule for names, cities, statuses and search terms is: compare
 both sides after canonical decomposition (NFD), removal of combining marks
 and case folding.  Spark has no Unicode normalisation function, so the fold
 is expressed with built-ins: one ``translate`` whose mapping table is derived
-at import time from Python's Unicode database, preceded by a few ``replace``
-calls for characters that fold to more than one character.  Everything stays
-in whole-stage codegen; no Python runs per row.
-
-Limits: Hangul syllables and Indic vowel signs whose decomposition is two
-base characters are left composed.  Equality is unaffected (both sides are
-folded the same way); only substring search inside such text can differ.
+at import time from Python's Unicode database, preceded, only for values that
+hold one of the few characters that fold to several characters (such as 'ß'
+or 'ŉ'), by a ``replace`` per such character.  Everything stays in
+whole-stage codegen; no Python runs per row.  Search terms and other
+literals are folded in Python with exactly the same table (``fold_value``),
+so both sides of a comparison always agree.
+
+Limits: Hangul syllables are left composed (their decomposition is
+algorithmic, not a table entry), and characters outside the Basic
+Multilingual Plane are left as they are.
 """
 
 from __future__ import annotations
@@ -43,41 +46,51 @@ def _build_tables() -> tuple[str, str, list[tuple[str, str]]]:
             dst.append(t)
         elif not t:
             dropped.append(c)
-        elif c.isascii() is False and all(ch.isascii() for ch in t):
+        else:
             multi.append((c, t))
     # translate() deletes characters of `from` that have no partner in `to`
     return "".join(src + dropped), "".join(dst), multi
 
 
 _FROM, _TO, _MULTI = _build_tables()
+_TRANSLATION = str.maketrans(_FROM[: len(_TO)], _TO, _FROM[len(_TO) :])
+_MULTI_CLASS = "[" + "".join(ch for ch, _ in _MULTI) + "]"
+
+
+def fold_value(s: str) -> str:
+    """The column fold applied to a Python string (used for literals)."""
+    for ch, repl in _MULTI:
+        s = s.replace(ch, repl)
+    return s.translate(_TRANSLATION)
 
 
 def fold(col: Column | str) -> Column:
     """Case- and accent-insensitive key of a string column (null stays null)."""
     c = F.col(col) if isinstance(col, str) else col
+    expanded = c
     for ch, repl in _MULTI:
-        c = F.replace(c, F.lit(ch), F.lit(repl))
-    return F.translate(c, _FROM, _TO)
+        expanded = F.replace(expanded, F.lit(ch), F.lit(repl))
+    return F.translate(F.when(c.rlike(_MULTI_CLASS), expanded).otherwise(c), _FROM, _TO)
 
 
 def folded_equals(col: Column | str, value: str) -> Column:
     """``col`` equals ``value`` ignoring case and accents; spaces count."""
-    return fold(col) == F.lit(fold_text(value))
+    return fold(col) == F.lit(fold_value(value))
 
 
 def folded_in(col: Column | str, values: list[str]) -> Column:
     """``col`` equals one of ``values`` ignoring case and accents."""
-    return fold(col).isin([fold_text(v) for v in values])
+    return fold(col).isin([fold_value(v) for v in values])
 
 
 def folded_contains(col: Column | str, text: str) -> Column:
     """``col`` contains ``text`` literally, ignoring case and accents."""
-    return F.contains(fold(col), F.lit(fold_text(text)))
+    return F.contains(fold(col), F.lit(fold_value(text)))
 
 
 def folded_startswith(col: Column | str, prefix: str) -> Column:
     """``col`` starts with ``prefix`` literally, ignoring case and accents."""
-    return F.startswith(fold(col), F.lit(fold_text(prefix)))
+    return F.startswith(fold(col), F.lit(fold_value(prefix)))
 
 
 # Whole-word search rules: query words shorter than three characters and
@@ -94,7 +107,7 @@ _WORD_CHAR = r"\p{L}\p{N}_"
 
 def query_words(query: str) -> list[str]:
     """Folded search words of a full-text query, in order, without repeats."""
-    words = re.split(r"[^\w]+", fold_text(query))
+    words = re.split(r"[^\w]+", fold_value(query))
     out: list[str] = []
     for w in words:
         if len(w) >= MIN_WORD_LENGTH and w not in STOPWORDS and w not in out:

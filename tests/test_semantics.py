@@ -301,3 +301,12 @@ def test_added_status_defaults_for_later_inserts(spark, small_dir, out_dir):
     row = spark.table("members_with_status").where("member_id = 999999999").first()
     assert row.status == "active"
     spark.sql("DROP TABLE members_with_status")
+
+
+def test_search_terms_and_values_fold_alike_outside_latin_scripts(spark):
+    rows = member_rows(
+        [(1, "서울", None, None, None, None), (2, "ŉ town", None, None, None, None), (3, "ʼN TOWN", None, None, None, None)]
+    )
+    df = spark.createDataFrame(rows, MEMBERS)
+    assert [r.member_id for r in members.members_in_city(df, "서울").collect()] == [1]
+    assert sorted(r.member_id for r in members.members_in_city(df, "ŉ Town").collect()) == [2, 3]
