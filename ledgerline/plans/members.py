@@ -10,7 +10,7 @@ from ledgerline.functions.clock import resolve_as_of
 from ledgerline.operators import hiring
 from ledgerline.operators import members as ops
 from ledgerline.sources.storage import default_output_dir, join_path, write_once
-from ledgerline.sources.tables import read_table, read_tables
+from ledgerline.sources.tables import read_table, read_tables, table_path
 
 
 def members_in_city(spark: SparkSession, source_dir: str, city: str = "Hà Nội") -> DataFrame:
@@ -129,10 +129,26 @@ def candidate_job_view(
 ) -> DataFrame:
     """Register a replaceable view of applications with names and job titles.
 
-    The view is lazy: reading it again after the inputs change shows them.
+    The view is defined by its SQL text over the table locations, so Spark
+    analyses it and lists the files again every time it is read: reading it
+    after the inputs change shows the new inputs.  Columns are cast to their
+    declared types.
     """
-    apps, members, jobs = read_tables(spark, source_dir, "applications", "members", "jobs")
-    hiring.candidate_job_view(apps, members, jobs).createOrReplaceTempView(view_name)
+    apps, people, jobs = (table_path(source_dir, t) for t in ("applications", "members", "jobs"))
+    spark.sql(
+        f"""
+        CREATE OR REPLACE TEMPORARY VIEW {view_name} AS
+        SELECT CAST(a.app_id AS BIGINT) AS app_id,
+               CAST(a.candidate_id AS BIGINT) AS candidate_id,
+               CAST(m.full_name AS STRING) AS full_name,
+               CAST(m.email AS STRING) AS email,
+               CAST(a.job_id AS BIGINT) AS job_id,
+               CAST(j.title AS STRING) AS job_title
+        FROM parquet.`{apps}` a
+        JOIN parquet.`{people}` m ON m.member_id = a.candidate_id
+        JOIN parquet.`{jobs}` j ON j.job_id = a.job_id
+        """
+    )
     return spark.table(view_name)
 
 

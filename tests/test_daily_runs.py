@@ -60,3 +60,23 @@ def test_invoices_of_a_later_day_continue_the_numbering(spark, small_dir, out_di
     assert ids == list(range(1, 2 * n + 1))
     again = hotel.generate_invoices(spark, small_dir, as_of="2025-12-31 10:00:00", out_dir=out_dir)
     assert again.count() == 2 * n
+
+
+def test_candidate_view_shows_inputs_added_after_it_was_created(spark, small_dir):
+    import shutil
+    import tempfile
+
+    from ledgerline.plans import members
+
+    raw = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("members", "jobs"):
+        shutil.copy(os.path.join(small_dir, f"{name}.parquet"), os.path.join(raw, f"{name}.parquet"))
+    apps = spark.read.parquet(os.path.join(small_dir, "applications.parquet"))
+    folder = os.path.join(raw, "applications.parquet")
+    apps.write.parquet(folder)
+    view = members.candidate_job_view(spark, raw, view_name="candidate_job_view_live")
+    before = view.count()
+    one = apps.join(spark.read.parquet(os.path.join(small_dir, "members.parquet")).select(
+        F.col("member_id").alias("candidate_id")), "candidate_id", "left_semi").limit(1)
+    one.withColumn("app_id", F.lit(10**15)).write.mode("append").parquet(folder)
+    assert spark.table("candidate_job_view_live").count() == before + 1
