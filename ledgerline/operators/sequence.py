@@ -10,10 +10,12 @@ Two building blocks recur across the platform's jobs:
   before them (one small row per partition).
 * ``prefix_aggregate`` gives every row the sum or maximum of the values of
   all rows of the same key that sort strictly before it.  A window
-  partitioned by the key alone would put a hot key (one merchant account, one
-  busy room) into a single task, so the order axis is cut into buckets: a
+  partitioned by the key alone would put a hot key (one busy room with years
+  of stays) into a single task, so the order axis is cut into buckets: a
   window per (key, bucket) handles rows inside a bucket, and a second window
-  over the much smaller per-bucket totals carries what came before.
+  over the much smaller per-bucket totals carries what came before.  Rows of
+  one (key, bucket) still meet in one task, where the running aggregate is a
+  single streamed pass over sorted rows.
 """
 
 from __future__ import annotations
