@@ -182,11 +182,23 @@ def settle_transfers(
             F.col("_static_fail").isNull() & F.col("_f_exists") & F.col("_f_balance").isNotNull(),
         ).withColumn("_mover", F.col("_static_fail").isNull() & ~F.col("_unknown"))
     )
-    paying = F.col("_mover") & (F.col("from_account") != F.col("to_account"))
-    # Only requests to re-decide and transfers that may credit another account
+    # Credits matter only to accounts with requests to re-decide; a busy
+    # receiving account that never sends gets no credit rows at all.
+    checked = (
+        judged.where("_needs_check")
+        .select(F.col("from_account").alias("to_account"), F.lit(True).alias("_to_checked"))
+        .distinct()
+    )
+    flagged = judged.join(checked, "to_account", "left")
+    paying = (
+        F.col("_mover")
+        & (F.col("from_account") != F.col("to_account"))
+        & F.coalesce("_to_checked", F.lit(False))
+    )
+    # Only requests to re-decide and transfers that credit such an account
     # take part in the rounds.
     active = cut_lineage(
-        judged.where(F.col("_needs_check") | paying).select(
+        flagged.where(F.col("_needs_check") | paying).select(
             "transfer_id", "from_account", "to_account", "_needs_check", "_mover",
             paying.alias("_paying"),
             (F.col("from_account") == F.col("to_account")).alias("_self"),
