@@ -214,3 +214,57 @@ def test_bank_transfer_and_labels(spark):
     assert labels == ["High", "High", "Low", "Low"]
     text = bank.transfer_audit_log(outcomes, T(2025, 7, 11, 12)).first().txn_detail
     assert text == "Transfer success: 1 -> 2, Amount: 100.00"
+
+
+@pytest.fixture(scope="module")
+def feed(spark):
+    from ledgerline.sources.tables import POST_EVENTS, POSTS
+
+    posts = spark.createDataFrame(
+        [
+            (1, 1, "Hello world! #intro", T(2025, 7, 11, 8), 5, "intro"),
+            (2, 2, "Workout tips #fitness", T(2025, 7, 11, 9), 15, "fitness"),
+            (3, 3, "Travel blog #travel", T(2025, 7, 10, 14), 10, "travel"),
+        ],
+        POSTS,
+    )
+    users = spark.createDataFrame(
+        [(1, "alice", None, None, None, None, None, None, None, T(2025, 1, 1, 10)),
+         (2, "bob", None, None, None, None, None, None, None, T(2025, 2, 1, 11)),
+         (3, "carol", None, None, None, None, None, None, None, T(2025, 3, 1, 12))],
+        MEMBERS,
+    )
+    views = spark.createDataFrame(
+        [(1, 1, 2, "view", T(2025, 7, 11, 10), T(2025, 7, 11, 10)),
+         (2, 2, 1, "view", T(2025, 7, 11, 11), T(2025, 7, 11, 11)),
+         (3, 3, 1, "view", T(2025, 7, 10, 15, 30), T(2025, 7, 10, 15, 30)),
+         (4, 2, 1, "like", T(2025, 7, 11, 12), T(2025, 7, 11, 12))],
+        POST_EVENTS,
+    )
+    return posts, users, views
+
+
+def test_social_reports(feed):
+    from ledgerline.operators import social
+
+    posts, users, events = feed
+    as_of = T(2025, 7, 11, 12)
+    assert [tuple(r) for r in social.top_liked_today(posts, as_of).collect()] == [
+        (2, 2, "Workout tips #fitness", 15),
+        (1, 1, "Hello world! #intro", 5),
+    ]
+    assert [r.post_id for r in social.posts_by_tag_substring(posts, "fitness").collect()] == [2]
+    assert [r.post_id for r in social.posts_by_tag_word(posts, "fitness").collect()] == [2]
+    assert rows(social.top_posts_per_day(events)) == [
+        (1, D(2025, 7, 11), 1, 1), (2, D(2025, 7, 11), 1, 1), (3, D(2025, 7, 10), 1, 1)
+    ]
+    assert [tuple(r) for r in social.monthly_views(events, as_of).collect()] == [("2025-07", 3)]
+    assert [tuple(r) for r in social.trending_posts(posts, users, events, as_of).collect()] == [
+        (1, "alice", 1), (2, "bob", 1), (3, "carol", 1)
+    ]
+    # Member 1 likes post 2 once: its stored counter goes from 15 to 16.
+    added = social.new_likes(social.like_requests(events), None, as_of)
+    assert rows(added) == [(1, 2, as_of)]
+    assert {r.post_id: r.likes for r in social.raise_like_counters(posts, added).collect()} == {1: 5, 2: 16, 3: 10}
+    snapshot = social.top_posts_snapshot(posts, as_of, k=10, width=5).collect()
+    assert [r.content for r in snapshot] == ["Worko", "Hello"]
