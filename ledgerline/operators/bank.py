@@ -30,10 +30,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.clock import instant
+from ledgerline.operators.joins import broadcast_if_bounded
 from ledgerline.operators.sequence import assign_dense_ids
 from ledgerline.operators.tables import lookup_by_key
 from ledgerline.sources.storage import cut_lineage
@@ -119,25 +120,26 @@ _WALK_SCHEMA = "transfer_id long, _ok boolean, _changed boolean"
 def _walk_ledgers(batches):
     """Walk each account's rows in order; yield one decision per request.
 
-    Rows arrive sorted by (_acct, _seq, _kind) and carry integer cents.  A
-    credit row (_kind 0) raises the balance; a request row (_kind 1) is funded
-    when the balance covers its amount, and a funded mover is debited unless
-    it pays itself.  Credits before an account's first request are held until
-    its stored balance is known from that request.  ``_changed`` tells
-    whether the decision differs from the previous round's (``_was``).
+    Rows arrive sorted by (_acct, _range, _seq, _kind) and carry integer
+    cents; each (account, range) is walked on its own.  A credit row (_kind 0)
+    raises the balance; a request row (_kind 1) is funded when the balance
+    covers its amount, and a funded mover is debited unless it pays itself.
+    Credits before a walk's first request are held until its starting balance
+    is known from that request (``_start``).  ``_changed`` tells whether the
+    decision differs from the previous round's (``_was``).
     """
     import pandas as pd
 
-    acct, balance, pending = None, None, 0
+    key, balance, pending = None, None, 0
     for pdf in batches:
         ids, oks, changed = [], [], []
-        for a, kind, seq, cents, start, mover, self_pay, was in zip(
-            pdf["_acct"].tolist(), pdf["_kind"].tolist(), pdf["_seq"].tolist(),
-            pdf["_cents"].tolist(), pdf["_start"].tolist(), pdf["_mover"].tolist(),
-            pdf["_self"].tolist(), pdf["_was"].tolist(),
+        for a, rng, kind, seq, cents, start, mover, self_pay, was in zip(
+            pdf["_acct"].tolist(), pdf["_range"].tolist(), pdf["_kind"].tolist(),
+            pdf["_seq"].tolist(), pdf["_cents"].tolist(), pdf["_start"].tolist(),
+            pdf["_mover"].tolist(), pdf["_self"].tolist(), pdf["_was"].tolist(),
         ):
-            if a != acct:
-                acct, balance, pending = a, None, 0
+            if (a, rng) != key:
+                key, balance, pending = (a, rng), None, 0
             if kind == 0:
                 if balance is None:
                     pending += cents
@@ -161,13 +163,24 @@ def _cents(c: str) -> F.Column:
 
 
 def settle_transfers(
-    transfers: DataFrame, accounts: DataFrame, max_rounds: int = 200
+    transfers: DataFrame,
+    accounts: DataFrame,
+    max_rounds: int = 200,
+    hot_rows: int = 1 << 20,
+    range_ids: int = 1 << 20,
 ) -> DataFrame:
     """Outcome of every request handled in transfer_id order.
 
     Returns (transfer_id, from_account, to_account, amount, outcome), cut from
     its lineage (materialised in the shared checkpoint folder).
 
+    An account whose ledger has more than ``hot_rows`` rows is walked in
+    ranges of ``range_ids`` request ids, in parallel: each range starts from
+    the stored balance plus the net effect of the earlier ranges under the
+    previous round's decisions.  The fixed point is unchanged (a decision
+    still depends only on earlier ones), so no task ever holds more than one
+    range of a hot account.
+
     Each round is one job: the previous decisions are joined onto the rows
     that need them (requests to re-decide, credits of paying transfers), the
     ledgers are walked, and the new decisions are written while an observed
@@ -207,6 +220,42 @@ def settle_transfers(
         )
     )
 
+    ledger_rows = (
+        active.where("_needs_check").select(F.col("from_account").alias("_acct"))
+        .unionByName(active.where("_paying").select(F.col("to_account").alias("_acct")))
+    )
+    hot = cut_lineage(
+        ledger_rows.groupBy("_acct").count().where(F.col("count") > hot_rows)
+        .select("_acct", F.lit(True).alias("_hot"))
+    )
+    # At most (ledger rows / hot_rows) accounts can be hot, so the set is small.
+    hot_accounts = broadcast_if_bounded(hot) if hot.limit(1).count() else None
+
+    def ranged(rows: DataFrame) -> DataFrame:
+        """Rows with their walk range and the starting balance of that range."""
+        if hot_accounts is None:
+            return rows.withColumn("_range", F.lit(0).cast("long"))
+        rows = rows.join(hot_accounts, "_acct", "left").withColumn(
+            "_range",
+            F.when(F.col("_hot"), F.floor(F.col("_seq") / F.lit(range_ids))).otherwise(F.lit(0)).cast("long"),
+        )
+        assumed_ok = F.coalesce("_was", F.lit(True)) & F.col("_mover") & ~F.col("_self")
+        effect = (
+            F.when(F.col("_kind") == 0, F.col("_cents"))
+            .when(assumed_ok, -F.col("_cents"))
+            .otherwise(F.lit(0))
+        )
+        per_range = rows.where("_hot").groupBy("_acct", "_range").agg(F.sum(effect).alias("_net"))
+        earlier = Window.partitionBy("_acct").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = per_range.select(
+            "_acct", "_range", F.coalesce(F.sum("_net").over(earlier), F.lit(0)).alias("_offset")
+        )
+        return (
+            rows.join(offsets, ["_acct", "_range"], "left")
+            .withColumn("_start", F.col("_start") + F.coalesce("_offset", F.lit(0)))
+            .drop("_hot", "_offset")
+        )
+
     def walk(decided: DataFrame | None) -> DataFrame:
         rows = (
             active.withColumn("_was", F.lit(None).cast("boolean"))
@@ -227,9 +276,9 @@ def settle_transfers(
             F.lit(None).cast("boolean").alias("_was"),
         )
         return (
-            requests.unionByName(credits)
-            .repartition(n_parts, "_acct")
-            .sortWithinPartitions("_acct", "_seq", "_kind")
+            ranged(requests.unionByName(credits))
+            .repartition(n_parts, "_acct", "_range")
+            .sortWithinPartitions("_acct", "_range", "_seq", "_kind")
             .mapInPandas(_walk_ledgers, _WALK_SCHEMA)
         )
 

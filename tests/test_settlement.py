@@ -144,3 +144,17 @@ def test_transaction_log_numbers_successes_in_request_order(spark):
     log = ops.transaction_log(outcomes, dt.datetime(2025, 6, 30)).orderBy("txn_id").collect()
     assert [r.transfer_id for r in log] == sorted(t for t, o in want_outcomes.items() if o == "Success")
     assert [r.txn_id for r in log] == list(range(1, len(log) + 1))
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_hot_accounts_walked_in_ranges_settle_like_a_serial_loop(spark, seed):
+    accounts, transfers = random_case(100 + seed, n_accounts=6, n_transfers=150)
+    want_outcomes, want_balances = serial_settlement(accounts, transfers)
+    a = spark.createDataFrame(accounts, ACCOUNTS)
+    t = spark.createDataFrame(transfers, TRANSFERS)
+    # Tiny limits make the busiest accounts "hot" and cut them into many ranges.
+    outcomes = ops.settle_transfers(t, a, hot_rows=15, range_ids=40)
+    got = {r.transfer_id: r.outcome for r in outcomes.select("transfer_id", "outcome").collect()}
+    balances = {r.account_id: r.balance for r in ops.settled_balances(a, outcomes).collect()}
+    assert got == want_outcomes
+    assert balances == want_balances
