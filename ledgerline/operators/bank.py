@@ -10,8 +10,9 @@ along the two kinds of dependency:
   refused and changes nothing.  Given the credits, this walk is a single
   ordered pass.  Rows are hash-partitioned by account and sorted by request
   id, and ``mapInPandas`` streams each partition batch by batch, carrying
-  the running balance across batches, so a hot account costs one ordered
-  pass but never has to fit in memory at once.
+  the running balance across batches, so no ledger has to fit in memory.
+  A very busy account is cut into ranges of request ids that are walked in
+  parallel, each from the balance the previous round's decisions imply.
 * Between accounts, credits come from other senders' successes.  Starting
   from "every request that passes the static checks succeeds", each round
   walks every ledger with the credits implied by the previous round, until
