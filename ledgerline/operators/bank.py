@@ -211,26 +211,35 @@ def settle_transfers(
     )
     # Only requests to re-decide and transfers that credit such an account
     # take part in the rounds.
+    sizing = Observation()
     active = cut_lineage(
-        flagged.where(F.col("_needs_check") | paying).select(
+        flagged.where(F.col("_needs_check") | paying)
+        .select(
             "transfer_id", "from_account", "to_account", "_needs_check", "_mover",
             paying.alias("_paying"),
             (F.col("from_account") == F.col("to_account")).alias("_self"),
             _cents("amount").alias("_cents"),
             _cents("_f_balance").alias("_start"),
         )
+        .observe(sizing, (F.count_if("_needs_check") + F.count_if("_paying")).alias("ledger_rows"))
     )
 
     ledger_rows = (
         active.where("_needs_check").select(F.col("from_account").alias("_acct"))
         .unionByName(active.where("_paying").select(F.col("to_account").alias("_acct")))
     )
-    hot = cut_lineage(
-        ledger_rows.groupBy("_acct").count().where(F.col("count") > hot_rows)
-        .select("_acct", F.lit(True).alias("_hot"))
-    )
-    # At most (ledger rows / hot_rows) accounts can be hot, so the set is small.
-    hot_accounts = broadcast_if_bounded(hot) if hot.limit(1).count() else None
+    hot_accounts = None
+    # No account can be hot while the whole ledger is smaller than hot_rows.
+    if sizing.get["ledger_rows"] > hot_rows:
+        counting = Observation()
+        hot = cut_lineage(
+            ledger_rows.groupBy("_acct").count().where(F.col("count") > hot_rows)
+            .select("_acct", F.lit(True).alias("_hot"))
+            .observe(counting, F.count(F.lit(1)).alias("hot"))
+        )
+        # At most (ledger rows / hot_rows) accounts can be hot, so the set is small.
+        if counting.get["hot"]:
+            hot_accounts = broadcast_if_bounded(hot)
 
     def ranged(rows: DataFrame) -> DataFrame:
         """Rows with their walk range and the starting balance of that range."""
