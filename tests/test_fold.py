@@ -34,7 +34,7 @@ LETTERS = st.characters(
 ) | st.sampled_from(list("ĐđƠơƯưẠạẢảẤấẦầẨẩẪẫẬậẮắẰằẲẳẴẵẶặẸẹẺẻẼẽẾếỀềỂểỄễỆệ̣̀́̃̉"))
 
 
-@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=5, deadline=None, database=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.text(LETTERS, max_size=40), min_size=1, max_size=200))
 def test_fold_matches_on_random_text(spark, words):
     df = spark.createDataFrame([(i, w) for i, w in enumerate(words)], "i int, w string")
