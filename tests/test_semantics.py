@@ -310,3 +310,66 @@ def test_search_terms_and_values_fold_alike_outside_latin_scripts(spark):
     df = spark.createDataFrame(rows, MEMBERS)
     assert [r.member_id for r in members.members_in_city(df, "서울").collect()] == [1]
     assert sorted(r.member_id for r in members.members_in_city(df, "ŉ Town").collect()) == [2, 3]
+
+
+def serial_release(bookings, rooms, cancel_ids, today):
+    """Cancel bookings one at a time, firing the room release after each."""
+    status = {b[0]: b[5] for b in bookings}
+    room_status = {r[0]: r[3] for r in rooms}
+    for bid in cancel_ids:
+        if bid not in status or fold_text(status[bid]) == "cancelled":
+            continue
+        status[bid] = "Cancelled"
+        room = next(b[2] for b in bookings if b[0] == bid)
+        held = any(
+            b[2] == room and fold_text(status[b[0]]) == "confirmed" and b[3] is not None and b[3] > today
+            for b in bookings
+        )
+        if not held and room in room_status:
+            room_status[room] = "Available"
+    return status, room_status
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_release_rooms_equals_firing_after_each_cancellation(spark, seed):
+    rng = random.Random(seed)
+    today = D(2025, 6, 15)
+    rooms = [(r, f"R{r}", "Std", rng.choice(["Occupied", "Maintenance", "Available"]), 10) for r in range(1, 6)]
+    bookings = []
+    for b in range(1, 60):
+        cin = today + dt.timedelta(days=rng.randint(-10, 10))
+        bookings.append((b, 1, rng.randint(1, 6), cin, cin + dt.timedelta(days=2),
+                         rng.choice(["Confirmed", "Confirmed", "Cancelled", "cancelled", "Pending"]), None))
+    cancel = rng.sample(range(1, 70), 25)
+    want_status, want_rooms = serial_release(bookings, rooms, cancel, today)
+    new_bookings, new_rooms = hotel.release_rooms(
+        spark.createDataFrame(bookings, BOOKINGS), spark.createDataFrame(rooms, ROOMS), cancel,
+        T(2025, 6, 15, 9),
+    )
+    assert {r.booking_id: r.status for r in new_bookings.collect()} == want_status
+    assert {r.room_id: r.status for r in new_rooms.collect()} == want_rooms
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_like_batch_equals_one_request_at_a_time(spark, seed):
+    rng = random.Random(seed)
+    posts = [(p, 1, "x", None, rng.choice([None, 0, 3, 10]), None) for p in range(1, 8)]
+    t = T(2025, 3, 1)
+    events = []
+    for e in range(1, 200):
+        row = (e, rng.randint(1, 9), rng.choice([None, 1, 2, 3, 4]), rng.choice(["like", "like", "view"]), t, t)
+        events.append(row)
+        if rng.random() < 0.1:
+            events.append(row)  # a repeated delivery
+    liked, counters = set(), {p[0]: p[4] for p in posts}
+    for e, post, member, action, *_ in sorted(set(events)):
+        if action != "like" or member is None or (member, post) in liked:
+            continue
+        liked.add((member, post))
+        if post in counters and counters[post] is not None:
+            counters[post] += 1
+    requests = social.like_requests(spark.createDataFrame(events, POST_EVENTS))
+    added = social.new_likes(requests, None, t)
+    assert {(r.member_id, r.post_id) for r in added.collect()} == liked
+    raised = social.raise_like_counters(spark.createDataFrame(posts, POSTS), added)
+    assert {r.post_id: r.likes for r in raised.collect()} == counters
