@@ -24,6 +24,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.operators import social
 from ledgerline.operators.tables import range_partition
@@ -117,9 +118,25 @@ def stream_post_views_by_month(
     return read_views(spark, table)
 
 
+VIEWS_SCHEMA = T.StructType(
+    [
+        T.StructField("view_id", T.LongType()),
+        T.StructField("post_id", T.LongType()),
+        T.StructField("viewer_id", T.LongType()),
+        T.StructField("view_time", T.TimestampNTZType()),
+        T.StructField("view_yyyymm", T.IntegerType()),
+        T.StructField("partition_name", T.StringType()),
+    ]
+)
+
+
 def read_views(spark: SparkSession, table: str, partitions: Sequence[str] | None = None) -> DataFrame:
-    """Read the view table, optionally only some partitions (pruned at listing)."""
-    df = spark.read.parquet(table)
+    """Read the view table, optionally only some partitions (pruned at listing).
+
+    The declared schema lets a table that has received no views yet read as
+    empty.
+    """
+    df = spark.read.schema(VIEWS_SCHEMA).parquet(table)
     if partitions:
         df = df.where(F.col("partition_name").isin(list(partitions)))
     return df.select("view_id", "post_id", "viewer_id", "view_time", "view_yyyymm", "partition_name")
@@ -132,10 +149,33 @@ def _batch_writer(table: str):
     return write
 
 
-def current_rows(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:
-    """The newest row per key of a table written one folder per batch."""
+DAILY_COUNTS_SCHEMA = T.StructType(
+    [
+        T.StructField("dt", T.DateType()),
+        T.StructField("post_id", T.LongType()),
+        T.StructField("likes", T.LongType()),
+        T.StructField("views", T.LongType()),
+    ]
+)
+LIKES_SCHEMA = T.StructType(
+    [
+        T.StructField("member_id", T.LongType()),
+        T.StructField("post_id", T.LongType()),
+        T.StructField("liked_at", T.TimestampNTZType()),
+    ]
+)
+
+
+def current_rows(
+    spark: SparkSession, table: str, keys: Sequence[str], schema: T.StructType
+) -> DataFrame:
+    """The newest row per key of a table written one folder per batch.
+
+    ``schema`` gives the columns of an empty result when no batch has been
+    written yet.
+    """
     if not path_exists(spark, table):
-        return None
+        return spark.createDataFrame([], schema)
     df = spark.read.parquet(table)
     values = [c for c in df.columns if c not in keys and c != "batch_id"]
     latest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_row"))
@@ -170,7 +210,9 @@ def stream_daily_post_counts(
         .start()
     )
     query.awaitTermination()
-    return current_rows(spark, table, ["dt", "post_id"]).select("dt", "post_id", "likes", "views")
+    return current_rows(spark, table, ["dt", "post_id"], DAILY_COUNTS_SCHEMA).select(
+        "dt", "post_id", "likes", "views"
+    )
 
 
 def stream_like_requests(
@@ -201,8 +243,10 @@ def stream_like_requests(
         .start()
     )
     query.awaitTermination()
-    likes = current_rows(spark, table, ["member_id", "post_id"])
-    last_batch = spark.read.parquet(table).agg(F.max("batch_id")).first()[0]
+    likes = current_rows(spark, table, ["member_id", "post_id"], LIKES_SCHEMA)
+    last_batch = (
+        spark.read.parquet(table).agg(F.max("batch_id")).first()[0] if path_exists(spark, table) else -1
+    )
     posts = read_table(spark, source_dir, "posts")
     write_once(
         social.raise_like_counters(posts, likes),
