@@ -38,7 +38,7 @@ from ledgerline.functions.clock import instant
 from ledgerline.operators.joins import broadcast_if_bounded
 from ledgerline.operators.sequence import assign_dense_ids
 from ledgerline.operators.tables import lookup_by_key
-from ledgerline.sources.storage import cut_lineage
+from ledgerline.sources.storage import cut_lineage, remove_made
 
 MISSING_ARGUMENT = "Rejected: missing argument"
 NOT_ACTIVE = "One or both accounts are not active"
@@ -190,11 +190,14 @@ def settle_transfers(
     """
     spark = transfers.sparkSession
     n_parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    # Intermediate tables written by this call; removed once the result is.
+    made: list[str] = []
     judged = cut_lineage(
         _judged(transfers, accounts).withColumn(
             "_needs_check",
             F.col("_static_fail").isNull() & F.col("_f_exists") & F.col("_f_balance").isNotNull(),
-        ).withColumn("_mover", F.col("_static_fail").isNull() & ~F.col("_unknown"))
+        ).withColumn("_mover", F.col("_static_fail").isNull() & ~F.col("_unknown")),
+        made,
     )
     # Credits matter only to accounts with requests to re-decide; a busy
     # receiving account that never sends gets no credit rows at all.
@@ -221,7 +224,8 @@ def settle_transfers(
             _cents("amount").alias("_cents"),
             _cents("_f_balance").alias("_start"),
         )
-        .observe(sizing, (F.count_if("_needs_check") + F.count_if("_paying")).alias("ledger_rows"))
+        .observe(sizing, (F.count_if("_needs_check") + F.count_if("_paying")).alias("ledger_rows")),
+        made,
     )
 
     ledger_rows = (
@@ -235,7 +239,8 @@ def settle_transfers(
         hot = cut_lineage(
             ledger_rows.groupBy("_acct").count().where(F.col("count") > hot_rows)
             .select("_acct", F.lit(True).alias("_hot"))
-            .observe(counting, F.count(F.lit(1)).alias("hot"))
+            .observe(counting, F.count(F.lit(1)).alias("hot")),
+            made,
         )
         # At most (ledger rows / hot_rows) accounts can be hot, so the set is small.
         if counting.get["hot"]:
@@ -296,7 +301,12 @@ def settle_transfers(
     for _ in range(max_rounds):
         watch = Observation()
         walked = walk(decided).observe(watch, F.count_if("_changed").alias("changed"))
-        decided = cut_lineage(walked.select("transfer_id", "_ok"))
+        previous = made[-1:] if decided is not None else []
+        decided = cut_lineage(walked.select("transfer_id", "_ok"), made)
+        # The previous round's decisions are read by nothing any more.
+        if previous:
+            made.remove(previous[0])
+            remove_made(spark, previous)
         if watch.get["changed"] == 0:
             break
     else:
@@ -309,9 +319,11 @@ def settle_transfers(
         .when(F.col("_unknown"), F.lit(UNKNOWN_ACCOUNT))
         .otherwise(F.lit(SUCCESS))
     )
-    return cut_lineage(
+    result = cut_lineage(
         final.select("transfer_id", "from_account", "to_account", "amount", outcome.alias("outcome"))
     )
+    remove_made(spark, made)
+    return result
 
 
 def settled_balances(accounts: DataFrame, outcomes: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.text import fold, folded_equals
 from ledgerline.operators.sequence import assign_dense_ids
-from ledgerline.sources.storage import cut_lineage
+from ledgerline.sources.storage import cut_lineage, remove_made
 
 
 def members_in_city(members: DataFrame, city: str = "Hà Nội") -> DataFrame:
@@ -104,10 +104,13 @@ def referral_downline(
     against runaway input and raises when exceeded; it never truncates a
     result.
     """
+    spark = members.sparkSession
+    made: list[str] = []
     edges = cut_lineage(
         members.where(F.col("referrer_id").isNotNull()).select(
             F.col("referrer_id").alias("referrer_id"), F.col("member_id").alias("referee_id")
-        )
+        ),
+        made,
     )
     def written(level_rows: DataFrame) -> tuple[DataFrame, int, int]:
         """Write one level; return it with its row count and cycle count (one job)."""
@@ -117,7 +120,7 @@ def referral_downline(
             F.count(F.lit(1)).alias("rows"),
             F.count_if(F.array_contains("path", F.col("referee_id"))).alias("cycles"),
         )
-        saved = cut_lineage(observed)
+        saved = cut_lineage(observed, made)
         return saved, watch.get["rows"], watch.get["cycles"]
 
     frontier, rows, cycles = written(
@@ -132,6 +135,7 @@ def referral_downline(
     level = 1
     while rows:
         if cycles:
+            remove_made(spark, made)
             raise ReferralCycleError(f"referral cycle reached from member {root}")
         levels.append(frontier.select("referee_id", "referrer_id", "level"))
         level += 1
@@ -141,14 +145,16 @@ def referral_downline(
         ).join(edges, "referrer_id")
         if max_levels is not None and level > max_levels:
             if nxt.limit(1).count():
+                remove_made(spark, made)
                 raise RuntimeError(f"referral tree deeper than {max_levels} levels")
             break
         frontier, rows, cycles = written(
             nxt.select("referee_id", "referrer_id", F.lit(level).alias("level"), "path")
         )
-    if not levels:
-        return frontier.select("referee_id", "referrer_id", F.col("level").cast("int"))
-    out = levels[0]
+    out = levels[0] if levels else frontier.select("referee_id", "referrer_id", "level")
     for part in levels[1:]:
         out = out.unionByName(part)
-    return out.select("referee_id", "referrer_id", F.col("level").cast("int"))
+    # One table for the whole downline; the edges and levels are not needed after it.
+    result = cut_lineage(out.select("referee_id", "referrer_id", F.col("level").cast("int")))
+    remove_made(spark, made)
+    return result

@@ -29,7 +29,7 @@ from ledgerline.operators.quality import (
     unknown_reference_flag,
     with_rules,
 )
-from ledgerline.sources.storage import cut_lineage, default_output_dir, join_path, write_once
+from ledgerline.sources.storage import cut_lineage, default_output_dir, join_path, remove_made, write_once
 from ledgerline.sources.tables import KEYS, SCHEMAS, read_table
 
 FAILURE_COLUMNS = ["table_name", "row_id", "rule"]
@@ -41,14 +41,17 @@ def _finish(
     flagged: Mapping[str, DataFrame],
 ) -> DataFrame:
     result = None
+    made: list[str] = []
     for name, df in flagged.items():
         cols = SCHEMAS[name].fieldNames()
-        df = cut_lineage(df)
+        df = cut_lineage(df, made)
         write_once(clean_rows(df, cols), join_path(out, "clean", name))
         q_path = join_path(out, "quarantine", name)
         write_once(quarantined_rows(df, cols), q_path)
         part = failures(spark.read.parquet(q_path), name, KEYS[name])
         result = part if result is None else result.unionByName(part)
+    # The flagged tables fed only the clean and quarantine writes.
+    remove_made(spark, made)
     return result.select(*FAILURE_COLUMNS)
 
 

@@ -92,15 +92,25 @@ def read_written(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
     return spark.read.format(fmt).load(path)
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
+def cut_lineage(df: DataFrame, made: list[str] | None = None) -> DataFrame:
     """Materialise ``df`` as a table in the shared checkpoint folder and read it back.
 
     Iterative jobs call this once per round so that a lost executor recomputes
     at most one round, and plans do not grow with the number of rounds.  A
     written table is computed once, where an RDD checkpoint would run the plan
-    a second time to save it.
+    a second time to save it.  When ``made`` is given, the new table's folder
+    is appended to it so that the caller can remove it once nothing reads it.
     """
     spark = df.sparkSession
     path = join_path(shared_dir(spark), "ledgerline-lineage", uuid.uuid4().hex)
     df.write.mode("errorifexists").parquet(path)
+    if made is not None:
+        made.append(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def remove_made(spark: SparkSession, made: list[str]) -> None:
+    """Delete lineage tables this run wrote (folders listed by ``cut_lineage``)."""
+    while made:
+        fs, hpath = _fs_and_path(spark, made.pop())
+        fs.delete(hpath, True)

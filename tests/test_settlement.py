@@ -10,6 +10,7 @@ balances), plus the real tables.
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 from decimal import Decimal
 
@@ -158,3 +159,16 @@ def test_hot_accounts_walked_in_ranges_settle_like_a_serial_loop(spark, seed):
     balances = {r.account_id: r.balance for r in ops.settled_balances(a, outcomes).collect()}
     assert got == want_outcomes
     assert balances == want_balances
+
+
+def test_settlement_leaves_only_its_result_behind(spark):
+    from ledgerline.sources.storage import shared_dir
+
+    accounts, transfers = random_case(21)
+    lineage = os.path.join(shared_dir(spark).replace("file:", ""), "ledgerline-lineage")
+    before = set(os.listdir(lineage)) if os.path.isdir(lineage) else set()
+    outcomes = ops.settle_transfers(
+        spark.createDataFrame(transfers, TRANSFERS), spark.createDataFrame(accounts, ACCOUNTS)
+    )
+    assert outcomes.count() == len(transfers)
+    assert len(set(os.listdir(lineage)) - before) == 1
