@@ -242,9 +242,11 @@ def settle_transfers(
             .observe(counting, F.count(F.lit(1)).alias("hot")),
             made,
         )
-        # At most (ledger rows / hot_rows) accounts can be hot, so the set is small.
+        # At most (ledger rows / hot_rows) accounts can be hot, so the set is
+        # small; it is broadcast after a size check and joined plainly beyond it.
         if counting.get["hot"]:
-            hot_accounts = broadcast_if_bounded(hot)
+            small = broadcast_if_bounded(hot)
+            hot_accounts = small if small is not None else hot
 
     def ranged(rows: DataFrame) -> DataFrame:
         """Rows with their walk range and the starting balance of that range."""
