@@ -30,10 +30,6 @@ ALREADY_BOOKED = "Room is already booked for the selected dates!"
 INVALID = "Invalid booking"
 CONFIRMED = "Confirmed"
 
-# Days per bucket of the date axis in the running maximum.
-_DAY_BUCKET = 32
-
-
 def _days(c: str) -> F.Column:
     return F.datediff(F.col(c), F.lit("1970-01-01").cast("date"))
 
@@ -75,8 +71,6 @@ def conflict_flags(requests: DataFrame, stays: DataFrame) -> DataFrame:
         value="_value",
         out_col="_latest_out",
         how="max",
-        bucket_col=None,
-        bucket_width=_DAY_BUCKET,
     )
     hits = scanned.where(F.col("_kind") == 0).select(
         F.col("_id").alias("booking_id"),

@@ -10,12 +10,11 @@ Two building blocks recur across the platform's jobs:
   before them (one small row per partition).
 * ``prefix_aggregate`` gives every row the sum or maximum of the values of
   all rows of the same key that sort strictly before it.  A window
-  partitioned by the key alone would put a hot key (one busy room with years
-  of stays) into a single task, so the order axis is cut into buckets: a
-  window per (key, bucket) handles rows inside a bucket, and a second window
-  over the much smaller per-bucket totals carries what came before.  Rows of
-  one (key, bucket) still meet in one task, where the running aggregate is a
-  single streamed pass over sorted rows.
+  partitioned by the key alone would put a hot key (one busy room) into a
+  single task, so the same range-partition-and-carry scheme is used: a
+  window per (key, range partition) handles rows inside a partition, and a
+  second window over one total per (key, partition) carries what came
+  before.
 """
 
 from __future__ import annotations
@@ -77,46 +76,44 @@ def prefix_aggregate(
     value: str,
     out_col: str,
     how: str = "sum",
-    bucket_col: str | None = None,
-    bucket_width: int = 1 << 16,
+    num_partitions: int | None = None,
 ) -> DataFrame:
     """Add ``out_col`` = sum or max of ``value`` over earlier rows of ``key``.
 
     "Earlier" means strictly before in ``order``, which should be a total
     order within a key (rows tied on every order column see each other in an
-    unspecified order).  The first column of ``order`` must be integral; rows are bucketed on it
-    (``bucket_col`` may name a precomputed bucket instead).  Null values are
-    ignored; a row with nothing before it gets null.
+    unspecified order).  Null values are ignored; a row with nothing before
+    it gets null.
+
+    Rows are range-partitioned on (key, order) and materialised once, so the
+    sampled cut points are fixed; a key's rows then run through consecutive
+    partitions in order.  A window per (key, partition) aggregates inside a
+    partition, and a second window over one total per (key, partition)
+    carries what earlier partitions hold.  However many rows one key has, no
+    group is larger than a range partition.
     """
     agg = {"sum": F.sum, "max": F.max}[how]
-    bucket = (
-        F.col(bucket_col)
-        if bucket_col
-        else F.floor(F.col(order[0]) / F.lit(bucket_width)).cast("bigint")
+    n = num_partitions or _num_partitions(df)
+    sort_cols = [F.col(key), *[F.col(c) for c in order]]
+    rows = cut_lineage(
+        df.repartitionByRange(n, *sort_cols).withColumn("_part", F.spark_partition_id())
     )
-    rows = df.withColumn("_bucket", bucket)
-    totals = rows.groupBy(key, "_bucket").agg(agg(value).alias("_bucket_total"))
+    totals = rows.groupBy(key, "_part").agg(agg(value).alias("_part_total"))
     carried = totals.select(
         key,
-        "_bucket",
-        agg("_bucket_total")
-        .over(
-            Window.partitionBy(key)
-            .orderBy("_bucket")
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
+        "_part",
+        agg("_part_total")
+        .over(Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
         .alias("_carry"),
     )
     within = agg(value).over(
-        Window.partitionBy(key, "_bucket")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy(key, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     )
-    rows = rows.withColumn("_within", within).join(carried, [key, "_bucket"], "left")
+    rows = rows.withColumn("_within", within).join(carried, [key, "_part"], "left")
     if how == "sum":
         combined = F.when(
             F.col("_carry").isNull() & F.col("_within").isNull(), F.lit(None)
         ).otherwise(F.coalesce("_carry", F.lit(0)) + F.coalesce("_within", F.lit(0)))
     else:
         combined = F.greatest("_carry", "_within")
-    return rows.withColumn(out_col, combined).drop("_bucket", "_within", "_carry")
+    return rows.withColumn(out_col, combined).drop("_part", "_within", "_carry")

@@ -373,3 +373,24 @@ def test_like_batch_equals_one_request_at_a_time(spark, seed):
     assert {(r.member_id, r.post_id) for r in added.collect()} == liked
     raised = social.raise_like_counters(spark.createDataFrame(posts, POSTS), added)
     assert {r.post_id: r.likes for r in raised.collect()} == counters
+
+
+@pytest.mark.parametrize("how", ["sum", "max"])
+def test_prefix_aggregate_over_a_hot_key_matches_brute_force(spark, how):
+    from ledgerline.operators.sequence import prefix_aggregate
+
+    rng = random.Random(7)
+    rows = []
+    for i in range(3000):
+        key = 1 if rng.random() < 0.7 else rng.randint(2, 6)  # one key holds most rows
+        value = None if rng.random() < 0.1 else rng.randint(-50, 100)
+        rows.append((key, rng.randint(0, 400), i, value))
+    df = spark.createDataFrame(rows, "k long, pos int, id long, v long")
+    got = {
+        r.id: r.out
+        for r in prefix_aggregate(df, "k", ["pos", "id"], "v", "out", how, num_partitions=7).collect()
+    }
+    combine = sum if how == "sum" else max
+    for key, pos, i, _ in rows:
+        earlier = [v for k, p, j, v in rows if k == key and (p, j) < (pos, i) and v is not None]
+        assert got[i] == (combine(earlier) if earlier else None)
