@@ -254,7 +254,9 @@ def settle_transfers(
             return rows.withColumn("_range", F.lit(0).cast("long"))
         rows = rows.join(hot_accounts, "_acct", "left").withColumn(
             "_range",
-            F.when(F.col("_hot"), F.floor(F.col("_seq") / F.lit(range_ids))).otherwise(F.lit(0)).cast("long"),
+            F.when(F.col("_hot"), F.floor(F.col("_seq") / F.lit(range_ids)))
+            .otherwise(F.lit(0))
+            .cast("long"),
         )
         assumed_ok = F.coalesce("_was", F.lit(True)) & F.col("_mover") & ~F.col("_self")
         effect = (
@@ -263,7 +265,9 @@ def settle_transfers(
             .otherwise(F.lit(0))
         )
         per_range = rows.where("_hot").groupBy("_acct", "_range").agg(F.sum(effect).alias("_net"))
-        earlier = Window.partitionBy("_acct").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+        earlier = (
+            Window.partitionBy("_acct").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+        )
         offsets = per_range.select(
             "_acct", "_range", F.coalesce(F.sum("_net").over(earlier), F.lit(0)).alias("_offset")
         )
@@ -277,14 +281,17 @@ def settle_transfers(
         rows = (
             active.withColumn("_was", F.lit(None).cast("boolean"))
             if decided is None
-            else active.join(decided.select("transfer_id", F.col("_ok").alias("_was")), "transfer_id", "left")
+            else active.join(
+                decided.select("transfer_id", F.col("_ok").alias("_was")), "transfer_id", "left"
+            )
         )
         requests = rows.where("_needs_check").select(
             F.col("from_account").alias("_acct"), F.col("transfer_id").alias("_seq"),
             F.lit(1).alias("_kind"), "_cents", "_start", "_mover", "_self", "_was",
         )
         # A paying transfer credits its receiver unless it was refused last round.
-        credits = rows.where(F.col("_paying") & ~(F.col("_needs_check") & ~F.coalesce("_was", F.lit(True)))).select(
+        refused = F.col("_needs_check") & ~F.coalesce("_was", F.lit(True))
+        credits = rows.where(F.col("_paying") & ~refused).select(
             F.col("to_account").alias("_acct"), F.col("transfer_id").alias("_seq"),
             F.lit(0).alias("_kind"), "_cents",
             F.lit(None).cast("long").alias("_start"),
