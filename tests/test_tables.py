@@ -112,3 +112,13 @@ def test_integrity_rules(spark, people):
         people, {"known_status": F.col("status").isin("new", "old"), "short_name": F.length("name") <= 3}
     )
     assert sorted((r.name, r.rule) for r in bad.collect()) == [("binh", "short_name")]
+
+
+def test_write_once_never_overwrites(spark, out_dir):
+    from ledgerline.sources.storage import write_once
+
+    target = os.path.join(out_dir, "t")
+    assert write_once(spark.range(3), target) is True
+    assert write_once(spark.range(10), target) is False
+    assert spark.read.parquet(target).count() == 3
+    assert not [f for f in os.listdir(out_dir) if f.startswith("_staging")]
