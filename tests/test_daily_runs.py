@@ -80,3 +80,24 @@ def test_candidate_view_shows_inputs_added_after_it_was_created(spark, small_dir
         F.col("member_id").alias("candidate_id")), "candidate_id", "left_semi").limit(1)
     one.withColumn("app_id", F.lit(10**15)).write.mode("append").parquet(folder)
     assert spark.table("candidate_job_view_live").count() == before + 1
+
+
+def test_command_line_runner_writes_a_job_result(spark, small_dir, out_dir):
+    from ledgerline.run import main
+
+    target = os.path.join(out_dir, "revenue")
+    assert main(["shop.revenue_by_category", small_dir, target]) == 0
+    assert spark.read.parquet(target).count() == shop_revenue_rows(spark, small_dir)
+    target = os.path.join(out_dir, "first")
+    assert main(["members.first_members", small_dir, target, "--n", "3"]) == 0
+    assert spark.read.parquet(target).count() == 3
+    target = os.path.join(out_dir, "cancelled")
+    assert main(["hotel.cancel_bookings", small_dir, target, "--booking_ids", "1,2",
+                 "--out_dir", os.path.join(out_dir, "work")]) == 0
+    assert spark.read.parquet(target).where("status = 'Cancelled' AND booking_id IN (1, 2)").count() == 2
+
+
+def shop_revenue_rows(spark, small_dir):
+    from ledgerline.plans import shop
+
+    return shop.revenue_by_category(spark, small_dir).count()
