@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.clock import instant
-from ledgerline.operators.joins import broadcast_if_bounded
+from ledgerline.operators.joins import MAX_BROADCAST_KEYS, broadcast_if_bounded
 from ledgerline.operators.sequence import assign_dense_ids
 from ledgerline.operators.tables import lookup_by_key
 from ledgerline.sources.storage import cut_lineage, remove_made
@@ -154,7 +154,8 @@ def _walk_ledgers(batches):
                 balance -= cents
             ids.append(seq)
             oks.append(funded)
-            changed.append(was is None or bool(was) != funded)
+            # Before the first round every request is assumed to succeed.
+            changed.append((True if was is None else bool(was)) != funded)
         if ids:
             yield pd.DataFrame({"transfer_id": ids, "_ok": oks, "_changed": changed})
 
@@ -169,6 +170,7 @@ def settle_transfers(
     max_rounds: int = 200,
     hot_rows: int = 1 << 20,
     range_ids: int = 1 << 20,
+    delta_rows: int = 1 << 22,
 ) -> DataFrame:
     """Outcome of every request handled in transfer_id order.
 
@@ -182,11 +184,14 @@ def settle_transfers(
     still depends only on earlier ones), so no task ever holds more than one
     range of a hot account.
 
-    Each round is one job: the previous decisions are joined onto the rows
-    that need them (requests to re-decide, credits of paying transfers), the
-    ledgers are walked, and the new decisions are written while an observed
-    metric counts those that changed; the fixed point is reached when none
-    did.
+    Each round joins the previous decisions onto the rows that need them
+    (requests to re-decide, credits of paying transfers), walks the ledgers,
+    and writes the new decisions while an observed metric counts those that
+    changed; the fixed point is reached when none did.  When the ledger has
+    more than ``delta_rows`` rows, rounds after the first re-walk only the
+    accounts whose inputs changed and merge their decisions into the rest;
+    smaller ledgers are simply walked whole every round, which costs fewer
+    jobs.
     """
     spark = transfers.sparkSession
     n_parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
@@ -228,6 +233,7 @@ def settle_transfers(
         made,
     )
 
+    keep = list(made)
     ledger_rows = (
         active.where("_needs_check").select(F.col("from_account").alias("_acct"))
         .unionByName(active.where("_paying").select(F.col("to_account").alias("_acct")))
@@ -244,6 +250,7 @@ def settle_transfers(
         )
         # At most (ledger rows / hot_rows) accounts can be hot, so the set is
         # small; it is broadcast after a size check and joined plainly beyond it.
+        keep.append(made[-1])
         if counting.get["hot"]:
             small = broadcast_if_bounded(hot)
             hot_accounts = small if small is not None else hot
@@ -277,21 +284,35 @@ def settle_transfers(
             .drop("_hot", "_offset")
         )
 
-    def walk(decided: DataFrame | None) -> DataFrame:
-        rows = (
-            active.withColumn("_was", F.lit(None).cast("boolean"))
-            if decided is None
-            else active.join(
-                decided.select("transfer_id", F.col("_ok").alias("_was")), "transfer_id", "left"
-            )
+    def only(rows: DataFrame, column: str, accounts: DataFrame | None) -> DataFrame:
+        """Rows whose ``column`` names one of ``accounts`` (all rows when None)."""
+        if accounts is None:
+            return rows
+        return rows.join(accounts.select(F.col("_acct").alias(column)), column, "left_semi")
+
+    def with_previous(rows: DataFrame, decided: DataFrame | None) -> DataFrame:
+        if decided is None:
+            return rows.withColumn("_was", F.lit(None).cast("boolean"))
+        return rows.join(
+            decided.select("transfer_id", F.col("_ok").alias("_was")), "transfer_id", "left"
         )
-        requests = rows.where("_needs_check").select(
+
+    def walk(decided: DataFrame | None, dirty: DataFrame | None) -> DataFrame:
+        """Decisions for the requests of the ``dirty`` accounts (all when None)."""
+        if dirty is None:
+            # Every ledger: one join brings the previous decisions to all rows.
+            both = with_previous(active, decided)
+            own, incoming = both.where("_needs_check"), both.where("_paying")
+        else:
+            own = with_previous(only(active.where("_needs_check"), "from_account", dirty), decided)
+            incoming = with_previous(only(active.where("_paying"), "to_account", dirty), decided)
+        requests = own.select(
             F.col("from_account").alias("_acct"), F.col("transfer_id").alias("_seq"),
             F.lit(1).alias("_kind"), "_cents", "_start", "_mover", "_self", "_was",
         )
         # A paying transfer credits its receiver unless it was refused last round.
         refused = F.col("_needs_check") & ~F.coalesce("_was", F.lit(True))
-        credits = rows.where(F.col("_paying") & ~refused).select(
+        credits = incoming.where(~refused).select(
             F.col("to_account").alias("_acct"), F.col("transfer_id").alias("_seq"),
             F.lit(0).alias("_kind"), "_cents",
             F.lit(None).cast("long").alias("_start"),
@@ -306,18 +327,54 @@ def settle_transfers(
             .mapInPandas(_walk_ledgers, _WALK_SCHEMA)
         )
 
-    decided = None
+    def touched(fresh: DataFrame) -> DataFrame:
+        """Accounts whose walk inputs the changed decisions alter: receivers of
+        flipped credits, and busy accounts walked in ranges whose own decisions
+        moved the starting balance of later ranges."""
+        flipped = fresh.where("_changed").select("transfer_id")
+        receivers = active.where("_paying").join(flipped, "transfer_id", "left_semi").select(
+            F.col("to_account").alias("_acct")
+        )
+        if hot_accounts is None:
+            return receivers.distinct()
+        senders = active.where("_needs_check").join(flipped, "transfer_id", "left_semi").select(
+            F.col("from_account").alias("_acct")
+        ).join(hot_accounts.select("_acct"), "_acct", "left_semi")
+        return receivers.unionByName(senders).distinct()
+
+    # Round one walks every ledger.  On a large ledger later rounds re-walk
+    # only the accounts whose inputs changed; every other account would
+    # repeat its decisions.
+    delta = sizing.get["ledger_rows"] > delta_rows
+    decided, dirty = None, None
     for _ in range(max_rounds):
         watch = Observation()
-        walked = walk(decided).observe(watch, F.count_if("_changed").alias("changed"))
-        previous = made[-1:] if decided is not None else []
-        decided = cut_lineage(walked.select("transfer_id", "_ok"), made)
-        # The previous round's decisions are read by nothing any more.
-        if previous:
-            made.remove(previous[0])
-            remove_made(spark, previous)
+        fresh = cut_lineage(
+            walk(decided, dirty).observe(watch, F.count_if("_changed").alias("changed")), made
+        )
+        stale = [p for p in made[:-1] if p not in keep]
+        if decided is None or not delta:
+            decided = fresh.select("transfer_id", "_ok")
+        else:
+            decided = cut_lineage(
+                decided.join(fresh.select("transfer_id"), "transfer_id", "left_anti")
+                .unionByName(fresh.select("transfer_id", "_ok")),
+                made,
+            )
         if watch.get["changed"] == 0:
             break
+        if delta:
+            counting_dirty = Observation()
+            dirty = cut_lineage(
+                touched(fresh).observe(counting_dirty, F.count(F.lit(1)).alias("n")), made
+            )
+            # Broadcast the dirty accounts when their observed number allows.
+            if counting_dirty.get["n"] <= MAX_BROADCAST_KEYS:
+                dirty = F.broadcast(dirty)
+        # Earlier rounds' tables are read by nothing any more.
+        for path in stale:
+            made.remove(path)
+        remove_made(spark, stale)
     else:
         raise SettlementDidNotConverge(f"settlement still changing after {max_rounds} rounds")
     final = judged.join(decided, "transfer_id", "left")

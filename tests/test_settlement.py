@@ -172,3 +172,29 @@ def test_settlement_leaves_only_its_result_behind(spark):
     )
     assert outcomes.count() == len(transfers)
     assert len(set(os.listdir(lineage)) - before) == 1
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_rounds_that_rewalk_only_changed_accounts_settle_like_a_serial_loop(spark, seed):
+    accounts, transfers = random_case(200 + seed, n_accounts=10, n_transfers=160)
+    want_outcomes, want_balances = serial_settlement(accounts, transfers)
+    a = spark.createDataFrame(accounts, ACCOUNTS)
+    t = spark.createDataFrame(transfers, TRANSFERS)
+    # delta_rows=0 makes every round after the first re-walk only changed accounts;
+    # odd seeds also cut the busiest accounts into ranges.
+    hot = dict(hot_rows=15, range_ids=40) if seed % 2 else {}
+    outcomes = ops.settle_transfers(t, a, delta_rows=0, **hot)
+    got = {r.transfer_id: r.outcome for r in outcomes.select("transfer_id", "outcome").collect()}
+    balances = {r.account_id: r.balance for r in ops.settled_balances(a, outcomes).collect()}
+    assert got == want_outcomes
+    assert balances == want_balances
+
+
+def test_real_tables_settle_like_a_serial_loop_with_partial_rounds(spark, medium_dir):
+    accounts = _table(f"{medium_dir}/accounts.parquet", ACCOUNTS)
+    transfers = _table(f"{medium_dir}/transfers.parquet", TRANSFERS)
+    want_outcomes, _ = serial_settlement(accounts, transfers)
+    outcomes = ops.settle_transfers(
+        spark.createDataFrame(transfers, TRANSFERS), spark.createDataFrame(accounts, ACCOUNTS), delta_rows=0
+    )
+    assert {r.transfer_id: r.outcome for r in outcomes.collect()} == want_outcomes
