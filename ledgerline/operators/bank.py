@@ -18,9 +18,12 @@ along the two kinds of dependency:
   walks every ledger with the credits implied by the previous round, until
   no decision changes.  A decision depends only on earlier requests, so the
   number of rounds is bounded by the longest chain of credits that flip a
-  later decision across accounts, not by the number of requests.  Each
-  round's decisions are checkpointed to the shared folder, so a lost
-  executor costs at most one round and plans do not grow.
+  later decision across accounts, not by the number of requests.  On a
+  large ledger a round after the first re-walks only the accounts whose
+  inputs changed (the receivers of flipped credits), so later rounds touch
+  a shrinking fraction of the data.  Each round's decisions are written to
+  the shared folder, so a lost executor costs at most one round and plans do
+  not grow.
 
 Checks that do not depend on balances (missing arguments, inactive or
 unknown accounts) are decided once, up front.
