@@ -13,11 +13,16 @@ def _count(spark, path):
     return spark.read.parquet(path).count()
 
 
+def _balances(spark, small_dir, out_dir, run_id):
+    run = bank.bank_settlement_run(spark, small_dir, out_dir=out_dir, run_id=run_id)
+    return {r.account_id: r.balance for r in run.collect()}
+
+
 def test_bank_settlement_rerun_applies_nothing_twice(spark, small_dir, out_dir):
-    first = {r.account_id: r.balance for r in bank.bank_settlement_run(spark, small_dir, out_dir=out_dir, run_id="d1").collect()}
+    first = _balances(spark, small_dir, out_dir, "d1")
     txns = _count(spark, os.path.join(out_dir, "transactions", "run_id=d1"))
     audit = _count(spark, os.path.join(out_dir, "audit_log", "run_id=d1"))
-    again = {r.account_id: r.balance for r in bank.bank_settlement_run(spark, small_dir, out_dir=out_dir, run_id="d1").collect()}
+    again = _balances(spark, small_dir, out_dir, "d1")
     assert again == first
     assert _count(spark, os.path.join(out_dir, "transactions", "run_id=d1")) == txns
     assert _count(spark, os.path.join(out_dir, "audit_log", "run_id=d1")) == audit
@@ -28,11 +33,14 @@ def test_bank_settlement_rerun_applies_nothing_twice(spark, small_dir, out_dir):
 
 def test_bank_settlement_resumes_after_a_stop_between_steps(spark, small_dir, out_dir):
     # A stop after the outcomes were committed: only the outcomes exist.
-    transfers, accounts = (spark.read.parquet(os.path.join(small_dir, f"{t}.parquet")) for t in ("transfers", "accounts"))
+    transfers, accounts = (
+        spark.read.parquet(os.path.join(small_dir, f"{t}.parquet")) for t in ("transfers", "accounts")
+    )
     from ledgerline.operators import bank as ops
     from ledgerline.sources.storage import write_once
 
-    write_once(ops.settle_transfers(transfers, accounts), os.path.join(out_dir, "settlement_outcomes", "run_id=d2"))
+    committed = os.path.join(out_dir, "settlement_outcomes", "run_id=d2")
+    write_once(ops.settle_transfers(transfers, accounts), committed)
     resumed = bank.bank_settlement_run(spark, small_dir, out_dir=out_dir, run_id="d2")
     fresh = bank.bank_settlement_run(spark, small_dir, out_dir=os.path.join(out_dir, "fresh"), run_id="d2")
     assert sorted(tuple(r) for r in resumed.collect()) == sorted(tuple(r) for r in fresh.collect())
