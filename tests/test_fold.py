@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -20,9 +21,11 @@ TEXT_COLUMNS = {
 }
 
 
-def test_fold_matches_on_every_text_value_of_the_tables(spark, small_dir):
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_fold_matches_on_every_text_value_of_the_tables(spark, tables):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], tables)
     for table, columns in TEXT_COLUMNS.items():
-        df = read_table(spark, small_dir, table)
+        df = read_table(spark, folder, table)
         for c in columns:
             for value, folded in df.select(c, fold(c).alias("f")).distinct().collect():
                 assert folded == (None if value is None else fold_text(value)), (table, c, value)
