@@ -82,10 +82,13 @@ def trending_posts(
     event), so a viral post is spread over many tasks.
     """
     since = F.date_sub(_day(as_of), days).cast("timestamp_ntz")
-    recent = posts.where(F.col("created_at") >= since).select("post_id", "member_id").join(
+    recent_posts = posts.where(F.col("created_at") >= since)
+    recent = recent_posts.select("post_id", "member_id").join(
         members.select("member_id", "username"), "member_id"
     )
-    ids = recent.select("post_id")
+    # The events filter needs only a superset of the candidates: the recent
+    # post ids, checked for size with a pushed-down scan and no join.
+    ids = recent_posts.select("post_id")
     small = broadcast_if_bounded(ids, broadcast_rows)
     if small is not None:
         views = views_per_post(events.join(small, "post_id", "left_semi"))
