@@ -21,10 +21,10 @@ def keyed(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 
 def symbols(texts: pa.Array, unit: str) -> tuple[np.ndarray, np.ndarray]:
-    """Hash values of the bytes or words of all rows, and where each row begins."""
+    """The bytes, or one hash per word, of all rows, and where each row begins."""
     data, offsets = W.utf8(texts)
     if unit == "byte":
-        return W.byte_values(data), offsets
+        return data, offsets
     starts, ends, rows = W.word_spans(data, offsets)
     return W.word_values(data, starts, ends), rows
 
@@ -33,7 +33,7 @@ def run_rows(texts: DataFrame, unit: str, gram: int, window: int) -> DataFrame:
     """One row per run of windows that share an anchor (see ``windows``)."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in W.slices(batches):
             values, offsets = symbols(batch.column("text"), unit)
             for run in W.runs(values, offsets, gram, window):
                 rows = pa.array(run.pop("row"))
@@ -76,22 +76,23 @@ def single_windows(texts: DataFrame, unit: str, window: int) -> DataFrame:
     """Hash of every window that starts inside the given spans."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in W.slices(batches):
             values, offsets = symbols(batch.column("text"), unit)
-            spans = span_arrays(batch.column("spans"))
-            for row in range(len(batch)):
-                start, end = spans(row)
-                for low in range(0, int(end[-1]) if len(end) else 0, W.STRIDE):
-                    part = values[offsets[row] + low : offsets[row + 1]][: W.STRIDE + window - 1]
-                    inside = np.zeros(W.STRIDE + 1, dtype=np.int32)
-                    np.add.at(inside, np.clip(start - low, 0, W.STRIDE), 1)
-                    np.add.at(inside, np.clip(end - low, 0, W.STRIDE), -1)
-                    at = np.flatnonzero(np.cumsum(inside)[: max(len(part) - window + 1, 0)])
-                    rows = pa.array(np.full(len(at), row))
-                    yield pa.RecordBatch.from_pydict({
-                        "doc": batch.column("doc").take(rows), "key": batch.column("key").take(rows),
-                        "start": pa.array(at + low),
-                        "content": pa.array(W.SpanHash(part)(at, at + window).view(np.int64)),
-                    })
+            spans = batch.column("spans")
+            row = np.repeat(np.arange(len(batch)), np.diff(spans.offsets.to_numpy()))
+            start, end = (field.to_numpy() + offsets[row] for field in spans.flatten().flatten())
+            change = np.zeros(len(values) + 1, dtype=np.int32)
+            np.add.at(change, start, 1)
+            np.add.at(change, end, -1)
+            inside = np.cumsum(change[:-1]) > 0
+            for low in range(0, len(values), W.STRIDE):
+                at = np.flatnonzero(inside[low : low + W.STRIDE])
+                part = values[low : low + W.STRIDE + window - 1]
+                content = W.SpanHash(W.byte_values(part) if unit == "byte" else part)(at, at + window)
+                row = np.searchsorted(offsets, at + low, side="right") - 1
+                yield pa.RecordBatch.from_pydict({
+                    "doc": batch.column("doc").take(pa.array(row)), "key": batch.column("key").take(pa.array(row)),
+                    "start": pa.array(at + low - offsets[row]), "content": pa.array(content.view(np.int64)),
+                })
 
     return texts.mapInArrow(hashed, "doc long, key int, start long, content long")

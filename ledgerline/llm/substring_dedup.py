@@ -71,7 +71,7 @@ def remove_copied_passages(
     marked = repeats.join_spans(texts, copied_spans(texts, window), "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in W.slices(batches):
             spans = repeats.span_arrays(batch.column("spans"))
             out: dict[str, list] = {"n_words": [], "n_removed": [], "kept_sha256": [], "kept_text": []}
             for row, value in enumerate(batch.column("text")):

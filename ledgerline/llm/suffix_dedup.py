@@ -70,7 +70,7 @@ def edge_texts(texts: DataFrame, window: int, gram: int) -> DataFrame:
     """The bytes of every run inside the given spans, with the run's anchor."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in W.slices(batches):
             data, offsets = W.utf8(batch.column("text"))
             spans = repeats.span_arrays(batch.column("spans"))
             out: dict[str, list] = {"row": [], "start": [], "anchor": [], "bytes": []}
@@ -215,7 +215,7 @@ def remove_repeats(
     marked = repeats.join_spans(texts, repeated_spans(texts, window, crowd=crowd), "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in W.slices(batches):
             data, offsets = W.utf8(batch.column("text"))
             data = data.tobytes()
             spans = repeats.span_arrays(batch.column("spans"))

@@ -75,6 +75,17 @@ def byte_values(data: np.ndarray) -> np.ndarray:
     return _BYTE_VALUES[data]
 
 
+def slices(batches: Iterator[pa.RecordBatch], size: int = 4 * STRIDE) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each has about ``size`` bytes in column ``text``, or a single row."""
+    for batch in batches:
+        offsets = utf8(batch.column("text"))[1]
+        low = 0
+        while low < len(batch):
+            high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + size, side="right")) - 1)
+            yield batch.slice(low, high - low)
+            low = high
+
+
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of every word, and where each row's words begin."""
     inside = ~WORD_BREAK[data]
@@ -108,19 +119,19 @@ def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
 
 
 def runs(values: np.ndarray, offsets: np.ndarray, gram: int, window: int) -> Iterator[dict[str, np.ndarray]]:
-    """Runs of windows that share an anchor.
+    """Runs of windows that share an anchor, over bytes or word values.
 
     Yields arrays: ``row`` (row number), ``start`` (first window's start in the
     row), ``windows`` (how many windows), ``anchor`` (its hash) and ``content``
     (hash of all symbols the run covers).
     """
-    owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     for low in range(0, len(values) - window + 1, STRIDE):
-        spans = SpanHash(values[low : low + STRIDE + window - 1])
+        part = values[low : low + STRIDE + window - 1]
+        spans = SpanHash(byte_values(part) if part.dtype == np.uint8 else part)
         grams = spans.every(gram)
         order = (grams & ~_INDEX) | np.arange(len(grams), dtype=np.uint64)
         anchor = (_sliding_min(order, window - gram + 1) & _INDEX).astype(np.int64)
-        row = owner[low : low + len(anchor)]
+        row = np.searchsorted(offsets, low + np.arange(len(anchor)), side="right") - 1
         start = np.flatnonzero(low + np.arange(len(anchor)) + window <= offsets[row + 1])
         if not len(start):
             continue
