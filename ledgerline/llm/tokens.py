@@ -45,7 +45,7 @@ class WordCoder:
             split = [[] if i in whole else words[1:] for i, words in enumerate(split)]
         if len(self.known) > KEPT_WORDS:
             self.known = {}
-        new = list(set().union(*split) - self.known.keys())
+        new = [word for word in set().union(*split) if word not in self.known]
         ids = dict(zip(new, self._encode([f" {w}" for w in new] if self.spaced else new), strict=True))
         self.known.update(ids)
         joined = [b"".join([self.known[w] for w in words]) for words in split]
