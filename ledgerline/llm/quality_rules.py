@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.sources.storage import cut_lineage
+
 SPACE = r"[\x09-\x0D\x20]"
 SYMBOLS = "[#*$%&|<>]"
 MIN_WORDS = 50
@@ -27,6 +29,7 @@ MAX_SHARE = 0.01
 MIN_DOCUMENTS = 20
 MIN_LEFT = 0.5
 LINE_WORDS = 4
+SIGNALS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
 
 def with_text_signals(documents: DataFrame, text: str = "text") -> DataFrame:
@@ -104,8 +107,14 @@ def common_lines(documents: DataFrame, host: str, text: str, max_share: float =
 def apply_rules(
     documents: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str = "source", max_share: float = MAX_SHARE
 ) -> DataFrame:
-    """Add the text signals, ``common`` (hashes of the row's boilerplate lines) and ``kept``."""
+    """One row per document: doc_id, text_hash, the text signals, ``common`` and ``kept``.
+
+    ``common`` holds the hashes of the row's boilerplate lines.  The result is
+    written before it is returned, so a filter on it never runs inside the
+    array functions that compute it.
+    """
     key = F.hash(F.col(text).cast("string"))
+    documents = documents.select(doc_id, text, host)
     found = (
         documents.select(
             F.col(doc_id).alias("_doc"), key.alias("_key"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
@@ -120,11 +129,12 @@ def apply_rules(
         F.lit(0).cast("long"), lambda total, line: total + line["words"],
     )
     left = F.col("n_words") - F.coalesce(lost, F.lit(0))
-    return (
+    verdicts = (
         judged.join(found, (F.col("_own") == F.col("_key")) & F.col(doc_id).eqNullSafe(F.col("_doc")), "left")
         .withColumn("kept", ~F.col("base_failed") & (left >= MIN_LEFT * F.col("n_words")))
-        .drop("_own", "_key", "_doc", "_hashed")
+        .select(F.col(doc_id).alias("doc_id"), F.col("_own").alias("text_hash"), *SIGNALS, "common", "kept")
     )
+    return cut_lineage(verdicts)
 
 
 def without_common_lines(text: str = "text") -> Column:
@@ -135,6 +145,4 @@ def without_common_lines(text: str = "text") -> Column:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signals and verdict of every document."""
-    documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "source", "text")
-    signals = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
-    return apply_rules(documents).select("doc_id", *signals)
+    return apply_rules(spark.read.parquet(f"{data_dir}/documents.parquet")).select("doc_id", *SIGNALS, "kept")

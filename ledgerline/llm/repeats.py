@@ -14,9 +14,10 @@ from ledgerline.llm import windows as W
 RUN_SCHEMA = "doc long, key int, start long, windows int, anchor long, content long"
 
 
-def keyed(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
+def keyed(documents: DataFrame, doc_id: str, text: str, carried: bool = False) -> DataFrame:
     """(doc, key, text): the key, a hash of the text, keeps different texts under one id apart."""
-    chosen = documents.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).cast("string").alias("text"))
+    more = ["carried"] if carried and "carried" in documents.columns else []
+    chosen = documents.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).cast("string").alias("text"), *more)
     return chosen.withColumn("key", F.hash("text"))
 
 

@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.llm import repeats
 from ledgerline.llm import windows as W
@@ -65,10 +66,15 @@ def remove_copied_passages(
 
     ``kept_text`` is the text as written without the removed words and the
     space behind them; ``kept_sha256`` digests the kept words, joined by one
-    space.
+    space.  A column ``carried`` of the input is passed on.
     """
     texts = repeats.keyed(documents, doc_id, text)
-    marked = repeats.join_spans(texts, copied_spans(texts, window), "left")
+    whole = repeats.keyed(documents, doc_id, text, carried=True)
+    marked = repeats.join_spans(whole, copied_spans(texts, window), "left").drop("key")
+    added = "n_words long, n_removed long, kept_sha256 string, kept_text string"
+    schema = T.StructType([
+        T.StructField("doc_id", T.LongType()), *T.StructType.fromDDL(added), *(f for f in marked.schema if f.name == "carried"),
+    ])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in W.slices(batches):
@@ -91,10 +97,10 @@ def remove_copied_passages(
                 out["n_removed"].append(len(words) - len(kept))
                 out["kept_sha256"].append(hashlib.sha256(b" ".join(kept)).hexdigest())
                 out["kept_text"].append(value)
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc"), **out})
+            passed = {name: batch.column(name) for name in batch.schema.names if name == "carried"}
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc"), **out, **passed})
 
-    schema = "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string"
-    return marked.select("doc", "text", "spans").mapInArrow(cut, schema)
+    return marked.mapInArrow(cut, schema)
 
 
 def copied_passages(spark: SparkSession, data_dir: str) -> DataFrame:
