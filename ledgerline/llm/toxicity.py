@@ -1,11 +1,12 @@
 """Tag toxic spans with a linear-chain conditional random field and score documents by them.
 
-Training: of labelled documents, a bounded sample is taken.  Words that are far
-more common in toxic documents mark toxic tokens there, and the field learns to
-tag tokens from the word, its neighbours and its letters, with one weight per
-change of tag.  Scoring: forward-backward gives every token's probability of
-being toxic.  Their sum, the expected number of toxic tokens, is mapped to a
-probability for the document by a logistic curve fitted on the sample.
+Training: of labelled documents, a bounded sample is taken.  Words and word
+stems that are far more common in toxic documents mark toxic tokens there, and
+the field learns to tag tokens from the word, its stems and its neighbours, with
+one weight per change of tag.  Scoring: forward-backward gives every token's
+probability of being toxic.  The expected number of tokens in toxic spans, their
+share of the document and its most toxic token are mapped to a probability for
+the document by a logistic regression fitted on the sample.
 
 Null and empty texts have no toxic tokens and get the lowest score.  Repeated
 rows get equal scores.  Without any toxic or any clean training document every
@@ -31,14 +32,21 @@ TRAIN_PER_CLASS = 3000  # the most documents of either label that training reads
 MARGIN = 4.0  # how many times as common a toxic word is in toxic documents, besides chance
 FEATURES = 1 << 18
 SEGMENT = 48
+STEMS = (3, 4, 5, 6)  # letters
+WIDTH = 4 + len(STEMS)  # features of a token
 KEPT_WORDS = 400_000
 _EDGES = re.compile(r"^\W+|\W+$")
 
 
+def _stems(word: str) -> list[str]:
+    """A word and its beginnings, told apart by their first letter."""
+    return [f"w{word}", *(f"{n}{word[:n]}" for n in STEMS)]
+
+
 def _features(word: str) -> tuple[list[int], int, int]:
     """Hashed features of a word itself, as the word before, and as the word behind."""
     word = _EDGES.sub("", word).casefold()
-    own = ["any", f"w{word}", f"p{word[:5]}", f"s{word[-4:]}"]
+    own = ["any", *_stems(word)]
     return [zlib.crc32(x.encode()) % FEATURES for x in own], *(zlib.crc32(x.encode()) % FEATURES for x in (f"b{word}", f"a{word}"))
 
 
@@ -78,12 +86,11 @@ def marginals(score: np.ndarray, change: np.ndarray, lengths: np.ndarray) -> np.
 
 @dataclass
 class SpanTagger:
-    """Weights of the field, and the logistic curve over the expected number of toxic tokens."""
+    """Weights of the field, and the logistic regression over a document's marginals."""
 
     weights: np.ndarray = field(default_factory=lambda: np.zeros(FEATURES))
     change: np.ndarray = field(default_factory=lambda: np.zeros((2, 2)))
-    slope: float = 0.0
-    level: float = -20.0
+    curve: np.ndarray = field(default_factory=lambda: np.array([0.0, 0.0, 0.0, -20.0]))
     known: dict[str, tuple[float, float, float]] = field(default_factory=dict)
 
     def tag(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -105,8 +112,17 @@ class SpanTagger:
         score[at - 1] += parts[at, 2]
         return marginals(score, self.change, lengths), lengths
 
-    def document_scores(self, expected: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.level + self.slope * np.log(expected + 1e-3), -30, 30)))
+    def document_scores(self, p: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(_summary(p, lengths) @ self.curve, -30, 30)))
+
+
+def _summary(p: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Per document: tokens in toxic spans, their share, the largest marginal, and 1."""
+    row = np.repeat(np.arange(len(lengths)), lengths)
+    inside = np.bincount(row, np.where(p > 0.5, p, 0), len(lengths))
+    most = np.zeros(len(lengths))
+    np.maximum.at(most, row, p)
+    return np.column_stack((np.log(inside + 0.5), np.log(inside / np.maximum(lengths, 1) + 1e-3), most, np.ones(len(lengths))))
 
 
 def train(documents: list[tuple[str, int]], rounds: int = 60) -> SpanTagger:
@@ -115,13 +131,17 @@ def train(documents: list[tuple[str, int]], rounds: int = 60) -> SpanTagger:
     labels = np.array([label for _, label in documents], dtype=float)
     if not len(labels) or labels.min() == labels.max():
         share = labels.mean() if len(labels) else 0.0
-        model.level = float(np.log((share + 1e-6) / (1 - share + 1e-6)))
+        model.curve[-1] = np.log((share + 1e-6) / (1 - share + 1e-6))
         return model
     split = [text.split() for text, _ in documents]
     bare = [[_EDGES.sub("", word).casefold() for word in words] for words in split]
-    seen = [Counter(word for words, label in zip(bare, labels, strict=True) if label == k for word in set(words)) for k in (0, 1)]
+    stems = {word: _stems(word) for word in set().union(*bare)}
+    seen = [Counter(), Counter()]
+    for words, label in zip(bare, labels, strict=True):
+        seen[int(label)].update({stem for word in set(words) for stem in stems[word]})
     total = [(labels == k).sum() for k in (0, 1)]
-    toxic = {word for word, n in seen[1].items() if n > 4 + MARGIN * (seen[0][word] + 0.5) * total[1] / total[0]}
+    marked = {stem for stem, n in seen[1].items() if n > 4 + MARGIN * (seen[0][stem] + 0.5) * total[1] / total[0]}
+    toxic = {word for word, own in stems.items() if not marked.isdisjoint(own)}
     # Sequences: stretches of toxic documents that hold marked tokens, and as many clean ones.
     tags, words = [], []
     for own, plain, label in zip(split, bare, labels, strict=True):
@@ -133,16 +153,16 @@ def train(documents: list[tuple[str, int]], rounds: int = 60) -> SpanTagger:
     lengths = np.array([len(x) for x in words])
     gold = np.concatenate([np.array(x, float) for x in tags])
     features = {word: _features(word) for word in {w for x in words for w in x}}
-    table = np.full((len(gold), 6), FEATURES)  # one more weight, always 0, where a neighbour is missing
+    table = np.full((len(gold), WIDTH), FEATURES)  # one more weight, always 0, where a neighbour is missing
     i = 0
     for sequence in words:
         for place, word in enumerate(sequence):
             own, before, behind = features[word]
-            table[i, :4] = own
+            table[i, :-2] = own
             if place:
-                table[i - 1, 5] = behind
+                table[i - 1, -1] = behind
             if place + 1 < len(sequence):
-                table[i + 1, 4] = before
+                table[i + 1, -2] = before
             i += 1
     first = np.zeros(len(gold), dtype=bool)
     first[np.cumsum(lengths) - lengths] = True
@@ -152,7 +172,7 @@ def train(documents: list[tuple[str, int]], rounds: int = 60) -> SpanTagger:
     for _ in range(rounds):
         score = weights[table].sum(axis=1)
         p = marginals(score, change, lengths)
-        slope = np.bincount(table.ravel(), np.repeat(gold - p, 6), FEATURES + 1) - 0.01 * weights
+        slope = np.bincount(table.ravel(), np.repeat(gold - p, WIDTH), FEATURES + 1) - 0.01 * weights
         moved += slope**2
         weights += 0.5 * slope / np.sqrt(moved)
         weights[FEATURES] = 0
@@ -163,15 +183,13 @@ def train(documents: list[tuple[str, int]], rounds: int = 60) -> SpanTagger:
         stirred += turn**2
         change += 0.1 * turn / np.sqrt(stirred)
     model.weights, model.change = weights[:FEATURES], change
-    p, counts = model.tag([text for text, _ in documents])
-    expected = np.bincount(np.repeat(np.arange(len(counts)), counts), p, len(counts))
-    x = np.column_stack((np.log(expected + 1e-3), np.ones(len(expected))))
-    fit = np.zeros(2)
-    for _ in range(50):  # Newton steps of a logistic regression
+    x = _summary(*model.tag([text for text, _ in documents]))
+    fit = np.zeros(x.shape[1])
+    for _ in range(50):  # Newton steps
         q = 1 / (1 + np.exp(-np.clip(x @ fit, -30, 30)))
-        curve = x.T @ (x * (q * (1 - q))[:, None]) + 0.1 * np.eye(2)
-        fit += np.linalg.solve(curve, x.T @ (labels - q) - 0.1 * fit)
-    model.slope, model.level, model.known = float(fit[0]), float(fit[1]), {}
+        bend = x.T @ (x * (q * (1 - q))[:, None]) + 0.1 * np.eye(len(fit))
+        fit += np.linalg.solve(bend, x.T @ (labels - q) - 0.1 * fit)
+    model.curve, model.known = fit, {}
     return model
 
 
@@ -212,7 +230,7 @@ def score_documents(documents: DataFrame, model: SpanTagger, doc_id: str = "doc_
             kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("probability", pa.float64())]))
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id"),
-                "score": pa.array(model.document_scores(np.bincount(row, p, len(own)))), "spans": pa.array(spans, kind),
+                "score": pa.array(model.document_scores(p, counts)), "spans": pa.array(spans, kind),
             })
 
     return texts.mapInArrow(score, "doc_id long, score double, spans array<struct<start:long,end:long,probability:double>>")
