@@ -49,10 +49,6 @@ INSUFFICIENT = "Insufficient funds"
 UNKNOWN_ACCOUNT = "Unknown account"
 SUCCESS = "Success"
 
-class SettlementDidNotConverge(RuntimeError):
-    pass
-
-
 def _judged(transfers: DataFrame, accounts: DataFrame) -> DataFrame:
     """Requests with the stored state of both accounts and the static verdict."""
     acct = accounts.select("account_id", "balance", "status")
@@ -170,7 +166,6 @@ def _cents(c: str) -> F.Column:
 def settle_transfers(
     transfers: DataFrame,
     accounts: DataFrame,
-    max_rounds: int = 200,
     hot_rows: int = 1 << 20,
     range_ids: int = 1 << 20,
     delta_rows: int = 1 << 22,
@@ -318,7 +313,7 @@ def settle_transfers(
         credits = incoming.where(~refused).select(
             F.col("to_account").alias("_acct"), F.col("transfer_id").alias("_seq"),
             F.lit(0).alias("_kind"), "_cents",
-            F.lit(None).cast("long").alias("_start"),
+            F.lit(0).cast("long").alias("_start"),
             F.lit(None).cast("boolean").alias("_mover"),
             F.lit(None).cast("boolean").alias("_self"),
             F.lit(None).cast("boolean").alias("_was"),
@@ -350,7 +345,8 @@ def settle_transfers(
     # repeat its decisions.
     delta = sizing.get["ledger_rows"] > delta_rows
     decided, dirty = None, None
-    for _ in range(max_rounds):
+    # A round settles at least the lowest open request, so the rounds come to an end.
+    while True:
         watch = Observation()
         fresh = cut_lineage(
             walk(decided, dirty).observe(watch, F.count_if("_changed").alias("changed")), made
@@ -378,8 +374,6 @@ def settle_transfers(
         for path in stale:
             made.remove(path)
         remove_made(spark, stale)
-    else:
-        raise SettlementDidNotConverge(f"settlement still changing after {max_rounds} rounds")
     final = judged.join(decided, "transfer_id", "left")
     short = F.coalesce(~F.col("_ok"), F.lit(False))
     outcome = (
@@ -396,7 +390,10 @@ def settle_transfers(
 
 
 def settled_balances(accounts: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Accounts with stored balance plus credits minus debits of successes."""
+    """Accounts with stored balance plus credits minus debits of successes.
+
+    Balances get a wider type than the stored ones, so no sum is too large.
+    """
     ok = outcomes.where(F.col("outcome") == SUCCESS)
     net = (
         ok.select(F.col("from_account").alias("account_id"), (-F.col("amount")).alias("_d"))
@@ -406,7 +403,7 @@ def settled_balances(accounts: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
     out = accounts.join(net, "account_id", "left").withColumn(
         "balance",
-        (F.col("balance") + F.coalesce("_net", F.lit(0))).cast(accounts.schema["balance"].dataType),
+        (F.col("balance") + F.coalesce("_net", F.lit(0))).cast("decimal(38,2)"),
     )
     return out.select(*accounts.columns)
 

@@ -318,15 +318,3 @@ def best_sellers(
 def delete_orders(orders: DataFrame, order_ids: Sequence[int]) -> DataFrame:
     """Orders left after removing ``order_ids``; an unknown test keeps the row."""
     return delete_where(orders, F.col("order_id").isin(list(order_ids)))
-
-
-def cluster_by_status_date(orders: DataFrame, num_partitions: int | None = None) -> DataFrame:
-    """Orders laid out by status ascending, then newest date first.
-
-    Range partitioning gives each output file a narrow status/date range, and
-    sorting inside files tightens Parquet row-group statistics, so a reader's
-    filter on status and a date range skips most files and row groups.
-    """
-    n = num_partitions or int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.asc("status"), F.desc("order_date")]
-    return orders.repartitionByRange(n, *keys).sortWithinPartitions(*keys)

@@ -229,10 +229,3 @@ def raise_like_counters(posts: DataFrame, added: DataFrame) -> DataFrame:
     return posts.join(per_post, "post_id", "left").withColumn(
         "likes", (F.col("likes") + F.coalesce("_new", F.lit(0))).cast("int")
     ).select(*posts.columns)
-
-
-def first_likes(requests: DataFrame) -> DataFrame:
-    """(member_id, post_id, liked_at): each pair once, at its lowest event id."""
-    return requests.groupBy("member_id", "post_id").agg(
-        F.min_by("event_time", "event_id").alias("liked_at")
-    )

@@ -106,14 +106,8 @@ def lookup_by_key(table: DataFrame, key: str, values: Sequence[object], columns:
     return table.where(F.col(key).isin(list(values))).select(*columns)
 
 
-def write_clustered(
-    table: DataFrame,
-    keys: Sequence[Column | str],
-    path: str,
-    columns: Sequence[str] | None = None,
-    num_partitions: int | None = None,
-) -> None:
-    """Write a copy sorted by ``keys`` (optionally narrowed to ``columns``).
+def clustered(table: DataFrame, keys: Sequence[Column | str], num_partitions: int | None = None) -> DataFrame:
+    """Rows laid out by ``keys``, ready to be written as a sorted copy.
 
     Range partitioning gives each file a narrow key range and sorting inside
     files tightens Parquet row-group statistics, so filters on the leading
@@ -121,10 +115,7 @@ def write_clustered(
     """
     n = num_partitions or int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(k) if isinstance(k, str) else k for k in keys]
-    narrowed = table.select(*columns) if columns else table
-    narrowed.repartitionByRange(n, *cols).sortWithinPartitions(*cols).write.mode(
-        "errorifexists"
-    ).parquet(path)
+    return table.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
 
 
 def range_partition(value: Column, bounds: Sequence[tuple[str, object]], overflow: str) -> Column:

@@ -14,11 +14,12 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.functions.clock import resolve_as_of
 from ledgerline.operators import bank as ops
-from ledgerline.sources.storage import default_output_dir, join_path, path_exists, write_once
-from ledgerline.sources.tables import read_table, read_tables
+from ledgerline.sources.storage import default_output_dir, join_path, path_exists, run_id as run_name, write_once
+from ledgerline.sources.tables import read_table, read_tables, table_path
 
 
 def validate_transfers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -26,6 +27,12 @@ def validate_transfers(spark: SparkSession, source_dir: str) -> DataFrame:
     return ops.validate_transfers(transfers, accounts)
 
 
+def _run_of(spark: SparkSession, source_dir: str, clock: dt.datetime) -> str:
+    """The day, and the batch of requests and accounts that is settled."""
+    inputs = [table_path(source_dir, name) for name in ("transfers", "accounts")]
+    return f"{clock:%Y%m%d}-{run_name(spark, inputs)}"
+
+
 def _settle_into(
     spark: SparkSession, source_dir: str, as_of: dt.datetime, out: str, run_id: str
 ) -> DataFrame:
@@ -36,9 +43,11 @@ def _settle_into(
         write_once(ops.settle_transfers(transfers, accounts), outcomes_path)
     outcomes = spark.read.parquet(outcomes_path)
     write_once(ops.settled_balances(accounts, outcomes), join_path(out, "accounts", f"run_id={run_id}"))
-    write_once(
-        ops.transaction_log(outcomes, as_of), join_path(out, "transactions", f"run_id={run_id}")
-    )
+    log = join_path(out, "transactions")
+    target = join_path(log, f"run_id={run_id}")
+    if not path_exists(spark, target):  # ids continue after those of earlier runs
+        last = spark.read.parquet(log).agg(F.max("txn_id")).first()[0] if path_exists(spark, log) else None
+        write_once(ops.transaction_log(outcomes, as_of, (last or 0) + 1), target)
     write_once(
         ops.transfer_audit_log(outcomes, as_of), join_path(out, "audit_log", f"run_id={run_id}")
     )
@@ -56,7 +65,7 @@ def settle_transfers(
     transfers = read_table(spark, source_dir, "transfers")
     clock = resolve_as_of(as_of, transfers, "requested_at")
     out = out_dir or default_output_dir(spark, "settle_transfers")
-    outcomes = _settle_into(spark, source_dir, clock, out, run_id or clock.strftime("%Y%m%d"))
+    outcomes = _settle_into(spark, source_dir, clock, out, run_id or _run_of(spark, source_dir, clock))
     return outcomes.select("transfer_id", "outcome")
 
 
@@ -71,7 +80,7 @@ def transfer_audit_log(
     transfers = read_table(spark, source_dir, "transfers")
     clock = resolve_as_of(as_of, transfers, "requested_at")
     out = out_dir or default_output_dir(spark, "transfer_audit_log")
-    rid = run_id or clock.strftime("%Y%m%d")
+    rid = run_id or _run_of(spark, source_dir, clock)
     _settle_into(spark, source_dir, clock, out, rid)
     return spark.read.parquet(join_path(out, "audit_log", f"run_id={rid}"))
 
@@ -91,7 +100,7 @@ def bank_settlement_run(
     transfers = read_table(spark, source_dir, "transfers")
     clock = resolve_as_of(as_of, transfers, "requested_at")
     out = out_dir or default_output_dir(spark, "bank_settlement_run")
-    rid = run_id or clock.strftime("%Y%m%d")
+    rid = run_id or _run_of(spark, source_dir, clock)
     _settle_into(spark, source_dir, clock, out, rid)
     return spark.read.parquet(join_path(out, "accounts", f"run_id={rid}"))
 

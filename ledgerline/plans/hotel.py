@@ -15,8 +15,12 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.clock import resolve_as_of
 from ledgerline.operators import hotel as ops
-from ledgerline.sources.storage import cut_lineage, default_output_dir, join_path, path_exists, write_once
-from ledgerline.sources.tables import read_tables
+from ledgerline.sources.storage import cut_lineage, default_output_dir, join_path, path_exists, run_dir, run_id, write_once
+from ledgerline.sources.tables import read_tables, table_path
+
+
+def _inputs(source_dir: str) -> list[str]:
+    return [table_path(source_dir, name) for name in ("bookings", "rooms", "members")]
 
 
 def booking_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -27,7 +31,7 @@ def booking_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def make_bookings(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Handle all 'Requested' bookings in id order; write new bookings and rooms."""
     bookings, rooms, members = read_tables(spark, source_dir, "bookings", "rooms", "members")
-    out = out_dir or default_output_dir(spark, "make_bookings")
+    out = run_dir(spark, out_dir, "make_bookings", _inputs(source_dir))
     outcomes = cut_lineage(ops.booking_outcomes(bookings, rooms, members))
     new_bookings, new_rooms = ops.apply_booking_outcomes(outcomes, bookings, rooms)
     write_once(new_bookings, join_path(out, "bookings"))
@@ -42,7 +46,7 @@ def cancel_bookings(
     out_dir: str | None = None,
 ) -> DataFrame:
     (bookings,) = read_tables(spark, source_dir, "bookings")
-    out = out_dir or default_output_dir(spark, "cancel_bookings")
+    out = run_dir(spark, out_dir, "cancel_bookings", _inputs(source_dir), *booking_ids)
     target = join_path(out, "bookings")
     write_once(ops.cancel_bookings(bookings, booking_ids), target)
     return spark.read.parquet(target)
@@ -58,7 +62,7 @@ def release_rooms(
     """Cancel the listed bookings, free their rooms, write both tables."""
     bookings, rooms = read_tables(spark, source_dir, "bookings", "rooms")
     clock = resolve_as_of(as_of, bookings, "created_at")
-    out = out_dir or default_output_dir(spark, "release_rooms")
+    out = run_dir(spark, out_dir, "release_rooms", _inputs(source_dir), clock, *booking_ids)
     new_bookings, new_rooms = ops.release_rooms(bookings, rooms, booking_ids, clock)
     write_once(new_bookings, join_path(out, "bookings"))
     target = join_path(out, "rooms")
@@ -88,9 +92,9 @@ def generate_invoices(
 ) -> DataFrame:
     """Invoice each requested booking (default: every Confirmed one) and append them.
 
-    The invoices table under ``out_dir`` gains one partition per day; ids
-    continue after the largest one already there, and a day already written
-    is not written again.
+    The invoices table under ``out_dir`` gains one folder per day and list of
+    bookings; ids continue after the largest one already there, and the same
+    list is not invoiced twice on one day.
     """
     bookings, rooms = read_tables(spark, source_dir, "bookings", "rooms")
     clock = resolve_as_of(as_of, bookings, "created_at")
@@ -101,7 +105,8 @@ def generate_invoices(
     )
     out = out_dir or default_output_dir(spark, "generate_invoices")
     invoices_path = join_path(out, "invoices")
-    target = join_path(invoices_path, f"generated_date={clock.date()}")
+    run = run_id(spark, _inputs(source_dir), None if booking_ids is None else list(booking_ids))
+    target = join_path(invoices_path, f"generated_date={clock.date()}", f"run={run}")
     if not path_exists(spark, target):
         first_id = _next_invoice_id(spark, invoices_path)
         invoices = ops.generate_invoices(requests, bookings, rooms, clock, first_id)
@@ -123,15 +128,19 @@ def hotel_daily_run(
     1. Confirm or reject every 'Requested' booking in id order.
     2. Cancel ``cancel_ids`` and free rooms no future stay holds.
     3. Invoice every booking confirmed after those changes.
-    4. Write rooms, bookings and invoices; each step is written once and
-       skipped on a rerun, so a stopped run resumes where it left off.
+    4. Write rooms and bookings to the run's own folder and append the invoices.
+
+    Each step is written once and skipped on a rerun with the same inputs and
+    parameters, so a stopped run resumes where it left off.
 
     Returns one row per request and cancellation and a count of invoices:
     (step, booking_id, outcome).
     """
     bookings, rooms, members = read_tables(spark, source_dir, "bookings", "rooms", "members")
     clock = resolve_as_of(as_of, bookings, "created_at")
-    out = out_dir or default_output_dir(spark, "hotel_daily_run")
+    shared = out_dir or default_output_dir(spark, "hotel_daily_run")
+    run = run_id(spark, _inputs(source_dir), clock, *cancel_ids)
+    out = join_path(shared, "days", f"run={run}")
 
     outcomes_path = join_path(out, "booking_outcomes")
     write_once(ops.booking_outcomes(bookings, rooms, members), outcomes_path)
@@ -145,11 +154,11 @@ def hotel_daily_run(
     final_bookings = spark.read.parquet(bookings_path)
     final_rooms = spark.read.parquet(rooms_path)
 
-    invoices_path = join_path(out, "invoices", f"generated_date={clock.date()}")
+    invoices_path = join_path(shared, "invoices", f"generated_date={clock.date()}", f"run={run}")
     if not path_exists(spark, invoices_path):
         invoices = ops.generate_invoices(
             ops.invoice_requests(final_bookings), final_bookings, final_rooms, clock,
-            _next_invoice_id(spark, join_path(out, "invoices")),
+            _next_invoice_id(spark, join_path(shared, "invoices")),
         )
         write_once(invoices.drop("generated_date"), invoices_path)
 

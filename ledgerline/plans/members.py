@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.functions.clock import resolve_as_of
 from ledgerline.operators import hiring
 from ledgerline.operators import members as ops
-from ledgerline.sources.storage import default_output_dir, join_path, write_once
+from ledgerline.sources.storage import default_output_dir, join_path, path_exists, run_dir, run_id, write_once
 from ledgerline.sources.tables import read_table, read_tables, table_path
 
 
@@ -55,18 +56,19 @@ def add_member_status(
 ) -> DataFrame:
     """Write members with a ``status`` column defaulting to 'active'.
 
-    The copy is registered as a catalog table at a new location and the
-    column is added with ``ALTER TABLE ... ADD COLUMN ... DEFAULT``: existing
-    rows read as 'active', and later inserts that omit the column get it too.
+    The column is in the written files, and the copy is registered as a catalog
+    table whose later inserts get 'active' when they leave the column out.
     """
-    out = out_dir or default_output_dir(spark, "add_member_status")
+    out = run_dir(spark, out_dir, "add_member_status", [table_path(source_dir, "members")])
     location = join_path(out, "members")
-    name = table or f"members_{abs(hash(location)) % 10**12}"
-    write_once(read_table(spark, source_dir, "members"), location)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{location}'")
-    cols = [f.name for f in spark.table(name).schema.fields]
-    if "status" not in cols:
-        spark.sql(f"ALTER TABLE {name} ADD COLUMN status STRING DEFAULT 'active'")
+    name = table or f"members_{run_id(spark, [], location)}"
+    members = read_table(spark, source_dir, "members")
+    write_once(members.withColumn("status", F.lit("active")), location)
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in members.schema)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({columns}, status STRING DEFAULT 'active') "
+        f"USING parquet LOCATION '{location}'"
+    )
     return spark.table(name)
 
 
@@ -109,17 +111,23 @@ def shortlist_accepted(
 ) -> DataFrame:
     """Append accepted applications to the shortlist, all or nothing.
 
-    The key check runs before anything is written; on a clash the job raises
-    and the shortlist stays as it was.
+    The key check runs before anything is written, over the new rows and those
+    already on the shortlist; on a clash the job raises and the shortlist stays
+    as it was.  The same insert is not applied twice.
     """
     apps = read_table(spark, source_dir, "applications")
     clock = resolve_as_of(as_of, apps, "apply_date")
     rows = hiring.shortlist_accepted(apps, clock)
-    hiring.check_shortlist_keys(rows)
-    out = out_dir or default_output_dir(spark, "shortlist")
-    target = join_path(out, "shortlisted_candidates", f"selection_date={clock.date()}")
-    write_once(rows.drop("selection_date"), target)
-    return spark.read.parquet(join_path(out, "shortlisted_candidates")).select(
+    shortlist = join_path(out_dir or default_output_dir(spark, "shortlist"), "shortlisted_candidates")
+    run = run_id(spark, [table_path(source_dir, "applications")])
+    target = join_path(shortlist, f"selection_date={clock.date()}", f"run={run}")
+    if not path_exists(spark, target):
+        pairs = rows.select("candidate_id", "job_id")
+        if path_exists(spark, shortlist):
+            pairs = pairs.unionByName(spark.read.parquet(shortlist).select("candidate_id", "job_id"))
+        hiring.check_shortlist_keys(pairs)
+        write_once(rows.drop("selection_date"), target)
+    return spark.read.parquet(shortlist).select(
         "candidate_id", "job_id", "selection_date"
     )
 

@@ -13,11 +13,13 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.functions.clock import resolve_as_of
 from ledgerline.operators import shop as ops
-from ledgerline.sources.storage import default_output_dir, join_path, write_once
-from ledgerline.sources.tables import read_table, read_tables
+from ledgerline.operators.tables import clustered
+from ledgerline.sources.storage import join_path, run_dir, write_once
+from ledgerline.sources.tables import read_table, read_tables, table_path
 
 
 def revenue_by_category(
@@ -156,7 +158,7 @@ def delete_orders(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Write the orders left after deleting ``order_ids`` as a new table."""
-    out = out_dir or default_output_dir(spark, "delete_orders")
+    out = run_dir(spark, out_dir, "delete_orders", [table_path(source_dir, "shop_orders")], *order_ids)
     remaining = ops.delete_orders(read_table(spark, source_dir, "shop_orders"), order_ids)
     target = join_path(out, "shop_orders")
     write_once(remaining, target)
@@ -167,10 +169,9 @@ def cluster_orders_by_status_date(
     spark: SparkSession, source_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Write a copy of the orders clustered by status, then newest date."""
-    out = out_dir or default_output_dir(spark, "cluster_orders")
-    clustered = ops.cluster_by_status_date(read_table(spark, source_dir, "shop_orders"))
+    out = run_dir(spark, out_dir, "cluster_orders", [table_path(source_dir, "shop_orders")])
     target = join_path(out, "shop_orders_by_status_date")
-    write_once(clustered, target)
+    write_once(clustered(read_table(spark, source_dir, "shop_orders"), ["status", F.desc("order_date")]), target)
     return spark.read.parquet(target)
 
 

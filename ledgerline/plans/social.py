@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.clock import resolve_as_of
 from ledgerline.operators import social as ops
-from ledgerline.sources.storage import default_output_dir, join_path, shared_dir, write_once
-from ledgerline.sources.tables import read_table, read_tables
+from ledgerline.sources.storage import join_path, run_dir, shared_dir, write_once
+from ledgerline.sources.tables import read_table, read_tables, table_path
 
 
 def top_liked_today(
@@ -98,7 +98,10 @@ def member_posts_word(
 
 def normalize_hashtags(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the tag dictionary and the post-tag bridge; return the bridge."""
-    out = out_dir or default_output_dir(spark, "normalize_hashtags")
+    return _write_hashtags(spark, source_dir, run_dir(spark, out_dir, "normalize_hashtags", [table_path(source_dir, "posts")]))
+
+
+def _write_hashtags(spark: SparkSession, source_dir: str, out: str) -> DataFrame:
     dictionary, _ = ops.normalize_hashtags(read_table(spark, source_dir, "posts"))
     dict_path = join_path(out, "hashtags")
     write_once(dictionary, dict_path)
@@ -111,7 +114,10 @@ def normalize_hashtags(spark: SparkSession, source_dir: str, out_dir: str | None
 
 def popular_posts_daily(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the per-day, per-post like and view counts; return them."""
-    out = out_dir or default_output_dir(spark, "popular_posts_daily")
+    return _write_daily_counts(spark, source_dir, run_dir(spark, out_dir, "popular_posts_daily", [table_path(source_dir, "post_events")]))
+
+
+def _write_daily_counts(spark: SparkSession, source_dir: str, out: str) -> DataFrame:
     target = join_path(out, "popular_posts_daily")
     write_once(ops.popular_posts_daily(read_table(spark, source_dir, "post_events")), target)
     return spark.read.parquet(target)
@@ -137,7 +143,10 @@ def like_posts(
     posts = spark.read.parquet(posts_path) if posts_path else read_table(spark, source_dir, "posts")
     likes = spark.read.parquet(likes_path) if likes_path else None
     clock = resolve_as_of(as_of, events, "event_time")
-    out = out_dir or default_output_dir(spark, "like_posts")
+    out = run_dir(
+        spark, out_dir, "like_posts", [table_path(source_dir, "post_events"), posts_path or table_path(source_dir, "posts")],
+        clock, likes_path,
+    )
 
     added_path = join_path(out, "new_likes")
     write_once(ops.new_likes(ops.like_requests(events), likes, clock), added_path)
@@ -157,14 +166,18 @@ def build_social_summaries(
 ) -> DataFrame:
     """Nightly build: hashtag dictionary and bridge, daily counts, top-posts snapshot.
 
-    Returns one row per written table with its row count.
+    Every night's tables go to a folder of their own under ``out_dir``; a night
+    that was stopped is resumed.  Returns one row per written table with its
+    row count.
     """
-    out = out_dir or default_output_dir(spark, "social_summaries")
-    bridge = normalize_hashtags(spark, source_dir, out)
-    daily = popular_posts_daily(spark, source_dir, out)
     posts = read_table(spark, source_dir, "posts")
+    clock = resolve_as_of(as_of, posts, "created_at")
+    inputs = [table_path(source_dir, name) for name in ("posts", "post_events")]
+    out = run_dir(spark, out_dir, "social_summaries", inputs, clock)
+    bridge = _write_hashtags(spark, source_dir, out)
+    daily = _write_daily_counts(spark, source_dir, out)
     snapshot_path = join_path(out, "top_posts_today")
-    snap = ops.top_posts_snapshot(posts, resolve_as_of(as_of, posts, "created_at"))
+    snap = ops.top_posts_snapshot(posts, clock)
     write_once(snap, snapshot_path)
     dictionary = spark.read.parquet(join_path(out, "hashtags"))
 

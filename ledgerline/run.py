@@ -48,8 +48,10 @@ def main(argv: list[str] | None = None) -> int:
     params = {extra[i].lstrip("-"): parse_value(extra[i + 1]) for i in range(0, len(extra), 2)}
     spark = SparkSession.builder.appName(f"ledgerline {args.job}").getOrCreate()
     result = resolve(args.job)(spark, args.source_dir, **params)
-    written = write_once(result, args.output)
-    print(f"{args.job}: {'wrote' if written else 'kept existing'} {args.output}")
+    if not write_once(result, args.output):
+        print(f"{args.job}: {args.output} exists already; nothing was written", file=sys.stderr)
+        return 1
+    print(f"{args.job}: wrote {args.output}")
     return 0
 
 

@@ -11,7 +11,9 @@ they are never read.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,6 +58,27 @@ def default_output_dir(spark: SparkSession, job: str) -> str:
     return join_path(shared_dir(spark), "ledgerline-output", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
+def run_id(spark: SparkSession, inputs: Sequence[str], *parameters: object) -> str:
+    """Names a run by its parameters and by the state of its input tables.
+
+    The same work gets the same name, so a stopped run is found again; new
+    rows in an input or another parameter make a new run.
+    """
+    state = []
+    for path in inputs:
+        fs, hpath = _fs_and_path(spark, path)
+        if fs.exists(hpath):
+            state.append((path, fs.getFileStatus(hpath).getModificationTime(), fs.getContentSummary(hpath).getLength()))
+    return hashlib.sha256(repr((state, parameters)).encode()).hexdigest()[:16]
+
+
+def run_dir(spark: SparkSession, out_dir: str | None, job: str, inputs: Sequence[str], *parameters: object) -> str:
+    """Where one run writes: its own folder under ``out_dir``, or a fresh one when that is not given."""
+    if out_dir is None:
+        return default_output_dir(spark, job)
+    return join_path(out_dir, f"{job}-{run_id(spark, inputs, *parameters)}")
+
+
 def write_once(
     df: DataFrame,
     path: str,

@@ -1,21 +1,16 @@
 """Structured Streaming jobs over the post event feed.
 
-Post events land as Parquet files; a stream reads them oldest first.  A
-delivery can repeat, and a repeat is an exact copy of the row, so it carries
-the same arrival time (``ingested_at``).  Deduplication therefore keys on
-(event_id, arrival time) under a watermark on the arrival time: state for an
-event is dropped once arrivals have moved ``dedup_window`` past it, which
-bounds state by the window instead of by all events ever seen, and no
-event-time lateness is involved, so late events (by ``event_time``) are
-never dropped.
-
-Sinks and restarts.  Every query has a checkpoint location.  Appends use the
-file sink, whose commit log makes each micro-batch visible exactly once.
-Aggregates whose rows change over time (late rows update old days) run in
-update mode and are written by ``foreachBatch`` as one folder per batch id;
-a replayed batch finds its folder and skips it, and readers take the newest
-row per key (``current_rows``).  A stop and restart therefore neither loses
-nor double counts anything.
+Post events land as Parquet files, in any order.  A delivery can repeat, and a
+repeat is an exact copy of the row, so it carries the same arrival time
+(``ingested_at``).  Seen event ids are stored by arrival day, and each
+micro-batch is compared with the days that it contains alone.  Nothing is
+dropped for being late, and no state grows in memory.
+
+Sinks and restarts.  Every query has a checkpoint location and writes one
+folder per batch id with ``foreachBatch``.  A replayed batch finds its folder
+and skips it, so a stop and restart neither loses nor double counts anything.
+Daily counts are stored as changes; each run ends by writing the current table,
+one row per day and post.
 """
 
 from __future__ import annotations
@@ -60,14 +55,18 @@ def read_event_stream(
     return reader.option("pathGlobFilter", files).parquet(source_dir)
 
 
-def deduplicated(events: DataFrame, dedup_window: str = "1 hour") -> DataFrame:
-    """Drop repeated deliveries, keeping state only for ``dedup_window`` of arrivals."""
-    return (
-        events.withColumn("_arrived", F.col("ingested_at").cast("timestamp"))
-        .withWatermark("_arrived", dedup_window)
-        .dropDuplicates(["event_id", "_arrived"])
-        .drop("_arrived")
-    )
+def new_events(batch: DataFrame, batch_id: int, seen: str) -> DataFrame:
+    """Events of a batch that no earlier batch had, each once; stores their ids under ``seen``."""
+    spark = batch.sparkSession
+    arrived = F.coalesce(F.to_date("ingested_at"), F.lit("1970-01-01").cast("date"))
+    events = batch.withColumn("arrived", arrived).dropDuplicates(["event_id"])
+    if path_exists(spark, seen):
+        days = [row.arrived for row in events.select("arrived").distinct().collect()]  # one value per day
+        earlier = spark.read.schema("event_id long, batch_id long, arrived date").parquet(seen)
+        earlier = earlier.where((F.col("batch_id") < batch_id) & F.col("arrived").isin(days))
+        events = events.join(earlier.select("event_id"), "event_id", "left_anti")
+    write_once(events.select("event_id", "arrived"), join_path(seen, f"batch_id={batch_id}"), ["arrived"])
+    return events.drop("arrived")
 
 
 def view_partition(yyyymm: F.Column) -> F.Column:
@@ -84,7 +83,6 @@ def stream_post_views_by_month(
     spark: SparkSession,
     source_dir: str,
     out_dir: str | None = None,
-    dedup_window: str = "1 hour",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream each view once into a table partitioned by view month.
@@ -94,27 +92,22 @@ def stream_post_views_by_month(
     """
     out = out_dir or default_output_dir(spark, "post_views_by_month")
     table = join_path(out, "post_views")
-    views = deduplicated(
-        read_event_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger).where(
-            F.col("action") == social.VIEW
-        ),
-        dedup_window,
-    )
     yyyymm = (F.year("event_time") * 100 + F.month("event_time")).cast("int")
-    rows = views.select(
-        F.col("event_id").alias("view_id"),
-        "post_id",
-        F.col("member_id").alias("viewer_id"),
-        F.col("event_time").alias("view_time"),
-        yyyymm.alias("view_yyyymm"),
-        view_partition(yyyymm).alias("partition_name"),
-    )
-    query = (
-        _run(rows.writeStream.format("parquet").outputMode("append"), join_path(out, "_checkpoints", "views"))
-        .partitionBy("partition_name")
-        .start(table)
-    )
-    query.awaitTermination()
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        views = new_events(batch, batch_id, join_path(out, "seen_views")).select(
+            F.col("event_id").alias("view_id"),
+            "post_id",
+            F.col("member_id").alias("viewer_id"),
+            F.col("event_time").alias("view_time"),
+            yyyymm.alias("view_yyyymm"),
+            view_partition(yyyymm).alias("partition_name"),
+        )
+        write_once(views, join_path(table, f"batch_id={batch_id}"), ["partition_name"])
+
+    views = read_event_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
+    views = views.where(F.col("action") == social.VIEW)
+    _run(views.writeStream, join_path(out, "_checkpoints", "views")).foreachBatch(write).start().awaitTermination()
     return read_views(spark, table)
 
 
@@ -136,6 +129,8 @@ def read_views(spark: SparkSession, table: str, partitions: Sequence[str] | None
     The declared schema lets a table that has received no views yet read as
     empty.
     """
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], VIEWS_SCHEMA)
     df = spark.read.schema(VIEWS_SCHEMA).parquet(table)
     if partitions:
         df = df.where(F.col("partition_name").isin(list(partitions)))
@@ -186,33 +181,34 @@ def stream_daily_post_counts(
     spark: SparkSession,
     source_dir: str,
     out_dir: str | None = None,
-    dedup_window: str = "1 hour",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Keep per-day, per-post like and view counts current as events stream in.
 
-    The running counts live in the streaming state store (no watermark on
-    the day, so a late event still corrects its own day); each micro-batch
-    upserts the days and posts it touched.
+    Each micro-batch stores what it adds to the counts, so a late event still
+    corrects its own day.  The run ends by writing the current table, which
+    holds one row per day and post.
     """
     out = out_dir or default_output_dir(spark, "daily_post_counts")
-    table = join_path(out, "daily_post_counts")
-    events = deduplicated(
-        read_event_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger), dedup_window
-    )
-    counts = events.groupBy(F.to_date("event_time").alias("dt"), "post_id").agg(
-        F.count_if(F.col("action") == social.LIKE).alias("likes"),
-        F.count_if(F.col("action") == social.VIEW).alias("views"),
-    )
-    query = (
-        _run(counts.writeStream.outputMode("update"), join_path(out, "_checkpoints", "daily"))
-        .foreachBatch(_batch_writer(table))
-        .start()
-    )
-    query.awaitTermination()
-    return current_rows(spark, table, ["dt", "post_id"], DAILY_COUNTS_SCHEMA).select(
-        "dt", "post_id", "likes", "views"
-    )
+    changes = join_path(out, "daily_changes")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        added = new_events(batch, batch_id, join_path(out, "seen_events")).groupBy(
+            F.to_date("event_time").alias("dt"), "post_id"
+        ).agg(
+            F.count_if(F.col("action") == social.LIKE).alias("likes"),
+            F.count_if(F.col("action") == social.VIEW).alias("views"),
+        )
+        write_once(added, join_path(changes, f"batch_id={batch_id}"))
+
+    events = read_event_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
+    _run(events.writeStream, join_path(out, "_checkpoints", "daily")).foreachBatch(write).start().awaitTermination()
+    if not path_exists(spark, changes):
+        return spark.createDataFrame([], DAILY_COUNTS_SCHEMA)
+    stored = spark.read.parquet(changes)
+    current = join_path(out, "daily_post_counts", f"after_batch={stored.agg(F.max('batch_id')).first()[0]}")
+    write_once(stored.groupBy("dt", "post_id").agg(F.sum("likes").alias("likes"), F.sum("views").alias("views")), current)
+    return spark.read.parquet(current)
 
 
 def stream_like_requests(

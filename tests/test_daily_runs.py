@@ -109,3 +109,76 @@ def shop_revenue_rows(spark, small_dir):
     from ledgerline.plans import shop
 
     return shop.revenue_by_category(spark, small_dir).count()
+
+
+def test_a_second_hotel_day_cancels_its_own_bookings(spark, small_dir, out_dir):
+    for day, ids in (("2025-12-30", [1, 2]), ("2025-12-31", [3, 4])):
+        run = hotel.hotel_daily_run(spark, small_dir, ids, as_of=f"{day} 10:00:00", out_dir=out_dir)
+        assert {r.booking_id: r.outcome for r in run.where("step = 'cancel'").collect()} == dict.fromkeys(ids, "Cancelled")
+
+
+def test_a_second_list_of_invoices_on_one_day_is_appended(spark, small_dir, out_dir):
+    one, two = ([r.booking_id for r in spark.read.parquet(os.path.join(small_dir, "bookings.parquet")).where(
+        f"status = 'Confirmed' and check_out > check_in and booking_id % 2 = {k}").orderBy("booking_id").limit(3).collect()]
+        for k in (0, 1))
+    for ids in (one, two, two):
+        out = hotel.generate_invoices(spark, small_dir, "2025-12-30 10:00:00", ids, out_dir)
+    rows = out.collect()
+    assert {r.booking_id for r in rows} <= {*one, *two}
+    assert {r.booking_id for r in rows} & set(two)
+    assert sorted(r.invoice_id for r in rows) == list(range(1, len(rows) + 1))
+
+
+def test_a_second_settlement_continues_the_transaction_ids(spark, small_dir, out_dir):
+    for run_id in ("d1", "d2"):
+        bank.settle_transfers(spark, small_dir, out_dir=out_dir, run_id=run_id)
+    ids = [r.txn_id for r in spark.read.parquet(os.path.join(out_dir, "transactions")).select("txn_id").collect()]
+    assert sorted(ids) == list(range(1, len(ids) + 1))
+
+
+def test_a_second_night_builds_new_summaries(spark, small_dir, out_dir):
+    """One more tag in the posts is in the next night's dictionary."""
+    import datetime as dt
+    import tempfile
+
+    raw = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("posts", "post_events"):
+        spark.read.parquet(os.path.join(small_dir, f"{name}.parquet")).write.parquet(f"{raw}/{name}.parquet")
+    counts = []
+    for _ in range(2):
+        built = social.build_social_summaries(spark, raw, out_dir=out_dir).collect()
+        counts.append({r.table_name: r.rows for r in built})
+        post = spark.read.parquet(f"{raw}/posts.parquet").limit(1).withColumns({
+            "post_id": F.lit(10**15), "hashtags": F.lit("#madeupfornight2"), "created_at": F.lit(dt.datetime(2026, 1, 1)).cast("timestamp_ntz"),
+        })
+        post.write.mode("append").parquet(f"{raw}/posts.parquet")
+    assert counts[1]["hashtags"] == counts[0]["hashtags"] + 1
+    assert counts[1]["top_posts_today"] == 1
+
+
+def test_a_pair_is_shortlisted_once_whatever_the_date(spark, out_dir):
+    import datetime as dt
+
+    import pytest
+
+    from ledgerline.operators.hiring import ShortlistKeyError
+    from ledgerline.plans import members
+    from ledgerline.sources.tables import APPLICATIONS
+
+    rows = [(1, 7, 70, dt.date(2025, 1, 5), "Accepted"), (2, 8, 70, dt.date(2025, 1, 6), "Rejected")]
+    spark.createDataFrame(rows, APPLICATIONS).write.parquet(f"{out_dir}/in/applications.parquet")
+    for _ in range(2):
+        got = members.shortlist_accepted(spark, f"{out_dir}/in", "2025-02-01 00:00:00", f"{out_dir}/out")
+        assert [tuple(r) for r in got.collect()] == [(7, 70, dt.date(2025, 2, 1))]
+    with pytest.raises(ShortlistKeyError):
+        members.shortlist_accepted(spark, f"{out_dir}/in", "2025-02-02 00:00:00", f"{out_dir}/out")
+
+
+def test_member_files_hold_the_status_column(spark, small_dir, out_dir):
+    import glob
+
+    from ledgerline.plans import members
+
+    members.add_member_status(spark, small_dir, out_dir=out_dir)
+    (folder,) = glob.glob(f"{out_dir}/add_member_status-*/members")
+    assert spark.read.parquet(folder).where("status = 'active'").count() == _count(spark, f"{small_dir}/members.parquet")

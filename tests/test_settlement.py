@@ -198,3 +198,15 @@ def test_real_tables_settle_like_a_serial_loop_with_partial_rounds(spark, medium
         spark.createDataFrame(transfers, TRANSFERS), spark.createDataFrame(accounts, ACCOUNTS), delta_rows=0
     )
     assert {r.transfer_id: r.outcome for r in outcomes.collect()} == want_outcomes
+
+
+def test_large_balances_keep_their_cents_in_ranged_walks(spark):
+    """Cents beyond 2**53 would be rounded as floating point numbers."""
+    big = Decimal("9999999999999.01")
+    accounts = [(i, f"a{i}", big, "Active", None) for i in (1, 2, 3)]
+    transfers = [(3 * i, 1 + i % 3, 1 + (i + 1) % 3, big - i % 5 if i % 4 == 0 else Decimal("0.01") * i, None, "x") for i in range(1, 90)]
+    want_outcomes, want_balances = serial_settlement(accounts, transfers)
+    a, t = spark.createDataFrame(accounts, ACCOUNTS), spark.createDataFrame(transfers, TRANSFERS)
+    outcomes = ops.settle_transfers(t, a, hot_rows=5, range_ids=40)
+    assert {r.transfer_id: r.outcome for r in outcomes.collect()} == want_outcomes
+    assert {r.account_id: r.balance for r in ops.settled_balances(a, outcomes).collect()} == want_balances

@@ -63,7 +63,7 @@ def test_lookup_pushes_the_key_filter_to_the_scan(spark, medium_dir):
 def test_clustered_copy_gives_each_file_a_narrow_sorted_range(spark, medium_dir, out_dir):
     orders = spark.read.parquet(os.path.join(medium_dir, "shop_orders.parquet"))
     path = os.path.join(out_dir, "orders_by_status")
-    tables.write_clustered(orders, ["status", F.desc("order_date")], path, num_partitions=4)
+    tables.clustered(orders, ["status", F.desc("order_date")], num_partitions=4).write.parquet(path)
     files = sorted(f for f in os.listdir(path) if f.endswith(".parquet"))
     ranges = []
     for f in files:
