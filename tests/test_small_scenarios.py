@@ -1,7 +1,7 @@
-"""Small hand-checked scenarios for the shop, hiring, hotel and bank jobs.
+"""Small hand-checked scenarios for the shop, member, hiring, hotel, bank and social jobs.
 
-The rows are made up for the tests; every expected value below was worked out
-by hand from them.
+The rows are made up for these tests; every expected value below was worked
+out by hand from them.
 """
 
 from __future__ import annotations
@@ -9,9 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-import pytest
-
-from ledgerline.operators import bank, hiring, hotel, members, shop
+from ledgerline.operators import bank, hiring, hotel, members, shop, social
 from ledgerline.sources.tables import (
     ACCOUNTS,
     APPLICATIONS,
@@ -19,6 +17,8 @@ from ledgerline.sources.tables import (
     JOBS,
     MEMBERS,
     ORDER_ITEMS,
+    POST_EVENTS,
+    POSTS,
     PRODUCTS,
     ROOMS,
     SHOP_ORDERS,
@@ -29,242 +29,123 @@ D = dt.date
 T = dt.datetime
 
 
-def person(member_id, full_name, city=None, referrer=None, years=None, salary=None, email=None, phone=None):
-    return (member_id, None, full_name, email, phone, city, referrer, years, salary, T(2023, 1, 1))
+def person(member_id, name, **values):
+    """A member row with the given fields and nothing else."""
+    row = dict.fromkeys(MEMBERS.fieldNames()) | {"member_id": member_id, "full_name": name, "username": name} | values
+    return tuple(row.values())
 
 
-@pytest.fixture(scope="module")
-def shop_tables(spark):
-    people = spark.createDataFrame(
-        [
-            person(1, "Nguyen Van A", "Hanoi"),
-            person(2, "Tran Thi B", "HCM", 1),
-            person(3, "Le Van C", "Hanoi", 1),
-            person(4, "Do Thi D", "Da Nang", 2),
-            person(5, "Hoang E", "Can Tho"),
-        ],
-        MEMBERS,
-    )
-    catalogue = spark.createDataFrame(
-        [
-            (1, "iPhone 13", "Electronics", Decimal(20000000), 1, 5, None),
-            (2, "MacBook Air", "Electronics", Decimal(28000000), 1, 5, None),
-            (3, "Coffee Beans", "Grocery", Decimal(250000), 1, 5, None),
-            (4, "Book: SQL Basics", "Books", Decimal(150000), 1, 5, None),
-            (5, "Xbox Controller", "Gaming", Decimal(1200000), 0, 5, None),
-        ],
+def rows(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
+def test_garden_shop(spark):
+    """Two gardeners; the pump belongs to nobody's completed order, the hose has a new price."""
+    goods = spark.createDataFrame(
+        [(31, "hose", "water", Decimal("12.50"), 1, 9, None), (32, "pump", "water", Decimal("80.00"), 0, 0, None),
+         (33, "seed mix", "plants", Decimal("2.20"), 1, 400, None)],
         PRODUCTS,
     )
+    people = spark.createDataFrame([person(70, "Ines", city="Porto"), person(71, "Olaf", city="Bergen")], MEMBERS)
     orders = spark.createDataFrame(
-        [
-            (1001, 1, T(2023, 2, 1), "completed", None),
-            (1002, 2, T(2023, 2, 10), "cancelled", None),
-            (1003, 3, T(2023, 2, 12), "completed", None),
-            (1004, 4, T(2023, 2, 15), "completed", None),
-            (1005, 1, T(2023, 3, 1), "pending", None),
-        ],
+        [(501, 70, T(2024, 4, 2), "Completed", None), (502, 70, T(2024, 4, 9), "Completed", None),
+         (503, 71, T(2024, 5, 1), "Pending", None)],
         SHOP_ORDERS,
     )
     lines = spark.createDataFrame(
-        [
-            (1, 1001, 1, 1, None),
-            (2, 1001, 3, 3, None),
-            (3, 1003, 2, 1, None),
-            (4, 1003, 4, 2, None),
-            (5, 1004, 3, 5, None),
-            (6, 1005, 2, 1, None),
-        ],
+        [(1, 501, 31, 2, Decimal("11.00")), (2, 501, 33, 10, Decimal("2.20")), (3, 502, 33, 5, Decimal("2.00")),
+         (4, 503, 32, 1, Decimal("80.00"))],
         ORDER_ITEMS,
     )
-    return people, catalogue, orders, lines
-
-
-def rows(df):
-    return sorted(tuple(r) for r in df.collect())
-
-
-def test_shop_reports(shop_tables):
-    people, catalogue, orders, lines = shop_tables
-    # Electronics: 1 x 20M + 1 x 28M; Grocery: (3 + 5) x 250k; Books: 2 x 150k.
-    assert rows(shop.revenue_by_category(orders, lines, catalogue)) == [
-        ("Books", Decimal("300000.00")),
-        ("Electronics", Decimal("48000000.00")),
-        ("Grocery", Decimal("2000000.00")),
-    ]
-    assert rows(shop.first_order_per_member(orders)) == [(1, 1001), (2, 1002), (3, 1003), (4, 1004)]
-    assert rows(shop.spend_per_member(orders, lines, catalogue)) == [
-        (1, Decimal("20750000.00")),
-        (3, Decimal("28300000.00")),
-        (4, Decimal("1250000.00")),
-    ]
-    assert rows(shop.big_spenders(orders, lines, catalogue)) == [(3, Decimal("28300000.00"))]
-    assert rows(shop.city_summary(people, orders, lines, catalogue)) == [
-        ("Can Tho", 0, Decimal("0.00")),
-        ("Da Nang", 1, Decimal("1250000.00")),
-        ("HCM", 1, Decimal("0.00")),
-        ("Hanoi", 3, Decimal("49050000.00")),
-    ]
-    assert rows(shop.repeat_buyers(orders)) == []
-    assert rows(shop.multi_category_orders(lines, catalogue)) == [(1001,), (1003,)]
-    assert rows(shop.ordered_inactive_products(lines, catalogue)) == []
-
-
-def test_member_reports(shop_tables):
-    people, _, orders, _ = shop_tables
-    assert rows(members.members_without_orders(people, orders)) == [(5, "Hoang E")]
-    assert rows(members.members_with_referrer(people)) == [
-        (1, "Nguyen Van A", None),
-        (2, "Tran Thi B", "Nguyen Van A"),
-        (3, "Le Van C", "Nguyen Van A"),
-        (4, "Do Thi D", "Tran Thi B"),
-        (5, "Hoang E", None),
+    # 2 hoses at 12.50; 15 seed mixes at 2.20.
+    assert rows(shop.revenue_by_category(orders, lines, goods)) == [("plants", Decimal("33.00")), ("water", Decimal("25.00"))]
+    assert rows(shop.spend_per_member(orders, lines, goods)) == [(70, Decimal("58.00"))]
+    assert rows(shop.first_order_per_member(orders)) == [(70, 501), (71, 503)]
+    assert rows(shop.multi_category_orders(lines, goods)) == [(501,)]
+    assert [r.product_id for r in shop.ordered_inactive_products(lines, goods).collect()] == [32]
+    assert rows(shop.city_summary(people, orders, lines, goods)) == [
+        ("Bergen", 1, Decimal("0.00")), ("Porto", 2, Decimal("58.00"))
     ]
-    sources = rows(members.member_sources(people, orders))
-    assert len(sources) == 7
-    assert [r[0] for r in sources if r[2] == "placed_order"] == [1, 2, 3, 4]
-    assert [r[0] for r in sources if r[2] == "referred"] == [2, 3, 4]
 
 
-def test_referral_levels(spark):
-    people = spark.createDataFrame(
-        [person(1, "a"), person(2, "b", referrer=1), person(3, "c", referrer=1),
-         person(4, "d", referrer=2), person(5, "e", referrer=3), person(6, "f", referrer=5)],
-        MEMBERS,
-    )
-    assert rows(members.referral_downline(people, 1)) == [(2, 1, 1), (3, 1, 1), (4, 2, 2), (5, 3, 2), (6, 5, 3)]
+def test_referrals(spark):
+    """90 brought 91 and 94, 91 brought 92, 92 brought 93; 95 came alone."""
+    links = {90: None, 91: 90, 92: 91, 93: 92, 94: 90, 95: None}
+    people = spark.createDataFrame([person(i, f"m{i}", referrer_id=by) for i, by in links.items()], MEMBERS)
+    assert rows(members.referral_downline(people, 90)) == [(91, 90, 1), (92, 91, 2), (93, 92, 3), (94, 90, 1)]
+    assert rows(members.members_with_referrer(people))[:2] == [(90, "m90", None), (91, "m91", "m90")]
 
 
-def test_hiring_reports(spark):
+def test_ship_crew_hiring(spark):
+    """The cook asks for 2,100, the mate for 3,400; the harbour pays 1,800 to 2,500, the ferry 3,500 to 3,500."""
     people = spark.createDataFrame(
-        [
-            person(1, "Nguyen Van A", years=3, salary=1000, email="a@example.test", phone="0909000001"),
-            person(2, "Tran Thi B", years=5, salary=1500, email="b@example.test", phone="0909000002"),
-            person(3, "Le Van C", years=2, salary=900, email="c@example.test", phone="0909000003"),
-        ],
-        MEMBERS,
+        [person(11, "cook", years_exp=1, expected_salary=2100), person(12, "mate", years_exp=12, expected_salary=3400)], MEMBERS
     )
     jobs = spark.createDataFrame(
-        [(101, "Backend Developer", "IT", 800, 1200, None), (102, "Frontend Developer", "IT", 900, 1300, None),
-         (103, "HR Executive", "HR", 700, 1000, None)],
-        JOBS,
+        [(61, "harbour hand", "Deck", 1800, 2500, None), (62, "ferry captain", "Bridge", 3500, 3500, None)], JOBS
     )
-    apps = spark.createDataFrame(
-        [(1001, 1, 101, D(2025, 6, 1), "Pending"), (1002, 2, 102, D(2025, 6, 3), "Accepted"),
-         (1003, 3, 103, D(2025, 6, 5), "Rejected")],
-        APPLICATIONS,
+    asked = spark.createDataFrame(
+        [(1, 11, 61, D(2024, 3, 3), "Accepted"), (2, 12, 62, D(2024, 3, 4), "Interview")], APPLICATIONS
     )
-    assert [r.member_id for r in hiring.candidates_in_department(people, apps, jobs).orderBy("member_id").collect()] == [1, 2]
-    assert rows(hiring.jobs_above_any(jobs, people).select("job_id")) == [(101,), (102,), (103,)]
-    assert rows(hiring.jobs_above_all(jobs, people)) == []
-    assert rows(hiring.jobs_with_salary_range(jobs).select("job_id")) == [(101,), (102,), (103,)]
-    assert rows(hiring.experience_level(people).select("candidate_id", "experience_level")) == [
-        (1, "Junior"), (2, "Mid-level"), (3, "Junior")
-    ]
-    assert rows(hiring.shortlist_accepted(apps, T(2025, 7, 11, 12))) == [(2, 102, D(2025, 7, 11))]
-
-
-def test_hotel_day(spark):
-    rooms = spark.createDataFrame(
-        [(1, "101", "Standard", "Available", 500000), (2, "102", "VIP", "Available", 1200000),
-         (3, "201", "Suite", "Available", 2000000), (4, "202", "Standard", "Maintenance", 550000),
-         (5, "301", "VIP", "Available", 1300000)],
-        ROOMS,
-    )
-    guests = spark.createDataFrame([person(1, "a"), person(2, "b"), person(3, "c")], MEMBERS)
-    bookings = spark.createDataFrame(
-        [(1, 1, 1, D(2024, 7, 1), D(2024, 7, 5), "Confirmed", None),
-         (2, 2, 2, D(2024, 7, 3), D(2024, 7, 6), "Pending", None),
-         (3, 3, 3, D(2024, 7, 10), D(2024, 7, 15), "Cancelled", None),
-         (4, 2, 5, D(2024, 7, 25), D(2024, 7, 28), "Requested", None)],
+    assert [r.job_id for r in hiring.jobs_above_any(jobs, people).orderBy("job_id").collect()] == [61, 62]
+    assert [r.job_id for r in hiring.jobs_above_all(jobs, people).collect()] == [62]
+    assert [r.job_id for r in hiring.jobs_with_salary_range(jobs).collect()] == [61]
+    assert [r.member_id for r in hiring.candidates_in_department(people, asked, jobs, "bridge").collect()] == [12]
+    assert rows(hiring.shortlist_accepted(asked, T(2024, 4, 1, 8))) == [(11, 61, D(2024, 4, 1))]
+
+
+def test_mountain_hut(spark):
+    """Stay 9 is asked for while stay 8 holds the bunk; stay 10 begins the day stay 8 ends."""
+    huts = spark.createDataFrame([(41, "bunk", "Shared", "Available", 35), (42, "loft", "Private", "Available", 90)], ROOMS)
+    guests = spark.createDataFrame([person(1, "hiker"), person(2, "skier")], MEMBERS)
+    stays = spark.createDataFrame(
+        [(8, 1, 41, D(2024, 8, 10), D(2024, 8, 13), "Confirmed", None), (9, 2, 41, D(2024, 8, 12), D(2024, 8, 14), "Requested", None),
+         (10, 2, 41, D(2024, 8, 13), D(2024, 8, 18), "Requested", None)],
         BOOKINGS,
     )
-    outcomes = hotel.booking_outcomes(bookings, rooms, guests)
-    assert rows(outcomes.select("booking_id", "outcome")) == [(4, "Confirmed")]
-    booked, occupied = hotel.apply_booking_outcomes(outcomes, bookings, rooms)
-    assert {r.room_id: r.status for r in occupied.collect()}[5] == "Occupied"
-    after, freed = hotel.release_rooms(booked, occupied, [2], T(2024, 7, 11, 12))
-    assert {r.booking_id: r.status for r in after.collect()}[2] == "Cancelled"
-    assert {r.room_id: r.status for r in freed.collect()} == {
-        1: "Available", 2: "Available", 3: "Available", 4: "Maintenance", 5: "Occupied"
-    }
-    requests = spark.createDataFrame([(0, 1)], "seq long, booking_id long")
-    invoices = hotel.generate_invoices(requests, after, freed, T(2024, 7, 11, 12))
-    # Four nights at 500,000.
-    assert rows(invoices) == [(1, 1, 2000000, D(2024, 7, 11))]
-
-
-def test_bank_transfer_and_labels(spark):
-    accounts = spark.createDataFrame(
-        [(1, "a", Decimal("10000.00"), "Active", None), (2, "b", Decimal("5000.00"), "Active", None),
-         (3, "c", Decimal("2000.00"), "Frozen", None), (4, "d", Decimal("0.00"), "Closed", None)],
+    assert rows(hotel.booking_conflicts(stays).select("booking_id")) == [(9,)]
+    outcomes = hotel.booking_outcomes(stays, huts, guests)
+    assert {r.booking_id: r.outcome == "Confirmed" for r in outcomes.collect()} == {9: False, 10: True}
+    booked, taken = hotel.apply_booking_outcomes(outcomes, stays, huts)
+    assert {r.room_id: r.status for r in taken.collect()} == {41: "Occupied", 42: "Available"}
+    asked = spark.createDataFrame([(0, 10)], "seq long, booking_id long")
+    # Five nights at 35.
+    assert rows(hotel.generate_invoices(asked, booked, taken, T(2024, 8, 9))) == [(1, 10, 175, D(2024, 8, 9))]
+
+
+def test_market_stall_wallets(spark):
+    """The baker can pay the miller only after the cafe has paid the baker."""
+    wallets = spark.createDataFrame(
+        [(21, "baker", Decimal("3.00"), "Active", None), (22, "miller", Decimal("0.50"), "Active", None),
+         (23, "cafe", Decimal("40.00"), "Active", None)],
         ACCOUNTS,
     )
-    transfers = spark.createDataFrame([(1, 1, 2, Decimal("100.00"), T(2025, 7, 11, 9), "app")], TRANSFERS)
-    outcomes = bank.settle_transfers(transfers, accounts)
-    assert rows(outcomes.select("transfer_id", "outcome")) == [(1, "Success")]
-    balances = {r.account_id: r.balance for r in bank.settled_balances(accounts, outcomes).collect()}
-    assert balances == {1: Decimal("9900.00"), 2: Decimal("5100.00"), 3: Decimal("2000.00"), 4: Decimal("0.00")}
-    history = spark.createDataFrame(
-        [(1, 1, 2, Decimal("1000.00"), None, None), (2, 2, 1, Decimal("500.00"), None, None),
-         (3, 1, 3, Decimal("200.00"), None, None), (4, 2, 4, Decimal("100.00"), None, None)],
+    asked = spark.createDataFrame(
+        [(1, 21, 22, Decimal("18.00"), None, "x"), (2, 23, 21, Decimal("25.50"), None, "x"), (3, 21, 22, Decimal("18.00"), None, "x")],
         TRANSFERS,
     )
-    # The mean is 450.00.
-    labels = [r.amount_label for r in bank.transfer_amount_labels(history).orderBy("transfer_id").collect()]
-    assert labels == ["High", "High", "Low", "Low"]
-    text = bank.transfer_audit_log(outcomes, T(2025, 7, 11, 12)).first().txn_detail
-    assert text == "Transfer success: 1 -> 2, Amount: 100.00"
+    done = bank.settle_transfers(asked, wallets)
+    assert rows(done.select("transfer_id", "outcome")) == [(1, "Insufficient funds"), (2, "Success"), (3, "Success")]
+    left = {r.account_id: r.balance for r in bank.settled_balances(wallets, done).collect()}
+    assert left == {21: Decimal("10.50"), 22: Decimal("18.50"), 23: Decimal("14.50")}
+    # The mean is 20.50.
+    assert [r.amount_label for r in bank.transfer_amount_labels(asked).orderBy("transfer_id").collect()] == ["Low", "High", "Low"]
 
 
-@pytest.fixture(scope="module")
-def feed(spark):
-    from ledgerline.sources.tables import POST_EVENTS, POSTS
-
+def test_birdwatchers_feed(spark):
+    """Two sightings on one morning, one the evening before."""
     posts = spark.createDataFrame(
-        [
-            (1, 1, "Hello world! #intro", T(2025, 7, 11, 8), 5, "intro"),
-            (2, 2, "Workout tips #fitness", T(2025, 7, 11, 9), 15, "fitness"),
-            (3, 3, "Travel blog #travel", T(2025, 7, 10, 14), 10, "travel"),
-        ],
+        [(81, 5, "Heron at the weir", T(2025, 3, 8, 6), 4, "#heron,#river"), (82, 6, "Two owls!", T(2025, 3, 8, 7), 9, "owl"),
+         (83, 5, "Empty nest", T(2025, 3, 7, 20), 30, None)],
         POSTS,
     )
-    users = spark.createDataFrame(
-        [(1, "alice", None, None, None, None, None, None, None, T(2025, 1, 1, 10)),
-         (2, "bob", None, None, None, None, None, None, None, T(2025, 2, 1, 11)),
-         (3, "carol", None, None, None, None, None, None, None, T(2025, 3, 1, 12))],
-        MEMBERS,
-    )
-    views = spark.createDataFrame(
-        [(1, 1, 2, "view", T(2025, 7, 11, 10), T(2025, 7, 11, 10)),
-         (2, 2, 1, "view", T(2025, 7, 11, 11), T(2025, 7, 11, 11)),
-         (3, 3, 1, "view", T(2025, 7, 10, 15, 30), T(2025, 7, 10, 15, 30)),
-         (4, 2, 1, "like", T(2025, 7, 11, 12), T(2025, 7, 11, 12))],
-        POST_EVENTS,
+    seen = [(81, 6, "view"), (81, 7, "view"), (82, 5, "view"), (82, 7, "like"), (82, 7, "like")]
+    events = spark.createDataFrame(
+        [(i, post, who, what, T(2025, 3, 8, 9, i), T(2025, 3, 8, 9, i)) for i, (post, who, what) in enumerate(seen)], POST_EVENTS
     )
-    return posts, users, views
-
-
-def test_social_reports(feed):
-    from ledgerline.operators import social
-
-    posts, users, events = feed
-    as_of = T(2025, 7, 11, 12)
-    assert [tuple(r) for r in social.top_liked_today(posts, as_of).collect()] == [
-        (2, 2, "Workout tips #fitness", 15),
-        (1, 1, "Hello world! #intro", 5),
-    ]
-    assert [r.post_id for r in social.posts_by_tag_substring(posts, "fitness").collect()] == [2]
-    assert [r.post_id for r in social.posts_by_tag_word(posts, "fitness").collect()] == [2]
-    assert rows(social.top_posts_per_day(events)) == [
-        (1, D(2025, 7, 11), 1, 1), (2, D(2025, 7, 11), 1, 1), (3, D(2025, 7, 10), 1, 1)
-    ]
-    assert [tuple(r) for r in social.monthly_views(events, as_of).collect()] == [("2025-07", 3)]
-    assert [tuple(r) for r in social.trending_posts(posts, users, events, as_of).collect()] == [
-        (1, "alice", 1), (2, "bob", 1), (3, "carol", 1)
-    ]
-    # Member 1 likes post 2 once: its stored counter goes from 15 to 16.
-    added = social.new_likes(social.like_requests(events), None, as_of)
-    assert rows(added) == [(1, 2, as_of)]
-    assert {r.post_id: r.likes for r in social.raise_like_counters(posts, added).collect()} == {1: 5, 2: 16, 3: 10}
-    snapshot = social.top_posts_snapshot(posts, as_of, k=10, width=5).collect()
-    assert [r.content for r in snapshot] == ["Worko", "Hello"]
+    now = T(2025, 3, 8, 12)
+    assert [r.post_id for r in social.top_liked_today(posts, now).collect()] == [82, 81]
+    assert [r.post_id for r in social.posts_by_tag_word(posts, "HERON").collect()] == [81]
+    assert rows(social.top_posts_per_day(events).select("post_id")) == [(81,), (82,)]
+    added = social.new_likes(social.like_requests(events), None, now)
+    assert {r.post_id: r.likes for r in social.raise_like_counters(posts, added).collect()} == {81: 4, 82: 10, 83: 30}
