@@ -5,7 +5,9 @@ ones last.  Two similar documents must share many of their first shingles, and
 the longer the prefixes, the more.  A document's prefix is lengthened by the
 number of shingles in it that many documents have, its estimated candidate
 cost, and every pair must share the correspondingly larger number before it is
-verified on the full sets.
+verified on the full sets.  A pair is found by the first shingle that it has in
+common: what follows it in either document must be long enough for the overlap,
+so a passage that many documents share makes no candidates of them.
 
 Large groups are not compared pair by pair.  First each document is verified
 against the one earlier document that it shares most with; verified links make
@@ -94,65 +96,86 @@ def set_sizes(texts: DataFrame) -> tuple[DataFrame, np.ndarray]:
     return counted.where("part is null").select("doc", "n"), sketch
 
 
-def prefixes(texts: DataFrame, sketch: np.ndarray, percent: int = PERCENT) -> DataFrame:
-    """(token, doc, n, p): the first p of every document's n shingles in the global order."""
+def shingle_levels(sketch: np.ndarray) -> np.ndarray:
+    """Per cell of the sketch 0, or for frequent shingles the logarithm of their count."""
     usual = float(sketch.mean())
     frequent = usual + 8 * math.sqrt(usual) + 8
-    level = np.where(sketch > frequent, np.log2(np.maximum(sketch, 1)).astype(np.int64), 0).astype(np.uint8)
+    return np.where(sketch > frequent, np.log2(np.maximum(sketch, 1)).astype(np.int64), 0).astype(np.uint8)
+
+
+def ordered_shingles(texts: pa.Array, level: np.ndarray, percent: int) -> tuple[np.ndarray, ...]:
+    """Shingles by row in the global order: hashes, rows, places; and every row's set size and prefix length."""
+    hashes, row = shingles(texts)
+    rank = level[_cell(hashes)]
+    order = np.lexsort((hashes, rank, row))
+    hashes, rank, row = hashes[order], rank[order], row[order]
+    n = np.bincount(row, minlength=len(texts))
+    place = np.arange(len(row)) - (np.cumsum(n) - n)[row]
+    p = n - -(-n * percent // 100) + 1 + -(-n // MARGIN)
+    costly = np.bincount(row[(place < p[row]) & (rank > 0)], minlength=len(texts))
+    return hashes, row, place, n, np.minimum(n, p + costly)
+
+
+def prefixes(texts: DataFrame, level: np.ndarray, percent: int = PERCENT) -> DataFrame:
+    """(token, doc, n, place): every document's prefix in the global order; n is its set's size."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in W.slices(batches):
-            hashes, row = shingles(batch.column("text"))
-            rank = level[_cell(hashes)]
-            order = np.lexsort((hashes, rank, row))
-            hashes, rank, row = hashes[order], rank[order], row[order]
-            n = np.bincount(row, minlength=len(batch))
-            first = np.cumsum(n) - n
-            place = np.arange(len(row)) - first[row]
-            p = n - -(-n * percent // 100) + 1 + -(-n // MARGIN)
-            costly = np.bincount(row[(place < p[row]) & (rank > 0)], minlength=len(batch))
-            p = np.minimum(n, p + costly)
+            hashes, row, place, n, p = ordered_shingles(batch.column("text"), level, percent)
             keep = np.flatnonzero(place < p[row])
             rows = row[keep]
             yield pa.RecordBatch.from_pydict({
                 "token": pa.array(hashes[keep].view(np.int64)), "doc": batch.column("doc").take(pa.array(rows)),
-                "n": pa.array(n[rows].astype(np.int32)), "p": pa.array(p[rows].astype(np.int32)),
+                "n": pa.array(n[rows].astype(np.int32)), "place": pa.array(place[keep].astype(np.int32)),
             })
 
-    return texts.mapInArrow(cut, "token long, doc long, n int, p int")
+    return texts.mapInArrow(cut, "token long, doc long, n int, place int")
 
 
-def _enough(shared: Column, a: str, b: str, percent: int) -> Column:
-    """Whether two prefixes share what similar sets of these sizes must share."""
-    n, m = F.col(f"{a}n"), F.col(f"{b}n")
+def _may_overlap(percent: int) -> Column:
+    """Whether sets a and b can be similar if the token of this row is the first that they share."""
+    n, m = F.col("an"), F.col("bn")
     overlap = F.ceil(F.lit(percent) * (n + m) / (100 + percent) - 1e-6)
-    return shared >= F.least(F.col(f"{a}p") - n, F.col(f"{b}p") - m) + overlap
+    return F.least(n - F.col("aplace"), m - F.col("bplace")) >= overlap
 
 
-def _sizes_fit(a: str, b: str, percent: int) -> Column:
-    n, m = F.col(f"{a}n"), F.col(f"{b}n")
-    return 100 * F.least(n, m) >= percent * F.greatest(n, m)
-
-
-def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """Of (a, b) pairs, those whose full shingle sets are similar."""
-    both = (
-        pairs.join(sets.select(F.col("doc").alias("a"), F.col("shingles").alias("left")), "a")
-        .join(sets.select(F.col("doc").alias("b"), F.col("shingles").alias("right")), "b")
-    )
+def similar_pairs(pairs: DataFrame, texts: DataFrame, level: np.ndarray, percent: int = PERCENT) -> DataFrame:
+    """Of (a, b) pairs, those whose prefixes share enough and whose full shingle sets are similar."""
+    own = pairs.join(texts.select(F.col("doc").alias("b"), F.col("text").alias("right")), "b")
+    both = own.join(texts.select(F.col("doc").alias("a"), F.col("text").alias("left")), "a")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        text, one = None, (np.zeros(0, np.uint64), 0)
         for batch in batches:
             good = []
             for left, right in zip(batch.column("left"), batch.column("right"), strict=True):
-                one, two = (np.frombuffer(x.as_buffer(), np.uint64) for x in (left, right))
-                shared = len(one) + len(two) - len(np.union1d(one, two))
-                good.append(100 * shared >= percent * (len(one) + len(two) - shared))
+                if text is None or not left.equals(text):  # rows of one document mostly follow each other
+                    text, one = left, _with_prefix(left, level, percent)
+                good.append(_similar(one, _with_prefix(right, level, percent), percent))
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
     return both.select("a", "b", "left", "right").mapInArrow(verify, "a long, b long")
 
 
+def _with_prefix(text: pa.Scalar, level: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    hashes, _, _, _, p = ordered_shingles(pa.array([text.as_py()], pa.string()), level, percent)
+    return hashes, int(p[0])
+
+
+def _similar(one: tuple[np.ndarray, int], two: tuple[np.ndarray, int], percent: int) -> bool:
+    (a, p), (b, q) = one, two
+    overlap = -(-percent * (len(a) + len(b)) // (100 + percent))
+    if _shared(a[:p], b[:q]) < min(p - len(a), q - len(b)) + overlap:
+        return False
+    return _shared(a, b) >= overlap
+
+
+def _shared(a: np.ndarray, b: np.ndarray) -> int:
+    """How many values two arrays without repeats have in common."""
+    both = np.sort(np.concatenate((a, b)))
+    return int((both[1:] == both[:-1]).sum())
+
+
 def components(links: DataFrame) -> DataFrame:
     """(doc, component): the smallest id that links lead to, for every linked document."""
     both = cut_lineage(links.union(links.select("b", "a")).where("a != b").distinct().toDF("doc", "other"))
@@ -177,8 +200,9 @@ def similar_groups(
     texts = documents.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).cast("string").alias("text"))
     sizes, sketch = set_sizes(texts)
     by_token = Window.partitionBy("token")
+    level = shingle_levels(sketch)
     shared = (
-        prefixes(texts.where("doc is not null"), sketch, percent)
+        prefixes(texts.where("doc is not null"), level, percent)
         .withColumns({"center": F.min("doc").over(by_token), "last": F.max("doc").over(by_token)})
         .where("center < last").drop("last")
     )
@@ -188,51 +212,37 @@ def similar_groups(
     likely = cut_lineage(
         shared.groupBy("doc", "n").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") >= least).select("doc").distinct()
     )
-    sets = cut_lineage(_full_sets(texts.join(likely, "doc")))
+    texts = texts.join(likely, "doc", "left_semi")
     shared = shared.join(likely, "doc")
 
     best = (
         shared.where("center < doc").groupBy("doc", "center").agg(F.count(F.lit(1)).alias("k"))
         .groupBy("doc").agg(F.max_by("center", F.struct("k", -F.col("center"))).alias("center"))
     )
-    near = cut_lineage(similar_pairs(best.toDF("a", "b"), sets, percent))
+    near = cut_lineage(similar_pairs(best.toDF("b", "a"), texts, level, percent))
     group = F.coalesce("component", "doc")
-    grouped = shared.join(components(near), "doc", "left").withColumn("group", group).drop("component", "center")
+    first = F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100 - 1e-6)
+    grouped = (
+        shared.where(first).join(components(near), "doc", "left").withColumn("group", group).drop("component", "center")
+    )
     mixed = cut_lineage(
         grouped.withColumns({"low": F.min("group").over(by_token), "high": F.max("group").over(by_token),
                              "main": F.mode("group").over(by_token)})
         .where("low < high").drop("low", "high")
     )
-    one = mixed.where("group != main").select("token", *(F.col(c).alias(f"a{c}") for c in ("doc", "n", "p", "group")))
-    two = mixed.select("token", "main", *(F.col(c).alias(f"b{c}") for c in ("doc", "n", "p", "group")))
+    one = mixed.where("group != main").select("token", *(F.col(c).alias(f"a{c}") for c in ("doc", "n", "place", "group")))
+    two = mixed.select("token", "main", *(F.col(c).alias(f"b{c}") for c in ("doc", "n", "place", "group")))
     once = (F.col("bgroup") == F.col("main")) | (F.col("adoc") < F.col("bdoc"))
     rest = (
-        one.join(two, "token").where((F.col("agroup") != F.col("bgroup")) & once & _sizes_fit("a", "b", percent))
-        .select(F.least("adoc", "bdoc").alias("a"), F.greatest("adoc", "bdoc").alias("b"),
-                *(F.when(F.col("adoc") < F.col("bdoc"), F.col(x)).otherwise(F.col(y)).alias(z)
-                  for x, y, z in (("an", "bn", "an"), ("ap", "bp", "ap"), ("bn", "an", "bn"), ("bp", "ap", "bp"))))
-        .groupBy("a", "b", "an", "ap", "bn", "bp").agg(F.count(F.lit(1)).alias("k"))
-        .where(_enough(F.col("k"), "a", "b", percent)).select("a", "b")
+        one.join(two, "token").where((F.col("agroup") != F.col("bgroup")) & once & _may_overlap(percent))
+        .select(F.least("adoc", "bdoc").alias("a"), F.greatest("adoc", "bdoc").alias("b")).distinct()
     )
-    links = near.unionByName(similar_pairs(rest, sets, percent))
+    links = near.unionByName(similar_pairs(rest, texts, level, percent))
     return sizes.join(components(links), "doc", "left").select(
         F.col("doc").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("component", "doc").alias("component_id")
     )
 
 
-def _full_sets(texts: DataFrame) -> DataFrame:
-    """(doc, shingles): all shingle hashes of every row, sorted, as bytes."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in W.slices(batches):
-            hashes, row = shingles(batch.column("text"))
-            ends = np.cumsum(np.bincount(row, minlength=len(batch)))
-            sets = [own.tobytes() for own in np.split(hashes, ends[:-1])] if len(batch) else []
-            yield pa.RecordBatch.from_pydict({"doc": batch.column("doc"), "shingles": pa.array(sets, pa.binary())})
-
-    return texts.select("doc", "text").mapInArrow(pack, "doc long, shingles binary")
-
-
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shingle count and near-duplicate group of every document."""
     return similar_groups(spark.read.parquet(f"{data_dir}/documents.parquet"))
