@@ -105,6 +105,12 @@ def bank_settlement_run(
     return spark.read.parquet(join_path(out, "accounts", f"run_id={rid}"))
 
 
+def settled_account_balances(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Balance of every account once all requests are settled in order; writes no books."""
+    transfers, accounts = read_tables(spark, source_dir, "transfers", "accounts")
+    return ops.settled_balances(accounts, ops.settle_transfers(transfers, accounts)).select("account_id", "balance")
+
+
 def transfer_amount_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     return ops.transfer_amount_labels(read_table(spark, source_dir, "transfers"))
 

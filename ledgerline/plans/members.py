@@ -132,6 +132,28 @@ def shortlist_accepted(
     )
 
 
+def shortlist_clashes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What to mend before ``shortlist_accepted`` can insert."""
+    return hiring.shortlist_clashes(read_table(spark, source_dir, "applications"))
+
+
+def student_course_view(spark: SparkSession, source_dir: str, view_name: str = "student_course_view") -> DataFrame:
+    """Register a replaceable view of who takes which course; it shows later input too."""
+    enrollments, students, courses = (table_path(source_dir, t) for t in ("enrollments", "students", "courses"))
+    spark.sql(
+        f"""
+        CREATE OR REPLACE TEMPORARY VIEW {view_name} AS
+        SELECT CAST(e.student_id AS BIGINT) AS student_id, CAST(s.full_name AS STRING) AS full_name,
+               CAST(s.email AS STRING) AS email, CAST(e.course_id AS BIGINT) AS course_id,
+               CAST(c.title AS STRING) AS course_title
+        FROM parquet.`{enrollments}` e
+        JOIN parquet.`{students}` s ON s.student_id = e.student_id
+        JOIN parquet.`{courses}` c ON c.course_id = e.course_id
+        """
+    )
+    return spark.table(view_name)
+
+
 def candidate_job_view(
     spark: SparkSession, source_dir: str, view_name: str = "candidate_job_view"
 ) -> DataFrame:
@@ -166,6 +188,17 @@ def candidate_job_view(
 
 _CANDIDATES = "(years_exp IS NOT NULL OR expected_salary IS NOT NULL)"
 
+SHORTLIST_CLASHES_SQL = """
+SELECT candidate_id, job_id, COUNT(*) AS accepted_applications FROM applications
+WHERE lower(strip_accents(status)) = 'accepted' GROUP BY 1, 2
+HAVING COUNT(*) > 1 OR candidate_id IS NULL OR job_id IS NULL
+"""
+
+STUDENT_COURSE_VIEW_SQL = """
+SELECT s.student_id, s.full_name, s.email, c.course_id, c.title AS course_title
+FROM enrollments e JOIN students s USING (student_id) JOIN courses c USING (course_id)
+"""
+
 MEMBERS_IN_CITY_SQL = """
 SELECT * FROM members WHERE lower(strip_accents(city)) = 'ha noi'
 """

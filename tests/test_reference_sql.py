@@ -15,6 +15,8 @@ from tests.compare import assert_matches
 
 CASES = [
     # (job, reference SQL, ordered)
+    (members.shortlist_clashes, members.SHORTLIST_CLASHES_SQL, False),
+    (members.student_course_view, members.STUDENT_COURSE_VIEW_SQL, False),
     (shop.revenue_by_category, shop.REVENUE_BY_CATEGORY_SQL, False),
     (shop.first_order_per_member, shop.FIRST_ORDER_PER_MEMBER_SQL, False),
     (shop.spend_per_member, shop.SPEND_PER_MEMBER_SQL, False),

@@ -18,6 +18,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgerline.operators import bank as ops
+from ledgerline.plans import bank as plans
 from ledgerline.sources.tables import ACCOUNTS, TRANSFERS
 
 
@@ -123,6 +124,12 @@ def test_real_tables_settle_like_a_serial_loop(spark, medium_dir):
     assert got_balances == want_balances
 
 
+def test_final_balances_of_the_stored_accounts(spark, small_dir):
+    accounts, transfers = (_table(f"{small_dir}/{n}.parquet", s) for n, s in (("accounts", ACCOUNTS), ("transfers", TRANSFERS)))
+    got = {r.account_id: r.balance for r in plans.settled_account_balances(spark, small_dir).collect()}
+    assert got == serial_settlement(accounts, transfers)[1]
+
+
 def test_audit_text_for_every_request(spark):
     accounts, transfers = random_case(11)
     want_outcomes, _ = serial_settlement(accounts, transfers)
