@@ -6,8 +6,11 @@ normalised and hashed, and the documents of one host that have it are counted.
 A line in more than ``max_share`` of a host's documents is boilerplate and is
 removed.  A document that is mostly boilerplate is rejected.
 
-Copies of one document count once: documents with the same least line hash are
-taken as one, so a text that was copied often is not mistaken for boilerplate.
+Copies and near copies of one document count once, so a text that was copied
+often is not mistaken for boilerplate.  They are recognised by a print, the
+least hashes of ``RUN_WORDS`` words in a row, taken without the lines that the
+host's documents share.  Only where those lines are nearly the whole text is
+the print taken of all of it.
 Lines under ``LINE_WORDS`` words recur by chance and are not counted.
 
 Null and empty texts have no words and fail.  A null host is the host ''.
@@ -29,6 +32,10 @@ MAX_SHARE = 0.01
 MIN_DOCUMENTS = 20
 MIN_LEFT = 0.5
 LINE_WORDS = 4
+SHARED = 5  # texts with a line from which on it says nothing about a text being a copy
+OWN_SHARE = 0.1
+RUN_WORDS = 5
+PRINT_RUNS = 6
 SIGNALS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
 
@@ -89,19 +96,48 @@ def _line_hashes(text: str) -> Column:
     return F.filter(sized, lambda line: line["words"] >= LINE_WORDS)
 
 
-def common_lines(documents: DataFrame, host: str, text: str, max_share: float = MAX_SHARE) -> DataFrame:
+def common_lines(
+    documents: DataFrame, host: str, text: str, max_share: float = MAX_SHARE, doc_id: str = "doc_id"
+) -> DataFrame:
     """(host, hash) of the lines in too many documents of a host."""
-    hashes = F.array_distinct(F.transform(_line_hashes(text), lambda line: line["hash"]))
-    rows = documents.select(F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), hashes.alias("hashes"))
+    rows = documents.select(
+        F.col(doc_id).alias("doc"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
+        F.col(text).cast("string").alias("text"), F.xxhash64(F.col(text).cast("string")).alias("content"),
+    )
+    lines = rows.select("doc", "host", "content", F.explode(
+        F.array_distinct(F.transform(_line_hashes("text"), lambda line: line["hash"]))
+    ).alias("hash"))
     total = rows.groupBy("host").agg(F.count(F.lit(1)).alias("documents"))
-    least = F.array_min("hashes")
-    counted = (
-        rows.select("host", least.alias("least"), F.array_max("hashes").alias("most"), F.explode("hashes").alias("hash"))
-        .select("host", "hash", F.when(F.col("hash") == F.col("least"), F.col("most")).otherwise(F.col("least")).alias("copy"))
-        .groupBy("host", "hash").agg(F.countDistinct("copy").alias("n"))
-        .where(F.col("n") >= MIN_DOCUMENTS)
+    too_many = (F.col("n") >= MIN_DOCUMENTS) & (F.col("n") > max_share * F.col("documents"))
+    shared = (
+        lines.groupBy("host", "hash").agg(F.countDistinct("content").alias("n")).where(F.col("n") >= SHARED)
+        .join(total, "host").select("host", "hash", F.when(too_many, F.col("hash")).alias("suspect"))
+    )
+    # Near copies share their lines too, so each text counts by what it has besides them.
+    having = (
+        lines.join(shared, ["host", "hash"]).groupBy("doc", "host", "content")
+        .agg(F.collect_set("hash").alias("common"), F.collect_set("suspect").alias("suspects")).where(F.size("suspects") > 0)
+        .withColumnsRenamed({"doc": "_doc", "host": "_host", "content": "_content"})
+    )
+    same = (F.col("content") == F.col("_content")) & (F.col("host") == F.col("_host")) & F.col("doc").eqNullSafe(F.col("_doc"))
+    split = lambda value: F.array_remove(F.split(F.lower(value), f"{SPACE}+"), "")
+    run = lambda i: F.xxhash64(*(F.get("_words", i + k) for k in range(RUN_WORDS)))
+    # No print is empty; a plain explode would test that within the join, once more for every word.
+    prints = (
+        rows.join(having, same)
+        .withColumns({"_all": split(F.col("text")), "_own": split(without_common_lines())})
+        .withColumn("_words", F.when(F.size("_own") >= OWN_SHARE * F.size("_all"), F.col("_own")).otherwise(F.col("_all")))
+        .withColumn("_runs", F.transform(F.sequence(F.lit(0), F.greatest(F.size("_words") - RUN_WORDS, F.lit(0))), run))
+        .withColumn("_print", F.slice(F.sort_array(F.array_distinct("_runs")), 1, PRINT_RUNS))
+        .select("host", F.struct("content", F.size("_print").alias("size"), "suspects").alias("by"), F.explode_outer("_print").alias("run"))
+    )
+    # A text is new if it is the first to have each run of its print.
+    new = (
+        prints.groupBy("host", "run").agg(F.min("by").alias("by"))
+        .groupBy("host", "by").agg(F.count(F.lit(1)).alias("first")).where(F.col("first") == F.col("by.size"))
     )
-    return counted.join(total, "host").where(F.col("n") > max_share * F.col("documents")).select("host", "hash")
+    counted = new.select("host", F.explode("by.suspects").alias("hash")).groupBy("host", "hash").agg(F.count(F.lit(1)).alias("n"))
+    return counted.join(total, "host").where(too_many).select("host", "hash")
 
 
 def apply_rules(
@@ -120,7 +156,7 @@ def apply_rules(
             F.col(doc_id).alias("_doc"), key.alias("_key"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
             F.explode(F.array_distinct(F.transform(_line_hashes(text), lambda line: line["hash"]))).alias("hash"),
         )
-        .join(common_lines(documents, host, text, max_share), ["host", "hash"])
+        .join(common_lines(documents, host, text, max_share, doc_id), ["host", "hash"])
         .groupBy("_doc", "_key").agg(F.collect_set("hash").alias("common"))
     )
     judged = with_text_signals(documents, text).withColumns({"_own": key, "_hashed": _line_hashes(text)})

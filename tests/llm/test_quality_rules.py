@@ -45,5 +45,27 @@ def test_a_text_that_was_copied_often_is_not_boilerplate(spark):
     assert quality_rules.apply_rules(copies).where("kept").count() == 200
 
 
+def test_lines_count_by_documents_however_much_the_pages_share(spark):
+    """Each page has 30 lines of the site and 10 of its own, among pages without them."""
+    line = lambda name: " ".join(f"{name}word{j}" for j in range(8))
+    block = [line(f"menu{k}") for k in range(30)]
+    rows = [(i, "\n".join((block if i < 30 else []) + [line(f"page{i}line{k}") for k in range(10)]), "host") for i in range(1000)]
+    judged = quality_rules.apply_rules(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert [r.n for r in judged.where("doc_id < 30").select(F.size("common").alias("n")).collect()] == [30] * 30
+    assert judged.where("kept").count() == 970
+
+
+def test_near_copies_are_not_boilerplate(spark):
+    """Every copy has another word changed."""
+    rows = []
+    for i in range(300):
+        words = [f"term{j}" for j in range(120)]
+        words[i * 7 % 120] = f"changed{i}"
+        words[i * 31 % 120] = f"other{i}"
+        rows.append((i, "\n".join(" ".join(words[k : k + 10]) for k in range(0, 120, 10)), "host"))
+    judged = quality_rules.apply_rules(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert judged.where("kept").count() == 300
+
+
 def test_no_documents(spark):
     assert quality_rules.apply_rules(plain.documents(spark, [])).count() == 0
