@@ -5,8 +5,10 @@ units and names give way to typed placeholders.  Every run of ``WINDOW`` words
 of a document is looked up among the runs of all items, as words and as
 templates.  A template match counts only while its slots are consistent: one
 value of the item always stands for one value of the document, and different
-values stay different.  An item is found when its matched words are at least
-``MIN_SHARE`` of it, so chance fragments do not count.
+values stay different.  This is checked within one occurrence of the
+item, so other places of the document that resemble it do not matter.  An item
+is found when the matched words of an occurrence are at least ``MIN_SHARE`` of
+it and ``MIN_SAME`` of them are the same words, so chance fragments do not count.
 
 The items are looked up in blocks of bounded size, each sent to all tasks, with
 one pass over the documents per block.
@@ -20,6 +22,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
@@ -34,6 +37,7 @@ from ledgerline.llm import windows as W
 WINDOW = 10
 SHORTEST = 5
 MIN_SHARE = 0.5
+MIN_SAME = 2
 BLOCK_ITEMS = 20_000
 KEPT_WORDS = 400_000
 
@@ -94,7 +98,7 @@ class Items:
 
     def __init__(self, rows: list[tuple[int, str]]):
         codes = WordCodes()
-        self.ids, self.codes = [], []
+        self.ids, self.codes, self.bare = [], [], []  # bare: windows of slots alone, by place
         for item, text in rows:
             own = codes(text or "")
             own = own[own != 0]
@@ -106,9 +110,10 @@ class Items:
             size = min(WINDOW, len(own))
             literal = np.convolve((own & np.uint64(3)) == 0, np.ones(size), "valid")
             plain, template = (W.SpanHash(x).every(size).tolist() for x in (own & _CODE, templates(own)))
+            self.bare.append(np.flatnonzero(literal < 0.5).tolist())
             for at, hash_ in enumerate(plain):
                 self.places[size, hash_].append((number, at))
-                if 2 * literal[at] >= size and template[at] != hash_:
+                if literal[at] > 0.5 and template[at] != hash_:
                     self.places[size, template[at]].append((number, at))
         self.sizes = sorted({size for size, _ in self.places})
         self.seen = {}
@@ -126,24 +131,54 @@ class Items:
             if start + size <= offsets[document + 1]:
                 hits[document, number].append((size, at, start))
         for (document, number), windows in hits.items():
-            share, changed = self._consistent(self.codes[number], windows, codes)
+            low, high = offsets[document : document + 2].tolist()
+            found = [self._consistent(self.codes[number], x, codes) for x in self._occurrences(number, windows, codes, low, high)]
+            share, same = max(found)
             if share >= MIN_SHARE:
-                yield document, self.ids[number], share, changed
+                yield document, self.ids[number], share, not same
+
+    def _occurrences(
+        self, number: int, windows: list[tuple[int, int, int]], codes: np.ndarray, low: int, high: int
+    ) -> Iterator[list[tuple[int, int, int]]]:
+        """The windows of every place where the item may begin, with those a few added words further on.
+
+        Windows of slots alone are like any list of numbers, so they are not
+        looked up but compared where other windows place the item.
+        """
+        item, size = self.codes[number], windows[0][0]
+        begins = defaultdict(list)
+        for _, at, start in windows:
+            begins[start - at].append(at)
+        for begin, places in begins.items():
+            for at in set(self.bare[number]).difference(places):
+                start = begin + at
+                if low <= start <= high - size and (
+                    templates(item[at : at + size]) == templates(codes[start : start + size])
+                ).all():
+                    places.append(at)
+        order = sorted(begins)
+        for i, begin in enumerate(order):
+            near = order[i : bisect_right(order, begin + len(item) // 2)]
+            yield [(size, at, other + at) for other in near for at in sorted(begins[other])]
 
     @staticmethod
     def _consistent(item: np.ndarray, windows: list[tuple[int, int, int]], codes: np.ndarray) -> tuple[float, bool]:
-        """Share of an item's words in windows that fill its slots consistently, and whether any value differs."""
+        """Share of an item's words in windows that fill its slots consistently, and whether all values are the same."""
         there: dict[int, int] = {}
         back: dict[int, int] = {}
         matched: set[int] = set()
+        same: set[int] = set()
         for size, at, start in windows:
-            pairs = set(zip((item[at : at + size] >> 2).tolist(), (codes[start : start + size] >> 2).tolist(), strict=True))
+            words = list(zip((item[at : at + size] >> 2).tolist(), (codes[start : start + size] >> 2).tolist(), strict=True))
+            pairs = set(words)
             one_to_one = len({a for a, _ in pairs}) == len(pairs) == len({b for _, b in pairs})
             if one_to_one and all(there.get(a, b) == b and back.get(b, a) == a for a, b in pairs):
                 there.update(pairs)
                 back.update((b, a) for a, b in pairs)
                 matched.update(range(at, at + size))
-        return len(matched) / len(item), any(a != b for a, b in there.items())
+                same.update(at + i for i, (a, b) in enumerate(words) if a == b)
+        share = len(matched) / len(item) if len(same) >= MIN_SAME else 0.0
+        return share, all(a == b for a, b in there.items())
 
     def _hits(self, codes: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """(window size, item number, place in the item, place in codes) of every equal hash."""

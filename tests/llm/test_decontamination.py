@@ -26,6 +26,20 @@ def test_items_are_found_verbatim_and_reworded(spark):
     assert [x for x in found if x[0] < 7] == [(0, 1, False), (1, 1, True), (3, 1, False)]
 
 
+def test_an_item_is_found_behind_a_fragment_with_other_values(spark):
+    fragment = " ".join(ITEM.split()[:12]).replace("Alice", "Maria").replace("12", "47").replace("5", "9")
+    assert _found(spark, [fragment + " " + FILLER * 3 + ITEM, fragment + " " + ITEM, FILLER + fragment]) == [
+        (0, 1, False), (1, 1, False)
+    ]
+
+
+def test_items_with_more_values_than_other_words(spark):
+    sums = [(1, "What is 12 times 7 plus 3?"), (2, "List: 1 2 3 4 5 6 7 8 9 10 11 12 13 14 15 16 17 18 19 20 21 22 are added")]
+    other = "List: " + " ".join(str(n) for n in range(50, 72)) + " are added"
+    texts = [FILLER + "What is 15 times 9 plus 4? " + FILLER, FILLER + other, " ".join(map(str, range(100, 400)))]
+    assert _found(spark, texts, sums) == [(0, 1, True), (1, 2, True)]
+
+
 def test_stored_items(spark, small_dir):
     """Every document that holds a whole item is found, and no other document."""
     items = spark.read.parquet(f"{small_dir}/benchmark.parquet").collect()
