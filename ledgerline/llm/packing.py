@@ -7,6 +7,9 @@ leaves the smallest weighted norm of what remains.  Weights follow how scarce
 each capacity is.  Pieces are dealt at random into groups that are packed in
 parallel; a group of ``GROUP`` pieces wastes less than one sequence.
 
+Every piece keeps its token ids.  The pieces of a sequence lie together and in
+order, so their ids in a row are the sequence.
+
 Null and empty texts are one piece that holds the end token alone.  Repeated
 rows are packed as often as they occur.
 """
@@ -14,7 +17,6 @@ rows are packed as often as they occur.
 from __future__ import annotations
 
 import os
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,14 +31,17 @@ from ledgerline.sources.storage import cut_lineage
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 GROUP = 20_000
-PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 
 
 def token_pieces(
     documents: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS, doc_id: str = "doc_id", text: str = "text",
     end_id: int = END_ID,
 ) -> DataFrame:
-    """Every document's ids and an end id, cut into pieces of at most ``size`` tokens."""
+    """Every document's ids and an end id, cut into pieces of at most ``size`` tokens.
+
+    ``ids`` holds a piece's ids as little-endian unsigned 32-bit numbers.
+    """
     definition = tokens.definition(tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,9 +56,9 @@ def token_pieces(
                 ids += end
                 for piece, low in enumerate(range(0, len(ids), 4 * size)):
                     part = ids[low : low + 4 * size]
-                    out.append((doc, piece, low // 4, len(part) // 4, zlib.crc32(part)))
-            names = ["doc_id", "piece", "start", "length", "ids_crc32"]
-            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
+                    out.append((doc, piece, low // 4, len(part) // 4, part))
+            names = ["doc_id", "piece", "start", "length", "ids"]
+            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
             columns = zip(*out, strict=True)
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
 
@@ -94,21 +99,23 @@ def pack(
     Without limits on documents or attention cost, those capacities are what
     ``size`` tokens could need at most.
     """
-    pieces = cut_lineage(pieces)
+    pieces = cut_lineage(pieces.withColumn("_piece", F.monotonically_increasing_id()))
     groups = -(-pieces.count() // GROUP)
 
     def place(table: pa.Table) -> pa.Table:
         lengths = table.column("length").to_numpy()
         sequence, offset = best_fit(lengths, size, max_documents or size, max_attention or float(size) ** 2)
-        table = table.append_column("sequence_id", pa.array(sequence + (table.column("_group")[0].as_py() << 32)))
-        return table.append_column("offset", pa.array(offset)).drop_columns("_group")
+        sequence += table.column("_group")[0].as_py() << 32
+        return pa.table({"_piece": table.column("_piece"), "sequence_id": sequence, "offset": offset})
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    dealt = pieces.withColumn("_group", F.floor(F.rand(7) * groups).cast("long"))
-    return dealt.groupBy("_group").applyInArrow(place, f"{schema}, sequence_id long, offset long")
+    dealt = pieces.select("_piece", "length", F.floor(F.rand(7) * groups).cast("long").alias("_group"))
+    places = dealt.groupBy("_group").applyInArrow(place, "_piece long, sequence_id long, offset long")
+    together = pieces.join(places, "_piece").drop("_piece").repartition("sequence_id")
+    return together.sortWithinPartitions("sequence_id", "offset")
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Where every piece of every document lies in the packed training sequences."""
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack(token_pieces(spark.read.parquet(f"{data_dir}/documents.parquet"), tokenizer))
+    packed = pack(token_pieces(spark.read.parquet(f"{data_dir}/documents.parquet"), tokenizer))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

@@ -10,6 +10,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerline.llm import packing, rans, token_files
@@ -65,7 +66,22 @@ def test_odd_texts_are_packed(spark):
     rows = plain.corpus(4) + ODD
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = packing.token_pieces(plain.documents(spark, rows), path, 100)
-    check_packed(packing.pack(pieces, 100).collect(), rows, 100)
+    packed = packing.pack(pieces, 100).withColumn("ids_crc32", F.crc32("ids"))
+    check_packed(packed.collect(), rows, 100)
+
+
+def test_packed_rows_in_a_row_are_the_sequences(spark):
+    rows = [(i, f"some text number {i} " * (i % 40)) for i in range(60)]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    sequences = defaultdict(list)
+    got = packing.pack(packing.token_pieces(plain.documents(spark, rows), path, 100), 100).collect()
+    for row in got:
+        assert row.offset == len(sequences[row.sequence_id])
+        sequences[row.sequence_id] += array("I", row.ids)
+    want = dict(expected_ids("word_bpe_49k.json", rows, 1))
+    for row in got:
+        ids = sequences[row.sequence_id][row.offset : row.offset + row.length]
+        assert ids == want[row.doc_id][row.start : row.start + row.length]
 
 
 def test_every_capacity_holds(spark):
