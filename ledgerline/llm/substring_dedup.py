@@ -1,11 +1,10 @@
 """Remove passages that an earlier document already has.
 
-Seed and extend: documents meet on winnowed anchors (the gram with the least
-hash of every window).  Where all text around an anchor is equal, the match is
-settled by one hash.  Elsewhere the match is extended word by word to both
-sides, as far as each window still occurs in an earlier document.  Matches
-that touch join into maximal repeats of at least ``window`` words, which are
-cut.  Windows are judged on the texts as given, never on what is left.
+Documents meet on winnowed anchors (the gram with the least hash of every
+window).  Where all text around an anchor is equal, the match is settled by one
+hash.  Elsewhere every window around the anchor is hashed and looked up among
+the same windows of earlier documents.  Matches that touch join into maximal
+repeats of at least ``window`` words, which are cut.  Windows are judged on the texts as given, never on what is left.
 
 Null and empty texts have no words and stay as they are.  Repeated rows are
 not copies of each other: only a smaller id counts as earlier.  A null id
