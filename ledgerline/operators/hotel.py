@@ -24,6 +24,7 @@ from ledgerline.functions.clock import day_of
 from ledgerline.functions.text import folded_equals, folded_in
 from ledgerline.operators.sequence import assign_dense_ids, prefix_aggregate
 from ledgerline.operators.tables import update_from, update_where
+from ledgerline.sources.storage import cut_lineage, remove_made
 
 NOT_AVAILABLE = "Room is not available!"
 ALREADY_BOOKED = "Room is already booked for the selected dates!"
@@ -87,6 +88,46 @@ def booking_conflicts(bookings: DataFrame) -> DataFrame:
     return flags.where("conflict").select("booking_id")
 
 
+def room_occupancy_by_month(bookings: DataFrame, rooms: DataFrame) -> DataFrame:
+    """(month, room_type, occupied_nights, room_nights) of confirmed stays.
+
+    A stay adds only the nights after the latest check-out among the stays of
+    its room that begin before it, so overlapping stays count once and no row
+    per night is made.  What it adds is cut at the ends of months.
+    ``room_nights`` is what all rooms of the type could offer in the month.
+    """
+    spark = bookings.sparkSession
+    made: list[str] = []
+    stays = stays_of(bookings).where(F.col("check_in") < F.col("check_out")).select(
+        "room_id", "booking_id", "check_in", "check_out"
+    )
+    seen = prefix_aggregate(
+        stays, key="room_id", order=["check_in", "booking_id"], value="check_out", out_col="_taken_until", how="max", made=made
+    )
+    begin = F.greatest("check_in", "_taken_until")  # greatest leaves out nulls
+    new = seen.withColumn("_begin", begin).where(F.col("_begin") < F.col("check_out"))
+    months = F.sequence(F.trunc("_begin", "MM"), F.date_sub("check_out", 1), F.expr("interval 1 month"))
+    nights = new.select("room_id", "_begin", "check_out", F.explode(months).alias("_month")).select(
+        "room_id", "_month",
+        F.datediff(F.least("check_out", F.add_months("_month", 1)), F.greatest("_begin", "_month")).cast("long").alias("_nights"),
+    )
+    # Summed per room before the rooms are joined, so a busy room is one row a month there.
+    taken = (
+        nights.groupBy("room_id", "_month").agg(F.sum("_nights").alias("_nights"))
+        .join(rooms.select("room_id", "room_type"), "room_id")
+        .groupBy("_month", "room_type").agg(F.sum("_nights").alias("occupied_nights"))
+    )
+    offered = rooms.groupBy(F.col("room_type").alias("_type")).agg(F.count(F.lit(1)).alias("_rooms"))
+    result = cut_lineage(
+        taken.join(offered, F.col("room_type").eqNullSafe(F.col("_type"))).select(
+            F.date_format("_month", "yyyy-MM").alias("month"), "room_type", "occupied_nights",
+            (F.col("_rooms") * F.day(F.last_day("_month"))).alias("room_nights"),
+        )
+    )
+    remove_made(spark, made)
+    return result
+
+
 def booking_outcomes(bookings: DataFrame, rooms: DataFrame, members: DataFrame) -> DataFrame:
     """(booking_id, room_id, outcome) for every request, as if handled in id order.
 

@@ -158,3 +158,94 @@ def referral_downline(
     result = cut_lineage(out.select("referee_id", "referrer_id", F.col("level").cast("int")))
     remove_made(spark, made)
     return result
+
+
+def referral_team_sizes(members: DataFrame) -> DataFrame:
+    """(member_id, direct_referrals, team_size) for every member.
+
+    A team is everyone below a member in the referral tree, at any depth.  A
+    missing, unknown or own id as referrer adds nobody.
+
+    Every member holds the id of an ancestor and the number of members found
+    below it so far.  In each round it gives that number to the ancestor and
+    takes over the ancestor's own, so the distance doubles: a chain of 100,000
+    members takes 17 rounds.  Members whose ancestors have run out drop out, so
+    later rounds get smaller.  The numbers for a popular referrer are summed
+    before they are shuffled.
+
+    On a cycle nobody runs out of ancestors.  Once the ancestors stay as many
+    from one round to the next, they are exactly the members on cycles.  Their
+    team is everyone on the cycle and below it.
+    """
+    spark = members.sparkSession
+    made: list[str] = []
+    edges = cut_lineage(
+        members.where(F.col("referrer_id") != F.col("member_id")).select(
+            F.col("member_id").alias("id"), F.col("referrer_id").alias("up")
+        ),
+        made,
+    )
+    below = edges.withColumn("n", F.lit(1).cast("long"))
+    gains, ancestors = [], None
+    while True:
+        watch = Observation()
+        gain = cut_lineage(
+            below.groupBy(F.col("up").alias("id")).agg(F.sum("n").alias("gain"))
+            .observe(watch, F.count(F.lit(1)).alias("ancestors")),
+            made,
+        )
+        gains.append(gain.withColumn("direct", F.col("gain") if not gains else F.lit(0).cast("long")))
+        found = watch.get["ancestors"]
+        if found in (0, ancestors):
+            break
+        ancestors = found
+        above = below.select(F.col("id").alias("up"), F.col("up").alias("further"))
+        below = cut_lineage(
+            below.join(above, "up").join(gain, "id", "left")
+            .select("id", F.col("further").alias("up"), (F.col("n") + F.coalesce("gain", F.lit(0))).alias("n")),
+            made,
+        )
+    sizes = gains[0]
+    for gain in gains[1:]:
+        sizes = sizes.unionByName(gain)
+    sizes = sizes.groupBy("id").agg(F.sum("direct").alias("direct"), F.sum("gain").alias("team"))
+    if found:
+        sizes = cut_lineage(sizes, made)
+        rings = _ring_teams(edges, gains[-1].select("id"), sizes, made)
+        sizes = sizes.join(rings, "id", "left").withColumn("team", F.coalesce("ring_team", "team"))
+    count = lambda name: F.coalesce(name, F.lit(0)).cast("long")
+    result = cut_lineage(
+        members.select("member_id").join(sizes, F.col("member_id") == F.col("id"), "left")
+        .select("member_id", count("direct").alias("direct_referrals"), count("team").alias("team_size"))
+    )
+    remove_made(spark, made)
+    return result
+
+
+def _ring_teams(edges: DataFrame, on_ring: DataFrame, sizes: DataFrame, made: list[str]) -> DataFrame:
+    """(id, ring_team) of the members on cycles, who are given by ``on_ring``.
+
+    A cycle is named by its smallest id, which spreads at doubling distance
+    until no member learns a smaller one.
+    """
+    ring = cut_lineage(edges.join(on_ring, "id").withColumn("ring", F.col("id")), made)
+    while True:
+        watch = Observation()
+        above = ring.select(F.col("id").alias("up"), F.col("up").alias("further"), F.col("ring").alias("other"))
+        ring = cut_lineage(
+            ring.join(above, "up")
+            .observe(watch, F.count_if(F.col("other") < F.col("ring")).alias("changed"))
+            .select("id", F.col("further").alias("up"), F.least("ring", "other").alias("ring")),
+            made,
+        )
+        if not watch.get["changed"]:
+            break
+    named = ring.select("id", "ring")
+    hanging = (
+        edges.join(on_ring, "id", "left_anti").join(named.withColumnRenamed("id", "up"), "up").join(sizes, "id", "left")
+        .select("ring", (F.lit(1) + F.coalesce("team", F.lit(0))).alias("n"))
+    )
+    teams = hanging.unionByName(named.select("ring", F.lit(1).cast("long").alias("n"))).groupBy("ring").agg(
+        (F.sum("n") - 1).alias("ring_team")
+    )
+    return named.join(teams, "ring").select("id", "ring_team")

@@ -28,6 +28,10 @@ def booking_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return ops.booking_conflicts(bookings)
 
 
+def room_occupancy_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ops.room_occupancy_by_month(*read_tables(spark, source_dir, "bookings", "rooms"))
+
+
 def make_bookings(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Handle all 'Requested' bookings in id order; write new bookings and rooms."""
     bookings, rooms, members = read_tables(spark, source_dir, "bookings", "rooms", "members")
@@ -189,6 +193,21 @@ WHERE lower(strip_accents(r.status)) = 'requested'
       AND s.check_in < r.check_out AND r.check_in < s.check_out)
 """
 
+ROOM_OCCUPANCY_BY_MONTH_SQL = """
+WITH nights AS (
+  SELECT DISTINCT b.room_id, CAST(unnest(generate_series(b.check_in, b.check_out - 1, INTERVAL 1 DAY)) AS DATE) AS night
+  FROM bookings b
+  WHERE lower(strip_accents(b.status)) = 'confirmed' AND b.check_in < b.check_out),
+taken AS (
+  SELECT strftime(n.night, '%Y-%m') AS month, r.room_type, COUNT(*) AS occupied_nights,
+         MIN(day(last_day(n.night))) AS days
+  FROM nights n JOIN rooms r ON r.room_id = n.room_id
+  GROUP BY 1, 2)
+SELECT month, room_type, occupied_nights,
+  days * (SELECT COUNT(*) FROM rooms r WHERE r.room_type IS NOT DISTINCT FROM taken.room_type) AS room_nights
+FROM taken
+"""
+
 # A success occupies the room, so per room only the lowest request that
 # passes every check against the stored state can succeed.
 MAKE_BOOKINGS_SQL = """

@@ -44,6 +44,10 @@ def referral_downline(spark: SparkSession, source_dir: str, root: int = 7) -> Da
     return ops.referral_downline(read_table(spark, source_dir, "members"), root)
 
 
+def referral_team_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ops.referral_team_sizes(read_table(spark, source_dir, "members"))
+
+
 def duplicate_member_emails(spark: SparkSession, source_dir: str) -> DataFrame:
     return ops.duplicate_member_emails(read_table(spark, source_dir, "members"))
 
@@ -245,6 +249,20 @@ SELECT referee_id, referrer_id,
 FROM walk
 """
 
+# Every member with each of its ancestors; a pair is followed once, so cycles end.
+REFERRAL_TEAM_SIZES_SQL = """
+WITH RECURSIVE edges AS (
+  SELECT member_id, referrer_id FROM members WHERE referrer_id <> member_id),
+above(member_id, ancestor) AS (
+  SELECT member_id, referrer_id FROM edges
+  UNION
+  SELECT a.member_id, e.referrer_id FROM above a JOIN edges e ON e.member_id = a.ancestor)
+SELECT m.member_id,
+  (SELECT COUNT(*) FROM edges e WHERE e.referrer_id = m.member_id) AS direct_referrals,
+  (SELECT COUNT(*) FROM above a WHERE a.ancestor = m.member_id AND a.member_id <> m.member_id) AS team_size
+FROM members m
+"""
+
 DUPLICATE_MEMBER_EMAILS_SQL = """
 SELECT member_id, email FROM members
 WHERE email IS NOT NULL

@@ -48,6 +48,7 @@ CASES = [
     (members.first_members, members.FIRST_MEMBERS_SQL, True),
     (members.member_sources, members.MEMBER_SOURCES_SQL, False),
     (members.referral_downline, members.REFERRAL_DOWNLINE_SQL, False),
+    (members.referral_team_sizes, members.REFERRAL_TEAM_SIZES_SQL, False),
     (members.duplicate_member_emails, members.DUPLICATE_MEMBER_EMAILS_SQL, False),
     (members.add_member_status, members.ADD_MEMBER_STATUS_SQL, False),
     (members.assign_dense_member_ids, members.ASSIGN_DENSE_MEMBER_IDS_SQL, False),
@@ -59,6 +60,7 @@ CASES = [
     (members.fill_missing_phone, members.FILL_MISSING_PHONE_SQL, False),
     (members.candidate_job_view, members.CANDIDATE_JOB_VIEW_SQL, False),
     (hotel.booking_conflicts, hotel.BOOKING_CONFLICTS_SQL, False),
+    (hotel.room_occupancy_by_month, hotel.ROOM_OCCUPANCY_BY_MONTH_SQL, False),
     (hotel.make_bookings, hotel.MAKE_BOOKINGS_SQL, False),
     (hotel.cancel_bookings, hotel.CANCEL_BOOKINGS_SQL, False),
     (hotel.release_rooms, hotel.RELEASE_ROOMS_SQL, False),
