@@ -1,24 +1,21 @@
 """Text matching that ignores case and accents, evaluated inside the JVM.
 
 The business rule for names, cities, statuses and search terms is: compare
-both sides after canonical decomposition (NFD), removal of combining marks
-and case folding.  Spark has no Unicode normalisation function, so the fold
-is expressed with built-ins: one ``translate`` whose mapping table is derived
-at import time from Python's Unicode database, preceded, only for values that
-hold one of the few characters that fold to several characters (such as 'ß'
-or 'ŉ'), by a ``replace`` per such character.  Everything stays in
-whole-stage codegen; no Python runs per row.  Search terms and other
-literals are folded in Python with exactly the same table (``fold_value``),
-so both sides of a comparison always agree.
-
-Limits: Hangul syllables are left composed (their decomposition is
-algorithmic, not a table entry), and characters outside the Basic
-Multilingual Plane are left as they are.
+both sides after canonical decomposition (NFD), removal of marks (Unicode
+category M) and full case folding.  Spark has no Unicode normalisation
+function, so the fold is expressed with built-ins: one ``translate`` whose
+mapping table is derived at import time from Python's Unicode database.  Two
+kinds of characters need more than that, and only values that hold one are put
+through it: the few that fold to several characters (such as 'ß' or 'ŉ') are
+replaced first, and Korean syllables are taken apart by their place in the
+alphabet.  Everything stays in whole-stage codegen; no Python runs per row.
+Search terms and other literals are folded in Python (``fold_text``).
 """
 
 from __future__ import annotations
 
 import re
+import sys
 import unicodedata
 
 from pyspark.sql import Column
@@ -26,18 +23,23 @@ from pyspark.sql import functions as F
 
 
 def fold_text(s: str) -> str:
-    """Python reference of the fold: NFD, drop combining marks, casefold."""
+    """The fold of a Python string: NFD, drop marks, casefold."""
     decomposed = unicodedata.normalize("NFD", s)
-    stripped = "".join(c for c in decomposed if not unicodedata.combining(c))
-    return stripped.casefold()
+    return "".join(c for c in decomposed if unicodedata.category(c)[0] != "M").casefold()
+
+
+# Korean syllables stand in the order of their leading consonant, vowel and final consonant.
+_SYLLABLES = ("\uac00", "\ud7a3")
+_LEADS = "".join(map(chr, range(0x1100, 0x1113)))
+_VOWELS = "".join(map(chr, range(0x1161, 0x1176)))
+_TAILS = "".join(map(chr, range(0x11A8, 0x11C3)))
 
 
 def _build_tables() -> tuple[str, str, list[tuple[str, str]]]:
     src, dst, dropped, multi = [], [], [], []
-    for cp in range(0x10000):
-        if 0xD800 <= cp < 0xE000 or 0xAC00 <= cp <= 0xD7A3:
+    for c in map(chr, range(sys.maxunicode + 1)):
+        if unicodedata.category(c) in ("Cs", "Cn", "Co") or _SYLLABLES[0] <= c <= _SYLLABLES[1]:
             continue
-        c = chr(cp)
         t = fold_text(c)
         if t == c:
             continue
@@ -53,15 +55,23 @@ def _build_tables() -> tuple[str, str, list[tuple[str, str]]]:
 
 
 _FROM, _TO, _MULTI = _build_tables()
-_TRANSLATION = str.maketrans(_FROM[: len(_TO)], _TO, _FROM[len(_TO) :])
 _MULTI_CLASS = "[" + "".join(ch for ch, _ in _MULTI) + "]"
 
 
-def fold_value(s: str) -> str:
-    """The column fold applied to a Python string (used for literals)."""
-    for ch, repl in _MULTI:
-        s = s.replace(ch, repl)
-    return s.translate(_TRANSLATION)
+def _letters(syllable: Column) -> Column:
+    """The two or three letters of a Korean syllable; any other character as it is."""
+    place = F.ascii(syllable) - ord(_SYLLABLES[0])
+    tails = len(_TAILS) + 1
+    letter = lambda letters, at: F.substr(F.lit(letters), at.cast("int") + 1, F.lit(1))
+    tail = place % tails
+    return F.when(
+        syllable.between(*_SYLLABLES),
+        F.concat(
+            letter(_LEADS, F.floor(place / (len(_VOWELS) * tails))),
+            letter(_VOWELS, F.floor(place / tails) % len(_VOWELS)),
+            F.when(tail > 0, letter(_TAILS, tail - 1)).otherwise(""),
+        ),
+    ).otherwise(syllable)
 
 
 def fold(col: Column | str) -> Column:
@@ -70,27 +80,29 @@ def fold(col: Column | str) -> Column:
     expanded = c
     for ch, repl in _MULTI:
         expanded = F.replace(expanded, F.lit(ch), F.lit(repl))
-    return F.translate(F.when(c.rlike(_MULTI_CLASS), expanded).otherwise(c), _FROM, _TO)
+    plain = F.when(c.rlike(_MULTI_CLASS), expanded).otherwise(c)
+    spelled = F.when(c.rlike(f"[{'-'.join(_SYLLABLES)}]"), F.array_join(F.transform(F.split(plain, ""), _letters), ""))
+    return F.translate(F.coalesce(spelled, plain), _FROM, _TO)
 
 
 def folded_equals(col: Column | str, value: str) -> Column:
     """``col`` equals ``value`` ignoring case and accents; spaces count."""
-    return fold(col) == F.lit(fold_value(value))
+    return fold(col) == F.lit(fold_text(value))
 
 
 def folded_in(col: Column | str, values: list[str]) -> Column:
     """``col`` equals one of ``values`` ignoring case and accents."""
-    return fold(col).isin([fold_value(v) for v in values])
+    return fold(col).isin([fold_text(v) for v in values])
 
 
 def folded_contains(col: Column | str, text: str) -> Column:
     """``col`` contains ``text`` literally, ignoring case and accents."""
-    return F.contains(fold(col), F.lit(fold_value(text)))
+    return F.contains(fold(col), F.lit(fold_text(text)))
 
 
 def folded_startswith(col: Column | str, prefix: str) -> Column:
     """``col`` starts with ``prefix`` literally, ignoring case and accents."""
-    return F.startswith(fold(col), F.lit(fold_value(prefix)))
+    return F.startswith(fold(col), F.lit(fold_text(prefix)))
 
 
 # Whole-word search rules: query words shorter than three characters and
@@ -105,9 +117,16 @@ STOPWORDS = frozenset(
 _WORD_CHAR = r"\p{L}\p{N}_"
 
 
+def words_of(col: Column | str) -> Column:
+    """Folded words of a text, with repeats, without those that searches ignore; null for null."""
+    words = F.regexp_extract_all(fold(col), F.lit(f"[{_WORD_CHAR}]+"), F.lit(0))
+    ignored = sorted(w for w in STOPWORDS if len(w) >= MIN_WORD_LENGTH)
+    return F.filter(words, lambda w: (F.char_length(w) >= MIN_WORD_LENGTH) & ~w.isin(ignored))
+
+
 def query_words(query: str) -> list[str]:
     """Folded search words of a full-text query, in order, without repeats."""
-    words = re.split(r"[^\w]+", fold_value(query))
+    words = re.split(r"[^\w]+", fold_text(query))
     out: list[str] = []
     for w in words:
         if len(w) >= MIN_WORD_LENGTH and w not in STOPWORDS and w not in out:

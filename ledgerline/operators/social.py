@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.clock import day_of, instant
-from ledgerline.functions.text import folded_contains, word_match
+from ledgerline.functions.text import folded_contains, query_words, word_match, words_of
 from ledgerline.operators.joins import MAX_BROADCAST_KEYS, broadcast_if_bounded
 from ledgerline.operators.sequence import assign_dense_ids
+from ledgerline.operators.tables import clustered
 
 VIEW = "view"
 LIKE = "like"
@@ -162,6 +163,52 @@ def member_posts_word(
     )
 
 
+INDEX_FIELDS = ("content", "hashtags")
+INDEX_BUCKETS = 32
+
+
+def _word_bucket(word: F.Column) -> F.Column:
+    return F.pmod(F.xxhash64(word), F.lit(INDEX_BUCKETS)).cast("int")
+
+
+def post_search_index(posts: DataFrame) -> DataFrame:
+    """(field, word, post_id, occurrences): how often each word stands in a field of a post.
+
+    Occurrences are summed per post before the shuffle, and the key holds the
+    post, so a word that every post has is spread over all tasks.
+    """
+    texts = F.explode(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("text")) for f in INDEX_FIELDS]))
+    return (
+        posts.select("post_id", texts.alias("t"))
+        .select("t.field", F.explode(words_of("t.text")).alias("word"), "post_id")
+        .groupBy("field", "word", "post_id")
+        .agg(F.count(F.lit(1)).alias("occurrences"))
+    )
+
+
+def laid_out_by_word(index: DataFrame) -> DataFrame:
+    """The index with its ``bucket``, ordered so that one word stands in few files of one bucket.
+
+    To be written partitioned by ``bucket``.  A frequent word may run through
+    several files.
+    """
+    return clustered(index.withColumn("bucket", _word_bucket(F.col("word"))), ["bucket", "word", "field", "post_id"])
+
+
+def indexed_words(index: DataFrame, field: str, query: str) -> DataFrame:
+    """Rows of the stored index for a query's words; only their buckets are read."""
+    words = query_words(query)
+    if not words:
+        return index.where(F.lit(False))
+    wanted = index.sparkSession.range(1).select(*[_word_bucket(F.lit(w)) for w in words]).first()
+    return index.where(F.col("bucket").isin(sorted(set(wanted))) & F.col("word").isin(words) & (F.col("field") == field))
+
+
+def posts_by_index(posts: DataFrame, index: DataFrame, field: str, query: str, k: int = 20) -> DataFrame:
+    """Newest ``k`` posts with a query word in ``field``, found in the stored index."""
+    return _newest_first(posts.join(indexed_words(index, field, query), "post_id", "left_semi"), k)
+
+
 def post_tags(posts: DataFrame) -> DataFrame:
     """Distinct (post_id, tag): hashtags split at commas and white space,
     one leading '#' removed, lower-cased, empty pieces dropped."""

@@ -96,6 +96,17 @@ def member_posts_word(
     return ops.member_posts_word(read_table(spark, source_dir, "posts"), member_id, query, k)
 
 
+def build_post_search_index(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the word index of post contents and hashtags, laid out by word; return it.
+
+    ``operators.social.posts_by_index`` searches the written table.
+    """
+    out = run_dir(spark, out_dir, "post_search_index", [table_path(source_dir, "posts")])
+    index = ops.post_search_index(read_table(spark, source_dir, "posts"))
+    write_once(ops.laid_out_by_word(index), out, partition_by=["bucket"])
+    return spark.read.schema("field string, word string, post_id long, occurrences long").parquet(out).drop("bucket")
+
+
 def normalize_hashtags(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the tag dictionary and the post-tag bridge; return the bridge."""
     return _write_hashtags(spark, source_dir, run_dir(spark, out_dir, "normalize_hashtags", [table_path(source_dir, "posts")]))
@@ -299,3 +310,18 @@ added AS (SELECT post_id, COUNT(*) AS n FROM pairs GROUP BY post_id)
 SELECT p.post_id, CAST(p.likes + COALESCE(a.n, 0) AS INTEGER) AS likes
 FROM posts p LEFT JOIN added a ON a.post_id = p.post_id
 """
+
+BUILD_POST_SEARCH_INDEX_SQL = """
+WITH texts AS (
+  SELECT 'content' AS field, post_id, content AS text FROM posts
+  UNION ALL
+  SELECT 'hashtags', post_id, hashtags FROM posts),
+words AS (
+  SELECT field, post_id, unnest(regexp_extract_all(lower(strip_accents(text)), '[\\p{L}\\p{N}_]+')) AS word FROM texts)
+SELECT field, word, post_id, COUNT(*) AS occurrences
+FROM words
+WHERE length(word) >= 3 AND word NOT IN (
+  'about', 'are', 'com', 'for', 'from', 'how', 'that', 'the', 'this', 'was', 'what', 'when', 'where', 'who', 'will',
+  'with', 'und', 'www')
+GROUP BY field, word, post_id
+"""

@@ -1,4 +1,4 @@
-"""The JVM-side fold equals NFD + mark removal + case folding, evaluated in Python."""
+"""The JVM-side fold gives written-out forms, and equals the one evaluated in Python."""
 
 from __future__ import annotations
 
@@ -31,6 +31,28 @@ def test_fold_matches_on_every_text_value_of_the_tables(spark, tables):
                 assert folded == (None if value is None else fold_text(value)), (table, c, value)
 
 
+@pytest.mark.parametrize(
+    ("text", "folded"),
+    [
+        ("Hà Nội", "ha noi"),
+        ("H\u0061\u0300 N\u006f\u0323\u0302i", "ha noi"),
+        ("Straße ŉ ﬁn", "strasse ʼn fin"),
+        ("\ud55c\uad6d", "\u1112\u1161\u11ab\u1100\u116e\u11a8"),  # Korean, composed
+        ("\u1112\u1161\u11ab\u1100\u116e\u11a8", "\u1112\u1161\u11ab\u1100\u116e\u11a8"),  # and decomposed
+        ("\uac00\ud7a3 ß", "\u1100\u1161\u1112\u1175\u11c2 ss"),  # the first and the last syllable
+        ("\U00010400\U0001f600\U0001e900", "\U00010428\U0001f600\U0001e922"),  # letters beyond 16 bits have cases too
+        ("\u0e01\u0e31\u0e19", "\u0e01\u0e19"),  # marks of combining class 0
+        ("\u0915\u0903 1\u20dd", "\u0915 1"),
+        ("", ""),
+        (None, None),
+    ],
+)
+def test_folded_forms(spark, text, folded):
+    row = spark.createDataFrame([(text,)], "w string").select(fold("w").alias("f")).first()
+    assert row.f == folded
+    assert text is None or fold_text(text) == folded
+
+
 LETTERS = st.characters(
     whitelist_categories=("Lu", "Ll", "Lt", "Mn", "Nd", "Zs", "Po"),
     max_codepoint=0x04FF,

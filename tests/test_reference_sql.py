@@ -77,6 +77,7 @@ CASES = [
     (social.posts_by_tag_word, social.POSTS_BY_TAG_WORD_SQL, True),
     (social.member_posts_containing, social.MEMBER_POSTS_CONTAINING_SQL, True),
     (social.member_posts_word, social.MEMBER_POSTS_WORD_SQL, True),
+    (social.build_post_search_index, social.BUILD_POST_SEARCH_INDEX_SQL, False),
     (social.normalize_hashtags, social.NORMALIZE_HASHTAGS_SQL, False),
     (social.popular_posts_daily, social.POPULAR_POSTS_DAILY_SQL, False),
     (social.like_posts, social.LIKE_POSTS_SQL, False),
