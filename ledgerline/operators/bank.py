@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.clock import instant
 from ledgerline.operators.joins import MAX_BROADCAST_KEYS, broadcast_if_bounded
-from ledgerline.operators.sequence import assign_dense_ids
+from ledgerline.operators.sequence import assign_dense_ids, prefix_aggregate
 from ledgerline.operators.tables import lookup_by_key
 from ledgerline.sources.storage import cut_lineage, remove_made
 
@@ -408,6 +408,36 @@ def settled_balances(accounts: DataFrame, outcomes: DataFrame) -> DataFrame:
     return out.select(*accounts.columns)
 
 
+def account_statements(accounts: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """(transfer_id, entry, account_id, amount, balance_after): a debit and a credit per success.
+
+    An entry's balance is the stored one plus everything that moved on the
+    account up to it; a transfer debits before it credits.  A null balance
+    stays null.  The running sums are cut into ranges of each account's
+    entries, so an account with a large share of all transfers is no burden.
+    """
+    spark = outcomes.sparkSession
+    made: list[str] = []
+    leg = lambda entry, order, account, change: F.struct(
+        F.lit(entry).alias("entry"), F.lit(order).alias("_order"), F.col(account).alias("account_id"), change.alias("_change")
+    )
+    entries = outcomes.where(F.col("outcome") == SUCCESS).select(
+        "transfer_id", "amount",
+        F.inline(F.array(leg("debit", 0, "from_account", -F.col("amount")), leg("credit", 1, "to_account", F.col("amount")))),
+    )
+    moved = prefix_aggregate(
+        entries, key="account_id", order=["transfer_id", "_order"], value="_change", out_col="_before", how="sum", made=made
+    )
+    after = F.col("balance") + F.coalesce("_before", F.lit(0)) + F.col("_change")
+    result = cut_lineage(
+        moved.join(accounts.select("account_id", "balance"), "account_id").select(
+            "transfer_id", "entry", "account_id", "amount", after.cast("decimal(38,2)").alias("balance_after")
+        )
+    )
+    remove_made(spark, made)
+    return result
+
+
 def transaction_log(outcomes: DataFrame, as_of: dt.datetime, first_txn_id: int = 1) -> DataFrame:
     """One Success transaction per successful request, numbered in request order."""
     ok = outcomes.where(F.col("outcome") == SUCCESS).select(

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from ledgerline.sources.storage import cut_lineage
+
 # Most keys a side may hold to be broadcast: a hashed relation of this many
 # 64-bit keys stays well under executor memory.
 MAX_BROADCAST_KEYS = 2_000_000
@@ -18,3 +20,14 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> D
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else None
+
+
+def written_side(df: DataFrame, made: list[str], max_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """``df`` written to the shared folder, to be broadcast if it turned out to have at most ``max_rows`` rows.
+
+    For sides that are costly to compute and usually small: they are computed
+    once, and the rows of the other side stay where they are.
+    """
+    watch = Observation()
+    saved = cut_lineage(df.observe(watch, F.count(F.lit(1)).alias("rows")), made)
+    return F.broadcast(saved) if watch.get["rows"] <= max_rows else saved

@@ -5,10 +5,12 @@ checks, so loaders evaluate the rules themselves: every row gets the list of
 rules it breaks, passing rows go to the clean table and failing rows to
 quarantine with their rule.
 
-Each rule is one column expression over the row plus, for keys and
-references, a join against an aggregate: repeated keys are found with a
-``groupBy`` (partial aggregation, safe for a key that holds a large share of
-rows) rather than a window that would put a hot key into one task.
+Each rule is one column expression over the row.  For keys and references,
+the offending keys are found first, from the key columns alone and with partial
+aggregates, so a key that holds a large share of rows is no burden.  They are
+usually few: given a ``made`` list, the flag functions write them to the shared
+folder and broadcast them if their count allows, so the rows themselves are not
+shuffled.  Without the list, they are joined as Spark sees fit.
 """
 
 from __future__ import annotations
@@ -18,56 +20,47 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.operators.joins import written_side
+
 RULES_COL = "_rules"
 
 
-def repeated_key_flag(df: DataFrame, key: str | Sequence[str], flag: str) -> DataFrame:
+def _flagged(df: DataFrame, keys: list[str], bad: DataFrame, flag: str, made: list[str] | None) -> DataFrame:
+    """Add boolean ``flag``: the row's keys are among ``bad``, which lists each once."""
+    bad = bad.select(*keys, F.lit(True).alias(flag))
+    if made is not None:
+        bad = written_side(bad, made)
+    return df.join(bad, keys, "left").withColumn(flag, F.coalesce(flag, F.lit(False)))
+
+
+def _repeated(df: DataFrame, keys: list[str]) -> DataFrame:
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+
+
+def repeated_key_flag(
+    df: DataFrame, key: str | Sequence[str], flag: str, made: list[str] | None = None
+) -> DataFrame:
     """Add boolean ``flag``: the key is null or occurs more than once."""
     keys = [key] if isinstance(key, str) else list(key)
-    repeated = (
-        df.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 1)
-        .select(*keys, F.lit(True).alias(flag))
-    )
     any_null = F.lit(False)
     for k in keys:
         any_null = any_null | F.col(k).isNull()
-    return df.join(repeated, keys, "left").withColumn(
-        flag, any_null | F.coalesce(F.col(flag), F.lit(False))
-    )
+    return _flagged(df, keys, _repeated(df, keys), flag, made).withColumn(flag, F.col(flag) | any_null)
 
 
 def unknown_reference_flag(
-    df: DataFrame, ref: str, parent: DataFrame, parent_key: str, flag: str
+    df: DataFrame, ref: str, parent: DataFrame, parent_key: str, flag: str, made: list[str] | None = None
 ) -> DataFrame:
     """Add boolean ``flag``: ``ref`` is non-null and names no ``parent`` row."""
-    known = (
-        parent.select(F.col(parent_key).alias("_pk"))
-        .where(F.col("_pk").isNotNull())
-        .distinct()
-        .withColumn(flag, F.lit(True))
-    )
-    return (
-        df.join(known, df[ref] == known["_pk"], "left")
-        .drop("_pk")
-        .withColumn(flag, F.col(ref).isNotNull() & F.col(flag).isNull())
-    )
+    named = df.where(F.col(ref).isNotNull()).select(ref).distinct()
+    unknown = named.join(parent.select(F.col(parent_key).alias(ref)), ref, "left_anti")
+    return _flagged(df, [ref], unknown, flag, made)
 
 
-def clashing_value_flag(df: DataFrame, value: Column, flag: str) -> DataFrame:
+def clashing_value_flag(df: DataFrame, value: Column, flag: str, made: list[str] | None = None) -> DataFrame:
     """Add boolean ``flag``: the non-null ``value`` is shared with another row."""
     keyed = df.withColumn("_v", value)
-    clashes = (
-        keyed.where(F.col("_v").isNotNull())
-        .groupBy("_v")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 1)
-        .select("_v", F.lit(True).alias(flag))
-    )
-    return keyed.join(clashes, "_v", "left").drop("_v").withColumn(
-        flag, F.coalesce(F.col(flag), F.lit(False))
-    )
+    return _flagged(keyed, ["_v"], _repeated(keyed.where(F.col("_v").isNotNull()), ["_v"]), flag, made).drop("_v")
 
 
 def with_rules(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions.clock import instant
+from ledgerline.sources.storage import write_once
 
 
 def insert_rows(table: DataFrame, rows: DataFrame, by_name: bool = True) -> DataFrame:
@@ -143,6 +144,23 @@ def write_range_partitioned(
     ).mode("errorifexists").parquet(path)
 
 
+def register_table(
+    spark: SparkSession, database: str, name: str, schema: T.StructType, location: str, if_exists: str = "error"
+) -> DataFrame:
+    """Create the typed table ``database.name`` over the Parquet files at ``location``.
+
+    ``if_exists`` is 'error' (fail if the table exists) or 'keep' (leave an
+    existing table as it is).  The database is created when missing.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    qualified = f"`{database}`.`{name}`"
+    if not spark.catalog.tableExists(qualified):
+        spark.catalog.createTable(qualified, location, "parquet", schema)
+    elif if_exists != "keep":
+        raise ValueError(f"table {qualified} already exists")
+    return spark.table(qualified)
+
+
 def load_table(
     spark: SparkSession,
     rows: DataFrame,
@@ -152,18 +170,13 @@ def load_table(
     location: str,
     if_exists: str = "error",
 ) -> DataFrame:
-    """Create ``database.name`` with ``schema`` at ``location`` and load ``rows`` into it.
+    """Write ``rows`` to ``location`` and register them as ``database.name``.
 
-    ``if_exists`` is 'error' (fail if the table exists) or 'keep' (leave an
-    existing table as it is and load nothing).  The database is created when
-    missing.  Rows are cast to the declared types; a value that does not fit
-    fails the load.
+    An existing table fails the load or, with ``if_exists`` = 'keep', is
+    returned as it is; nothing is written either way.  Rows are cast to the
+    declared types; a value that does not fit fails the load.  The files appear
+    at once or not at all, so a load that was stopped can be run again.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    qualified = f"{database}.{name}"
-    if spark.catalog.tableExists(qualified):
-        if if_exists == "keep":
-            return spark.table(qualified)
-        raise ValueError(f"table {qualified} already exists")
-    rows.to(schema).write.mode("errorifexists").option("path", location).format("parquet").saveAsTable(qualified)
-    return spark.table(qualified)
+    if not (spark.catalog.databaseExists(database) and spark.catalog.tableExists(f"`{database}`.`{name}`")):
+        write_once(rows.to(schema), location)
+    return register_table(spark, database, name, schema, location, if_exists)

@@ -111,6 +111,12 @@ def settled_account_balances(spark: SparkSession, source_dir: str) -> DataFrame:
     return ops.settled_balances(accounts, ops.settle_transfers(transfers, accounts)).select("account_id", "balance")
 
 
+def account_statements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every debit and credit of the settlement, with the account's balance after it; writes no books."""
+    transfers, accounts = read_tables(spark, source_dir, "transfers", "accounts")
+    return ops.account_statements(accounts, ops.settle_transfers(transfers, accounts))
+
+
 def transfer_amount_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     return ops.transfer_amount_labels(read_table(spark, source_dir, "transfers"))
 

@@ -7,13 +7,16 @@ unchanged to ``<out_dir>/clean/<table>`` and failing rows with their rule to
 ``<out_dir>/quarantine/<table>``, and returns one row per distinct failure:
 (table_name, row_id, rule).
 
-The flagged tables are materialised once in the shared checkpoint folder so
-that the clean and quarantine writes do not evaluate the rules twice.
+Only the keys and references that break a rule are brought to the rows, so the
+tables are not shuffled.  The flagged tables are materialised once in the shared
+checkpoint folder so that the clean and quarantine writes do not evaluate the
+rules twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,30 +32,37 @@ from ledgerline.operators.quality import (
     unknown_reference_flag,
     with_rules,
 )
-from ledgerline.sources.storage import cut_lineage, default_output_dir, join_path, remove_made, write_once
+from ledgerline.sources.storage import cut_lineage, default_output_dir, join_path, path_exists, remove_made, write_once
 from ledgerline.sources.tables import KEYS, SCHEMAS, read_table
 
 FAILURE_COLUMNS = ["table_name", "row_id", "rule"]
 
 
-def _finish(
-    spark: SparkSession,
-    out: str,
-    flagged: Mapping[str, DataFrame],
-) -> DataFrame:
-    result = None
-    made: list[str] = []
+def write_checked(spark: SparkSession, out: str, flagged: Mapping[str, DataFrame], made: list[str]) -> None:
+    """Write the clean and the quarantined rows, and remove the scratch tables in ``made``."""
     for name, df in flagged.items():
         cols = SCHEMAS[name].fieldNames()
         df = cut_lineage(df, made)
         write_once(clean_rows(df, cols), join_path(out, "clean", name))
-        q_path = join_path(out, "quarantine", name)
-        write_once(quarantined_rows(df, cols), q_path)
-        part = failures(spark.read.parquet(q_path), name, KEYS[name])
-        result = part if result is None else result.unionByName(part)
-    # The flagged tables fed only the clean and quarantine writes.
+        write_once(quarantined_rows(df, cols), join_path(out, "quarantine", name))
+    # They fed only the clean and quarantine writes.
     remove_made(spark, made)
-    return result.select(*FAILURE_COLUMNS)
+
+
+def loaded_failures(spark: SparkSession, out: str, names: Sequence[str]) -> DataFrame | None:
+    """The distinct failures of a finished load, or None if a table of it isn't written yet."""
+    parts = []
+    for name in names:
+        path = join_path(out, "quarantine", name)
+        if not path_exists(spark, path):
+            return None
+        parts.append(failures(spark.read.parquet(path), name, KEYS[name]))
+    return reduce(DataFrame.unionByName, parts).select(*FAILURE_COLUMNS)
+
+
+def _finish(spark: SparkSession, out: str, flagged: Mapping[str, DataFrame], made: list[str]) -> DataFrame:
+    write_checked(spark, out, flagged, made)
+    return loaded_failures(spark, out, list(flagged))
 
 
 def _rules(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
@@ -62,17 +72,18 @@ def _rules(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
 def load_commerce_tables(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Products, order headers and order lines: keys, names and references."""
     out = out_dir or default_output_dir(spark, "load_commerce")
+    made: list[str] = []
     products = read_table(spark, source_dir, "products")
     orders = read_table(spark, source_dir, "shop_orders")
     items = read_table(spark, source_dir, "order_items")
 
-    p = repeated_key_flag(products, "product_id", "_dup")
+    p = repeated_key_flag(products, "product_id", "_dup", made)
     p = _rules(p, {"duplicate_key": F.col("_dup"), "missing_name": F.col("name").isNull()})
-    o = repeated_key_flag(orders, "order_id", "_dup")
+    o = repeated_key_flag(orders, "order_id", "_dup", made)
     o = _rules(o, {"duplicate_key": F.col("_dup")})
-    i = repeated_key_flag(items, "order_item_id", "_dup")
-    i = unknown_reference_flag(i, "order_id", orders, "order_id", "_no_order")
-    i = unknown_reference_flag(i, "product_id", products, "product_id", "_no_product")
+    i = repeated_key_flag(items, "order_item_id", "_dup", made)
+    i = unknown_reference_flag(i, "order_id", orders, "order_id", "_no_order", made)
+    i = unknown_reference_flag(i, "product_id", products, "product_id", "_no_product", made)
     i = _rules(
         i,
         {
@@ -81,46 +92,46 @@ def load_commerce_tables(spark: SparkSession, source_dir: str, out_dir: str | No
             "orphan_product": F.col("_no_product"),
         },
     )
-    return _finish(spark, out, {"products": p, "shop_orders": o, "order_items": i})
+    return _finish(spark, out, {"products": p, "shop_orders": o, "order_items": i}, made)
 
 
 def load_social_tables(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Members, posts and post events: collapse copies, keys and authors."""
     out = out_dir or default_output_dir(spark, "load_social")
+    made: list[str] = []
     members = read_table(spark, source_dir, "members")
     posts = read_table(spark, source_dir, "posts")
     events = read_table(spark, source_dir, "post_events")
 
-    m = _rules(repeated_key_flag(members, "member_id", "_dup"), {"duplicate_key": F.col("_dup")})
-    p = repeated_key_flag(posts, "post_id", "_dup")
-    p = unknown_reference_flag(p, "member_id", members, "member_id", "_no_member")
+    m = _rules(repeated_key_flag(members, "member_id", "_dup", made), {"duplicate_key": F.col("_dup")})
+    p = repeated_key_flag(posts, "post_id", "_dup", made)
+    p = unknown_reference_flag(p, "member_id", members, "member_id", "_no_member", made)
     p = _rules(p, {"duplicate_key": F.col("_dup"), "orphan_member": F.col("_no_member")})
-    return _finish(spark, out, {"members": m, "posts": p, "post_events": _collapsed_events(events)})
+    return _finish(spark, out, {"members": m, "posts": p, "post_events": _collapsed_events(events, made)}, made)
 
 
-def _collapsed_events(events: DataFrame) -> DataFrame:
+def _collapsed_events(events: DataFrame, made: list[str]) -> DataFrame:
     """Post events with repeated deliveries kept once, flagged per event id.
 
     The distinct over whole rows aggregates map-side first, so exact copies
-    collapse before any shuffle; the rows per id are then counted with a
-    partial aggregate and joined back, which adaptive execution can split if
-    one id names very many distinct rows.  Ids whose distinct rows differ (or
-    a null id) fail the key rule on every such row.
+    collapse before any shuffle.  Ids whose distinct rows differ (or a null id)
+    fail the key rule on every such row.
     """
-    distinct_rows = events.distinct()
-    flagged = repeated_key_flag(distinct_rows, "event_id", "_dup")
+    distinct_rows = cut_lineage(events.distinct(), made)
+    flagged = repeated_key_flag(distinct_rows, "event_id", "_dup", made)
     return _rules(flagged, {"duplicate_key": F.col("_dup")})
 
 
 def load_hotel_tables(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rooms and bookings: keys, room numbers, statuses, prices, guests, rooms."""
     out = out_dir or default_output_dir(spark, "load_hotel")
+    made: list[str] = []
     rooms = read_table(spark, source_dir, "rooms")
     bookings = read_table(spark, source_dir, "bookings")
     members = read_table(spark, source_dir, "members")
 
-    r = repeated_key_flag(rooms, "room_id", "_dup")
-    r = clashing_value_flag(r, fold("room_number"), "_same_number")
+    r = repeated_key_flag(rooms, "room_id", "_dup", made)
+    r = clashing_value_flag(r, fold("room_number"), "_same_number", made)
     r = _rules(
         r,
         {
@@ -133,9 +144,9 @@ def load_hotel_tables(spark: SparkSession, source_dir: str, out_dir: str | None
             "bad_price": F.col("price").isNull() | (F.col("price") < 0),
         },
     )
-    b = repeated_key_flag(bookings, "booking_id", "_dup")
-    b = unknown_reference_flag(b, "guest_id", members, "member_id", "_no_guest")
-    b = unknown_reference_flag(b, "room_id", rooms, "room_id", "_no_room")
+    b = repeated_key_flag(bookings, "booking_id", "_dup", made)
+    b = unknown_reference_flag(b, "guest_id", members, "member_id", "_no_guest", made)
+    b = unknown_reference_flag(b, "room_id", rooms, "room_id", "_no_room", made)
     b = _rules(
         b,
         {
@@ -146,37 +157,39 @@ def load_hotel_tables(spark: SparkSession, source_dir: str, out_dir: str | None
             "bad_status": ~hotel.booking_status_ok("status"),
         },
     )
-    return _finish(spark, out, {"rooms": r, "bookings": b})
+    return _finish(spark, out, {"rooms": r, "bookings": b}, made)
 
 
 def load_bank_tables(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Accounts and transfer requests: keys and account references."""
     out = out_dir or default_output_dir(spark, "load_bank")
+    made: list[str] = []
     accounts = read_table(spark, source_dir, "accounts")
     transfers = read_table(spark, source_dir, "transfers")
 
-    a = _rules(repeated_key_flag(accounts, "account_id", "_dup"), {"duplicate_key": F.col("_dup")})
-    t = repeated_key_flag(transfers, "transfer_id", "_dup")
-    t = unknown_reference_flag(t, "from_account", accounts, "account_id", "_no_from")
-    t = unknown_reference_flag(t, "to_account", accounts, "account_id", "_no_to")
+    a = _rules(repeated_key_flag(accounts, "account_id", "_dup", made), {"duplicate_key": F.col("_dup")})
+    t = repeated_key_flag(transfers, "transfer_id", "_dup", made)
+    t = unknown_reference_flag(t, "from_account", accounts, "account_id", "_no_from", made)
+    t = unknown_reference_flag(t, "to_account", accounts, "account_id", "_no_to", made)
     t = _rules(
         t, {"duplicate_key": F.col("_dup"), "orphan_account": F.col("_no_from") | F.col("_no_to")}
     )
-    return _finish(spark, out, {"accounts": a, "transfers": t})
+    return _finish(spark, out, {"accounts": a, "transfers": t}, made)
 
 
 def load_hiring_tables(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Members (candidates), jobs and applications: keys and references."""
     out = out_dir or default_output_dir(spark, "load_hiring")
+    made: list[str] = []
     members = read_table(spark, source_dir, "members")
     jobs = read_table(spark, source_dir, "jobs")
     apps = read_table(spark, source_dir, "applications")
 
-    m = _rules(repeated_key_flag(members, "member_id", "_dup"), {"duplicate_key": F.col("_dup")})
-    j = _rules(repeated_key_flag(jobs, "job_id", "_dup"), {"duplicate_key": F.col("_dup")})
-    a = repeated_key_flag(apps, "app_id", "_dup")
-    a = unknown_reference_flag(a, "candidate_id", members, "member_id", "_no_candidate")
-    a = unknown_reference_flag(a, "job_id", jobs, "job_id", "_no_job")
+    m = _rules(repeated_key_flag(members, "member_id", "_dup", made), {"duplicate_key": F.col("_dup")})
+    j = _rules(repeated_key_flag(jobs, "job_id", "_dup", made), {"duplicate_key": F.col("_dup")})
+    a = repeated_key_flag(apps, "app_id", "_dup", made)
+    a = unknown_reference_flag(a, "candidate_id", members, "member_id", "_no_candidate", made)
+    a = unknown_reference_flag(a, "job_id", jobs, "job_id", "_no_job", made)
     a = _rules(
         a,
         {
@@ -185,7 +198,7 @@ def load_hiring_tables(spark: SparkSession, source_dir: str, out_dir: str | None
             "orphan_job": F.col("_no_job"),
         },
     )
-    return _finish(spark, out, {"members": m, "jobs": j, "applications": a})
+    return _finish(spark, out, {"members": m, "jobs": j, "applications": a}, made)
 
 
 # Reference SQL (DuckDB, over the raw tables as views of the same names) of

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -79,6 +79,41 @@ def run_dir(spark: SparkSession, out_dir: str | None, job: str, inputs: Sequence
     return join_path(out_dir, f"{job}-{run_id(spark, inputs, *parameters)}")
 
 
+def write_together(tables: Mapping[str, DataFrame], path: str) -> bool:
+    """Write several tables as folders of ``path``, in one commit, unless ``path`` already exists.
+
+    Returns True when this call wrote them.
+    """
+    if not tables:
+        raise ValueError("no tables to write")
+    spark = next(iter(tables.values())).sparkSession
+    if path_exists(spark, path):
+        return False
+    staging = _staging(path)
+    for name, df in tables.items():
+        df.write.mode("errorifexists").parquet(join_path(staging, name))
+    _commit(spark, staging, path)
+    return True
+
+
+def _staging(path: str) -> str:
+    """A folder next to ``path``; its leading underscore hides it from partition discovery."""
+    parent_dir, _, leaf = path.rstrip("/").rpartition("/")
+    return f"{parent_dir}/_staging-{leaf}-{uuid.uuid4().hex}"
+
+
+def _commit(spark: SparkSession, staging: str, path: str) -> None:
+    """Give a finished staging folder its final name."""
+    fs, src = _fs_and_path(spark, staging)
+    _, dst = _fs_and_path(spark, path)
+    parent = dst.getParent()
+    if parent is not None and not fs.exists(parent):
+        fs.mkdirs(parent)
+    if not fs.rename(src, dst):
+        if not fs.exists(dst):
+            raise RuntimeError(f"could not move {staging} to {path}")
+
+
 def write_once(
     df: DataFrame,
     path: str,
@@ -93,21 +128,12 @@ def write_once(
     spark = df.sparkSession
     if path_exists(spark, path):
         return False
-    parent_dir, _, leaf = path.rstrip("/").rpartition("/")
-    # A leading underscore hides the staging folder from partition discovery.
-    staging = f"{parent_dir}/_staging-{leaf}-{uuid.uuid4().hex}"
+    staging = _staging(path)
     writer = df.write.format(fmt).mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(staging)
-    fs, src = _fs_and_path(spark, staging)
-    _, dst = _fs_and_path(spark, path)
-    parent = dst.getParent()
-    if parent is not None and not fs.exists(parent):
-        fs.mkdirs(parent)
-    if not fs.rename(src, dst):
-        if not fs.exists(dst):
-            raise RuntimeError(f"could not move {staging} to {path}")
+    _commit(spark, staging, path)
     return True
 
 

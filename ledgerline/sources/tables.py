@@ -71,6 +71,21 @@ APPLICATIONS = _schema(
     ("app_id", _ID), ("candidate_id", _ID), ("job_id", _ID),
     ("apply_date", T.DateType()), ("status", T.StringType()),
 )
+STUDENTS = _schema(
+    ("student_id", _ID), ("full_name", T.StringType()), ("email", T.StringType()),
+    ("join_date", T.DateType()),
+)
+COURSES = _schema(
+    ("course_id", _ID), ("title", T.StringType()), ("description", T.StringType()),
+    ("price", T.IntegerType()),
+)
+ENROLLMENTS = _schema(
+    ("enrollment_id", _ID), ("student_id", _ID), ("course_id", _ID),
+    ("enroll_date", T.DateType()),
+)
+ENROLLMENT_REQUESTS = _schema(
+    ("request_id", _ID), ("student_id", _ID), ("course_id", _ID),
+)
 
 SCHEMAS: dict[str, T.StructType] = {
     "members": MEMBERS,
@@ -85,6 +100,10 @@ SCHEMAS: dict[str, T.StructType] = {
     "bookings": BOOKINGS,
     "jobs": JOBS,
     "applications": APPLICATIONS,
+    "students": STUDENTS,
+    "courses": COURSES,
+    "enrollments": ENROLLMENTS,
+    "enrollment_requests": ENROLLMENT_REQUESTS,
 }
 
 # The key column of every keyed table (its first column).

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerline.plans import bank, hotel, loading, members, shop, social
+from ledgerline.plans import bank, hotel, learning, loading, members, shop, social
 from ledgerline.streaming import events
 from tests.compare import assert_matches
 
@@ -89,6 +89,8 @@ CASES = [
     (loading.load_hotel_tables, loading.LOAD_HOTEL_TABLES_SQL, False),
     (loading.load_bank_tables, loading.LOAD_BANK_TABLES_SQL, False),
     (loading.load_hiring_tables, loading.LOAD_HIRING_TABLES_SQL, False),
+    (learning.load_learning_tables, learning.LOAD_LEARNING_TABLES_SQL, False),
+    (learning.enroll_students, learning.ENROLL_STUDENTS_SQL, False),
 ]
 
 
