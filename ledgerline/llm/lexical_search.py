@@ -35,7 +35,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.windows import slices, utf8, word_spans, word_values
+from ledgerline.llm.windows import ranges, slices, utf8, word_spans, word_values
 from ledgerline.sources.storage import cut_lineage, remove_made
 
 TOP = 20
@@ -96,12 +96,6 @@ def _share(tf: np.ndarray, m: np.ndarray) -> np.ndarray:
     return 1_000_000_000 * tf // (1000 * tf + 12 * m)
 
 
-def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """All numbers of several ranges, one range after the other."""
-    ends = np.cumsum(sizes)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
-
-
 class Tree:
     """Documents by the paths of their terms, rarest first.
 
@@ -143,7 +137,7 @@ class Tree:
         self.first_child = self.roots + np.searchsorted(above, np.arange(nodes))
         self.children = self.roots + np.searchsorted(above, np.arange(nodes), side="right") - self.first_child
         self.most_of_all = np.zeros(end + 1, np.int64)
-        every = _ranges(start, size)
+        every = ranges(start, size)
         np.maximum.at(self.most_of_all, terms[every], tf[every])
 
     def rank(self, item: Item, gain: np.ndarray) -> None:
@@ -172,14 +166,14 @@ class Tree:
             nodes, score = nodes[going], score[going]
             leaf = self.docs[nodes] > 0
             if leaf.any():
-                item.add(*self._scores(self.leaves[_ranges(self.first_doc[nodes[leaf]], self.docs[nodes[leaf]])], gain))
+                item.add(*self._scores(self.leaves[ranges(self.first_doc[nodes[leaf]], self.docs[nodes[leaf]])], gain))
             if not leaf.all():
                 children = self.children[nodes[~leaf]]
-                branch(_ranges(self.first_child[nodes[~leaf]], children), np.repeat(score[~leaf], children))
+                branch(ranges(self.first_child[nodes[~leaf]], children), np.repeat(score[~leaf], children))
 
     def _scores(self, docs: np.ndarray, gain: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids and exact scores."""
-        at = _ranges(self.start[docs], self.size[docs])
+        at = ranges(self.start[docs], self.size[docs])
         gains = gain[self.terms[at]]
         hit = np.flatnonzero(gains)
         doc = np.repeat(np.arange(len(docs)), self.size[docs])[hit]

@@ -4,8 +4,9 @@ Vector best-fit: a sequence has three capacities, tokens, documents and
 attention cost (the sum of squared piece lengths).  Pieces are placed longest
 first, each into the open sequence that it fits under every capacity and that
 leaves the smallest weighted norm of what remains.  Weights follow how scarce
-each capacity is.  Pieces are dealt at random into groups that are packed in
-parallel; a group of ``GROUP`` pieces wastes less than one sequence.
+each capacity is.  A task packs what it reads, a group of ``GROUP_TOKENS``
+tokens at a time, so no ids are shuffled; a group wastes less than one sequence.
+A corpus in very many small files should be put together first.
 
 Every piece keeps its token ids.  The pieces of a sequence lie together and in
 order, so their ids in a row are the sequence.
@@ -23,14 +24,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.llm import tokens
 from ledgerline.llm import windows as W
-from ledgerline.sources.storage import cut_lineage
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
-GROUP = 20_000
+GROUP_TOKENS = 1 << 24
+GROUP_PIECES = 1 << 16
+OUT_BYTES = 1 << 24  # about so many bytes of ids are returned at a time
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 
 
@@ -46,26 +49,31 @@ def token_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = tokens.coder(definition, spaced=False)
-        end = np.array([end_id], "<u4").tobytes()
         for batch in W.slices(batches):
-            out = []
-            for doc, ids in zip(
-                batch.column("doc_id").to_pylist(),
-                encode([x or "" for x in batch.column("text").to_pylist()]), strict=True,
-            ):
-                ids += end
-                for piece, low in enumerate(range(0, len(ids), 4 * size)):
-                    part = ids[low : low + 4 * size]
-                    out.append((doc, piece, low // 4, len(part) // 4, part))
-            names = ["doc_id", "piece", "start", "length", "ids"]
-            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
-            columns = zip(*out, strict=True)
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
+            ids, places = encode(batch.column("text"), end_id)
+            counts = -(-np.diff(places) // size)
+            row = np.repeat(np.arange(len(counts)), counts)
+            piece = W.ranges(np.zeros_like(counts), counts)
+            length = np.minimum(size, np.diff(places)[row] - piece * size)
+            for low in range(0, len(row), max(OUT_BYTES // (4 * size), 1)):
+                part = slice(low, low + max(OUT_BYTES // (4 * size), 1))
+                start = places[row[part]] + piece[part] * size
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": batch.column("doc_id").take(pa.array(row[part])), "piece": pa.array(piece[part].astype(np.int32)),
+                    "start": piece[part] * size, "length": length[part],
+                    "ids": _binary(ids[start[0] : start[-1] + length[part][-1]], length[part]),
+                })
 
     chosen = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
     return chosen.mapInArrow(cut, PIECE_SCHEMA)
 
 
+def _binary(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Neighbouring stretches of ids as little-endian unsigned 32-bit numbers."""
+    edges = np.concatenate(([0], 4 * np.cumsum(lengths))).astype(np.int32)
+    return pa.BinaryArray.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(edges), pa.py_buffer(ids.astype("<u4"))])
+
+
 def best_fit(lengths: np.ndarray, size: int, documents: int, attention: float) -> tuple[np.ndarray, np.ndarray]:
     """Sequence number and offset of every piece."""
     need = np.stack([lengths / size, np.full(len(lengths), 1 / documents), lengths.astype(float) ** 2 / attention])
@@ -94,24 +102,40 @@ def best_fit(lengths: np.ndarray, size: int, documents: int, attention: float) -
 def pack(
     pieces: DataFrame, size: int = SEQUENCE_TOKENS, max_documents: int | None = None, max_attention: float | None = None
 ) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces that have a ``length``.
+    """Add ``sequence_id`` and ``offset`` to pieces that have a ``length`` and ``ids``.
 
     Without limits on documents or attention cost, those capacities are what
     ``size`` tokens could need at most.
     """
-    pieces = cut_lineage(pieces.withColumn("_piece", F.monotonically_increasing_id()))
-    groups = -(-pieces.count() // GROUP)
 
-    def place(table: pa.Table) -> pa.Table:
+    def placed(held: list[pa.RecordBatch], first: int) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(held)
         lengths = table.column("length").to_numpy()
         sequence, offset = best_fit(lengths, size, max_documents or size, max_attention or float(size) ** 2)
-        sequence += table.column("_group")[0].as_py() << 32
-        return pa.table({"_piece": table.column("_piece"), "sequence_id": sequence, "offset": offset})
-
-    dealt = pieces.select("_piece", "length", F.floor(F.rand(7) * groups).cast("long").alias("_group"))
-    places = dealt.groupBy("_group").applyInArrow(place, "_piece long, sequence_id long, offset long")
-    together = pieces.join(places, "_piece").drop("_piece").repartition("sequence_id")
-    return together.sortWithinPartitions("sequence_id", "offset")
+        order = np.lexsort((offset, sequence))
+        cuts = np.flatnonzero(np.diff(4 * np.cumsum(lengths[order]) // OUT_BYTES)) + 1
+        for rows in np.split(order, cuts):
+            part = table.take(pa.array(rows))
+            part = part.append_column("sequence_id", pa.array(sequence[rows] + first)).append_column("offset", pa.array(offset[rows]))
+            yield from part.combine_chunks().to_batches()
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark import TaskContext
+
+        held, tokens_held, pieces_held, first = [], 0, 0, TaskContext.get().partitionId() << 40
+        for batch in batches:
+            held.append(batch)
+            tokens_held += int(batch.column("length").to_numpy().sum())
+            pieces_held += len(batch)
+            if tokens_held >= GROUP_TOKENS or pieces_held >= GROUP_PIECES:
+                yield from placed(held, first)
+                first += pieces_held  # there are at most as many sequences as pieces
+                held, tokens_held, pieces_held = [], 0, 0
+        if pieces_held:
+            yield from placed(held, first)
+
+    schema = T.StructType([*pieces.schema, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
+    return pieces.mapInArrow(place, schema)
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:

@@ -15,6 +15,7 @@ import numpy as np
 
 LANES = 4096
 BLOCK = 1 << 20
+LARGEST_COUNTED = 1 << 22  # ids below are counted in an array, larger ones by sorting
 _LOW = np.uint64(1 << 31)
 _WORD = np.uint64(32)
 _U = np.uint64
@@ -31,7 +32,12 @@ class Table:
     @classmethod
     def of(cls, ids: np.ndarray) -> tuple[Table, np.ndarray]:
         """Table for some ids, and each id's place in it."""
-        symbols, place, counts = np.unique(ids, return_inverse=True, return_counts=True)
+        if ids.max(initial=0) < LARGEST_COUNTED:
+            counts = np.bincount(ids)
+            symbols = np.flatnonzero(counts)
+            place, counts = (np.cumsum(counts > 0) - 1)[ids], counts[symbols]
+        else:
+            symbols, place, counts = np.unique(ids, return_inverse=True, return_counts=True)
         total = 1 << max(16, len(symbols).bit_length() + 2)
         scaled = np.maximum(1, counts * (total - len(symbols)) // counts.sum())
         scaled[counts.argmax()] += total - scaled.sum()

@@ -137,15 +137,15 @@ def write_token_files(
         from pyspark import TaskContext
 
         encode = tokens.coder(definition, spaced=True)
-        end = np.array([end_id], "<u4").tobytes()
         writer = None
         for batch in W.slices(batches):
             if writer is None:
                 path, stream = files.new_file(folder, ".tok")
                 writer = TokenFileWriter(stream)
-            ids = encode([x or "" for x in batch.column("text").to_pylist()])
-            for doc, own in zip(batch.column("doc_id").to_pylist(), ids, strict=True):
-                writer.add(doc, own + end)
+            ids, places = encode(batch.column("text"), end_id)
+            places = places.tolist()
+            for doc, low, high in zip(batch.column("doc_id").to_pylist(), places, places[1:], strict=False):
+                writer.add(doc, ids[low:high].tobytes())
         if writer is not None:
             writer.close()
             report = {"part": [TaskContext.get().partitionId()], "path": [path], "n_tokens": [sum(writer.counts)]}

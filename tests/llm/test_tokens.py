@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import io
 import os
+import random
 import zlib
 from array import array
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerline.llm import packing, rans, token_files
+from ledgerline.llm import packing, rans, token_files, tokens
 from tests.llm import plain
 
 ODD = [
@@ -94,6 +96,30 @@ def test_every_capacity_holds(spark):
         assert (own.astype(float) ** 2).sum() <= 3600.0 or len(own) == 1
 
 
+def test_texts_are_cut_only_where_ids_do_not_change():
+    """Random texts of white space, marks and words, all cut into pieces or not."""
+    parts = ["a", "b\u00e9", "don't", "  ", " ", "\n", "\u00a0", "\u3000", "\u2003", "\x1c", "\x85", "'s", "\u6f22", ",", ".", "12", "\u0338", "=", "X"]
+    rng = random.Random(1)
+    texts = ["".join(rng.choices(parts, k=rng.randrange(14))) for _ in range(5000)]
+    for name, spaced in (("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)):
+        path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+        ids, places = tokens.coder(tokens.definition(path), spaced)(pa.array(texts), 7)
+        want = expected_ids(name, enumerate(texts), 7)
+        assert [ids[a:b].tolist() for a, b in zip(places, places[1:], strict=False)] == [own for _, own in want]
+
+
+def test_the_table_of_pieces_stays_small(monkeypatch):
+    monkeypatch.setattr(tokens, "KEPT_PIECES", 50)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encode = tokens.PieceCoder(tokens.definition(path), True)
+    for low in range(0, 400, 40):
+        texts = [f"word{i} again and again {'x' * 90}{i}" for i in range(low, low + 40)]
+        ids, places = encode(pa.array(texts), 2)
+        want = expected_ids("byte_bpe_50k.json", enumerate(texts), 2)
+        assert [ids[a:b].tolist() for a, b in zip(places, places[1:], strict=False)] == [own for _, own in want]
+        assert len(encode.known) <= 130
+
+
 def check_files(got, rows):
     want = expected_ids("byte_bpe_50k.json", rows, 2)
     assert plain.Counter((r.doc_id, r.n_tokens, r.ids_crc32) for r in got) == plain.Counter(
