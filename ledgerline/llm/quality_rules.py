@@ -9,9 +9,9 @@ removed.  A document that is mostly boilerplate is rejected.
 Copies and near copies of one document count once, so a text that was copied
 often is not mistaken for boilerplate.  They are recognised by a print, the
 least hashes of ``RUN_WORDS`` words in a row, taken without the lines that the
-host's documents share.  Only where those lines are nearly the whole text is
-the print taken of all of it.
-Lines under ``LINE_WORDS`` words recur by chance and are not counted.
+host's documents share, short menu entries included.  Only where those lines
+are nearly the whole text is the print taken of all of it.  A text is a copy if
+most of its print matches one other text.
 
 Null and empty texts have no words and fail.  A null host is the host ''.
 Repeated rows get equal verdicts.
@@ -31,9 +31,8 @@ MAX_REPEAT_PERCENT = 50
 MAX_SHARE = 0.01
 MIN_DOCUMENTS = 20
 MIN_LEFT = 0.5
-LINE_WORDS = 4
 SHARED = 5  # texts with a line from which on it says nothing about a text being a copy
-OWN_SHARE = 0.1
+OWN_SHARE = 0.2  # with less of its own, a text is a near duplicate of those that share the rest
 RUN_WORDS = 5
 PRINT_RUNS = 6
 SIGNALS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -83,17 +82,16 @@ def _has_twin(item: Column, i: Column) -> Column:
 
 
 def _normal(line: Column) -> Column:
-    return F.regexp_replace(F.trim(F.lower(line)), r"\s+", " ")
+    return F.trim(F.regexp_replace(F.lower(line), r"\s+", " "))
 
 
 def _line_hashes(text: str) -> Column:
-    """(hash, words) of every line that is long enough to count."""
+    """(hash, words) of every line with a word."""
     lines = F.transform(F.split(F.col(text).cast("string"), "\n", -1), _normal)
-    sized = F.transform(lines, lambda line: F.struct(
+    return F.transform(F.filter(lines, lambda line: line != ""), lambda line: F.struct(
         F.xxhash64(line).alias("hash"),
         (F.char_length(line) - F.char_length(F.replace(line, F.lit(" "), F.lit(""))) + 1).alias("words"),
     ))
-    return F.filter(sized, lambda line: line["words"] >= LINE_WORDS)
 
 
 def common_lines(
@@ -115,9 +113,9 @@ def common_lines(
     )
     # Near copies share their lines too, so each text counts by what it has besides them.
     having = (
-        lines.join(shared, ["host", "hash"]).groupBy("doc", "host", "content")
-        .agg(F.collect_set("hash").alias("common"), F.collect_set("suspect").alias("suspects")).where(F.size("suspects") > 0)
-        .withColumnsRenamed({"doc": "_doc", "host": "_host", "content": "_content"})
+        lines.join(shared, ["host", "hash"]).groupBy("host", "content")
+        .agg(F.min("doc").alias("doc"), F.collect_set("hash").alias("common"), F.collect_set("suspect").alias("suspects"))
+        .where(F.size("suspects") > 0).withColumnsRenamed({"doc": "_doc", "host": "_host", "content": "_content"})
     )
     same = (F.col("content") == F.col("_content")) & (F.col("host") == F.col("_host")) & F.col("doc").eqNullSafe(F.col("_doc"))
     split = lambda value: F.array_remove(F.split(F.lower(value), f"{SPACE}+"), "")
@@ -129,14 +127,17 @@ def common_lines(
         .withColumn("_words", F.when(F.size("_own") >= OWN_SHARE * F.size("_all"), F.col("_own")).otherwise(F.col("_all")))
         .withColumn("_runs", F.transform(F.sequence(F.lit(0), F.greatest(F.size("_words") - RUN_WORDS, F.lit(0))), run))
         .withColumn("_print", F.slice(F.sort_array(F.array_distinct("_runs")), 1, PRINT_RUNS))
-        .select("host", F.struct("content", F.size("_print").alias("size"), "suspects").alias("by"), F.explode_outer("_print").alias("run"))
+        .select("host", "content", "suspects", F.size("_print").alias("size"), F.explode_outer("_print").alias("run"))
     )
-    # A text is new if it is the first to have each run of its print.
-    new = (
-        prints.groupBy("host", "run").agg(F.min("by").alias("by"))
-        .groupBy("host", "by").agg(F.count(F.lit(1)).alias("first")).where(F.col("first") == F.col("by.size"))
+    first = prints.groupBy("host", "run").agg(F.min("content").alias("first"))
+    copies = (
+        prints.join(first, ["host", "run"]).where("first < content").groupBy("host", "content", "first")
+        .agg(F.countDistinct("run").alias("same"), F.max("size").alias("size")).where("2 * same > size")
+    )
+    counted = (
+        prints.join(copies, ["host", "content"], "left_anti").select("host", "content", F.explode("suspects").alias("hash"))
+        .groupBy("host", "hash").agg(F.countDistinct("content").alias("n"))
     )
-    counted = new.select("host", F.explode("by.suspects").alias("hash")).groupBy("host", "hash").agg(F.count(F.lit(1)).alias("n"))
     return counted.join(total, "host").where(too_many).select("host", "hash")
 
 

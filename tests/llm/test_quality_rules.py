@@ -55,6 +55,19 @@ def test_lines_count_by_documents_however_much_the_pages_share(spark):
     assert judged.where("kept").count() == 970
 
 
+def test_short_menu_lines_hide_no_footer(spark):
+    """Every page has the same menu of short lines and the same footer, and 70 words of its own."""
+    for menu in (0, 10, 30):
+        entries = [f"Menu {k}" for k in range(menu)]
+        rows = [
+            (i, "\n".join([*entries, " ".join(f"w{i}x{j}" for j in range(70)), "All rights belong to the site owner"]), "host")
+            for i in range(200)
+        ]
+        pages = spark.createDataFrame(rows, "doc_id long, text string, source string")
+        judged = quality_rules.apply_rules(pages)
+        assert judged.where("kept").where(F.size("common") == menu + 1).count() == 200
+
+
 def test_near_copies_are_not_boilerplate(spark):
     """Every copy has another word changed."""
     rows = []
