@@ -1,9 +1,11 @@
 """Tag toxic spans with a linear-chain conditional random field and score documents by them.
 
 Training: of labelled documents, a bounded sample is taken.  Words and word
-stems that are far more common in toxic documents mark toxic tokens there, and
-the field learns to tag tokens from the word, its stems and its neighbours, with
-one weight per change of tag.  Scoring: forward-backward gives every token's
+stems that are far more common in toxic documents mark toxic tokens there.
+Spark counts them and picks the stretches with marked words, and clean ones from
+anywhere in the clean documents.  On a bounded number of stretches, the field
+learns to tag tokens from the word, its stems and its neighbours, with one
+weight per change of tag.  Scoring: forward-backward gives every token's
 probability of being toxic.  The expected number of tokens in toxic spans, their
 share of the document and its most toxic token are mapped to a probability for
 the document by a logistic regression fitted on the sample.
@@ -17,7 +19,6 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -27,14 +28,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import windows as W
+from ledgerline.sources.storage import cut_lineage, remove_made
 
 TRAIN_PER_CLASS = 3000  # the most documents of either label that training reads
 MARGIN = 4.0  # how many times as common a toxic word is in toxic documents, besides chance
 FEATURES = 1 << 18
-SEGMENT = 48
+SEGMENT = 48  # words of a stretch
+TRAIN_STRETCHES = 12_000  # the most stretches that the field learns from
 STEMS = (3, 4, 5, 6)  # letters
-WIDTH = 4 + len(STEMS)  # features of a token
 KEPT_WORDS = 400_000
+_SUMMARY = ["inside", "share", "most", "one"]
 _EDGES = re.compile(r"^\W+|\W+$")
 
 
@@ -43,15 +46,19 @@ def _stems(word: str) -> list[str]:
     return [f"w{word}", *(f"{n}{word[:n]}" for n in STEMS)]
 
 
+def _bare(word: str) -> str:
+    return _EDGES.sub("", word).casefold()
+
+
 def _features(word: str) -> tuple[list[int], int, int]:
     """Hashed features of a word itself, as the word before, and as the word behind."""
-    word = _EDGES.sub("", word).casefold()
+    word = _bare(word)
     own = ["any", *_stems(word)]
     return [zlib.crc32(x.encode()) % FEATURES for x in own], *(zlib.crc32(x.encode()) % FEATURES for x in (f"b{word}", f"a{word}"))
 
 
-def marginals(score: np.ndarray, change: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Probability of tag 1 for every token of consecutive sequences.
+def marginals(score: np.ndarray, change: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Probability of tag 1 for every token of consecutive sequences, and the expected number of each tag pair.
 
     ``score`` is each token's log-odds of tag 1, ``change`` the 2 x 2 weights of
     one tag followed by another.  All sequences advance together, one token a step.
@@ -69,6 +76,7 @@ def marginals(score: np.ndarray, change: np.ndarray, lengths: np.ndarray) -> np.
     odds[place] = np.exp(np.clip(score, -30, 30))
     t = np.exp(change)
     forward, backward = np.empty(len(score)), np.ones(len(score))
+    pairs = np.zeros((2, 2))
     for i in range(steps):
         now = slice(begin[i], begin[i] + active[i])
         if i:
@@ -79,9 +87,13 @@ def marginals(score: np.ndarray, change: np.ndarray, lengths: np.ndarray) -> np.
     for i in range(steps - 2, -1, -1):
         behind = slice(begin[i + 1], begin[i + 1] + active[i + 1])
         x = odds[behind] * backward[behind]
-        backward[begin[i] : begin[i] + active[i + 1]] = (t[1, 0] + t[1, 1] * x) / (t[0, 0] + t[0, 1] * x)
+        before = slice(begin[i], begin[i] + active[i + 1])
+        backward[before] = (t[1, 0] + t[1, 1] * x) / (t[0, 0] + t[0, 1] * x)
+        ones = np.ones(len(x))
+        joint = t[:, :, None] * np.stack((ones, forward[before]))[:, None] * np.stack((ones, x))
+        pairs += (joint / joint.sum(axis=(0, 1))).sum(axis=2)
     both = forward * backward
-    return (both / (1 + both))[place]
+    return (both / (1 + both))[place], pairs
 
 
 @dataclass
@@ -110,7 +122,7 @@ class SpanTagger:
         at = np.flatnonzero(inner)
         score[at] += parts[at - 1, 1]
         score[at - 1] += parts[at, 2]
-        return marginals(score, self.change, lengths), lengths
+        return marginals(score, self.change, lengths)[0], lengths
 
     def document_scores(self, p: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(_summary(p, lengths) @ self.curve, -30, 30)))
@@ -125,84 +137,133 @@ def _summary(p: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.column_stack((np.log(inside + 0.5), np.log(inside / np.maximum(lengths, 1) + 1e-3), most, np.ones(len(lengths))))
 
 
-def train(documents: list[tuple[str, int]], rounds: int = 60) -> SpanTagger:
-    """Fit a tagger on (text, label) pairs."""
-    model = SpanTagger()
-    labels = np.array([label for _, label in documents], dtype=float)
-    if not len(labels) or labels.min() == labels.max():
-        share = labels.mean() if len(labels) else 0.0
-        model.curve[-1] = np.log((share + 1e-6) / (1 - share + 1e-6))
-        return model
-    split = [text.split() for text, _ in documents]
-    bare = [[_EDGES.sub("", word).casefold() for word in words] for words in split]
-    stems = {word: _stems(word) for word in set().union(*bare)}
-    seen = [Counter(), Counter()]
-    for words, label in zip(bare, labels, strict=True):
-        seen[int(label)].update({stem for word in set(words) for stem in stems[word]})
-    total = [(labels == k).sum() for k in (0, 1)]
-    marked = {stem for stem, n in seen[1].items() if n > 4 + MARGIN * (seen[0][stem] + 0.5) * total[1] / total[0]}
-    toxic = {word for word, own in stems.items() if not marked.isdisjoint(own)}
-    # Sequences: stretches of toxic documents that hold marked tokens, and as many clean ones.
-    tags, words = [], []
-    for own, plain, label in zip(split, bare, labels, strict=True):
-        for low in range(0, len(own), SEGMENT):
-            marks = [int(label and word in toxic) for word in plain[low : low + SEGMENT]]
-            if any(marks) or (not label and low == 0) or (low and any(w in toxic for w in plain[low : low + SEGMENT])):
-                tags.append(marks)
-                words.append(own[low : low + SEGMENT])
-    lengths = np.array([len(x) for x in words])
+def fit_field(words: list[list[str]], tags: list[list[int]], rounds: int = 60) -> tuple[np.ndarray, np.ndarray]:
+    """The field's weights, from stretches of words with their tags."""
+    lengths = np.array([len(x) for x in words], np.int64)
     gold = np.concatenate([np.array(x, float) for x in tags])
-    features = {word: _features(word) for word in {w for x in words for w in x}}
-    table = np.full((len(gold), WIDTH), FEATURES)  # one more weight, always 0, where a neighbour is missing
-    i = 0
-    for sequence in words:
-        for place, word in enumerate(sequence):
-            own, before, behind = features[word]
-            table[i, :-2] = own
-            if place:
-                table[i - 1, -1] = behind
-            if place + 1 < len(sequence):
-                table[i + 1, -2] = before
-            i += 1
+    number: dict[str, int] = {}
+    word = np.array([number.setdefault(w, len(number)) for own in words for w in own])
+    parts = [_features(w) for w in number]
+    own = np.array([x[0] for x in parts], np.int32)
+    before, behind = (np.array([x[k] for x in parts], np.int32) for k in (1, 2))
     first = np.zeros(len(gold), dtype=bool)
     first[np.cumsum(lengths) - lengths] = True
     pair = np.flatnonzero(~first)
-    weights, moved = np.zeros(FEATURES + 1), np.full(FEATURES + 1, 1e-8)
+    real = np.bincount((2 * gold[pair - 1] + gold[pair]).astype(int), minlength=4).reshape(2, 2)
+    weights, moved = np.zeros(FEATURES), np.full(FEATURES, 1e-8)
     change, stirred = np.zeros((2, 2)), np.full((2, 2), 1e-8)
     for _ in range(rounds):
-        score = weights[table].sum(axis=1)
-        p = marginals(score, change, lengths)
-        slope = np.bincount(table.ravel(), np.repeat(gold - p, WIDTH), FEATURES + 1) - 0.01 * weights
+        score = weights[own].sum(axis=1)[word]
+        score[pair] += weights[before][word[pair - 1]]
+        score[pair - 1] += weights[behind][word[pair]]
+        p, expected = marginals(score, change, lengths)
+        off = gold - p
+        by_word = [np.bincount(word[a], off[b], len(number)) for a, b in ((slice(None), slice(None)), (pair - 1, pair), (pair, pair - 1))]
+        slope = np.bincount(own.ravel(), np.repeat(by_word[0], own.shape[1]), FEATURES) - 0.01 * weights
+        slope += np.bincount(before, by_word[1], FEATURES) + np.bincount(behind, by_word[2], FEATURES)
         moved += slope**2
         weights += 0.5 * slope / np.sqrt(moved)
-        weights[FEATURES] = 0
-        # Expected tag pairs, from the marginals of neighbours given the chain's own weights.
-        joint = np.stack([(1 - p[pair - 1]) * (1 - p[pair]), (1 - p[pair - 1]) * p[pair], p[pair - 1] * (1 - p[pair]), p[pair - 1] * p[pair]])
-        real = np.bincount((2 * gold[pair - 1] + gold[pair]).astype(int), minlength=4)
-        turn = (real - joint.sum(axis=1)).reshape(2, 2) - 0.01 * change
+        turn = real - expected - 0.01 * change
         stirred += turn**2
         change += 0.1 * turn / np.sqrt(stirred)
-    model.weights, model.change = weights[:FEATURES], change
-    x = _summary(*model.tag([text for text, _ in documents]))
+    return weights, change
+
+
+def fit_curve(x: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Logistic regression of labels on document summaries, by Newton steps."""
     fit = np.zeros(x.shape[1])
-    for _ in range(50):  # Newton steps
+    for _ in range(50):
         q = 1 / (1 + np.exp(-np.clip(x @ fit, -30, 30)))
         bend = x.T @ (x * (q * (1 - q))[:, None]) + 0.1 * np.eye(len(fit))
         fit += np.linalg.solve(bend, x.T @ (labels - q) - 0.1 * fit)
-    model.curve, model.known = fit, {}
+    return fit
+
+
+def marked_stems(sample: DataFrame, toxic: int, clean: int) -> set[str]:
+    """Stems that far more toxic documents have than clean ones."""
+
+    def stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in W.slices(batches):
+            for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist(), strict=True):
+                own = {stem for word in {_bare(w) for w in text.split()} for stem in _stems(word)}
+                yield pa.RecordBatch.from_pydict({"stem": pa.array(own, pa.string()), "label": pa.array([label] * len(own), pa.int32())})
+
+    counted = sample.mapInArrow(stems, "stem string, label int").groupBy("stem").agg(
+        F.sum("label").alias("toxic"), F.count_if(F.col("label") == 0).alias("clean")
+    )
+    marked = counted.where(F.col("toxic") > 4 + MARGIN * (F.col("clean") + 0.5) * toxic / clean)
+    return {row.stem for row in marked.select("stem").collect()}
+
+
+def stretches(sample: DataFrame, marked: set[str], most: int = TRAIN_STRETCHES) -> tuple[list[list[str]], list[list[int]]]:
+    """Words and tags of stretches: those with marked words, and one from anywhere in each clean document."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        toxic: dict[str, bool] = {}
+        for batch in W.slices(batches):
+            out = []
+            for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist(), strict=True):
+                words = text.split()
+                for word in words:
+                    if word not in toxic:
+                        toxic[word] = not marked.isdisjoint(_stems(_bare(word)))
+                drawn = zlib.crc32(text.encode()) % max(len(words), 1) // SEGMENT * SEGMENT
+                for low in range(0, len(words), SEGMENT):
+                    own = words[low : low + SEGMENT]
+                    marks = [toxic[w] for w in own]
+                    if any(marks) or (not label and low == drawn):
+                        out.append((own, [int(label and mark) for mark in marks]))
+            if len(toxic) > KEPT_WORDS:
+                toxic = {}
+            if out:
+                words, tags = zip(*out, strict=True)
+                yield pa.RecordBatch.from_pydict({
+                    "words": pa.array(words, pa.list_(pa.string())), "tags": pa.array(tags, pa.list_(pa.int32())),
+                })
+
+    found = sample.mapInArrow(cut, "words array<string>, tags array<int>")
+    rows = found.orderBy(F.xxhash64("words", "tags")).limit(most).toArrow()
+    return rows.column("words").to_pylist(), rows.column("tags").to_pylist()
+
+
+def train(sample: DataFrame) -> SpanTagger:
+    """Fit a tagger on a sample with columns ``text`` and ``label``."""
+    model, made = SpanTagger(), []
+    sample = cut_lineage(sample.select(F.coalesce("text", F.lit("")).alias("text"), F.col("label").cast("int").alias("label")), made)
+    size = sample.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
+    toxic, clean = size[0], size[1]
+    words, tags = stretches(sample, marked_stems(sample, toxic, clean)) if toxic and clean else ([], [])
+    if words:
+        model.weights, model.change = fit_field(words, tags)
+        x = summaries(sample, model).toArrow()
+        model.curve = fit_curve(np.column_stack([x.column(k).to_numpy() for k in _SUMMARY]), x.column("label").to_numpy())
+    else:
+        share = toxic / max(toxic + clean, 1)
+        model.curve[-1] = np.log((share + 1e-6) / (1 - share + 1e-6))
+    remove_made(sample.sparkSession, made)
     return model
 
 
+def summaries(sample: DataFrame, model: SpanTagger) -> DataFrame:
+    """Every document's label and what its score is made of."""
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in W.slices(batches):
+            x = _summary(*model.tag(batch.column("text").to_pylist()))
+            yield pa.RecordBatch.from_arrays([batch.column("label"), *map(pa.array, x.T.copy())], names=["label", *_SUMMARY])
+
+    return sample.mapInArrow(summarise, "label int, " + ", ".join(f"{k} double" for k in _SUMMARY))
+
+
 def training_sample(
     documents: DataFrame, labels: DataFrame, per_class: int = TRAIN_PER_CLASS, doc_id: str = "doc_id", text: str = "text",
     label: str = "toxic",
-) -> list[tuple[str, int]]:
-    """Up to ``per_class`` documents of either label, chosen by a hash of their id."""
-    known = labels.where(F.col(label).isin(0, 1)).select(doc_id, F.col(label).cast("int").alias("_label"))
-    order = F.xxhash64(doc_id)
-    chosen = [known.where(F.col("_label") == k).orderBy(order).limit(per_class) for k in (0, 1)]
-    rows = documents.select(doc_id, text).join(F.broadcast(chosen[0].union(chosen[1])), doc_id)
-    return [(row[0] or "", row[1]) for row in rows.orderBy(order).select(text, "_label").toLocalIterator()]
+) -> DataFrame:
+    """(text, label) of up to ``per_class`` documents of either label, chosen by a hash of their id."""
+    known = labels.where(F.col(label).isin(0, 1)).select(F.col(doc_id).alias("_doc"), F.col(label).cast("int").alias("label"))
+    chosen = [known.where(F.col("label") == k).orderBy(F.xxhash64("_doc"), "_doc").limit(per_class) for k in (0, 1)]
+    rows = documents.select(F.col(doc_id).alias("_doc"), F.col(text).cast("string").alias("text"))
+    return rows.join(F.broadcast(chosen[0].union(chosen[1])), "_doc").select("text", "label")
 
 
 def score_documents(documents: DataFrame, model: SpanTagger, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

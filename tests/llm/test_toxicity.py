@@ -15,17 +15,21 @@ def test_marginals_equal_a_sum_over_all_taggings():
     rng = np.random.default_rng(3)
     lengths = np.array([4, 0, 1, 6])
     score, change = rng.normal(size=11), rng.normal(size=(2, 2))
-    got = toxicity.marginals(score, change, lengths)
-    at = 0
+    got, pairs = toxicity.marginals(score, change, lengths)
+    at, all_pairs = 0, np.zeros((2, 2))
     for n in lengths.tolist():
-        own, total = np.zeros(n), 0.0
+        own, total, turns = np.zeros(n), 0.0, np.zeros((2, 2))
         for tags in itertools.product((0, 1), repeat=n):
             weight = math.exp(sum(s * t for s, t in zip(score[at : at + n], tags, strict=True))
                               + sum(change[a, b] for a, b in itertools.pairwise(tags)))
             total += weight
             own += weight * np.array(tags)
+            for a, b in itertools.pairwise(tags):
+                turns[a, b] += weight
+        all_pairs += turns / total
         assert got[at : at + n] == pytest.approx(own / total)
         at += n
+    assert pairs == pytest.approx(all_pairs)
 
 
 def test_held_out_documents_are_told_apart(spark, medium_dir):
@@ -42,7 +46,7 @@ def test_spans_and_odd_texts(spark):
     """Made-up insults: 'zork' marks the toxic documents of this test."""
     plain = ["the weather is fine today", "we read a good book", "trains leave at noon"]
     sample = [(f"{t} you zork {u}", 1) for t in plain for u in plain] * 3 + [(f"{t} and {u}", 0) for t in plain for u in plain] * 3
-    model = toxicity.train(sample)
+    model = toxicity.train(spark.createDataFrame(sample, "text string, label int"))
     rows = [(1, "Hello there, Zork!"), (2, None), (3, ""), (None, "a fine day"), (1, "Hello there, Zork!"), (4, "so " * 200_000)]
     documents = spark.createDataFrame([(*row, "x") for row in rows], "doc_id long, text string, score string")
     got = toxicity.score_documents(documents, model).collect()
@@ -54,8 +58,8 @@ def test_spans_and_odd_texts(spark):
     assert toxicity.score_documents(documents.limit(0), model).count() == 0
 
 
-def test_training_needs_both_labels():
+def test_training_needs_both_labels(spark):
     for sample in ([], [("text", 0)], [("text", 1)]):
-        p, counts = toxicity.train(sample).tag(["some words", ""])
+        p, counts = toxicity.train(spark.createDataFrame(sample, "text string, label int")).tag(["some words", ""])
         assert len(p) == 2
         assert counts.tolist() == [2, 0]
