@@ -9,6 +9,9 @@ verified on the full sets.  A pair is found by the first shingle that it has in
 common: what follows it in either document must be long enough for the overlap,
 so a passage that many documents share makes no candidates of them.
 
+Pairs are verified in blocks of documents that resemble one earlier document,
+so a text is sent once per block, not once per pair.
+
 Large groups are not compared pair by pair.  First each document is verified
 against the one earlier document that it shares most with; verified links make
 groups.  Then only pairs from different groups are joined.  No pair is left
@@ -34,6 +37,7 @@ from ledgerline.sources.storage import cut_lineage
 SHINGLE_WORDS = 5
 PERCENT = 80
 MARGIN = 20  # prefixes are longer by one in so many shingles, so that chance passages do not make candidates
+BLOCK = 512  # documents on either side of a block of pairs
 CELLS = 1 << 19  # counters of the frequency sketch; a fixed 2 MB however large the corpus
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -140,40 +144,91 @@ def _may_overlap(percent: int) -> Column:
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame, level: np.ndarray, percent: int = PERCENT) -> DataFrame:
-    """Of (a, b) pairs, those whose prefixes share enough and whose full shingle sets are similar."""
-    own = pairs.join(texts.select(F.col("doc").alias("b"), F.col("text").alias("right")), "b")
-    both = own.join(texts.select(F.col("doc").alias("a"), F.col("text").alias("left")), "a")
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        text, one = None, (np.zeros(0, np.uint64), 0)
-        for batch in batches:
-            good = []
-            for left, right in zip(batch.column("left"), batch.column("right"), strict=True):
-                if text is None or not left.equals(text):  # rows of one document mostly follow each other
-                    text, one = left, _with_prefix(left, level, percent)
-                good.append(_similar(one, _with_prefix(right, level, percent), percent))
-            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
-
-    return both.select("a", "b", "left", "right").mapInArrow(verify, "a long, b long")
-
-
-def _with_prefix(text: pa.Scalar, level: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
-    hashes, _, _, _, p = ordered_shingles(pa.array([text.as_py()], pa.string()), level, percent)
-    return hashes, int(p[0])
+    """Of (a, b, family) pairs, those whose prefixes share enough and whose full shingle sets are similar.
 
+    The pairs of a family are a block.  A large family is a grid of blocks, each a share of its a against a share of its b.
+    """
+    large = (
+        pairs.groupBy("family").agg(F.approx_count_distinct("a").alias("as"), F.approx_count_distinct("b").alias("bs"))
+        .select("family", F.ceil(F.greatest("as", "bs") / BLOCK).alias("shares")).where("shares > 1")
+    )
+    share = lambda c: F.pmod(F.xxhash64(c), F.coalesce("shares", F.lit(1)))
+    dealt = pairs.join(large, "family", "left").select(F.xxhash64("family", share("a"), share("b")).alias("block"), "a", "b")
+    asked = dealt.select("block", F.col("a").alias("doc")).distinct().withColumn("partners", F.lit(None).cast("array<long>"))
+    looked_up = dealt.groupBy("block", F.col("b").alias("doc")).agg(F.collect_set("a").alias("partners"))
+    return (
+        asked.unionByName(looked_up).join(texts.select("doc", "text"), "doc").repartition("block")
+        .sortWithinPartitions("block", F.col("partners").isNotNull(), "doc")
+        .select("block", "doc", "partners", "text").mapInArrow(_verifier(level, percent), "a long, b long")
+    )
 
-def _similar(one: tuple[np.ndarray, int], two: tuple[np.ndarray, int], percent: int) -> bool:
-    (a, p), (b, q) = one, two
-    overlap = -(-percent * (len(a) + len(b)) // (100 + percent))
-    if _shared(a[:p], b[:q]) < min(p - len(a), q - len(b)) + overlap:
-        return False
-    return _shared(a, b) >= overlap
 
+class Sets:
+    """Shingle sets of a block's documents in the global order, with their prefix lengths."""
+
+    def __init__(self) -> None:
+        self.parts: list[tuple[np.ndarray, ...]] = []
+        self.whole: tuple[np.ndarray, ...] | None = None
+
+    def add(self, *part: np.ndarray) -> None:
+        self.parts.append(part)
+
+    def similar(self, partners: np.ndarray, own: np.ndarray, prefix: int, percent: int) -> np.ndarray:
+        """The ids of those partners whose sets are similar to ``own``."""
+        if not self.parts:  # none of the partners shares enough with any document
+            return partners[:0]
+        if self.whole is None:
+            self.whole = tuple(map(np.concatenate, zip(*self.parts, strict=True)))
+        docs, n, p, hashes = self.whole
+        low = np.searchsorted(docs, partners)
+        which = W.ranges(low, np.searchsorted(docs, partners, side="right") - low)
+        start = (np.cumsum(n) - n)[which]
+        overlap = -(-percent * (n[which] + len(own)) // (100 + percent))
+        enough = overlap - np.maximum(n[which] - p[which], len(own) - prefix)
+        likely = np.flatnonzero(_shared(np.sort(own[:prefix]), hashes, start, p[which]) >= enough)
+        similar = _shared(np.sort(own), hashes, start[likely], n[which[likely]]) >= overlap[likely]
+        return docs[which[likely[similar]]]
+
+
+def _shared(own: np.ndarray, hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How many values each of several stretches of ``hashes`` has in common with ``own``, which is sorted."""
+    out, ends, low = np.zeros(len(sizes), np.int64), np.cumsum(sizes), 0
+    while low < len(sizes):
+        high = max(low + 1, int(np.searchsorted(ends, ends[low] + W.STRIDE)))
+        values = hashes[W.ranges(starts[low:high], sizes[low:high])]
+        hit = own[np.minimum(np.searchsorted(own, values), len(own) - 1)] == values
+        out[low:high] = np.bincount(np.repeat(np.arange(high - low), sizes[low:high])[hit], minlength=high - low)
+        low = high
+    return out
+
+
+def _verifier(level: np.ndarray, percent: int):
+    """A function that compares each block's documents; those without partners come first, by id."""
 
-def _shared(a: np.ndarray, b: np.ndarray) -> int:
-    """How many values two arrays without repeats have in common."""
-    both = np.sort(np.concatenate((a, b)))
-    return int((both[1:] == both[:-1]).sum())
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, sets = None, Sets()
+        for batch in W.slices(batches):
+            hashes, _, _, n, p = ordered_shingles(batch.column("text"), level, percent)
+            ends = np.cumsum(n)
+            blocks, docs = (batch.column(k).to_numpy() for k in ("block", "doc"))
+            partners = batch.column("partners")
+            first = partners.is_null().to_numpy(zero_copy_only=False)
+            edges = np.flatnonzero((blocks[1:] != blocks[:-1]) | (first[1:] != first[:-1])) + 1
+            a, b = [], []
+            for low, high in zip([0, *edges.tolist()], [*edges.tolist(), len(docs)], strict=True):
+                if blocks[low] != at:
+                    at, sets = blocks[low], Sets()
+                if first[low]:
+                    sets.add(docs[low:high], n[low:high], p[low:high], hashes[ends[low] - n[low] : ends[high - 1]])
+                    continue
+                for i in (low + np.flatnonzero(n[low:high])).tolist():
+                    found = sets.similar(partners[i].values.to_numpy(), hashes[ends[i] - n[i] : ends[i]], int(p[i]), percent)
+                    a.append(found)
+                    b.append(np.full(len(found), docs[i]))
+            if a:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], names=["a", "b"])
+
+    return verify
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -219,7 +274,8 @@ def similar_groups(
         shared.where("center < doc").groupBy("doc", "center").agg(F.count(F.lit(1)).alias("k"))
         .groupBy("doc").agg(F.max_by("center", F.struct("k", -F.col("center"))).alias("center"))
     )
-    near = cut_lineage(similar_pairs(best.toDF("b", "a"), texts, level, percent))
+    best = cut_lineage(best)
+    near = cut_lineage(similar_pairs(best.selectExpr("center a", "doc b", "center family"), texts, level, percent))
     group = F.coalesce("component", "doc")
     first = F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100 - 1e-6)
     grouped = (
@@ -236,6 +292,7 @@ def similar_groups(
     rest = (
         one.join(two, "token").where((F.col("agroup") != F.col("bgroup")) & once & _may_overlap(percent))
         .select(F.least("adoc", "bdoc").alias("a"), F.greatest("adoc", "bdoc").alias("b")).distinct()
+        .join(best.toDF("a", "center"), "a", "left").select("a", "b", F.coalesce("center", "a").alias("family"))
     )
     links = near.unionByName(similar_pairs(rest, texts, level, percent))
     return sizes.join(components(links), "doc", "left").select(

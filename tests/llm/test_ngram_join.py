@@ -15,6 +15,13 @@ def test_groups_equal_those_of_all_pairs(spark, seed):
     assert plain.Counter(map(tuple, got)) == plain.similar_groups(rows)
 
 
+def test_large_families_are_split_into_blocks(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK", 3)
+    rows = plain.corpus(4, 90)
+    got = ngram_join.similar_groups(plain.documents(spark, rows)).collect()
+    assert plain.Counter(map(tuple, got)) == plain.similar_groups(rows)
+
+
 def test_similarity_at_the_limit(spark):
     """Sets of 9 shingles that share 8 are at 0.8 exactly; with 7 shared they are below."""
     words = [f"w{i}" for i in range(13)]
