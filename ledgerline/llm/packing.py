@@ -24,27 +24,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerline.llm import tokens
 from ledgerline.llm import windows as W
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
-GROUP_TOKENS = 1 << 24
+GROUP_TOKENS = 1 << 23
 GROUP_PIECES = 1 << 16
 OUT_BYTES = 1 << 24  # about so many bytes of ids are returned at a time
-PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
+PACKED_SCHEMA = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
 
 
-def token_pieces(
-    documents: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS, doc_id: str = "doc_id", text: str = "text",
-    end_id: int = END_ID,
-) -> DataFrame:
-    """Every document's ids and an end id, cut into pieces of at most ``size`` tokens.
-
-    ``ids`` holds a piece's ids as little-endian unsigned 32-bit numbers.
-    """
+def _cutter(tokenizer: str, size: int, end_id: int):
+    """A function that cuts the token ids of ``doc_id`` and ``text`` rows into pieces."""
     definition = tokens.definition(tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,8 +57,7 @@ def token_pieces(
                     "ids": _binary(ids[start[0] : start[-1] + length[part][-1]], length[part]),
                 })
 
-    chosen = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    return chosen.mapInArrow(cut, PIECE_SCHEMA)
+    return cut
 
 
 def _binary(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
@@ -99,19 +91,13 @@ def best_fit(lengths: np.ndarray, size: int, documents: int, attention: float) -
     return sequence, offset
 
 
-def pack(
-    pieces: DataFrame, size: int = SEQUENCE_TOKENS, max_documents: int | None = None, max_attention: float | None = None
-) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces that have a ``length`` and ``ids``.
-
-    Without limits on documents or attention cost, those capacities are what
-    ``size`` tokens could need at most.
-    """
+def _packer(size: int, max_documents: int, max_attention: float):
+    """A function that adds ``sequence_id`` and ``offset`` to pieces, and puts them in that order."""
 
     def placed(held: list[pa.RecordBatch], first: int) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(held)
         lengths = table.column("length").to_numpy()
-        sequence, offset = best_fit(lengths, size, max_documents or size, max_attention or float(size) ** 2)
+        sequence, offset = best_fit(lengths, size, max_documents, max_attention)
         order = np.lexsort((offset, sequence))
         cuts = np.flatnonzero(np.diff(4 * np.cumsum(lengths[order]) // OUT_BYTES)) + 1
         for rows in np.split(order, cuts):
@@ -119,11 +105,11 @@ def pack(
             part = part.append_column("sequence_id", pa.array(sequence[rows] + first)).append_column("offset", pa.array(offset[rows]))
             yield from part.combine_chunks().to_batches()
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def place(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         held, tokens_held, pieces_held, first = [], 0, 0, TaskContext.get().partitionId() << 40
-        for batch in batches:
+        for batch in pieces:
             held.append(batch)
             tokens_held += int(batch.column("length").to_numpy().sum())
             pieces_held += len(batch)
@@ -134,12 +120,27 @@ def pack(
         if pieces_held:
             yield from placed(held, first)
 
-    schema = T.StructType([*pieces.schema, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
-    return pieces.mapInArrow(place, schema)
+    return place
+
+
+def pack(
+    documents: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS, max_documents: int | None = None,
+    max_attention: float | None = None, doc_id: str = "doc_id", text: str = "text", end_id: int = END_ID,
+) -> DataFrame:
+    """Every document's ids and an end id, cut into pieces of at most ``size`` tokens, each with its place in a sequence.
+
+    ``ids`` holds a piece's ids as little-endian unsigned 32-bit numbers.  Without
+    limits on documents or attention cost, those capacities are what ``size``
+    tokens could need at most.
+    """
+    cut = _cutter(tokenizer, size, end_id)
+    place = _packer(size, max_documents or size, max_attention or float(size) ** 2)
+    chosen = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
+    return chosen.mapInArrow(lambda batches: place(cut(batches)), PACKED_SCHEMA)
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Where every piece of every document lies in the packed training sequences."""
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    packed = pack(token_pieces(spark.read.parquet(f"{data_dir}/documents.parquet"), tokenizer))
+    packed = pack(spark.read.parquet(f"{data_dir}/documents.parquet"), tokenizer)
     return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

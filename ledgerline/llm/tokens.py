@@ -9,6 +9,7 @@ every distinct piece are kept in a table per Python worker and put together.
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +64,7 @@ class PieceCoder:
         self.tokenizer.encode_special_tokens = True
         names = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
         self.spaced = spaced
+        self.word = re.compile(r" \S+" if spaced else r" ?[^\W\d_]+").fullmatch  # pieces with one edge among others
         self.edge = np.array([(name or "").startswith("Ġ") if spaced else (name or "").endswith("</w>") for name in names])
         self._forget()
 
@@ -75,35 +77,36 @@ class PieceCoder:
         encoded = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
         return [np.array(x.ids, np.uint32) for x in encoded]
 
-    def _is_word(self, piece: str) -> bool:
-        """Whether the piece has ids of its own among others, with one edge."""
-        if self.spaced:
-            return piece[:1] == " " and len(piece.split()) == 1 and not piece[1].isspace() and not piece[-1].isspace()
-        return piece.strip(" ").isalpha()
+    def _learn(self, pieces: list[str]) -> list[str]:
+        """Add pieces to the table; returns those too long to stay, which are added last.
 
-    def _new_ids(self, pieces: list[str]) -> list[np.ndarray]:
-        """Every piece's ids.  Words are encoded in a row, as the edges of their ids tell them apart."""
-        out: dict[str, np.ndarray] = {}
-        words = [piece for piece in pieces if self._is_word(piece)]
+        Words are encoded in a row, as the edges of their ids tell them apart.
+        """
+        words = [piece for piece in pieces if len(piece) <= LONGEST_KEPT and self.word(piece)]
+        joined = set(words)
+        alone = sorted((piece for piece in pieces if piece not in joined), key=len)
         groups = [words[low : low + JOINED] for low in range(0, len(words), JOINED)]
         texts = [("" if self.spaced else " ").join(group) for group in groups]
-        for group, ids in zip(groups, self._encode(texts), strict=True):
-            cuts = np.flatnonzero(self.edge[ids])
-            if len(cuts) == len(group):
-                out.update(zip(group, np.split(ids, cuts[1:] if self.spaced else cuts[:-1] + 1), strict=True))
-        alone = [piece for piece in pieces if piece not in out]
-        out.update(zip(alone, self._encode(alone), strict=True))
-        return [out[piece] for piece in pieces]
-
-    def _add(self, pieces: list[str], ids: list[np.ndarray]) -> None:
-        sizes = np.array([len(x) for x in ids])
-        count, total = len(self.known) + len(ids), self.used + int(sizes.sum())
+        known, ids, sizes = [], [], []
+        for group, own in zip(groups, self._encode(texts), strict=True):
+            edges = np.flatnonzero(self.edge[own])
+            if len(edges) == len(group):
+                known += group
+                ids.append(own)
+                sizes.append(np.diff(edges, append=len(own)) if self.spaced else np.diff(edges, prepend=-1))
+            else:
+                alone = group + alone
+        single = self._encode(alone)
+        self._add(known + alone, ids + single, np.concatenate([*sizes, [len(x) for x in single]]).astype(np.int64))
+        return [piece for piece in alone if len(piece) > LONGEST_KEPT]
+
+    def _add(self, pieces: list[str], ids: list[np.ndarray], sizes: np.ndarray) -> None:
+        low, count, total = len(self.known), len(self.known) + len(pieces), self.used + int(sizes.sum())
         if total > len(self.ids):
             self.ids = np.concatenate((self.ids, np.zeros(max(total, len(self.ids)), np.uint32)))
         if count > len(self.starts):
             more = np.zeros(max(count, len(self.starts)), np.int64)
             self.starts, self.sizes = np.concatenate((self.starts, more)), np.concatenate((self.sizes, more))
-        low = len(self.known)
         self.starts[low:count] = self.used + np.cumsum(sizes) - sizes
         self.sizes[low:count] = sizes
         self.ids[self.used : total] = np.concatenate(ids)
@@ -118,21 +121,21 @@ class PieceCoder:
         pieces = pa.LargeStringArray.from_buffers(len(starts), edges, pa.py_buffer(np.ascontiguousarray(data)))
         pieces = pieces.dictionary_encode()
         words = pieces.dictionary.to_pylist()
-        new = sorted((word for word in words if word not in self.known), key=len)
-        if new:
-            self._add(new, self._new_ids(new))
+        new = [word for word in words if word not in self.known]
+        long = self._learn(new) if new else []
         place = np.array([self.known[word] for word in words], np.int64)
         place = place[pieces.indices.to_numpy()] if len(words) else place
         sizes = self.sizes[place]
         ids = self.ids[ranges(self.starts[place], sizes)]
         ends = np.concatenate(([0], np.cumsum(sizes)))[np.searchsorted(starts, offsets)]
-        while new and len(new[-1]) > LONGEST_KEPT:  # the last ones added
-            self.used = int(self.starts[self.known.pop(new.pop())])
+        while long:
+            self.used = int(self.starts[self.known.pop(long.pop())])
         if len(self.known) > KEPT_PIECES:
             latest = [word for word in words if word in self.known]
-            held = [self.ids[self.starts[i] : self.starts[i] + self.sizes[i]] for i in map(self.known.get, latest)]
+            at = np.array([self.known[word] for word in latest], np.int64)
+            held, sizes = self.ids[ranges(self.starts[at], self.sizes[at])], self.sizes[at]
             self._forget()
-            self._add(latest, held)
+            self._add(latest, [held], sizes)
         return np.insert(ids, ends[1:], end_id), ends + np.arange(len(ends))
 
 

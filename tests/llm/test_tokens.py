@@ -67,8 +67,7 @@ def test_pieces_lie_gapless_in_as_few_sequences_as_possible(spark, small_dir):
 def test_odd_texts_are_packed(spark):
     rows = plain.corpus(4) + ODD
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = packing.token_pieces(plain.documents(spark, rows), path, 100)
-    packed = packing.pack(pieces, 100).withColumn("ids_crc32", F.crc32("ids"))
+    packed = packing.pack(plain.documents(spark, rows), path, 100).withColumn("ids_crc32", F.crc32("ids"))
     check_packed(packed.collect(), rows, 100)
 
 
@@ -76,7 +75,7 @@ def test_packed_rows_in_a_row_are_the_sequences(spark):
     rows = [(i, f"some text number {i} " * (i % 40)) for i in range(60)]
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     sequences = defaultdict(list)
-    got = packing.pack(packing.token_pieces(plain.documents(spark, rows), path, 100), 100).collect()
+    got = packing.pack(plain.documents(spark, rows), path, 100).collect()
     for row in got:
         assert row.offset == len(sequences[row.sequence_id])
         sequences[row.sequence_id] += array("I", row.ids)
