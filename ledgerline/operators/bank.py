@@ -23,7 +23,8 @@ along the two kinds of dependency:
   inputs changed (the receivers of flipped credits), so later rounds touch
   a shrinking fraction of the data.  Each round's decisions are written to
   the shared folder, so a lost executor costs at most one round and plans do
-  not grow.
+  not grow.  Chains that are still open after a few rounds are settled in
+  blocks of neighbouring requests, so their length does not add rounds.
 
 Checks that do not depend on balances (missing arguments, inactive or
 unknown accounts) are decided once, up front.
@@ -31,6 +32,8 @@ unknown accounts) are decided once, up front.
 
 from __future__ import annotations
 
+from itertools import count
+
 import datetime as dt
 from collections.abc import Sequence
 
@@ -159,6 +162,56 @@ def _walk_ledgers(batches):
             yield pd.DataFrame({"transfer_id": ids, "_ok": oks, "_changed": changed})
 
 
+def _walk_block(batches):
+    """Decide the requests of one block, which arrive in order, with the balances of all its accounts at hand."""
+    import pandas as pd
+
+    moved: dict[int, int] = {}  # cents that each account gained since the block's start
+    for pdf in batches:
+        ids, oks, changed = [], [], []
+        for seq, sender, receiver, cents, start, needs_check, mover, paying, self_pay, was in zip(
+            *(pdf[c].tolist() for c in _BLOCK_COLUMNS)
+        ):
+            funded = True
+            if needs_check:
+                funded = int(start) + moved.get(sender, 0) >= cents
+                if funded and mover and not self_pay:
+                    moved[sender] = moved.get(sender, 0) - cents
+                ids.append(seq)
+                oks.append(funded)
+                changed.append((True if was is None else bool(was)) != funded)
+            if funded and paying:
+                moved[receiver] = moved.get(receiver, 0) + cents
+        if ids:
+            yield pd.DataFrame({"transfer_id": ids, "_ok": oks, "_changed": changed})
+
+
+_BLOCK_COLUMNS = [
+    "transfer_id", "from_account", "to_account", "_cents", "_start", "_needs_check", "_mover", "_paying", "_self", "_was",
+]
+
+
+def _settled_block(active: DataFrame, decided: DataFrame, first: int, ids: int) -> DataFrame:
+    """Final decisions for the ``ids`` request ids from ``first`` on, given that all earlier ones are final.
+
+    One task walks the block, so ``ids`` bounds its work and memory.
+    """
+    known = active.where(F.col("transfer_id") < first + ids).join(
+        decided.select("transfer_id", F.col("_ok").alias("_was")), "transfer_id", "left"
+    )
+    block = known.where(F.col("transfer_id") >= first)
+    applied = known.where((F.col("transfer_id") < first) & F.coalesce("_was", F.lit(True)))
+    net = (
+        applied.where(F.col("_mover") & ~F.col("_self")).select("from_account", (-F.col("_cents")).alias("_net"))
+        .unionByName(applied.where("_paying").select(F.col("to_account").alias("from_account"), F.col("_cents").alias("_net")))
+        .groupBy("from_account").agg(F.sum("_net").alias("_net"))
+    )
+    return (
+        block.join(net, "from_account", "left").withColumn("_start", F.coalesce("_start", F.lit(0)) + F.coalesce("_net", F.lit(0)))
+        .select(_BLOCK_COLUMNS).repartition(1).sortWithinPartitions("transfer_id").mapInPandas(_walk_block, _WALK_SCHEMA)
+    )
+
+
 def _cents(c: str) -> F.Column:
     return (F.col(c) * 100).cast("long")
 
@@ -169,6 +222,8 @@ def settle_transfers(
     hot_rows: int = 1 << 20,
     range_ids: int = 1 << 20,
     delta_rows: int = 1 << 22,
+    patience: int = 8,
+    block_ids: int = 1 << 18,
 ) -> DataFrame:
     """Outcome of every request handled in transfer_id order.
 
@@ -190,6 +245,11 @@ def settle_transfers(
     accounts whose inputs changed and merge their decisions into the rest;
     smaller ledgers are simply walked whole every round, which costs fewer
     jobs.
+
+    A round carries a changed decision on by one transfer, so a long chain of
+    transfers that fund each other would take as many rounds.  From round
+    ``patience`` on, the ``block_ids`` requests behind the first changed one
+    are therefore settled together, in order.
     """
     spark = transfers.sparkSession
     n_parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
@@ -346,10 +406,13 @@ def settle_transfers(
     delta = sizing.get["ledger_rows"] > delta_rows
     decided, dirty = None, None
     # A round settles at least the lowest open request, so the rounds come to an end.
-    while True:
+    for rounds in count(1):
         watch = Observation()
         fresh = cut_lineage(
-            walk(decided, dirty).observe(watch, F.count_if("_changed").alias("changed")), made
+            walk(decided, dirty).observe(
+                watch, F.count_if("_changed").alias("changed"), F.min(F.when(F.col("_changed"), F.col("transfer_id"))).alias("first")
+            ),
+            made,
         )
         stale = [p for p in made[:-1] if p not in keep]
         if decided is None or not delta:
@@ -362,6 +425,14 @@ def settle_transfers(
             )
         if watch.get["changed"] == 0:
             break
+        if rounds >= patience:
+            block = cut_lineage(_settled_block(active, decided, watch.get["first"], block_ids), made)
+            decided = cut_lineage(
+                decided.join(block.select("transfer_id"), "transfer_id", "left_anti")
+                .unionByName(block.select("transfer_id", "_ok")),
+                made,
+            )
+            fresh = fresh.unionByName(block)
         if delta:
             counting_dirty = Observation()
             dirty = cut_lineage(

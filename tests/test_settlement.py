@@ -72,10 +72,10 @@ def random_case(seed: int, n_accounts: int = 12, n_transfers: int = 120):
     return accounts, transfers
 
 
-def run(spark, accounts, transfers):
+def run(spark, accounts, transfers, **options):
     a = spark.createDataFrame(accounts, ACCOUNTS)
     t = spark.createDataFrame(transfers, TRANSFERS)
-    outcomes = ops.settle_transfers(t, a)
+    outcomes = ops.settle_transfers(t, a, **options)
     got = {r.transfer_id: r.outcome for r in outcomes.select("transfer_id", "outcome").collect()}
     balances = {r.account_id: r.balance for r in ops.settled_balances(a, outcomes).collect()}
     return got, balances
@@ -90,6 +90,26 @@ def test_random_requests_settle_like_a_serial_loop(spark, seed):
     assert got_balances == want_balances
 
 
+@pytest.mark.parametrize("options", [{"block_ids": 40}, {"block_ids": 7, "delta_rows": 0, "hot_rows": 20, "range_ids": 50}])
+def test_requests_settled_in_blocks_give_the_same_outcomes(spark, options):
+    accounts, transfers = random_case(11)
+    want_outcomes, want_balances = serial_settlement(accounts, transfers)
+    got_outcomes, got_balances = run(spark, accounts, transfers, patience=1, **options)
+    assert got_outcomes == want_outcomes
+    assert got_balances == want_balances
+
+
+def test_a_long_chain_of_transfers_takes_few_rounds(spark, monkeypatch):
+    """The first of 10,000 transfers is refused, so each account behind it lacks the money that it passes on."""
+    written, cut = [], ops.cut_lineage
+    monkeypatch.setattr(ops, "cut_lineage", lambda *given: written.append(1) or cut(*given))
+    accounts = [(i, "a", Decimal(0), "Active", None) for i in range(10_001)]
+    transfers = [(i, i, i + 1, Decimal(5), None, "x") for i in range(10_000)]
+    outcomes, _ = run(spark, accounts, transfers, patience=3)
+    assert set(outcomes.values()) == {"Insufficient funds"}
+    assert len(written) < 12
+
+
 def test_credit_from_an_earlier_transfer_funds_a_later_one(spark):
     accounts = [(1, "a", Decimal("0.00"), "Active", None), (2, "b", Decimal("50.00"), "Active", None)]
     transfers = [
