@@ -137,13 +137,6 @@ def read_views(spark: SparkSession, table: str, partitions: Sequence[str] | None
     return df.select("view_id", "post_id", "viewer_id", "view_time", "view_yyyymm", "partition_name")
 
 
-def _batch_writer(table: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_once(batch, join_path(table, f"batch_id={batch_id}"))
-
-    return write
-
-
 DAILY_COUNTS_SCHEMA = T.StructType(
     [
         T.StructField("dt", T.DateType()),
@@ -161,22 +154,6 @@ LIKES_SCHEMA = T.StructType(
 )
 
 
-def current_rows(
-    spark: SparkSession, table: str, keys: Sequence[str], schema: T.StructType
-) -> DataFrame:
-    """The newest row per key of a table written one folder per batch.
-
-    ``schema`` gives the columns of an empty result when no batch has been
-    written yet.
-    """
-    if not path_exists(spark, table):
-        return spark.createDataFrame([], schema)
-    df = spark.read.parquet(table)
-    values = [c for c in df.columns if c not in keys and c != "batch_id"]
-    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_row"))
-    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
-
-
 def stream_daily_post_counts(
     spark: SparkSession,
     source_dir: str,
@@ -219,36 +196,37 @@ def stream_like_requests(
 ) -> DataFrame:
     """Apply like events once per (member, post) and raise post counters.
 
-    A pair's like is dated by its lowest event id, whatever order events
-    arrive in: the state keeps ``min_by(event_time, event_id)`` per pair, and
-    repeated deliveries cannot change a minimum, so no separate dedup state
-    is needed.  After the stream the posts table is written with counters
-    raised by each post's number of liking members.
+    A pair's like is dated by its lowest event id, whatever order events arrive
+    in.  Each micro-batch stores the first like that it has of every pair.  A
+    minimum doesn't change when a delivery is repeated, so no pairs are kept in
+    memory: the run ends by taking every pair's first like over all batches.
+    The posts table is then written with counters raised by each post's number
+    of liking members.
     """
     out = out_dir or default_output_dir(spark, "like_requests")
-    table = join_path(out, "likes")
+    changes = join_path(out, "first_likes")
+    pair = ["member_id", "post_id"]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        first = batch.groupBy(*pair).agg(F.min("event_id").alias("event_id"), F.min_by("event_time", "event_id").alias("liked_at"))
+        write_once(first, join_path(changes, f"batch_id={batch_id}"))
+
     requests = social.like_requests(
         read_event_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
     )
-    pairs = requests.groupBy("member_id", "post_id").agg(
-        F.min_by("event_time", "event_id").alias("liked_at")
-    )
-    query = (
-        _run(pairs.writeStream.outputMode("update"), join_path(out, "_checkpoints", "likes"))
-        .foreachBatch(_batch_writer(table))
-        .start()
-    )
-    query.awaitTermination()
-    likes = current_rows(spark, table, ["member_id", "post_id"], LIKES_SCHEMA)
-    last_batch = (
-        spark.read.parquet(table).agg(F.max("batch_id")).first()[0] if path_exists(spark, table) else -1
-    )
-    posts = read_table(spark, source_dir, "posts")
+    _run(requests.writeStream, join_path(out, "_checkpoints", "likes")).foreachBatch(write).start().awaitTermination()
+    likes, last_batch = spark.createDataFrame([], LIKES_SCHEMA), -1
+    if path_exists(spark, changes):
+        stored = spark.read.parquet(changes)
+        last_batch = stored.agg(F.max("batch_id")).first()[0]
+        current = join_path(out, "likes", f"after_batch={last_batch}")
+        write_once(stored.groupBy(*pair).agg(F.min_by("liked_at", "event_id").alias("liked_at")), current)
+        likes = spark.read.parquet(current)
     write_once(
-        social.raise_like_counters(posts, likes),
+        social.raise_like_counters(read_table(spark, source_dir, "posts"), likes),
         join_path(out, "posts", f"after_batch={last_batch}"),
     )
-    return likes.select("member_id", "post_id", "liked_at")
+    return likes
 
 
 # Reference SQL (DuckDB, over the raw tables as views of the same names) of
