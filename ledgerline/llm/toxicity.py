@@ -21,6 +21,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -57,8 +58,10 @@ def _features(word: str) -> tuple[list[int], int, int]:
     return [zlib.crc32(x.encode()) % FEATURES for x in own], *(zlib.crc32(x.encode()) % FEATURES for x in (f"b{word}", f"a{word}"))
 
 
-def marginals(score: np.ndarray, change: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Probability of tag 1 for every token of consecutive sequences, and the expected number of each tag pair.
+def marginals(
+    score: np.ndarray, change: np.ndarray, lengths: np.ndarray, with_pairs: bool = False
+) -> tuple[np.ndarray, np.ndarray | None]:
+    """Probability of tag 1 for every token of consecutive sequences, and with ``with_pairs`` the expected number of each tag pair.
 
     ``score`` is each token's log-odds of tag 1, ``change`` the 2 x 2 weights of
     one tag followed by another.  All sequences advance together, one token a step.
@@ -76,7 +79,6 @@ def marginals(score: np.ndarray, change: np.ndarray, lengths: np.ndarray) -> tup
     odds[place] = np.exp(np.clip(score, -30, 30))
     t = np.exp(change)
     forward, backward = np.empty(len(score)), np.ones(len(score))
-    pairs = np.zeros((2, 2))
     for i in range(steps):
         now = slice(begin[i], begin[i] + active[i])
         if i:
@@ -87,11 +89,13 @@ def marginals(score: np.ndarray, change: np.ndarray, lengths: np.ndarray) -> tup
     for i in range(steps - 2, -1, -1):
         behind = slice(begin[i + 1], begin[i + 1] + active[i + 1])
         x = odds[behind] * backward[behind]
-        before = slice(begin[i], begin[i] + active[i + 1])
-        backward[before] = (t[1, 0] + t[1, 1] * x) / (t[0, 0] + t[0, 1] * x)
-        ones = np.ones(len(x))
-        joint = t[:, :, None] * np.stack((ones, forward[before]))[:, None] * np.stack((ones, x))
-        pairs += (joint / joint.sum(axis=(0, 1))).sum(axis=2)
+        backward[begin[i] : begin[i] + active[i + 1]] = (t[1, 0] + t[1, 1] * x) / (t[0, 0] + t[0, 1] * x)
+    pairs = None
+    if with_pairs:
+        at = np.flatnonzero(step)
+        before, behind = forward[place[at - 1]], (odds * backward)[place[at]]
+        joint = np.stack((np.full(len(at), t[0, 0]), t[0, 1] * behind, t[1, 0] * before, t[1, 1] * before * behind))
+        pairs = (joint / joint.sum(axis=0)).sum(axis=1).reshape(2, 2)
     both = forward * backward
     return (both / (1 + both))[place], pairs
 
@@ -103,18 +107,23 @@ class SpanTagger:
     weights: np.ndarray = field(default_factory=lambda: np.zeros(FEATURES))
     change: np.ndarray = field(default_factory=lambda: np.zeros((2, 2)))
     curve: np.ndarray = field(default_factory=lambda: np.array([0.0, 0.0, 0.0, -20.0]))
-    known: dict[str, tuple[float, float, float]] = field(default_factory=dict)
+    known: dict[str, int] = field(default_factory=dict)  # words by their row in ``odds``
+    odds: np.ndarray = field(default_factory=lambda: np.zeros((0, 3)))
 
     def tag(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Every token's probability of being toxic, and the texts' token counts."""
         split = [text.split() for text in texts]
-        for word in {word for words in split for word in words if word not in self.known}:
-            own, before, behind = _features(word)
-            self.known[word] = (self.weights[own].sum(), self.weights[before], self.weights[behind])
-        lengths = np.array([len(words) for words in split])
-        parts = np.array([self.known[word] for words in split for word in words], dtype=float).reshape(-1, 3)
+        words = list(chain.from_iterable(split))
+        new = list(set(words).difference(self.known))
+        if new:
+            own, before, behind = (np.array(x) for x in zip(*map(_features, new), strict=True))
+            odds = np.column_stack((self.weights[own].sum(axis=1), self.weights[before], self.weights[behind]))
+            self.known.update(zip(new, range(len(self.odds), len(self.odds) + len(new)), strict=True))
+            self.odds = np.concatenate((self.odds, odds))
+        lengths = np.array([len(own) for own in split])
+        parts = self.odds[np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))]
         if len(self.known) > KEPT_WORDS:
-            self.known = {}
+            self.known, self.odds = {}, self.odds[:0]
         score = parts[:, 0].copy()
         ends = np.cumsum(lengths)
         inner = np.ones(len(score), dtype=bool)
@@ -156,7 +165,7 @@ def fit_field(words: list[list[str]], tags: list[list[int]], rounds: int = 60) -
         score = weights[own].sum(axis=1)[word]
         score[pair] += weights[before][word[pair - 1]]
         score[pair - 1] += weights[behind][word[pair]]
-        p, expected = marginals(score, change, lengths)
+        p, expected = marginals(score, change, lengths, with_pairs=True)
         off = gold - p
         by_word = [np.bincount(word[a], off[b], len(number)) for a, b in ((slice(None), slice(None)), (pair - 1, pair), (pair, pair - 1))]
         slope = np.bincount(own.ravel(), np.repeat(by_word[0], own.shape[1]), FEATURES) - 0.01 * weights

@@ -15,7 +15,7 @@ def test_marginals_equal_a_sum_over_all_taggings():
     rng = np.random.default_rng(3)
     lengths = np.array([4, 0, 1, 6])
     score, change = rng.normal(size=11), rng.normal(size=(2, 2))
-    got, pairs = toxicity.marginals(score, change, lengths)
+    got, pairs = toxicity.marginals(score, change, lengths, with_pairs=True)
     at, all_pairs = 0, np.zeros((2, 2))
     for n in lengths.tolist():
         own, total, turns = np.zeros(n), 0.0, np.zeros((2, 2))
