@@ -129,6 +129,7 @@ def common_lines(
         .withColumn("_print", F.slice(F.sort_array(F.array_distinct("_runs")), 1, PRINT_RUNS))
         .select("host", "content", "suspects", F.size("_print").alias("size"), F.explode_outer("_print").alias("run"))
     )
+    prints = cut_lineage(prints)  # read three times
     first = prints.groupBy("host", "run").agg(F.min("content").alias("first"))
     copies = (
         prints.join(first, ["host", "run"]).where("first < content").groupBy("host", "content", "first")
