@@ -32,12 +32,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm import windows as W
-from ledgerline.sources.storage import cut_lineage
+from ledgerline.operators.joins import marked
+from ledgerline.sources.storage import cut_lineage, remove_made
 
 SHINGLE_WORDS = 5
 PERCENT = 80
 MARGIN = 20  # prefixes are longer by one in so many shingles, so that chance passages do not make candidates
-BLOCK = 512  # documents on either side of a block of pairs
+BLOCK = 1024  # documents on either side of a block of pairs
 CELLS = 1 << 19  # counters of the frequency sketch; a fixed 2 MB however large the corpus
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -144,22 +145,25 @@ def _may_overlap(percent: int) -> Column:
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame, level: np.ndarray, percent: int = PERCENT) -> DataFrame:
-    """Of (a, b, family) pairs, those whose prefixes share enough and whose full shingle sets are similar.
+    """Of stored (a, b, family) pairs with a < b, those whose prefixes share enough and whose full shingle sets are similar.
 
     The pairs of a family are a block.  A large family is a grid of blocks, each a share of its a against a share of its b.
     """
-    large = (
-        pairs.groupBy("family").agg(F.approx_count_distinct("a").alias("as"), F.approx_count_distinct("b").alias("bs"))
-        .select("family", F.ceil(F.greatest("as", "bs") / BLOCK).alias("shares")).where("shares > 1")
-    )
-    share = lambda c: F.pmod(F.xxhash64(c), F.coalesce("shares", F.lit(1)))
+    texts = marked(texts, pairs.select(F.explode(F.array("a", "b")).alias("doc")), "doc").where("marked")
+    shares = lambda c: F.ceil(F.approx_count_distinct(c) / BLOCK).alias(f"{c}_shares")
+    large = pairs.groupBy("family").agg(shares("a"), shares("b")).where("a_shares > 1 or b_shares > 1")
+    share = lambda c: F.pmod(F.xxhash64(c), F.coalesce(f"{c}_shares", F.lit(1)))
     dealt = pairs.join(large, "family", "left").select(F.xxhash64("family", share("a"), share("b")).alias("block"), "a", "b")
-    asked = dealt.select("block", F.col("a").alias("doc")).distinct().withColumn("partners", F.lit(None).cast("array<long>"))
-    looked_up = dealt.groupBy("block", F.col("b").alias("doc")).agg(F.collect_set("a").alias("partners"))
+    # A document is one row of a block, whether others are compared with it, or it with others, or both.
+    asked = F.struct(F.col("a").alias("doc"), F.lit(None).cast("long").alias("partner"))
+    looked_up = F.struct(F.col("b").alias("doc"), F.col("a").alias("partner"))
+    rows = (
+        dealt.select("block", F.inline(F.array(asked, looked_up))).groupBy("block", "doc")
+        .agg(F.max(F.col("partner").isNull()).alias("asked"), F.collect_set("partner").alias("partners"))
+    )
     return (
-        asked.unionByName(looked_up).join(texts.select("doc", "text"), "doc").repartition("block")
-        .sortWithinPartitions("block", F.col("partners").isNotNull(), "doc")
-        .select("block", "doc", "partners", "text").mapInArrow(_verifier(level, percent), "a long, b long")
+        rows.join(texts.select("doc", "text"), "doc").repartition("block").sortWithinPartitions("block", "doc")
+        .select("block", "doc", "asked", "partners", "text").mapInArrow(_verifier(level, percent), "a long, b long")
     )
 
 
@@ -175,10 +179,11 @@ class Sets:
 
     def similar(self, partners: np.ndarray, own: np.ndarray, prefix: int, percent: int) -> np.ndarray:
         """The ids of those partners whose sets are similar to ``own``."""
-        if not self.parts:  # none of the partners shares enough with any document
-            return partners[:0]
+        if self.parts:
+            known = [self.whole] if self.whole else []
+            self.whole, self.parts = tuple(map(np.concatenate, zip(*known, *self.parts, strict=True))), []
         if self.whole is None:
-            self.whole = tuple(map(np.concatenate, zip(*self.parts, strict=True)))
+            return partners[:0]
         docs, n, p, hashes = self.whole
         low = np.searchsorted(docs, partners)
         which = W.ranges(low, np.searchsorted(docs, partners, side="right") - low)
@@ -203,26 +208,26 @@ def _shared(own: np.ndarray, hashes: np.ndarray, starts: np.ndarray, sizes: np.n
 
 
 def _verifier(level: np.ndarray, percent: int):
-    """A function that compares each block's documents; those without partners come first, by id."""
+    """A function that compares each block's documents with earlier ones; they come by id, and partners have smaller ids."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, sets = None, Sets()
         for batch in W.slices(batches):
             hashes, _, _, n, p = ordered_shingles(batch.column("text"), level, percent)
-            ends = np.cumsum(n)
-            blocks, docs = (batch.column(k).to_numpy() for k in ("block", "doc"))
+            starts = np.cumsum(n) - n
+            blocks, docs, asked = (batch.column(k).to_numpy(zero_copy_only=False) for k in ("block", "doc", "asked"))
             partners = batch.column("partners")
-            first = partners.is_null().to_numpy(zero_copy_only=False)
-            edges = np.flatnonzero((blocks[1:] != blocks[:-1]) | (first[1:] != first[:-1])) + 1
+            compared = (n > 0) & (np.diff(partners.offsets.to_numpy()) > 0)
+            edges = np.flatnonzero(blocks[1:] != blocks[:-1]) + 1
             a, b = [], []
             for low, high in zip([0, *edges.tolist()], [*edges.tolist(), len(docs)], strict=True):
                 if blocks[low] != at:
                     at, sets = blocks[low], Sets()
-                if first[low]:
-                    sets.add(docs[low:high], n[low:high], p[low:high], hashes[ends[low] - n[low] : ends[high - 1]])
-                    continue
-                for i in (low + np.flatnonzero(n[low:high])).tolist():
-                    found = sets.similar(partners[i].values.to_numpy(), hashes[ends[i] - n[i] : ends[i]], int(p[i]), percent)
+                own = low + np.flatnonzero(asked[low:high])
+                if len(own):
+                    sets.add(docs[own], n[own], p[own], hashes[W.ranges(starts[own], n[own])])
+                for i in (low + np.flatnonzero(compared[low:high])).tolist():
+                    found = sets.similar(partners[i].values.to_numpy(), hashes[starts[i] : starts[i] + n[i]], int(p[i]), percent)
                     a.append(found)
                     b.append(np.full(len(found), docs[i]))
             if a:
@@ -231,21 +236,26 @@ def _verifier(level: np.ndarray, percent: int):
     return verify
 
 
-def components(links: DataFrame) -> DataFrame:
-    """(doc, component): the smallest id that links lead to, for every linked document."""
-    both = cut_lineage(links.union(links.select("b", "a")).where("a != b").distinct().toDF("doc", "other"))
-    labels = cut_lineage(both.groupBy("doc").agg(F.least("doc", F.min("other")).alias("component")))
+def components(links: DataFrame, made: list[str]) -> DataFrame:
+    """(doc, component): the smallest id that links lead to, for every linked document.
+
+    Tables that the result does not need are added to ``made``.
+    """
+    both = cut_lineage(links.union(links.select("b", "a")).where("a != b").distinct().toDF("doc", "other"), made)
+    labels = cut_lineage(both.groupBy("doc").agg(F.least("doc", F.min("other")).alias("component")), made)
     while True:
         near = both.join(labels.toDF("other", "next"), "other").groupBy("doc").agg(F.min("next").alias("next"))
         lower = labels.join(near, "doc").select("doc", F.least("component", "next").alias("lower"), "component")
         jump = labels.toDF("lower", "root")
+        latest: list[str] = []
         moved = cut_lineage(
             lower.join(jump, "lower", "left")
-            .select("doc", F.coalesce(F.least("root", "lower"), "lower").alias("next"), "component")
+            .select("doc", F.coalesce(F.least("root", "lower"), "lower").alias("next"), "component"), latest
         )
         labels = moved.select("doc", F.col("next").alias("component"))
         if moved.where("next != component").isEmpty():
             return labels
+        made += latest
 
 
 def similar_groups(
@@ -261,41 +271,50 @@ def similar_groups(
         .withColumns({"center": F.min("doc").over(by_token), "last": F.max("doc").over(by_token)})
         .where("center < last").drop("last")
     )
-    shared = cut_lineage(shared)
+    spark, of_tokens, of_pairs = documents.sparkSession, [], []  # tables to remove once they are used
+    shared = cut_lineage(shared, of_tokens)
     # A similar document of any size shares at least this many prefix shingles.
     least = F.least(1 + F.ceil(F.col("n") * percent / (100 * MARGIN) - 1e-6), F.ceil(F.col("n") * percent / 100 - 1e-6))
     likely = cut_lineage(
-        shared.groupBy("doc", "n").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") >= least).select("doc").distinct()
+        shared.groupBy("doc", "n").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") >= least).select("doc").distinct(),
+        of_tokens,
     )
-    texts = texts.join(likely, "doc", "left_semi")
     shared = shared.join(likely, "doc")
 
     best = (
-        shared.where("center < doc").groupBy("doc", "center").agg(F.count(F.lit(1)).alias("k"))
-        .groupBy("doc").agg(F.max_by("center", F.struct("k", -F.col("center"))).alias("center"))
+        shared.where("center < doc").groupBy("doc", "center").agg(F.count(F.lit(1)).alias("k"), F.max("n").alias("n"))
+        .groupBy("doc").agg(F.max_by(F.struct("center", "k", "n"), F.struct("k", -F.col("center"))).alias("best"))
+        .select("doc", "best.*")
     )
-    best = cut_lineage(best)
-    near = cut_lineage(similar_pairs(best.selectExpr("center a", "doc b", "center family"), texts, level, percent))
+    best = cut_lineage(best, of_pairs)
+    # With less than half of a prefix in common few are similar; those few are found with the rest.
+    close = best.where(2 * F.col("k") >= F.col("n") * ((100 - percent) / 100 + 1 / MARGIN))
+    near = similar_pairs(close.selectExpr("center a", "doc b", "center family"), texts, level, percent)
+    near = cut_lineage(near, of_pairs)
     group = F.coalesce("component", "doc")
     first = F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100 - 1e-6)
     grouped = (
-        shared.where(first).join(components(near), "doc", "left").withColumn("group", group).drop("component", "center")
+        shared.where(first).join(components(near, of_pairs), "doc", "left").withColumn("group", group)
+        .drop("component", "center")
     )
     mixed = cut_lineage(
         grouped.withColumns({"low": F.min("group").over(by_token), "high": F.max("group").over(by_token),
                              "main": F.mode("group").over(by_token)})
-        .where("low < high").drop("low", "high")
+        .where("low < high").drop("low", "high"), of_pairs
     )
+    remove_made(spark, of_tokens)
     one = mixed.where("group != main").select("token", *(F.col(c).alias(f"a{c}") for c in ("doc", "n", "place", "group")))
     two = mixed.select("token", "main", *(F.col(c).alias(f"b{c}") for c in ("doc", "n", "place", "group")))
     once = (F.col("bgroup") == F.col("main")) | (F.col("adoc") < F.col("bdoc"))
-    rest = (
+    rest = cut_lineage(
         one.join(two, "token").where((F.col("agroup") != F.col("bgroup")) & once & _may_overlap(percent))
         .select(F.least("adoc", "bdoc").alias("a"), F.greatest("adoc", "bdoc").alias("b")).distinct()
-        .join(best.toDF("a", "center"), "a", "left").select("a", "b", F.coalesce("center", "a").alias("family"))
+        .join(best.selectExpr("doc a", "center"), "a", "left").select("a", "b", F.coalesce("center", "a").alias("family")),
+        of_pairs,
     )
-    links = near.unionByName(similar_pairs(rest, texts, level, percent))
-    return sizes.join(components(links), "doc", "left").select(
+    linked = components(near.unionByName(similar_pairs(rest, texts, level, percent)), of_pairs)
+    remove_made(spark, of_pairs)
+    return sizes.join(linked, "doc", "left").select(
         F.col("doc").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("component", "doc").alias("component_id")
     )
 

@@ -31,3 +31,21 @@ def written_side(df: DataFrame, made: list[str], max_rows: int = MAX_BROADCAST_K
     watch = Observation()
     saved = cut_lineage(df.observe(watch, F.count(F.lit(1)).alias("rows")), made)
     return F.broadcast(saved) if watch.get["rows"] <= max_rows else saved
+
+
+MARKS = 1 << 24  # bits of the map; 2 MB however many keys there are
+
+
+def marked(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Add ``marked``: false only for rows whose ``key`` is not among ``keys``, true for all others and, by chance, a few of those.
+
+    Keys are marked by their hash in a bit map of fixed size that every task
+    gets.  Rows without a mark need no join, so they are not shuffled.
+    """
+    spot = F.pmod(F.xxhash64(key), F.lit(MARKS))
+    word, bit = F.shiftright(spot, 6).alias("_word"), (spot % 64).cast("int").alias("_bit")
+    marks = keys.select(word, bit).groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, _bit))").alias("_marks"))
+    return (
+        rows.select("*", word, bit).join(F.broadcast(marks), "_word", "left")
+        .withColumn("marked", F.coalesce(F.getbit("_marks", F.col("_bit")) == 1, F.lit(False))).drop("_word", "_bit", "_marks")
+    )

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import pathlib
+from urllib.parse import urlsplit
+
 import pytest
 
 from ledgerline.llm import ngram_join
+from ledgerline.operators.joins import marked
+from ledgerline.sources.storage import shared_dir
 from tests.llm import plain
 
 
@@ -53,3 +58,21 @@ def test_stored_documents(spark, small_dir):
 
 def test_no_documents(spark):
     assert ngram_join.similar_groups(plain.documents(spark, [])).count() == 0
+
+
+def test_tables_on_the_way_are_removed(spark):
+    """Only what the result reads stays in the shared folder: set sizes and group labels."""
+    folder = pathlib.Path(urlsplit(shared_dir(spark)).path, "ledgerline-lineage")
+    before = set(folder.glob("*"))
+    rows = plain.corpus(5, 60)
+    got = ngram_join.similar_groups(plain.documents(spark, rows))
+    assert len(set(folder.glob("*")) - before) <= 3
+    assert plain.Counter(map(tuple, got.collect())) == plain.similar_groups(rows)
+
+
+def test_only_documents_with_candidates_are_marked(spark):
+    rows = spark.range(100_000).selectExpr("id doc").unionByName(spark.sql("select cast(null as bigint) doc"))
+    keys = spark.sql("select explode(array(5L, -7L, 99999L, null)) doc")
+    found = {row.doc for row in marked(rows, keys, "doc").where("marked").collect()}
+    assert {5, 99999, None} <= found
+    assert len(found) < 10
