@@ -17,6 +17,11 @@ from ledgerline.llm import decontamination, ngram_join, packing, quality_rules,
 from ledgerline.sources.storage import cut_lineage
 
 
+def _carried() -> Column:
+    """The whole row without its text, which travels beside it."""
+    return F.struct("*").withField("text", F.lit(None).cast("string")).alias("carried")
+
+
 def _with_text(row: str, text: Column) -> Column:
     """A carried row with another text and, where it has one, a matching length."""
     return F.col(row).withField("text", text)
@@ -34,19 +39,19 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     )
     verdicts = verdicts.dropDuplicates(["_id", "_hash"])
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.hash("text") == F.col("_hash"))
-    kept = docs.select("doc_id", "text", F.struct("*").alias("carried")).join(verdicts, same)
+    kept = docs.select("doc_id", "text", _carried()).join(verdicts, same)
     return _unpacked(kept.select(_with_text("carried", quality_rules.without_common_lines()).alias("carried")), docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document of the smallest id in every group of near duplicates."""
-    others = ngram_join.similar_groups(docs).where("component_id < doc_id").select("doc_id").distinct()
+    others = cut_lineage(ngram_join.similar_groups(docs).where("component_id < doc_id").select("doc_id").distinct())
     return docs.join(others, "doc_id", "left_anti").select(docs.columns)
 
 
 def copied_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document already has."""
-    rows = docs.select("doc_id", "text", F.struct("*").alias("carried"))
+    rows = docs.select("doc_id", "text", _carried())
     cut = substring_dedup.remove_copied_passages(rows)
     return _unpacked(cut.select(_with_text("carried", F.col("kept_text")).alias("carried")), docs.columns)
 
@@ -54,7 +59,7 @@ def copied_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents that hold benchmark items."""
     found = decontamination.find_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    found = found.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
+    found = cut_lineage(found.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct())
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.hash("text") == F.col("_hash"))
     return docs.join(found, same, "left_anti")
 

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from ledgerline.llm import repeats
 from ledgerline.llm import windows as W
+from ledgerline.operators.joins import marked
 from ledgerline.sources.storage import cut_lineage
 
 WINDOW = 13
@@ -69,10 +70,13 @@ def remove_copied_passages(
     """
     texts = repeats.keyed(documents, doc_id, text)
     whole = repeats.keyed(documents, doc_id, text, carried=True)
-    marked = repeats.join_spans(whole, copied_spans(texts, window), "left").drop("key")
+    spans = cut_lineage(copied_spans(texts, window))
+    rows = marked(whole, spans, "doc")
+    found = repeats.join_spans(rows.where("marked"), spans, "left")
+    whole = found.unionByName(rows.where("not marked"), allowMissingColumns=True).drop("key", "marked")
     added = "n_words long, n_removed long, kept_sha256 string, kept_text string"
     schema = T.StructType([
-        T.StructField("doc_id", T.LongType()), *T.StructType.fromDDL(added), *(f for f in marked.schema if f.name == "carried"),
+        T.StructField("doc_id", T.LongType()), *T.StructType.fromDDL(added), *(f for f in whole.schema if f.name == "carried"),
     ])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,7 +103,7 @@ def remove_copied_passages(
             passed = {name: batch.column(name) for name in batch.schema.names if name == "carried"}
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc"), **out, **passed})
 
-    return marked.mapInArrow(cut, schema)
+    return whole.mapInArrow(cut, schema)
 
 
 def copied_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,7 +81,7 @@ def byte_values(data: np.ndarray) -> np.ndarray:
     return _BYTE_VALUES[data]
 
 
-def slices(batches: Iterator[pa.RecordBatch], size: int = 4 * STRIDE) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], size: int = STRIDE) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each has about ``size`` bytes in column ``text``, or a single row."""
     for batch in batches:
         offsets = utf8(batch.column("text"))[1]

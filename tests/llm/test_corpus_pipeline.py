@@ -33,3 +33,10 @@ def test_odd_documents_pass_every_stage(spark, small_dir):
         for _, stage in corpus_pipeline.STAGES:
             docs = cut_lineage(stage(spark, docs, small_dir))
         assert (docs.count() > 0) == bool(rows)
+
+
+def test_carried_rows_leave_their_text_out(spark):
+    docs = plain.documents(spark, [(1, "one text"), (2, None)])
+    carried = docs.select(corpus_pipeline._carried()).select("carried.*")
+    assert carried.columns == docs.columns
+    assert carried.where("text is not null").count() == 0
