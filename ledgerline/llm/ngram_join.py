@@ -39,6 +39,7 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 MARGIN = 20  # prefixes are longer by one in so many shingles, so that chance passages do not make candidates
 BLOCK = 1024  # documents on either side of a block of pairs
+FEW_PAIRS = 1 << 19  # so many pairs, some 60 MB, are sent to every task, and texts then move once instead of twice
 CELLS = 1 << 19  # counters of the frequency sketch; a fixed 2 MB however large the corpus
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -161,6 +162,8 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, level: np.ndarray, percent
         dealt.select("block", F.inline(F.array(asked, looked_up))).groupBy("block", "doc")
         .agg(F.max(F.col("partner").isNull()).alias("asked"), F.collect_set("partner").alias("partners"))
     )
+    if pairs.limit(FEW_PAIRS + 1).count() <= FEW_PAIRS:
+        rows = F.broadcast(rows)
     return (
         rows.join(texts.select("doc", "text"), "doc").repartition("block").sortWithinPartitions("block", "doc")
         .select("block", "doc", "asked", "partners", "text").mapInArrow(_verifier(level, percent), "a long, b long")
@@ -241,7 +244,8 @@ def components(links: DataFrame, made: list[str]) -> DataFrame:
 
     Tables that the result does not need are added to ``made``.
     """
-    both = cut_lineage(links.union(links.select("b", "a")).where("a != b").distinct().toDF("doc", "other"), made)
+    ways = F.array(*(F.struct(F.col(x).alias("doc"), F.col(y).alias("other")) for x, y in ("ab", "ba")))
+    both = cut_lineage(links.where("a != b").select(F.inline(ways)).distinct(), made)
     labels = cut_lineage(both.groupBy("doc").agg(F.least("doc", F.min("other")).alias("component")), made)
     while True:
         near = both.join(labels.toDF("other", "next"), "other").groupBy("doc").agg(F.min("next").alias("next"))

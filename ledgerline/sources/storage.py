@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -141,18 +142,32 @@ def read_written(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
     return spark.read.format(fmt).load(path)
 
 
+@contextmanager
+def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete the shuffle files of each query run inside as soon as that query ends."""
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key, "false")
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def cut_lineage(df: DataFrame, made: list[str] | None = None) -> DataFrame:
     """Materialise ``df`` as a table in the shared checkpoint folder and read it back.
 
     Iterative jobs call this once per round so that a lost executor recomputes
     at most one round, and plans do not grow with the number of rounds.  A
     written table is computed once, where an RDD checkpoint would run the plan
-    a second time to save it.  When ``made`` is given, the new table's folder
+    a second time to save it.  Its shuffle files are of no use once it is
+    written, so they do not stay on disk.  When ``made`` is given, the new table's folder
     is appended to it so that the caller can remove it once nothing reads it.
     """
     spark = df.sparkSession
     path = join_path(shared_dir(spark), "ledgerline-lineage", uuid.uuid4().hex)
-    df.write.mode("errorifexists").parquet(path)
+    with _shuffles_removed(spark):
+        df.write.mode("errorifexists").parquet(path)
     if made is not None:
         made.append(path)
     return spark.read.schema(df.schema).parquet(path)

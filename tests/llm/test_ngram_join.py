@@ -27,6 +27,26 @@ def test_large_families_are_split_into_blocks(spark, monkeypatch):
     assert plain.Counter(map(tuple, got)) == plain.similar_groups(rows)
 
 
+def test_many_pairs_are_joined_by_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "FEW_PAIRS", 0)
+    rows = plain.corpus(5, 90)
+    got = ngram_join.similar_groups(plain.documents(spark, rows)).collect()
+    assert plain.Counter(map(tuple, got)) == plain.similar_groups(rows)
+
+
+def test_links_are_computed_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    links = spark.createDataFrame([(1, 2), (2, 3), (7, 8)], "a long, b long").mapInArrow(count, "a long, b long")
+    assert {tuple(row) for row in ngram_join.components(links, []).collect()} == {(1, 1), (2, 1), (3, 1), (7, 7), (8, 7)}
+    assert seen.value == 3
+
+
 def test_similarity_at_the_limit(spark):
     """Sets of 9 shingles that share 8 are at 0.8 exactly; with 7 shared they are below."""
     words = [f"w{i}" for i in range(13)]

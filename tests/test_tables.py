@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.operators import quality, tables
+from ledgerline.sources.storage import cut_lineage
 
 SCHEMA = T.StructType(
     [
@@ -122,3 +124,17 @@ def test_write_once_never_overwrites(spark, out_dir):
     assert write_once(spark.range(10), target) is False
     assert spark.read.parquet(target).count() == 3
     assert not [f for f in os.listdir(out_dir) if f.startswith("_staging")]
+
+
+def test_a_written_table_leaves_no_shuffle_files(spark):
+    def files() -> set[str]:
+        found = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n")
+        return {path for path in found.split("\n") if "shuffle_" in path}
+
+    before = files()
+    table = cut_lineage(spark.range(10_000).repartition(8, "id"))
+    deadline = time.monotonic() + 10  # Spark deletes them in the background
+    while files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not files() - before
+    assert table.count() == 10_000
