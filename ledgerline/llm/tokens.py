@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -113,6 +114,10 @@ class PieceCoder:
         self.used = total
         self.known.update(zip(pieces, range(low, count), strict=True))
 
+    def _places(self, pieces: list[str]) -> np.ndarray:
+        """Each piece's place in the table, or -1."""
+        return np.fromiter(map(self.known.get, pieces, repeat(-1)), np.int64, len(pieces))
+
     def __call__(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each text's followed by ``end_id``, and where each text's ids begin."""
         data, offsets = utf8(texts)
@@ -120,10 +125,12 @@ class PieceCoder:
         edges = pa.py_buffer(np.append(starts, len(data)).astype(np.int64))
         pieces = pa.LargeStringArray.from_buffers(len(starts), edges, pa.py_buffer(np.ascontiguousarray(data)))
         pieces = pieces.dictionary_encode()
-        words = pieces.dictionary.to_pylist()
-        new = [word for word in words if word not in self.known]
-        long = self._learn(new) if new else []
-        place = np.array([self.known[word] for word in words], np.int64)
+        words = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()  # to_pylist takes ten times as long
+        place = self._places(words)
+        new = np.flatnonzero(place < 0)
+        added = [words[i] for i in new.tolist()]
+        long = self._learn(added) if added else []
+        place[new] = self._places(added)
         place = place[pieces.indices.to_numpy()] if len(words) else place
         sizes = self.sizes[place]
         ids = self.ids[ranges(self.starts[place], sizes)]

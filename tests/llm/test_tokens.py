@@ -119,6 +119,32 @@ def test_the_table_of_pieces_stays_small(monkeypatch):
         assert len(encode.known) <= 130
 
 
+def test_a_known_piece_is_looked_up_once():
+    class Counted(dict):
+        lookups = 0
+
+        def get(self, *key):
+            self.lookups += 1
+            return super().get(*key)
+
+        def __contains__(self, key):
+            self.lookups += 1
+            return super().__contains__(key)
+
+        def __getitem__(self, key):
+            self.lookups += 1
+            return super().__getitem__(key)
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encode = tokens.PieceCoder(tokens.definition(path), False)
+    texts = pa.array(["one two three", "one two, three"])
+    first, _ = encode(texts, 1)
+    encode.known = Counted(encode.known)
+    again, _ = encode(texts, 1)
+    assert again.tolist() == first.tolist()
+    assert encode.known.lookups == len(encode.known)
+
+
 def check_files(got, rows):
     want = expected_ids("byte_bpe_50k.json", rows, 2)
     assert plain.Counter((r.doc_id, r.n_tokens, r.ids_crc32) for r in got) == plain.Counter(
